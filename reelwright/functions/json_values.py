@@ -38,6 +38,11 @@ def as_text(value: Column) -> Column:
     return value.try_cast("binary").cast("string")
 
 
+def as_integer(value: Column) -> Column:
+    """The value if it is a number written without point or exponent, else null."""
+    return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast("bigint"))
+
+
 def as_elements(value: Column) -> Column:
     """The elements of a list, else null."""
     return value.try_cast("array<variant>")

@@ -1,0 +1,170 @@
+"""Learning from the ratings how good films are and what each user likes."""
+
+from pyspark.ml.recommendation import ALS
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from reelwright.models.evaluation import report_score, root_mean_square
+from reelwright.operators.aggregates import top_per_group
+from reelwright.operators.linear import solve_coupled
+from reelwright.operators.ordering import OrderedGroups
+from reelwright.operators.overlap import nearest_items
+from reelwright.operators.skew import HotKeys, add_totals, lookup_join
+from reelwright.plans.ratings import current_ratings, read_ratings
+from reelwright.plans.rules import HIGHEST_RATING, LOWEST_RATING
+from reelwright.scratch import materialize, materialize_with
+
+# Offsets are pulled to zero as if by this many average ratings: hard for a fair score, gently for a prediction.
+FAIR_SHRINKAGE = 10
+PREDICTIVE_SHRINKAGE = 3
+OFFSET_TOLERANCE = 1e-8
+
+# Users with this many films have their latest one held out.
+MIN_FILMS_TO_TEST = 5
+
+TASTE_FACTORS = 4
+TASTE_ITERATIONS = 6
+TASTE_PENALTY = 0.15
+# A film or user with more ratings gets several sets of factors, each learned from a share of them.
+RATINGS_PER_FACTOR_SET = 50_000
+RATINGS_PER_BLOCK = 5_000_000
+
+NEIGHBOURS = 10
+MIN_SHARED_USERS = 3
+
+
+def _rated_by_user(spark: SparkSession, data_dir: str, **totals: Column) -> DataFrame:
+    """The current ratings, each with aggregates over its user's current ratings."""
+    ratings = read_ratings(spark, data_dir)
+    parts = HotKeys(ratings, ["user_id"]).split(ratings)
+    return add_totals(*(None if part is None else current_ratings(part) for part in parts), ["user_id"], totals)
+
+
+def _hold_out_latest(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The ratings to learn from, and each active user's latest one with `n_films`, the user's total."""
+    recency = F.struct("rated_epoch", "movie_id")
+    ratings = _rated_by_user(spark, data_dir, n_films=F.count("*"), latest=F.max(recency))
+    is_held_out = (F.col("n_films") >= MIN_FILMS_TO_TEST) & (recency == F.col("latest"))
+    split = materialize(ratings.select("user_id", "movie_id", "rating", "n_films", is_held_out.alias("is_held_out")))
+    return split.filter("NOT is_held_out").drop("is_held_out"), split.filter("is_held_out").drop("is_held_out")
+
+
+def rating_biases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rate each film fairly, correcting for harsh or generous raters and for having few ratings.
+
+    A rating is modelled as the overall mean plus an offset for the user and one for the film, fitted
+    by ridge regression. Each user's best offset follows from the films' offsets, which leaves one
+    equation per film.
+    """
+    ratings = _rated_by_user(spark, data_dir, n_films=F.count("*"), stars=F.sum("rating")).drop("rated_epoch")
+    ratings, overall = materialize_with(ratings, mean=F.zeroifnull(F.avg("rating")))
+    weight = 1 / (F.col("n_films") + FAIR_SHRINKAGE)
+    user_excess = F.col("stars") - F.col("n_films") * overall["mean"]
+
+    equations = ratings.groupBy(F.col("movie_id").alias("node")).agg(
+        F.count("*").alias("n_users"),
+        F.avg("rating").alias("mean_rating"),
+        (FAIR_SHRINKAGE + F.sum(1 - weight)).alias("diagonal"),
+        F.sum(F.col("rating") - overall["mean"] - weight * user_excess).alias("constant"),
+    )
+    members = ratings.filter(F.col("n_films") > 1).select("user_id", "movie_id", weight).toDF("group", "node", "weight")
+    return solve_coupled(materialize(equations), members, OFFSET_TOLERANCE).select(
+        F.col("node").alias("movie_id"),
+        "n_users",
+        "mean_rating",
+        (overall["mean"] + F.col("solution")).alias("adjusted_rating"),
+    )
+
+
+def _taste_factors(residuals: DataFrame, n_ratings: int) -> ALS:
+    cores = residuals.sparkSession.sparkContext.defaultParallelism
+    blocks = max(min(cores, n_ratings // RATINGS_PER_FACTOR_SET), n_ratings // RATINGS_PER_BLOCK, 1)
+    learner = ALS(rank=TASTE_FACTORS, maxIter=TASTE_ITERATIONS, regParam=TASTE_PENALTY, seed=0, checkpointInterval=-1)
+    return learner.setNumBlocks(blocks).setRatingCol("residual").setPredictionCol("taste").fit(residuals)
+
+
+def predict_ratings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Predict each active user's latest rating from all other ratings.
+
+    The prediction is the mean, plus offsets for the film and the user, plus the match between the
+    user's and the film's taste factors, which alternating least squares learns from what is left.
+    """
+    learned, held_out = _hold_out_latest(spark, data_dir)
+    n_learned, mean = learned.agg(F.count("*"), F.zeroifnull(F.avg("rating"))).first()
+    hot_keys = {key: HotKeys(learned, [key]) for key in ("movie_id", "user_id")}
+
+    learned, held_out = (rows.withColumn("expected", F.lit(mean)) for rows in (learned, held_out))
+    residual = F.col("rating") - F.col("expected")
+    for key, other, factor_set in (("movie_id", "user_id", "item"), ("user_id", "movie_id", "user")):
+        offset = F.sum(residual) / (F.count("*") + PREDICTIVE_SHRINKAGE)
+        n_sets = F.ceil(F.count("*") / RATINGS_PER_FACTOR_SET)
+        offsets = materialize(learned.groupBy(key).agg(offset.alias("offset"), n_sets.alias("n_sets")))
+        # The learner takes 32-bit ids. A collision only makes two ids share their factors.
+        update = {
+            "expected": F.col("expected") + F.zeroifnull("offset"),
+            factor_set: F.hash(key, F.pmod(F.hash(other), "n_sets")),
+        }
+        learned, held_out = (
+            hot_keys[key].join(rows, offsets, "left").withColumns(update).drop("offset", "n_sets")
+            for rows in (learned, held_out)
+        )
+
+    if not held_out.isEmpty():
+        telling = learned.filter(F.col("n_films") > 1).withColumn("residual", residual)
+        held_out = _taste_factors(telling, n_learned).transform(held_out)
+        held_out = held_out.withColumn("expected", F.col("expected") + F.nanvl("taste", F.lit(0.0)))
+    predicted = F.greatest(F.lit(LOWEST_RATING), F.least(F.lit(HIGHEST_RATING), "expected"))
+    predictions = materialize(held_out.select("user_id", "movie_id", "rating", predicted.alias("predicted")))
+    errors = (root_mean_square(F.col("rating") - guess) for guess in (F.col("predicted"), mean))
+    report_score(predictions, out_dir, "predict_ratings", "rmse", *errors)
+    return predictions
+
+
+def _by_popularity(learned: DataFrame) -> DataFrame:
+    """Every learned film with its `rank` from 1, by most ratings and then by lower id."""
+    films = learned.groupBy("movie_id").agg((-F.count("*")).alias("order"))
+    ranked = OrderedGroups.of(films, [], ["order", "movie_id"]).with_sums({"rank": F.lit(1)})
+    return materialize(ranked.rows.select("movie_id", "rank"))
+
+
+def _report_hit_rate(
+    lists: DataFrame, learned: DataFrame, held_out: DataFrame, popular: DataFrame, n: int, out_dir: str | None
+) -> None:
+    """Score the lists against ones that hold each user's `n` most popular unseen films."""
+    targets = lookup_join(held_out, popular, ["movie_id"], "left")
+    # A film ranked below the user's own films and n more cannot be among the first n unseen.
+    contenders = materialize(targets.filter(F.col("rank") < F.col("n_films") + n).select("user_id", "rank"))
+    seen = lookup_join(lookup_join(learned, contenders.toDF("user_id", "target_rank"), ["user_id"]), popular, ["movie_id"])
+    skipped = seen.groupBy("user_id").agg(F.count_if(F.col("rank") < F.col("target_rank")).alias("n_skipped"))
+    tested = targets.join(skipped, "user_id", "left").join(lists, ["user_id", "movie_id"], "left")
+    hits = (F.count("place"), F.count_if(F.col("rank") - F.col("n_skipped") <= n))
+    report_score(tested, out_dir, "recommend_films", "hit_rate", *(F.try_divide(hit, F.count("*")) for hit in hits))
+
+
+def recommend_films(spark: SparkSession, data_dir: str, out_dir: str | None = None, n: int = 10) -> DataFrame:
+    """Recommend `n` unseen films to each active user, learning from all but that user's latest rating.
+
+    Each film that a user rated votes for its nearest films by shared audience, and a film's score is
+    the sum of its votes. Popular films, with scores below zero, fill any list that stays short.
+    """
+    learned, held_out = _hold_out_latest(spark, data_dir)
+    popular = _by_popularity(learned)
+    nearest = nearest_items(learned.select("user_id", "movie_id").toDF("group", "item"), MIN_SHARED_USERS, NEIGHBOURS)
+    votes = F.collect_list(F.struct(F.col("other").alias("movie_id"), F.col("similarity").alias("vote")))
+    neighbours = materialize(nearest.groupBy(F.col("item").alias("movie_id")).agg(votes.alias("votes")))
+
+    # A film's vote against itself keeps it off the list of everyone who has rated it.
+    veto = F.array(F.struct("movie_id", F.lit(float("-inf")).alias("vote")))
+    voters = lookup_join(learned.filter(F.col("n_films") >= MIN_FILMS_TO_TEST), neighbours, ["movie_id"], "left")
+    voted = voters.select("user_id", F.inline(F.concat(veto, F.coalesce("votes", F.array()))))
+    enough_ranks = held_out.select("user_id", F.explode(F.sequence(F.lit(1), F.col("n_films") - 1 + n)).alias("rank"))
+    scores = (
+        voted.unionByName(lookup_join(enough_ranks, popular, ["rank"]), allowMissingColumns=True)
+        .groupBy("user_id", "movie_id")
+        .agg(F.coalesce(F.sum("vote"), -F.min("rank")).alias("score"))
+        .filter(F.col("score") > float("-inf"))
+    )
+    lists = top_per_group(scores, ["user_id"], [F.desc("score"), "movie_id"], n)
+    lists = materialize(lists.select("user_id", "place", "movie_id", "score"))
+    _report_hit_rate(lists, learned, held_out, popular, n, out_dir)
+    return lists

@@ -10,12 +10,12 @@ from pyspark.sql.types import MapType
 from reelwright.functions.casts import finite
 from reelwright.functions.text import matches_any
 from reelwright.operators.columns import named
-from reelwright.operators.ordering import exact_quantiles
-from reelwright.operators.reshape import stack
+from reelwright.operators.ordering import summarize
+from reelwright.operators.reshape import literal_table, stack
 from reelwright.operators.skew import lookup_join
 from reelwright.scratch import materialize
 
-QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
+FIVE_NUMBERS = {"min_value": 0.0, "p25": 0.25, "p50": 0.5, "p75": 0.75, "max_value": 1.0}
 
 
 def row_counts(stages: Mapping[str, DataFrame]) -> DataFrame:
@@ -83,22 +83,9 @@ def describe_numeric(values: DataFrame, measures: Sequence[str]) -> DataFrame:
 
     `values` holds `measure` and `value`; nulls, NaN and infinities are skipped.
     """
-    values = values.withColumn("value", finite(F.col("value")))
-    moments = values.groupBy("measure").agg(
-        F.count("value").alias("n_values"),
-        F.avg("value").alias("mean_value"),
-        F.stddev_samp("value").alias("std_value"),
-        F.min("value").alias("min_value"),
-        F.max("value").alias("max_value"),
-    )
-    return (
-        values.sparkSession.range(1)
-        .select(F.explode(F.lit(list(measures))).alias("measure"))
-        .join(moments, "measure", "left")
-        .join(exact_quantiles(values, ["measure"], "value", QUARTILES), "measure", "left")
-        .fillna({"n_values": 0})
-        .select("measure", "n_values", "mean_value", "std_value", "min_value", *QUARTILES, "max_value")
-    )
+    summaries = summarize(values.withColumn("value", finite(F.col("value"))), ["measure"], "value", FIVE_NUMBERS)
+    every_measure = literal_table(values.sparkSession, [(measure,) for measure in measures], "measure string")
+    return every_measure.join(summaries, "measure", "left").fillna({"n_values": 0})
 
 
 def _bin_no(value: Column, low: Column, high: Column, bins: int) -> Column:

@@ -45,7 +45,7 @@ def sample_rows(df: DataFrame, n: int, seed: int) -> DataFrame:
         drawn.setdefault(bucket, []).append(place - starts[bucket])
 
     copies = bucketed.filter(F.col("_bucket").isin(*drawn)).groupBy(*bucketed.columns).agg(F.count("*").alias("_n"))
-    lined_up = OrderedGroups.of(copies, ["_bucket"], df.columns).with_running_sum("_end", F.col("_n")).rows
+    lined_up = OrderedGroups.of(copies, ["_bucket"], df.columns).with_sums({"_end": F.col("_n")}).rows
     places = F.create_map(*(F.lit(part) for entry in drawn.items() for part in entry))[F.col("_bucket")]
     own_places = F.filter(places, lambda place: place.between(F.col("_end") - F.col("_n"), F.col("_end") - 1))
     return lined_up.select(*df.columns, F.explode(own_places).alias("_place")).drop("_place")

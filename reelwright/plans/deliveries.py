@@ -83,7 +83,7 @@ class RatingFileLoader:
         files, totals = materialize_with(self.ledger.read().drop("load_no"), loaded=F.zeroifnull(F.sum("rows_loaded")))
         rows_before = self.ratings.count() - totals["loaded"]
         in_order = OrderedGroups.of(files, [], ["delivered_at", "file_id"])
-        running = in_order.with_running_sum("running_total", F.col("rows_loaded")).rows
+        running = in_order.with_sums({"running_total": F.col("rows_loaded")}).rows
         return running.withColumn("running_total", rows_before + F.col("running_total"))
 
     @staticmethod

@@ -1,0 +1,199 @@
+"""Linking things that have no key in common: titles, company names and field spellings."""
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from reelwright.functions.casts import read_date
+from reelwright.functions.json_values import as_integer, as_texts, is_filled
+from reelwright.functions.literals import entries
+from reelwright.functions.text import comparison_key, distinct_filled, empty_to_null, fold_letters, strip_citations
+from reelwright.operators.aggregates import dedup_keep_first
+from reelwright.operators.filters import filter_not_null
+from reelwright.operators.fuzzy import join_within_one_edit
+from reelwright.operators.records import RECORD, explode_fields
+from reelwright.operators.skew import lookup_join, with_group_totals
+from reelwright.plans.deliveries import delivered_records
+from reelwright.plans.infoboxes import film_pages, film_records, read_records
+from reelwright.plans.metadata import distinct_films, kept_rows, read_metadata
+from reelwright.plans.rules import SPELLINGS
+from reelwright.scratch import materialize, materialize_with
+from reelwright.sources.datasets import read_for_parsing
+
+# Words at the end of a company's name that say what kind of firm it is, not which.
+COMPANY_ENDINGS = (
+    "co", "company", "corp", "corporation", "entertainment", "film", "films", "gmbh", "inc", "limited", "llc",
+    "ltd", "media", "pictures", "plc", "production", "productions", "studio", "studios",
+)
+# Shorter names are too easily one edit away from another company's.
+MIN_FUZZY_NAME = 8
+
+# Field names are related if they have a word that starts with the same few letters.
+STEM_LETTERS = 4
+MIN_VALUE_OVERLAP = 0.1
+MIN_SYNONYM_SCORE = 0.4
+
+
+def title_key(title: Column) -> Column:
+    """A title as it is compared: its `comparison_key` without a final "(film)"; null if nothing is left."""
+    return empty_to_null(comparison_key(F.regexp_replace(title, r"(?i) \(film\)\z", "")))
+
+
+def record_year() -> Column:
+    """The `year` of `record` if it is a JSON integer that a date could lie within a year of."""
+    year = as_integer(F.col(RECORD)["year"])
+    return F.when(year.between(0, 10_000), year).cast("int")
+
+
+def link_by_title(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Match the film records without a title id to the metadata, by title within one edit and year within one.
+
+    Both sides are reduced to distinct titles and years first, so a much-used title costs no more than another.
+    """
+    unlinked = film_records(read_records(spark, data_dir)).filter(F.isnull("imdb_id"))
+    unlinked = materialize(unlinked.select("rec_pos", title_key(F.col("title")), record_year()).toDF("rec_pos", "key", "year"))
+    probes = unlinked.select("key", "year").dropna().distinct()
+    probes = probes.withColumn("release_year", F.explode(F.sequence(F.col("year") - 1, F.col("year") + 1)))
+    targets = (
+        kept_rows(read_metadata(spark, data_dir))
+        .groupBy(title_key(F.col("title")).alias("target"), F.year(read_date(F.col("release_date"))).alias("release_year"))
+        .agg(F.count("*").alias("n_rows"), F.min("row_pos").alias("row_pos"), F.min_by("imdb_id", "row_pos").alias("imdb_id"))
+        .dropna(subset=["target"])
+    )
+    closeness = F.struct("edits", F.abs(F.col("year") - F.col("release_year")).alias("year_gap"), "row_pos", "imdb_id")
+    matches = (
+        join_within_one_edit(probes, targets, "key", "target", on=["release_year"])
+        .groupBy("key", "year")
+        .agg(F.min(closeness).alias("best"), F.sum("n_rows").alias("n_candidates"))
+    )
+    return lookup_join(unlinked, matches, ["key", "year"]).select(
+        "rec_pos", "best.row_pos", "best.imdb_id", "best.edits", "best.year_gap", "n_candidates"
+    )
+
+
+def _with_company_keys(names: DataFrame, column: str) -> DataFrame:
+    """Add `name`, which ignores spelling habits, and `core`, which also ignores `COMPANY_ENDINGS`."""
+    spelled_out = F.replace(fold_letters(strip_citations(F.col(column))), F.lit("&"), F.lit(" and "))
+    words = F.trim(F.regexp_replace(spelled_out, r"[^\p{L}\p{N}]+", " "))
+    core = F.regexp_replace(words, rf"(?: (?:{'|'.join(COMPANY_ENDINGS)})\b)++\z", "")
+    return names.withColumns({"name": empty_to_null(words), "core": empty_to_null(core)})
+
+
+def unify_company_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Translate each company name on the film pages into one of the metadata's company ids.
+
+    `matched_by` is the first test that found a company: "name" (equal but for case, accents and
+    punctuation), "core" (also ignoring endings such as Films or Ltd.) or "typo" (cores one edit
+    apart). If `n_candidates` companies pass it, the one with the most films is taken. A name that
+    matches nothing is listed with nulls.
+    """
+    pages = film_pages(read_records(spark, data_dir)).unpivot([], ["companies", "distributor"], "role", "names")
+    mentions = (
+        pages.select("role", F.explode(distinct_filled(F.col("names"))).alias("page_name"))
+        .groupBy("page_name")
+        .agg(
+            F.count_if(F.col("role") == "companies").alias("n_produced"),
+            F.count_if(F.col("role") == "distributor").alias("n_distributed"),
+        )
+    )
+    mentions = materialize(_with_company_keys(mentions, "page_name"))
+    listed = distinct_films(read_metadata(spark, data_dir)).select(F.inline(entries(F.col("production_companies"))))
+    companies = listed.toDF("company_id", "company_name").dropna().groupBy("company_id", "company_name").count()
+    companies = materialize(_with_company_keys(companies, "company_name"))
+
+    def best_by(key: str, candidates: DataFrame, test: str) -> DataFrame:
+        best = F.max(F.struct("count", "company_id", "company_name"))
+        match = F.struct(best.alias("best"), F.lit(test).alias("matched_by"), F.count("*").alias("n_candidates"))
+        return filter_not_null(candidates, key).groupBy(key).agg(match.alias(f"by_{test}"))
+
+    cores = companies.select(F.col("core").alias("known_core")).distinct()
+    unknown = mentions.filter(F.length("core") >= MIN_FUZZY_NAME).select("core").subtract(cores)
+    near = join_within_one_edit(unknown, cores, "core", "known_core")
+    misspelt = near.join(companies.withColumnRenamed("core", "known_core"), "known_core")
+    for key, candidates, test in (("name", companies, "name"), ("core", companies, "core"), ("core", misspelt, "typo")):
+        mentions = mentions.join(best_by(key, candidates, test), key, "left")
+    return mentions.withColumn("match", F.coalesce("by_name", "by_core", "by_typo")).select(
+        "page_name",
+        "n_produced",
+        "n_distributed",
+        "match.best.company_id",
+        "match.best.company_name",
+        "match.matched_by",
+        "match.n_candidates",
+    )
+
+
+def _nominated_synonyms(records: DataFrame, fields: DataFrame) -> DataFrame:
+    """Pairs of `field` and `suggested_field`, with the share of the field's values that point to the other.
+
+    Every value, and every word stem of a name, nominates the one field in which it is commonest.
+    Fields are thus compared with a few likely partners rather than with all others.
+    """
+    # Digits are masked, so that dates, sums and durations match by their form.
+    values = (
+        records.select(F.explode(RECORD).alias("field", "texts"))
+        .select("field", F.explode("texts").alias("text"))
+        .groupBy("field", F.xxhash64(F.regexp_replace("text", r"\d+", "0")).alias("clue"))
+        .agg(F.count("*").alias("strength"), F.count("*").alias("n_values"))
+    )
+    stems = F.regexp_extract_all(fold_letters(F.col("field")), F.lit(rf"\b[a-z]{{{STEM_LETTERS}}}"), 0)
+    names = fields.withColumn("stem", F.explode(stems)).select("field", F.xxhash64("stem", F.lit(0)), "n_records", F.lit(0))
+    favourite = F.max(F.struct("strength", "field"))
+    return (
+        with_group_totals(materialize(values.union(names)), ["clue"], {"favourite": favourite})
+        .groupBy("field", F.col("favourite.field").alias("suggested_field"))
+        .agg(F.sum("n_values").alias("n_values"), F.max(F.col("n_values") == 0).alias("shares_stem"))
+        .transform(with_group_totals, ["field"], {"all_values": F.sum("n_values")})
+        .withColumn("value_overlap", F.zeroifnull(F.try_divide("n_values", "all_values")))
+        .filter(F.col("shares_stem") | (F.col("value_overlap") >= MIN_VALUE_OVERLAP))
+        .filter(F.col("field") != F.col("suggested_field"))
+        .select("field", "suggested_field", "value_overlap")
+    )
+
+
+def suggest_field_synonyms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Propose, for each scraped key, the commoner key of which it is most likely another spelling.
+
+    `score` weighs three signs from 0 to 1: `name_similarity`, `value_overlap`, and `avoidance`,
+    which is how much less often the two meet in a record than chance would have it.
+    `already_merged` marks the pairs that the cleaning rules know.
+    """
+    delivered = delivered_records(read_for_parsing(spark, data_dir, "infobox_files"))
+    records = filter_not_null(read_records(spark, data_dir).select(RECORD).union(delivered.select(RECORD)), RECORD)
+    records, totals = materialize_with(
+        records.select(F.transform_values(RECORD, lambda _, value: as_texts(value)).alias(RECORD)), n=F.count("*")
+    )
+    keys = records.select(F.map_keys(RECORD).alias("keys")).withColumn("field", F.explode("keys"))
+    fields = materialize(keys.groupBy("field").agg(F.count("*").alias("n_records")))
+    pairs = materialize(
+        _nominated_synonyms(records, fields)
+        .join(fields, "field")
+        .join(fields.toDF("suggested_field", "n_suggested"), "suggested_field")
+        .filter(F.col("n_suggested") >= F.col("n_records"))
+    )
+    partners = pairs.groupBy("field").agg(F.collect_list("suggested_field").alias("partners"))
+    meetings = (
+        lookup_join(keys, partners, ["field"])
+        .select("field", F.explode(F.array_intersect("partners", "keys")).alias("suggested_field"))
+        .groupBy("field", "suggested_field")
+        .agg(F.count("*").alias("n_together"))
+    )
+
+    name, other = comparison_key(F.col("field")), comparison_key(F.col("suggested_field"))
+    by_chance = F.col("n_records") * (F.col("n_suggested") / max(totals["n"], 1))
+    signs = {
+        "name_similarity": F.zeroifnull(1 - F.try_divide(F.levenshtein(name, other), F.greatest(F.length(name), F.length(other)))),
+        "avoidance": F.greatest(1 - F.col("n_together") / by_chance, F.lit(0.0)),
+    }
+    standard = F.create_map(*(F.lit(part) for group in SPELLINGS.values() for key in group for part in (key, group[-1])))
+    scored = (
+        pairs.join(meetings, ["field", "suggested_field"], "left")
+        .fillna({"n_together": 0})
+        .withColumns(signs)
+        .withColumn("score", 0.4 * F.col("name_similarity") + 0.4 * F.col("value_overlap") + 0.2 * F.col("avoidance"))
+        .filter(F.col("score") >= MIN_SYNONYM_SCORE)
+    )
+    already_merged = F.coalesce(standard[F.col("field")] == standard[F.col("suggested_field")], F.lit(False))
+    return dedup_keep_first(scored, ["field"], [F.desc("score"), "suggested_field"]).select(
+        "field", "suggested_field", "n_records", "n_together", "name_similarity", "value_overlap", "avoidance", "score",
+        already_merged.alias("already_merged"),
+    )

@@ -69,7 +69,7 @@ def version_history(raw_metadata: DataFrame, metadata_files: DataFrame) -> DataF
         OrderedGroups.of(materialize(versions), ["id"], DELIVERY_ORDER)
         .with_previous("previous", *TRACKED_COLUMNS)
         .filter(~F.struct(*TRACKED_COLUMNS).eqNullSafe(F.col("previous")))
-        .with_running_sum("version_no", F.lit(1))
+        .with_sums({"version_no": F.lit(1)})
         .with_next("next", "delivered_at")
     )
     return changes.rows.select(
