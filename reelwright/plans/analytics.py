@@ -36,7 +36,7 @@ def film_credits(spark: SparkSession, data_dir: str) -> DataFrame:
     pages = filter_not_null(film_pages(read_records(spark, data_dir)), "imdb_id")
     films = materialize(pages.select("imdb_id", people.alias("people")))
     careers = (
-        films.select(F.explode(F.array_distinct(F.flatten(F.map_values("people")))).alias("person"))
+        films.select(F.explode(F.array_distinct(F.flatten(F.array_compact(F.map_values("people"))))).alias("person"))
         .groupBy("person")
         .agg(F.count("*").alias("n_films"))
     )
