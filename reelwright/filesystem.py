@@ -10,6 +10,11 @@ class FileSystem:
         self._path = spark._jvm.org.apache.hadoop.fs.Path
         self._hadoop = self._path(path).getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def mounted_path(self, path: str) -> str | None:
+        """The operating system's name for `path`, or None if it lies in HDFS or an object store."""
+        uri = self._hadoop.makeQualified(self._path(path)).toUri()
+        return uri.getPath() if uri.getScheme() == "file" else None
+
     def make_temporary_folder(self, path: str) -> None:
         """Create a new folder that is removed when the application ends."""
         if self._hadoop.exists(self._path(path)):

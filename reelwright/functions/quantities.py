@@ -8,7 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from reelwright.functions.casts import read_date
-from reelwright.functions.text import extract_first_match, regex
+from reelwright.functions.text import extract_first_match, regex, strip_citations
 
 # Dollar amounts: "$1.5 million", "$1,500,000", and all of a range up to its last bound.
 SCALED_MONEY = r"\$\s*\d+\.?\d*\s*[mb]illi?on"
@@ -32,8 +32,14 @@ def collapse_ranges(text: Column) -> Column:
     return F.regexp_replace(text, regex(MONEY_RANGE), r"\$")
 
 
-def money_token(text: Column) -> Column:
-    return extract_first_match(text, MONEY_FORMS, ignore_case=True)
+def tidy_money(text: Column, citations: bool = False) -> Column:
+    """Money text with ranges collapsed and, with `citations`, footnote marks removed."""
+    return strip_citations(collapse_ranges(text)) if citations else collapse_ranges(text)
+
+
+def money_token(text: Column, citations: bool = False) -> Column:
+    """The leftmost dollar amount in the tidied text, or null."""
+    return extract_first_match(tidy_money(text, citations), MONEY_FORMS, ignore_case=True)
 
 
 def money_value(token: Column) -> Column:
@@ -78,12 +84,14 @@ def date_value(token: Column) -> Column:
 
 
 def duration_token(text: Column) -> Column:
+    """The leftmost duration, or empty text if there is none."""
     # The look-behind changes no result; it keeps a long run of digits from being tried at each digit.
-    return extract_first_match(text, [rf"(?<!\d)(?:{HOURS_AND_MINUTES}|{MINUTES})"])
+    return F.regexp_extract(text, regex(rf"(?<!\d)(?:{HOURS_AND_MINUTES}|{MINUTES})"), 0)
 
 
 def duration_value(token: Column) -> Column:
-    """The token in minutes."""
-    leading = F.regexp_extract(token, r"^\d+", 0).cast("double")
-    trailing = F.concat(F.lit("0"), F.regexp_extract(token, r"\D(\d+)", 1)).cast("double")
+    """The token in minutes; 0 for an empty one."""
+    leading, trailing = (
+        F.concat(F.lit("0"), F.regexp_extract(token, number, 1)).cast("double") for number in (r"^(\d+)", r"\D(\d+)")
+    )
     return F.when(token.contains("h"), leading * 60 + trailing).otherwise(leading)

@@ -1,16 +1,43 @@
 """Solving the large sparse linear systems that arise when nodes are coupled through shared groups."""
 
 import logging
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelwright.operators.skew import HotKeys, add_totals
-from reelwright.scratch import LoopState, cached
+from reelwright.scratch import cached, checkpoint_with
 
 logger = logging.getLogger(__name__)
 
 MAX_STEPS = 1000
+# Up to this many nodes, at 16 bytes each, their values are broadcast; beyond it they are joined by shuffle.
+MAX_BROADCAST_NODES = 2_000_000
+
+_STATE = ("diagonal", "solution", "residual", "direction")
+
+
+@contextmanager
+def _coupling(members: DataFrame, n_nodes: int) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A function from each node's `direction` to the terms of its `effect` that the other nodes cause."""
+    by_node = HotKeys(members, ["node"])
+    ordinary, hot = HotKeys(members, ["group"]).split(members)
+    group_sum = {"group_sum": F.sum("direction")}
+    term = (F.col("weight") * (F.col("direction") - F.col("group_sum"))).alias("effect")
+
+    def with_directions(rows: DataFrame, state: DataFrame) -> DataFrame:
+        directions = state.select("node", "direction")
+        return rows.join(F.broadcast(directions), "node") if n_nodes <= MAX_BROADCAST_NODES else by_node.join(rows, directions)
+
+    def terms(state: DataFrame) -> DataFrame:
+        parts = (None if rows is None else with_directions(rows, state) for rows in (grouped, hot))
+        return add_totals(*parts, ["group"], group_sum).select("node", term)
+
+    # With a broadcast, rows that are kept in order of group are never shuffled or sorted again.
+    with cached(ordinary.repartition("group").sortWithinPartitions("group")) as grouped:
+        yield terms
 
 
 def solve_coupled(equations: DataFrame, members: DataFrame, tolerance: float) -> DataFrame:
@@ -25,43 +52,33 @@ def solve_coupled(equations: DataFrame, members: DataFrame, tolerance: float) ->
     diagonal, with one Spark job per step. It stops once no node's own equation asks to move its x
     by more than `tolerance`.
     """
-    by_node, by_group = HotKeys(members, ["node"]), HotKeys(members, ["group"])
-    ordinary, hot = by_group.split(members)
     residual, direction, effect, diagonal = map(F.col, ("residual", "direction", "effect", "diagonal"))
     totals = {
         "rr": F.sum(residual * residual / diagonal),
         "re": F.sum(residual * effect / diagonal),
         "ee": F.sum(effect * effect / diagonal),
         "de": F.sum(direction * effect),
-        "worst": F.max(F.abs(residual / diagonal)),
+        "worst": F.zeroifnull(F.max(F.abs(residual / diagonal))),
     }
-    pull = F.sum(F.col("weight") * (F.col("group_sum") - direction)).alias("pull")
-    new_effect = diagonal * direction - F.zeroifnull("pull")
+    own_terms = ["node", *_STATE, (diagonal * direction).alias("effect")]
+    per_node = [*(F.max(name).alias(name) for name in _STATE), F.sum(effect).alias("effect")]
 
     zero = F.lit(0.0)
-    state = equations.withColumns({"solution": zero, "residual": F.col("constant"), "direction": zero, "effect": zero})
-    loop, step_size, momentum = LoopState(), 0.0, 0.0
-    # Rows that are already in order of group need no shuffle for the group sums, if x is broadcast.
-    with cached(ordinary.repartition("group").sortWithinPartitions("group")) as grouped:
+    state = equations.select("node", "diagonal", zero, "constant", zero, zero).toDF("node", *_STATE, "effect")
+    step_size = momentum = 0.0
+    with _coupling(members, n_nodes=equations.count()) as terms_from_others:
         for step in range(MAX_STEPS):
-            state = _move(state, step_size).withColumn("direction", residual / diagonal + momentum * direction)
-            directions = state.select("node", "direction")
-            parts = (None if part is None else by_node.join(part, directions) for part in (grouped, hot))
-            pulls = add_totals(*parts, ["group"], {"group_sum": F.sum(direction)}).groupBy("node").agg(pull)
-            state, sums = loop.advance(state.join(pulls, "node", "left").withColumn("effect", new_effect).drop("pull"), **totals)
-            logger.debug("Step %d: largest correction %s", step, sums["worst"])
+            new_residual = residual - step_size * effect
+            moved = {"solution": F.col("solution") + step_size * direction, "residual": new_residual}
+            state = state.withColumns({**moved, "direction": new_residual / diagonal + momentum * direction})
+            terms = state.select(own_terms).unionByName(terms_from_others(state), allowMissingColumns=True)
+            state, sums = checkpoint_with(terms.groupBy("node").agg(*per_node), **totals)
 
+            logger.debug("Step %d: largest correction %s", step, sums["worst"])
             step_size = sums["rr"] / sums["de"] if sums["de"] else 0.0
-            if (sums["worst"] or 0.0) <= tolerance:
-                return _move(state, step_size).select(*equations.columns, "solution")
+            if sums["worst"] <= tolerance:
+                solution = F.col("solution") + step_size * direction
+                return equations.join(state.select("node", solution.alias("solution")), "node")
+            # The next residual's norm follows from this step's sums, which saves a second job.
             momentum = (sums["rr"] - 2 * step_size * sums["re"] + step_size**2 * sums["ee"]) / sums["rr"]
     raise RuntimeError(f"The system was not solved in {MAX_STEPS} steps; it may not be positive definite.")
-
-
-def _move(state: DataFrame, step_size: float) -> DataFrame:
-    return state.withColumns(
-        {
-            "solution": F.col("solution") + step_size * F.col("direction"),
-            "residual": F.col("residual") - step_size * F.col("effect"),
-        }
-    )

@@ -1,6 +1,11 @@
-"""Turning text and loosely typed columns into typed ones."""
+"""Turning text and loosely typed columns into typed ones.
 
-from collections.abc import Mapping, Sequence
+Putting these expressions together takes hundreds of calls into the JVM, so each is built once per
+column name and then reused.
+"""
+
+from collections.abc import Callable, Mapping, Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,13 +13,18 @@ from pyspark.sql import functions as F
 from reelwright.functions import quantities
 from reelwright.functions.casts import epoch_time, read_as
 from reelwright.functions.json_values import flatten_list
-from reelwright.functions.text import empty_to_null, extract_first_match, strip_citations
+from reelwright.functions.text import extract_first_match
 
 
 class UnreadableValueError(ValueError):
     """A column that must have a type holds text that cannot be read as that type."""
 
 
+@cache
+def _applied(function: Callable[..., Column], column: str, *options: object) -> Column:
+    return function(F.col(column), *options)
+
+
 def extract_id(df: DataFrame, column: str, pattern: str, out: str) -> DataFrame:
     """Add the leftmost match of `pattern`, or null."""
     return df.withColumn(out, extract_first_match(F.col(column), [pattern]))
@@ -22,39 +32,33 @@ def extract_id(df: DataFrame, column: str, pattern: str, out: str) -> DataFrame:
 
 def flatten_lists(df: DataFrame, columns: Sequence[str], separator: str = " ") -> DataFrame:
     """Turn VARIANT columns that hold text or lists of text into text."""
-    return df.withColumns({name: flatten_list(F.col(name), separator) for name in columns})
-
-
-def tidy_money(text: Column, citations: bool = False) -> Column:
-    """Money text with ranges collapsed and, with `citations`, footnote marks removed."""
-    collapsed = quantities.collapse_ranges(text)
-    return strip_citations(collapsed) if citations else collapsed
+    return df.withColumns({name: _applied(flatten_list, name, separator) for name in columns})
 
 
 def normalize_money(df: DataFrame, column: str, out: str, citations: bool = False) -> DataFrame:
     """Add the first dollar amount in free text, or null. Other currencies are not converted."""
-    tokens = df.withColumn(out, quantities.money_token(tidy_money(F.col(column), citations)))
-    return tokens.withColumn(out, quantities.money_value(F.col(out)))
+    tokens = df.withColumn(out, _applied(quantities.money_token, column, citations))
+    return tokens.withColumn(out, _applied(quantities.money_value, out))
 
 
 def normalize_dates(
     df: DataFrame, column: str, out: str, all_days: bool = False, form_out: str | None = None
 ) -> DataFrame:
     """Add the first date in free text, or null, and under `form_out` the number of its form."""
-    tokens = df.withColumn(out, quantities.date_token(F.col(column), all_days))
-    form = {form_out: quantities.date_form(F.col(out))} if form_out else {}
-    return tokens.withColumns({**form, out: quantities.date_value(F.col(out))})
+    tokens = df.withColumn(out, _applied(quantities.date_token, column, all_days))
+    form = {form_out: _applied(quantities.date_form, out)} if form_out else {}
+    return tokens.withColumns({**form, out: _applied(quantities.date_value, out)})
 
 
 def normalize_durations(df: DataFrame, column: str, out: str) -> DataFrame:
     """Add the first duration in free text, in minutes: 0 if the text has none, null if it is null."""
-    minutes = F.coalesce(quantities.duration_value(F.col("_token")), F.when(F.col(column).isNotNull(), 0.0))
-    return df.withColumn("_token", quantities.duration_token(F.col(column))).withColumn(out, minutes).drop("_token")
+    tokens = df.withColumn(out, _applied(quantities.duration_token, column))
+    return tokens.withColumn(out, _applied(quantities.duration_value, out))
 
 
 def cast_lenient(df: DataFrame, types: Mapping[str, str], default: object = None) -> DataFrame:
     """Read text columns as `types`, with `default` for whatever is missing or unreadable."""
-    values = {name: read_as(F.col(name), sql_type) for name, sql_type in types.items()}
+    values = {name: _applied(read_as, name, sql_type) for name, sql_type in types.items()}
     if default is not None:
         values = {name: F.coalesce(value, F.lit(default)) for name, value in values.items()}
     return df.withColumns(values)
@@ -65,13 +69,19 @@ def fault(column: str) -> Column:
     return F.struct(F.lit(column).alias("column_name"), F.col(column).alias("raw_value"))
 
 
+@cache
+def _fault_if_unreadable(column: str, sql_type: str) -> Column:
+    return F.when((F.col(column) != "") & F.isnull(_applied(read_as, column, sql_type)), fault(column))
+
+
 def unreadable_values(types: Mapping[str, str]) -> Column:
     """A list with a `fault` for each non-empty text of the row that cannot be read as its type."""
-    faults = [
-        F.when(empty_to_null(F.col(name)).isNotNull() & read_as(F.col(name), sql_type).isNull(), fault(name))
-        for name, sql_type in types.items()
-    ]
-    return F.array_compact(F.array(*faults))
+    return F.array_compact(F.array(*map(_fault_if_unreadable, types, types.values())))
+
+
+def first_unreadable_value(types: Mapping[str, str]) -> Column:
+    """The first of the row's `unreadable_values`, or null."""
+    return F.coalesce(*map(_fault_if_unreadable, types, types.values()))
 
 
 def cast_strict(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
@@ -80,11 +90,11 @@ def cast_strict(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
     The check is a job of its own. A cast that fails lazily could be pruned or filtered out of a
     later plan, or fail only after other tables had been written.
     """
-    faults = df.select(F.explode(unreadable_values(types)).alias("fault"))
-    n_faults, example = faults.agg(F.count("*"), F.min("fault")).first()
-    if n_faults:
+    faults = df.select(first_unreadable_value(types).alias("fault"))
+    n_rows, example = faults.agg(F.count("fault"), F.min("fault")).first()
+    if n_rows:
         raise UnreadableValueError(
-            f"{n_faults} unreadable value(s), such as {example.raw_value!r} in column {example.column_name}"
+            f"{n_rows} row(s) hold an unreadable value, such as {example.raw_value!r} in {example.column_name}"
         )
     return cast_lenient(df, types)
 

@@ -13,18 +13,17 @@ own. They are kept out of the product, and added from a bit mask to the pairs th
 import math
 import sys
 from collections.abc import Iterator
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelwright.operators.aggregates import top_per_group
 from reelwright.operators.skew import lookup_join
-from reelwright.scratch import materialize
+from reelwright.scratch import materialize, materialize_with
 
 # A tile is sized for this many multiplications, which take a few hundred megabytes.
 TILE_PRODUCTS = 12_000_000
@@ -90,7 +89,7 @@ def _best_per_item(pairs: pa.Table, k: int) -> pa.Table:
 
 
 def _count_tile(
-    is_diagonal: bool, batches: Iterator[pa.RecordBatch], min_shared: int, k: int | None
+    batches: Iterator[pa.RecordBatch], is_diagonal: bool, min_shared: int, k: int | None
 ) -> Iterator[pa.RecordBatch]:
     left, right, mask_bits = _TileSide(), _TileSide(), min_shared - 1
     cells, n_shared = _tally(_products(batch, left, right) for batch in batches)
@@ -111,36 +110,51 @@ def _count_tile(
     yield from (pairs if k is None else _best_per_item(pairs, k)).to_batches()
 
 
-def _overlaps(members: DataFrame, min_shared: int, k: int | None) -> DataFrame:
-    work = Observation()
-    sizes = members.groupBy("group").count().observe(work, F.zeroifnull(F.sum(F.pow("count", 2))).alias("products"))
-    largest = materialize(sizes.filter("count > 1")).orderBy(F.desc("count"), "group").limit(min_shared - 1).collect()
-    n_products = max(work.get["products"] - sum(size**2 for _, size in largest), 1)
+def _size_up(members: DataFrame, n_largest: int) -> tuple[list[int], int]:
+    """The largest groups, and the number of blocks that the product of the others calls for."""
+    sizes = members.groupBy("group").count().filter(F.col("count") > 1)
+    sizes, totals = materialize_with(sizes, products=F.zeroifnull(F.sum(F.pow("count", 2))))
+    largest = dict(sizes.orderBy(F.desc("count"), "group").limit(n_largest).collect())
+    n_products = max(totals["products"] - sum(size**2 for size in largest.values()), 1)
     cores = members.sparkSession.sparkContext.defaultParallelism
-    n_blocks = math.ceil(math.sqrt(max(n_products / TILE_PRODUCTS, min(cores, n_products / MIN_TILE_PRODUCTS))))
-
-    # An item's tag is its number of groups, followed by a bit for each of the largest groups that it is in.
-    bits = (F.count_if(F.col("group") == group) * 2**bit for bit, (group, _) in enumerate(largest))
-    tags = members.groupBy("item").agg(F.count("*").alias("n"), sum(bits, F.count("*") * 2 ** (min_shared - 1)).alias("tag"))
-    tags = materialize(tags.filter(F.col("n") >= min_shared).drop("n"))
-    lists = (
-        lookup_join(members.filter(~F.col("group").isin([group for group, _ in largest])), tags, ["item"])
-        .repartition("group")
-        .groupBy("group", F.pmod(F.hash("item"), F.lit(n_blocks)))
-        .agg(F.collect_list("item"), F.collect_list("tag"))
-    )
-    left, right = (lists.toDF("group", f"{side}_block", f"{side}_items", f"{side}_tags") for side in ("left", "right"))
-    is_diagonal = F.col("left_block") == F.col("right_block")
-    tiles = left.join(right, "group").filter(
-        (F.col("left_block") < F.col("right_block")) | (is_diagonal & (F.size("left_items") > 1))
+    n_squares = max(n_products / TILE_PRODUCTS, min(cores, n_products / MIN_TILE_PRODUCTS))
+    return list(largest), math.ceil(math.sqrt(n_squares))
+
+
+def _tags(members: DataFrame, largest: list[int], min_shared: int) -> DataFrame:
+    """For each item with enough groups, their number followed by a bit for each of the largest ones."""
+    bits = (F.count_if(F.col("group") == group) * 2**bit for bit, group in enumerate(largest))
+    tag = sum(bits, F.count("*") * 2 ** (min_shared - 1))
+    return members.groupBy("item").agg(F.when(F.count("*") >= min_shared, tag).alias("tag")).dropna()
+
+
+def _tiles(tagged: DataFrame, n_blocks: int) -> DataFrame:
+    """One row per group and `tile` that it touches, with its items and tags on either side.
+
+    A group with n items asks for at least n / sqrt(TILE_PRODUCTS) blocks, which bounds these lists.
+    """
+    block = F.pmod(F.xxhash64("item"), F.lit(n_blocks)).cast("int")
+    lists = tagged.groupBy("group", block).agg(F.collect_list("item"), F.collect_list("tag"))
+    left, right = (lists.toDF("group", side, f"{side}_items", f"{side}_tags") for side in ("left", "right"))
+    is_diagonal = F.col("left") == F.col("right")
+    tile = F.shiftright(F.col("right") * (F.col("right") + 1), 1) + F.col("left")
+    return (
+        left.join(right.hint("merge"), "group")
+        .filter((F.col("left") < F.col("right")) | (is_diagonal & (F.size("left_items") > 1)))
+        .withColumns({"tile": tile, "is_diagonal": is_diagonal})
+        .drop("group", "left", "right")
+        .repartitionById(n_blocks * (n_blocks + 1) // 2, "tile")
     )
-    count_tile = partial(_count_tile, min_shared=min_shared, k=k)
 
-    def count(blocks: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return count_tile(blocks[0] == blocks[1], batches)
 
-    tile = ("left_block", "right_block")
-    return tiles.repartition(n_blocks**2, *tile).groupBy(*tile).applyInArrow(count, _PAIR_SCHEMA)
+def _overlaps(members: DataFrame, min_shared: int, k: int | None) -> DataFrame:
+    def count(tile: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _count_tile(batches, tile[1].as_py(), min_shared, k)
+
+    largest, n_blocks = _size_up(members, min_shared - 1)
+    tags = materialize(_tags(members, largest, min_shared))
+    tagged = lookup_join(members.filter(~F.col("group").isin(largest)), tags, ["item"])
+    return _tiles(tagged, n_blocks).groupBy("tile", "is_diagonal").applyInArrow(count, _PAIR_SCHEMA)
 
 
 def overlapping_pairs(members: DataFrame, min_shared: int) -> DataFrame:

@@ -1,5 +1,7 @@
 """From scraped pages to one typed row per film."""
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -48,11 +50,17 @@ QUANTITY_TEXTS = {
 PAGE_COLUMNS = (*IDENTITY_COLUMNS, *LIST_COLUMNS, *QUANTITY_TEXTS)
 
 
+@cache
 def field(name: str) -> Column:
     """A field of `record` by its column name, under whichever spelling has the highest priority."""
     return first_present(F.col(RECORD), rules.FIELD_KEYS[name])
 
 
+@cache
+def field_texts(name: str) -> Column:
+    return as_texts(field(name))
+
+
 def is_film() -> Column:
     return has_keys(**rules.FILM_PAGE)
 
@@ -96,7 +104,7 @@ def with_quantities(records: DataFrame) -> DataFrame:
 
 
 def _typed_films(records: DataFrame) -> DataFrame:
-    return with_quantities(film_records(records).withColumns({name: as_texts(field(name)) for name in LIST_COLUMNS}))
+    return with_quantities(film_records(records).withColumns({name: field_texts(name) for name in LIST_COLUMNS}))
 
 
 def film_pages(records: DataFrame) -> DataFrame:
@@ -131,7 +139,7 @@ def select_film_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def harmonize_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every page one list of texts for each of the ten fields that have several spellings."""
-    return read_records(spark, data_dir).select("rec_pos", *(as_texts(field(n)).alias(n) for n in rules.SPELLINGS))
+    return read_records(spark, data_dir).select("rec_pos", *(field_texts(name).alias(name) for name in rules.SPELLINGS))
 
 
 def alternate_titles(spark: SparkSession, data_dir: str) -> DataFrame:

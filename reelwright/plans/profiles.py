@@ -5,10 +5,9 @@ from pyspark.sql import functions as F
 
 from reelwright.functions.casts import read_decimal
 from reelwright.functions.json_values import as_elements, as_text, as_texts, flatten_list, is_filled, json_type
-from reelwright.functions.quantities import GROUPED_MONEY, MONEY_FORMS, SCALED_MONEY
+from reelwright.functions.quantities import GROUPED_MONEY, MONEY_FORMS, SCALED_MONEY, tidy_money
 from reelwright.operators import profiling
 from reelwright.operators.filters import filter_not_null, filter_unmatched
-from reelwright.operators.normalize import tidy_money
 from reelwright.operators.records import RECORD, filter_non_text, only_keys, schema_profile
 from reelwright.operators.reshape import stack
 from reelwright.operators.sampling import sample_rows, slice_rows

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from reelwright.functions.text import empty_to_null
 from reelwright.operators.aggregates import dedup_keep_first
 from reelwright.operators.filters import filter_not_null
-from reelwright.operators.normalize import unreadable_values
+from reelwright.operators.normalize import first_unreadable_value
 from reelwright.operators.ordering import OrderedGroups
 from reelwright.operators.records import RECORD
 from reelwright.operators.skew import lookup_join
@@ -40,7 +40,7 @@ def _with_rejection(records: DataFrame) -> DataFrame:
         F.when(~F.coalesce(F.col("adult").isin(TRUE, FALSE), F.lit(False)), "corrupt_flag")
         .when(empty_to_null(F.col("id")).isNull(), "no_id")
         .when(empty_to_null(F.col("title")).isNull(), "no_title")
-        .when(F.size(unreadable_values(METADATA_TYPES)) > 0, "unreadable_value")
+        .when(first_unreadable_value(METADATA_TYPES).isNotNull(), "unreadable_value")
     )
     record_no = F.col("record_no").cast("bigint")
     return records.select("delivered_at", "file_id", record_no, *METADATA_COLUMNS, rejection.alias("rejection"))

@@ -41,36 +41,31 @@ def output_folder(spark: SparkSession, out_dir: str | None) -> str:
     return out_dir or new_path(spark, "tables")
 
 
-def _store(df: DataFrame, path: str, totals: dict[str, Column]) -> tuple[DataFrame, dict]:
+def _observed(df: DataFrame, totals: dict[str, Column]) -> tuple[DataFrame, Observation]:
     observation = Observation()
-    observed = df.observe(observation, *(total.alias(name) for name, total in totals.items())) if totals else df
-    observed.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path), observation.get if totals else {}
-
-
-def materialize_with(df: DataFrame, **totals: Column) -> tuple[DataFrame, dict]:
-    """`materialize` a table and evaluate aggregates over its rows in the same pass."""
-    return _store(df, new_path(df.sparkSession, "stage"), totals)
+    return df.observe(observation, *(total.alias(name) for name, total in totals.items())), observation
 
 
 def materialize(df: DataFrame) -> DataFrame:
     """Compute `df` once into Parquet. This cuts its lineage and tells the planner its true size."""
-    return materialize_with(df)[0]
+    path = new_path(df.sparkSession, "stage")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-class LoopState:
-    """The table that an iterative job rewrites in every step. Only its newest copy is kept."""
+def materialize_with(df: DataFrame, **totals: Column) -> tuple[DataFrame, dict]:
+    """`materialize` a table and evaluate aggregates over its rows in the same pass."""
+    observed, observation = _observed(df, totals)
+    return materialize(observed), observation.get
 
-    def __init__(self) -> None:
-        self._path: str | None = None
 
-    def advance(self, df: DataFrame, **totals: Column) -> tuple[DataFrame, dict]:
-        """Like `materialize_with`, after which the previous step's table can no longer be read."""
-        previous, self._path = self._path, new_path(df.sparkSession, "loop")
-        result = _store(df, self._path, totals)
-        if previous:
-            FileSystem(df.sparkSession, previous).remove(previous)
-        return result
+def checkpoint_with(df: DataFrame, **totals: Column) -> tuple[DataFrame, dict]:
+    """Like `materialize_with`, but quicker for the many steps of a loop. The planner learns no size."""
+    context = df.sparkSession.sparkContext
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(new_path(df.sparkSession, "checkpoints"))
+    observed, observation = _observed(df, totals)
+    return observed.checkpoint(), observation.get
 
 
 @contextmanager
