@@ -6,24 +6,38 @@ and each level adds a learned weight to the log-odds that the two rows are one f
 
 import math
 from collections import Counter
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelwright.models.evaluation import FOLDS, fold_of, report_score
+from reelwright.models.evaluation import FOLDS, fold_of, report_score, share_of_rows
 from reelwright.operators.aggregates import dedup_keep_first
 from reelwright.operators.skew import lookup_join
 from reelwright.plans.infoboxes import film_records, read_records, with_quantities
-from reelwright.plans.linking import record_year, title_key
 from reelwright.plans.metadata import read_metadata, typed_metadata
+from reelwright.plans.titles import record_year, title_key
 from reelwright.scratch import materialize
 
-LEVELS = ("unknown", "equal", "close", "different")
+LEVELS = UNKNOWN, EQUAL, CLOSE, DIFFERENT = range(4)
+# How far apart each fact may be to count as close: in edits, years, days, minutes and shares of the sum.
+CLOSE_GAPS = {"title": 2, "year": 1, "date": 31, "minutes": 5, "budget": 0.25, "revenue": 0.25}
 MIN_CONFIDENCE = 0.5
 
 
+def _facts(year: Column, minutes: str, revenue: str) -> Column:
+    amounts = {"minutes": minutes, "budget": "budget", "revenue": revenue}
+    return F.struct(
+        title_key("title").alias("title"),
+        year.alias("year"),
+        F.col("release_date").alias("date"),
+        *(F.nullifzero(F.rint(column)).alias(name) for name, column in amounts.items()),
+    )
+
+
 def _clues(title: Column, facts: Column) -> Column:
-    """Hashes of the combinations of facts that can single out a film. A typo spares one half of a title."""
+    """Hashes of the combinations of known facts that can single out a film. A typo spares half of a title."""
     half = F.ceil(F.length(title) / 2).cast("int")
     year, date, minutes, budget = (facts[name] for name in ("year", "date", "minutes", "budget"))
     combinations = (
@@ -37,38 +51,32 @@ def _clues(title: Column, facts: Column) -> Column:
         (date, budget),
         (year, minutes, budget),
     )
-    texts = (F.concat(F.lit(str(kind)), *(F.concat(F.lit("|"), part.cast("string")) for part in parts)) for kind, parts in enumerate(combinations))
-    return F.transform(F.array_compact(F.array(*texts)), lambda text: F.xxhash64(text))
-
-
-def _facts(year: Column, minutes: str, revenue: str) -> Column:
-    amounts = {"minutes": minutes, "budget": "budget", "revenue": revenue}
-    return F.struct(
-        title_key(F.col("title")).alias("title"),
-        year.alias("year"),
-        F.col("release_date").alias("date"),
-        *(F.nullifzero(F.rint(column)).alias(name) for name, column in amounts.items()),
+    clues = (
+        F.when(reduce(and_, map(F.isnotnull, parts)), F.xxhash64(F.lit(kind), *parts))
+        for kind, parts in enumerate(combinations)
     )
-
-
-def _level(gap: Column, close: float | Column) -> Column:
-    return F.when(gap.isNull(), 0).when(gap == 0, 1).when(gap <= close, 2).otherwise(3)
+    return F.array_compact(F.array(*clues))
 
 
 def _comparisons() -> Column:
-    """For each fact of a `page` and a `film`, the position in `LEVELS` of how well they agree."""
-    page, film = F.col("page"), F.col("film")
-    # Beyond its threshold the distance comes back as -1.
-    edits = (F.pmod(F.levenshtein(page["title"], title, 2), F.lit(4)) for title in (film["title"], "original_title"))
-    gaps = {name: F.abs(page[name] - film[name]) for name in ("year", "minutes", "budget", "revenue")}
-    return F.array(
-        _level(F.least(*edits), 2),
-        _level(gaps["year"], 1),
-        _level(F.abs(F.datediff(page["date"], film["date"])), 31),
-        _level(gaps["minutes"], 5),
-        _level(gaps["budget"], 0.25 * film["budget"]),
-        _level(gaps["revenue"], 0.25 * film["revenue"]),
+    """For each fact of a `page` and a `film`, the level of their agreement."""
+    page, film, most_edits = F.col("page"), F.col("film"), CLOSE_GAPS["title"]
+    # A distance beyond the threshold comes back as -1, which the modulo turns into one edit too many.
+    edits = (
+        F.pmod(F.levenshtein(page["title"], title, most_edits), F.lit(most_edits + 2))
+        for title in (film["title"], "original_title")
+    )
+    gaps = {
+        "title": F.least(*edits),
+        "date": F.abs(F.datediff(page["date"], film["date"])),
+        **{name: F.abs(page[name] - film[name]) for name in ("year", "minutes")},
+        **{name: F.abs(page[name] / film[name] - 1) for name in ("budget", "revenue")},
+    }
+    levels = (
+        F.when(gap.isNull(), UNKNOWN).when(gap == 0, EQUAL).when(gap <= CLOSE_GAPS[name], CLOSE).otherwise(DIFFERENT)
+        for name, gap in gaps.items()
     )
+    return F.array(*levels)
 
 
 def _candidate_pairs(pages: DataFrame, films: DataFrame) -> DataFrame:
@@ -82,18 +90,18 @@ def _candidate_pairs(pages: DataFrame, films: DataFrame) -> DataFrame:
     return lookup_join(pairs, films, ["row_pos"]).join(pages, "rec_pos")
 
 
-def _learn_weights(counts: Counter, n_facts: int) -> list[float]:
+def _learn_weights(counts: Counter) -> list[float]:
     """The prior log-odds and then each fact's weight per level, from counts by (fact, level, is_match)."""
-    matches, others = (sum(counts[0, level, is_match] for level in range(len(LEVELS))) for is_match in (True, False))
+    matches, others = (sum(counts[0, level, is_match] for level in LEVELS) for is_match in (True, False))
     return [math.log((matches + 1) / (others + 1))] + [
         math.log((counts[fact, level, True] + 1) / (matches + len(LEVELS)))
         - math.log((counts[fact, level, False] + 1) / (others + len(LEVELS)))
-        for fact in range(n_facts)
-        for level in range(len(LEVELS))
+        for fact in range(len(CLOSE_GAPS))
+        for level in LEVELS
     ]
 
 
-def _confidence(pairs: DataFrame, n_facts: int) -> Column:
+def _confidence(pairs: DataFrame) -> Column:
     """The chance that a pair is one film, by weights learned from the linked pages of the other folds."""
     levels = pairs.dropna(subset=["is_match"]).select("fold", F.posexplode("levels").alias("fact", "level"), "is_match")
     tallies = levels.groupBy(*levels.columns).count().collect()
@@ -102,7 +110,7 @@ def _confidence(pairs: DataFrame, n_facts: int) -> Column:
         counts = Counter()
         for fold, fact, level, is_match, count in tallies:
             counts[fact, level, is_match] += count if fold != own_fold else 0
-        models.append(_learn_weights(counts, n_facts))
+        models.append(_learn_weights(counts))
 
     weights = F.get(F.lit(models), "fold")
     evidence = F.transform("levels", lambda level, fact: F.get(weights, 1 + fact * len(LEVELS) + level))
@@ -118,7 +126,7 @@ def learned_film_matching(spark: SparkSession, data_dir: str, out_dir: str | Non
         typed_metadata(read_metadata(spark, data_dir)).select(
             "row_pos",
             "imdb_id",
-            title_key(F.col("original_title")).alias("original_title"),
+            title_key("original_title").alias("original_title"),
             _facts(F.year("release_date"), "runtime", "revenue").alias("film"),
         )
     )
@@ -129,14 +137,12 @@ def learned_film_matching(spark: SparkSession, data_dir: str, out_dir: str | Non
     pages = materialize(lookup_join(pages, known_ids, ["imdb_id"], "left").drop("imdb_id"))
 
     is_match = F.when(F.isnotnull("known_id"), F.col("known_id").eqNullSafe(F.col("imdb_id")))
-    pairs = materialize(
-        _candidate_pairs(pages, films).select(
-            "rec_pos", "row_pos", fold_of("rec_pos").alias("fold"), _comparisons().alias("levels"), is_match.alias("is_match")
-        )
-    )
-    likely = pairs.withColumn("confidence", _confidence(pairs, 6)).filter(F.col("confidence") >= MIN_CONFIDENCE)
+    compared = {"fold": fold_of("rec_pos"), "levels": _comparisons(), "is_match": is_match}
+    pairs = materialize(_candidate_pairs(pages, films).withColumns(compared).select("rec_pos", "row_pos", *compared))
+    likely = pairs.withColumn("confidence", _confidence(pairs)).filter(F.col("confidence") >= MIN_CONFIDENCE)
     matched = pages.join(dedup_keep_first(likely, ["rec_pos"], [F.desc("confidence"), "row_pos"]), "rec_pos", "left")
 
-    recovered = F.try_divide(F.count_if("is_match"), F.count("*"))
-    report_score(matched.dropna(subset=["known_id"]), out_dir, "learned_film_matching", "recovered", recovered, F.lit(0.0))
+    no_baseline = F.lit(None).cast("double")
+    score = matched.dropna(subset=["known_id"]).agg(F.count("*"), share_of_rows(F.col("is_match")), no_baseline)
+    report_score("learned_film_matching", "share_recovered", score, out_dir)
     return matched.select("rec_pos", "known_id", F.col("row_pos").alias("predicted_row_pos"), "confidence")

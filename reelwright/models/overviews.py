@@ -1,9 +1,8 @@
 """Learning from the text of the film overviews."""
 
+import numpy as np
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.clustering import LDA
 from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,37 +10,34 @@ from reelwright.functions.literals import first_plain_name
 from reelwright.functions.text import fold_letters
 from reelwright.models.evaluation import cross_predict, report_score
 from reelwright.operators.filters import filter_not_null
-from reelwright.operators.skew import spread
+from reelwright.operators.topics import fit_topics
 from reelwright.plans.metadata import distinct_films, read_metadata
 from reelwright.scratch import cached, materialize, materialize_with
 
 # These bound the size of a model, whatever the size of the data.
-MAX_VOCABULARY = 50_000
+MAX_VOCABULARY = 30_000
 MAX_GENRES = 200
 
-# A word in a larger share of the overviews than this belongs to no theme in particular.
-MAX_THEME_WORD_SHARE = 0.1
-THEME_ITERATIONS = 20
-THEME_BATCH_FILMS = 2_000
-MIN_THEME_SHARE = 0.05
-WORDS_PER_THEME = 8
-THEME_SCHEMA = "movie_id bigint, main_topic int, main_topic_words array<string>, topic_mix array<double>"
+# A word in a larger share of the overviews than this belongs to no topic in particular.
+MAX_TOPIC_WORD_SHARE = 0.1
+TOPIC_ITERATIONS = 15
+WORDS_PER_TOPIC = 8
 
 
 def _overview_words(spark: SparkSession, data_dir: str) -> tuple[DataFrame, int]:
     """The films that have an overview, with its `words` and their `known_genre`; and their number."""
     films = distinct_films(read_metadata(spark, data_dir)).filter(F.trim("overview") != "")
-    films = films.select("movie_id", first_plain_name(F.col("genres")).alias("known_genre"), "overview")
     words = F.regexp_extract_all(fold_letters(F.col("overview")), F.lit(r"[\p{L}\p{N}]+"), 0)
-    films, totals = materialize_with(films.withColumn("words", words).drop("overview"), n=F.count("*"))
-    return spread(films, "movie_id"), totals["n"]
+    films = films.select("movie_id", first_plain_name(F.col("genres")).alias("known_genre"), words.alias("words"))
+    films, totals = materialize_with(films, n_films=F.count("*"))
+    return films, totals["n_films"]
 
 
-def _vocabulary(films: DataFrame, max_films: float) -> list[str]:
-    """The commonest words among those that occur in at most `max_films` overviews."""
+def _vocabulary(films: DataFrame, max_films: float) -> dict[str, int]:
+    """The commonest words among those in at most `max_films` overviews, with their numbers of overviews."""
     usage = films.select(F.explode(F.array_distinct("words")).alias("word")).groupBy("word").count()
-    common = usage.filter(F.col("count") <= max_films).orderBy(F.desc("count"), "word").limit(MAX_VOCABULARY)
-    return [row.word for row in common.collect()]
+    eligible = usage.filter(F.col("count") <= max_films)
+    return dict(eligible.orderBy(F.desc("count"), "word").limit(MAX_VOCABULARY).collect())
 
 
 def _with_word_counts(films: DataFrame, vocabulary: list[str]) -> DataFrame:
@@ -57,7 +53,8 @@ def _classify(others: DataFrame, films: DataFrame) -> DataFrame:
         films = NaiveBayes(modelType="complement").fit(labelled).transform(films)
     else:
         films = films.withColumn("prediction", F.lit(0))
-    return films.select("movie_id", "known_genre", F.get(names, F.col("prediction").cast("int")).alias("predicted_genre"))
+    predicted = F.get(names, F.col("prediction").cast("int"))
+    return films.select("movie_id", "known_genre", predicted.alias("predicted_genre"))
 
 
 def predict_main_genre(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -67,37 +64,33 @@ def predict_main_genre(spark: SparkSession, data_dir: str, out_dir: str | None =
     films in the other folds.
     """
     films, n_films = _overview_words(spark, data_dir)
-    with cached(_with_word_counts(films, _vocabulary(films, n_films) or [""])) as counted:
+    with cached(_with_word_counts(films, list(_vocabulary(films, n_films)) or [""])) as counted:
         predictions = materialize(cross_predict(counted, "movie_id", _classify))
 
     genres = filter_not_null(predictions, "known_genre").groupBy("known_genre").agg(
         F.count("*").alias("n"), F.count_if(F.col("known_genre") == F.col("predicted_genre")).alias("n_right")
     )
     shares = (F.try_divide(right, F.sum("n")) for right in (F.sum("n_right"), F.max("n")))
-    report_score(genres, out_dir, "predict_main_genre", "accuracy", *shares, n_tested=F.zeroifnull(F.sum("n")))
+    report_score("predict_main_genre", "accuracy", genres.agg(F.zeroifnull(F.sum("n")), *shares), out_dir)
     return predictions
 
 
-def overview_topics(spark: SparkSession, data_dir: str, n_topics: int = 14) -> DataFrame:
-    """Discover themes in the overviews by latent Dirichlet allocation, and tag each film with its mix of them.
+def overview_topics(spark: SparkSession, data_dir: str, n_topics: int = 15) -> DataFrame:
+    """Discover themes in the overviews, and tag each film with its mix of them.
 
     `topic_mix` sums to 1, and `main_topic` is the position of its largest share, from 0. An overview
     without any telling word has nulls.
     """
     films, n_films = _overview_words(spark, data_dir)
-    vocabulary = _vocabulary(films, max(2, MAX_THEME_WORD_SHARE * n_films))
-    if not vocabulary:
-        return films.select("movie_id").unionByName(spark.createDataFrame([], THEME_SCHEMA), allowMissingColumns=True)
-
-    counted = _with_word_counts(films, vocabulary)
-    batch_share = min(1.0, max(1 / THEME_ITERATIONS, THEME_BATCH_FILMS / n_films))
-    model = LDA(k=n_topics, maxIter=THEME_ITERATIONS, subsamplingRate=batch_share, learningOffset=2, seed=0).fit(counted)
-    themes = model.describeTopics(WORDS_PER_THEME).collect()
-    theme_words = F.lit([[vocabulary[index] for index in theme.termIndices] for theme in themes])
-
-    mix = vector_to_array("topicDistribution")
+    usage = _vocabulary(films, max(2, MAX_TOPIC_WORD_SHARE * n_films)) or {"": 1}
+    words, rarity = list(usage), np.log1p(n_films / np.array(list(usage.values())))
+    counts = F.unwrap_udt("features")
+    documents = _with_word_counts(films, words).select("movie_id", counts["indices"], counts["values"])
+    documents = materialize(documents.toDF("movie_id", "indices", "values"))
+
+    model = fit_topics(documents, rarity, n_topics, TOPIC_ITERATIONS if n_films else 0)
+    topic_words = F.lit([[words[index] for index in top] for top in model.top_words(WORDS_PER_TOPIC)])
     main_topic = (F.array_position("topic_mix", F.array_max("topic_mix")) - 1).cast("int")
-    tagged = model.transform(counted).withColumn("topic_mix", F.when(F.array_max(mix) > 0, mix))
-    return tagged.select(
-        "movie_id", main_topic.alias("main_topic"), F.get(theme_words, main_topic).alias("main_topic_words"), "topic_mix"
+    return model.with_mixes(documents, "topic_mix").withColumns(
+        {"main_topic": main_topic, "main_topic_words": F.get(topic_words, main_topic)}
     )

@@ -1,7 +1,5 @@
 """Estimating a film's revenue from its other facts."""
 
-import math
-
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -45,5 +43,6 @@ def estimate_revenue(spark: SparkSession, data_dir: str, out_dir: str | None = N
     estimates = cross_predict(films, "movie_id", _estimate)
 
     error = root_mean_square(F.col("prediction") - F.col("label"))
-    report_score(filter_not_null(estimates, "label"), out_dir, "estimate_revenue", "log_rmse", error, F.stddev_pop("label"))
+    score = filter_not_null(estimates, "label").agg(F.count("*"), error, F.stddev_pop("label"))
+    report_score("estimate_revenue", "log_rmse", score, out_dir)
     return estimates.select("movie_id", "known_revenue", F.exp("prediction").alias("estimated_revenue"))

@@ -5,17 +5,19 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-SEGMENTS = 8
+# Up to this length every character is a segment of its own, so that only true matches are ever paired.
+MAX_SEGMENTS = 64
 
 
 def _with_masks(df: DataFrame, column: str, lengths: Column) -> DataFrame:
     """One row per assumed target length and segment, with a hash of the text outside that segment."""
-    length, segment = F.col("_length"), F.col("_segment")
-    n_before = F.floor(segment * length / SEGMENTS).cast("int")
-    n_after = (length - F.floor((segment + 1) * length / SEGMENTS)).cast("int")
+    length, segment = F.col("_length").cast("bigint"), F.col("_segment")
+    n_segments = F.greatest(F.least(length, F.lit(MAX_SEGMENTS)), F.lit(1))
+    n_before = F.floor(segment * length / n_segments).cast("int")
+    n_after = (length - F.floor((segment + 1) * length / n_segments)).cast("int")
     return (
         df.withColumn("_length", F.explode(lengths))
-        .withColumn("_segment", F.explode(F.sequence(F.lit(0), F.lit(SEGMENTS - 1))))
+        .withColumn("_segment", F.explode(F.sequence(F.lit(0), n_segments - 1)))
         .withColumn("_mask", F.xxhash64(length, segment, F.left(column, n_before), F.right(column, n_after)))
         .drop("_length", "_segment")
     )

@@ -68,3 +68,17 @@ def reconcile_sources(joined: DataFrame, policy: Sequence[Precedence]) -> DataFr
         if rule.fill_zeros:
             settled = fill_zero_from(settled, rule.primary, rule.secondary)
     return rename_columns(settled, {rule.primary: rule.out for rule in policy})
+
+
+def diff_tables(before: DataFrame, after: DataFrame, key: str) -> DataFrame:
+    """Compare two states of a table with a unique key: each `change`, and for updates the `changed_columns`."""
+    columns = [name for name in before.columns if name != key]
+    old, new = F.col("old"), F.col("new")
+    differing = F.array_compact(F.array(*(F.when(~old[name].eqNullSafe(new[name]), name) for name in columns)))
+    change = F.when(old.isNull(), "inserted").when(new.isNull(), "deleted").otherwise("updated")
+    return (
+        before.select(key, F.struct(*columns).alias("old"))
+        .join(after.select(key, F.struct(*columns).alias("new")), key, "full")
+        .filter(~old.eqNullSafe(new))
+        .select(key, change.alias("change"), F.when(change == "updated", differing).alias("changed_columns"))
+    )

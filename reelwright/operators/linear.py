@@ -29,7 +29,9 @@ def _coupling(members: DataFrame, n_nodes: int) -> Iterator[Callable[[DataFrame]
 
     def with_directions(rows: DataFrame, state: DataFrame) -> DataFrame:
         directions = state.select("node", "direction")
-        return rows.join(F.broadcast(directions), "node") if n_nodes <= MAX_BROADCAST_NODES else by_node.join(rows, directions)
+        if n_nodes <= MAX_BROADCAST_NODES:
+            return rows.join(F.broadcast(directions), "node")
+        return by_node.join(rows, directions)
 
     def terms(state: DataFrame) -> DataFrame:
         parts = (None if rows is None else with_directions(rows, state) for rows in (grouped, hot))

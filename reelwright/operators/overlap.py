@@ -11,31 +11,31 @@ own. They are kept out of the product, and added from a bit mask to the pairs th
 """
 
 import math
-import sys
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelwright.operators.aggregates import top_per_group
 from reelwright.operators.skew import lookup_join
 from reelwright.scratch import materialize, materialize_with
+from reelwright.session import ship_with_tasks
+
+ship_with_tasks(__name__)
 
 # A tile is sized for this many multiplications, which take a few hundred megabytes.
 TILE_PRODUCTS = 12_000_000
 # Less work than this is not worth another task.
 MIN_TILE_PRODUCTS = 1_000_000
+# Beyond this many tiles, a task takes several in turn.
+MAX_TASKS = 50_000
 
 _PAIR_SCHEMA = "item bigint, other bigint, n_shared bigint, similarity double"
 _CODE_BITS = 32
 
-# Tasks receive this module's functions with the job, so executors don't need the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 
 class _TileSide:
     """Numbers the items of one side of a tile from 0 as they turn up, and remembers their tags."""
@@ -143,7 +143,7 @@ def _tiles(tagged: DataFrame, n_blocks: int) -> DataFrame:
         .filter((F.col("left") < F.col("right")) | (is_diagonal & (F.size("left_items") > 1)))
         .withColumns({"tile": tile, "is_diagonal": is_diagonal})
         .drop("group", "left", "right")
-        .repartitionById(n_blocks * (n_blocks + 1) // 2, "tile")
+        .repartitionById(min(n_blocks * (n_blocks + 1) // 2, MAX_TASKS), "tile")
     )
 
 

@@ -11,7 +11,7 @@ from reelwright.functions.casts import finite
 from reelwright.functions.text import matches_any
 from reelwright.operators.columns import named
 from reelwright.operators.ordering import summarize
-from reelwright.operators.reshape import literal_table, stack
+from reelwright.operators.reshape import literal_map, literal_table, stack
 from reelwright.operators.skew import lookup_join
 from reelwright.scratch import materialize
 
@@ -26,7 +26,7 @@ def row_counts(stages: Mapping[str, DataFrame]) -> DataFrame:
 
 def null_profile(df: DataFrame) -> DataFrame:
     """One row per `column_name`, with `n_null`, `n_filled` and `null_share`."""
-    filled = F.create_map(*(part for name in df.columns for part in (F.lit(name), F.count(named(name)))))
+    filled = literal_map({name: F.count(named(name)) for name in df.columns})
     n_null = F.col("n_rows") - F.col("n_filled")
     return (
         df.agg(F.count("*").alias("n_rows"), filled.alias("filled"))
@@ -90,8 +90,8 @@ def describe_numeric(values: DataFrame, measures: Sequence[str]) -> DataFrame:
 
 def _bin_no(value: Column, low: Column, high: Column, bins: int) -> Column:
     """The value's bin among equal ones, the last being closed; 0 if there is no range."""
-    position = F.floor(bins * (value - low) / (high - low))
-    return F.when(low == high, 0).when(value == high, bins - 1).otherwise(F.least(position, F.lit(bins - 1))).cast("int")
+    position = F.least(F.floor(bins * (value - low) / (high - low)), F.lit(bins - 1))
+    return F.when(low == high, 0).when(value == high, bins - 1).otherwise(position).cast("int")
 
 
 def histogram(df: DataFrame, column: str, bins: int = 10) -> DataFrame:
@@ -122,12 +122,8 @@ def pair_density(points: DataFrame, by: str, bins: int = 10) -> DataFrame:
     Returns the non-empty cells: `x_bin`, `y_bin` and `n_rows`, with `x_min`, `x_max`, `y_min`, `y_max`.
     """
     points = materialize(points.select(by, "x", "y").dropna())
-    limits = {f"{axis}_{end.__name__}": end(axis) for axis in "xy" for end in (F.min, F.max)}
+    limits = {"x_min": F.min("x"), "x_max": F.max("x"), "y_min": F.min("y"), "y_max": F.max("y")}
     ranges = points.groupBy(by).agg(*(limit.alias(name) for name, limit in limits.items()))
-    cell = [_bin_no(F.col(axis), F.col(f"{axis}_min"), F.col(f"{axis}_max"), bins).alias(f"{axis}_bin") for axis in "xy"]
-    return (
-        lookup_join(points, ranges, [by])
-        .groupBy(by, *cell, *limits)
-        .agg(F.count("*").alias("n_rows"))
-        .select(by, "x_bin", "y_bin", "n_rows", *limits)
-    )
+    cell = {f"{axis}_bin": _bin_no(F.col(axis), F.col(f"{axis}_min"), F.col(f"{axis}_max"), bins) for axis in "xy"}
+    placed = lookup_join(points, ranges, [by]).withColumns(cell)
+    return placed.groupBy(by, *cell, *limits).agg(F.count("*").alias("n_rows")).select(by, *cell, "n_rows", *limits)

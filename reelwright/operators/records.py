@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from reelwright.functions.json_values import as_elements, as_text, first_present, is_filled, json_type
 from reelwright.operators.columns import MAX_NULL_SHARE, collect_column_specs, is_dense
-from reelwright.operators.reshape import literal_table
+from reelwright.operators.reshape import literal_map, literal_table
 from reelwright.scratch import materialize, materialize_with
 
 RECORD = "record"
@@ -144,8 +144,7 @@ def filter_non_text(records: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def with_fields(records: DataFrame, fields: Mapping[str, Column], drop: Iterable[str] = ()) -> DataFrame:
     """Set keys of `record` to VARIANT values, leaving out those that are SQL null, and remove `drop`."""
-    values = F.create_map(*(part for key, value in fields.items() for part in (F.lit(key), value)))
-    present = F.map_filter(values, lambda _, value: value.isNotNull())
+    present = F.map_filter(literal_map(fields), lambda _, value: value.isNotNull())
     return records.withColumn(RECORD, F.map_concat(without_keys(sorted({*fields, *drop})), present))
 
 
@@ -226,8 +225,7 @@ def drop_sparse_fields(records: DataFrame, max_null: float = MAX_NULL_SHARE) ->
     records, totals = materialize_with(records, n_rows=F.count("*"))
     n_rows = F.lit(totals["n_rows"]).cast("bigint")
     n_null = n_rows - F.col("n_filled")
-    census = materialize(
-        field_census(records).withColumns({"n_rows": n_rows, "n_null": n_null, "kept": is_dense(n_null, n_rows, max_null)})
-    )
+    verdict = {"n_rows": n_rows, "n_null": n_null, "kept": is_dense(n_null, n_rows, max_null)}
+    census = materialize(field_census(records).withColumns(verdict))
     table = records_to_table(records, plan_columns(census.filter("kept"), reserved=records.columns))
     return PrunedRecords(table, census.select("field", "n_rows", "n_null", "kept"))

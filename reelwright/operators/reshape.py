@@ -19,6 +19,11 @@ def stack(names: Sequence[str], rows: Mapping[str | tuple[str, ...], Sequence[Co
     return F.stack(F.lit(len(rows)), *cells).alias(*names)
 
 
+def literal_map(values: Mapping[object, Column | object]) -> Column:
+    """A map column with fixed keys. Values that aren't columns are taken as literals."""
+    return F.create_map(*(F.lit(part) for entry in values.items() for part in entry))
+
+
 def literal_table(spark: SparkSession, rows: Sequence[Sequence], ddl: str) -> DataFrame:
     """A few rows of bookkeeping as a DataFrame. Going through Arrow starts no Python workers."""
     schema = StructType.fromDDL(ddl)

@@ -8,8 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelwright.operators.ordering import OrderedGroups
+from reelwright.operators.reshape import literal_map
 
-SAMPLING_BUCKETS = 1024
+SAMPLING_BUCKETS = 8192
+# Every task reports its own first rows, so their number bounds what must be merged.
+MAX_RANKING_TASKS = 1_000
 
 
 def slice_rows(df: DataFrame, order: str, n: int, offset: int = 0, from_end: bool = False) -> DataFrame:
@@ -17,7 +20,7 @@ def slice_rows(df: DataFrame, order: str, n: int, offset: int = 0, from_end: boo
 
     `order` must be unique. Only that column is ranked; the rows are then fetched by a pushed filter.
     """
-    ranked = df.select(order).orderBy(F.desc(order) if from_end else F.asc(order))
+    ranked = df.select(order).coalesce(MAX_RANKING_TASKS).orderBy(F.desc(order) if from_end else F.asc(order))
     positions = [position for (position,) in ranked.offset(offset).limit(n).collect()]
     if not positions:
         return df.withColumn("row_no", F.lit(0).cast("bigint")).limit(0)
@@ -46,6 +49,6 @@ def sample_rows(df: DataFrame, n: int, seed: int) -> DataFrame:
 
     copies = bucketed.filter(F.col("_bucket").isin(*drawn)).groupBy(*bucketed.columns).agg(F.count("*").alias("_n"))
     lined_up = OrderedGroups.of(copies, ["_bucket"], df.columns).with_sums({"_end": F.col("_n")}).rows
-    places = F.create_map(*(F.lit(part) for entry in drawn.items() for part in entry))[F.col("_bucket")]
+    places = literal_map(drawn)[F.col("_bucket")]
     own_places = F.filter(places, lambda place: place.between(F.col("_end") - F.col("_n"), F.col("_end") - 1))
     return lined_up.select(*df.columns, F.explode(own_places).alias("_place")).drop("_place")

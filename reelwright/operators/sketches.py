@@ -11,6 +11,8 @@ DISTINCT_PRECISION = 14
 TRACKED_VALUES = 10_000
 # A quantile's rank is wrong by at most one part in this many.
 QUANTILE_ACCURACY = 5_000
+# One task merges the sketches of all others, so a scan is gathered into at most this many.
+MAX_SKETCHES = 4_000
 
 
 def distinct_sketch(value: Column) -> Column:
@@ -33,7 +35,8 @@ def frequent_values(df: DataFrame, columns: Sequence[str], min_share: float) ->
         for name in columns
     ]
     return (
-        df.agg(F.count("*").alias("n_rows"), F.array(*tops).alias("tops"))
+        df.coalesce(MAX_SKETCHES)
+        .agg(F.count("*").alias("n_rows"), F.array(*tops).alias("tops"))
         .select("n_rows", F.inline("tops"))
         .select("n_rows", "column_name", F.inline("top").alias("value", "approx_rows"))
         .filter(F.col("approx_rows") >= min_share * F.col("n_rows"))
@@ -54,7 +57,8 @@ def approx_percentiles(df: DataFrame, measures: Mapping[str, Column], percents:
     ]
     by_percent = F.map_from_arrays(F.lit(list(percents)), "values")
     return (
-        df.agg(F.array(*summaries).alias("summaries"))
+        df.coalesce(MAX_SKETCHES)
+        .agg(F.array(*summaries).alias("summaries"))
         .select(F.inline("summaries"))
         .select("measure", "n_values", F.explode(by_percent).alias("pct", "approx_value"))
         .select("measure", "pct", "n_values", "approx_value")

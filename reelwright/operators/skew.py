@@ -14,14 +14,11 @@ from pyspark.sql import functions as F
 from reelwright.operators.sketches import frequent_values
 from reelwright.scratch import materialize
 
-# A key is hot if it has this share of the rows, so that there are at most 500, and this many rows.
-HOT_SHARE = 0.002
+# A key is hot if it has this share of the rows, so that there are at most 2,000, and this many rows.
+HOT_SHARE = 0.0005
 HOT_ROWS = 100_000
 # One task copes with this much input however its keys fall.
 TASK_BYTES = 16 * 2**20
-# Text is worth another task from this size on, and has enough row groups of its own from the second.
-SPREAD_FROM_BYTES = 128 * 2**10
-ROW_GROUP_BYTES = 64 * 2**20
 
 
 def estimated_bytes(df: DataFrame) -> int:
@@ -34,13 +31,6 @@ def fits_broadcast(df: DataFrame) -> bool:
     return estimated_bytes(df) <= df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
-def spread(df: DataFrame, unique_key: str) -> DataFrame:
-    """Share rows that are costly to parse among the cores, if the scan is too small to do so itself."""
-    cores, size = df.sparkSession.sparkContext.defaultParallelism, estimated_bytes(df)
-    tasks = min(cores, size // SPREAD_FROM_BYTES)
-    return df.repartition(tasks, unique_key) if tasks > 1 and size < cores * ROW_GROUP_BYTES else df
-
-
 class HotKeys:
     """The hot values of `keys` in `rows`, found once when first needed.
 

@@ -9,6 +9,7 @@ from reelwright.functions.text import CITATION, distinct_filled, trim_white_spac
 from reelwright.operators.aggregates import dedup_keep_first, top_per_group
 from reelwright.operators.filters import filter_not_null, filter_range
 from reelwright.operators.ordering import summarize
+from reelwright.operators.reshape import literal_map
 from reelwright.operators.skew import lookup_join
 from reelwright.plans.catalog import merge_catalog
 from reelwright.plans.infoboxes import film_pages, read_records
@@ -32,7 +33,7 @@ def _dated_titles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def film_credits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unnest the credits into one row per film, role and person, with billing and the person's film count."""
-    people = F.create_map(*(part for role in CREDIT_ROLES for part in (F.lit(role), _credited_people(F.col(role)))))
+    people = literal_map({role: _credited_people(F.col(role)) for role in CREDIT_ROLES})
     pages = filter_not_null(film_pages(read_records(spark, data_dir)), "imdb_id")
     films = materialize(pages.select("imdb_id", people.alias("people")))
     careers = (

@@ -3,18 +3,18 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelwright.functions.casts import read_integer
+from reelwright.functions.casts import read_date, read_integer
 from reelwright.functions.json_values import as_texts
 from reelwright.operators import profiling
 from reelwright.operators.filters import filter_disagreeing, filter_missing, filter_range
 from reelwright.operators.records import RECORD, has_keys
-from reelwright.operators.reshape import stack
+from reelwright.operators.reshape import literal_table, stack
 from reelwright.operators.skew import lookup_join
 from reelwright.plans import rules
 from reelwright.plans.catalog import measure_pairs, read_pairs
 from reelwright.plans.infoboxes import film_records, is_film, read_records, with_identity
-from reelwright.plans.metadata import kept_rows, read_metadata
-from reelwright.plans.ratings import read_ratings
+from reelwright.plans.metadata import distinct_films, kept_rows, read_metadata
+from reelwright.plans.ratings import rating_day, read_ratings
 from reelwright.scratch import materialize
 
 PAIR_KEYS = ("row_pos", "rec_pos", "imdb_id")
@@ -139,6 +139,24 @@ def orphan_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def ratings_before_release(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the films that were rated before their release date, and the share of their dated ratings that were.
+
+    The catalog takes it on trust that ratings and metadata number their films alike. A high share
+    points to an id that means different films in the two, or to a wrong release date.
+    """
+    films = distinct_films(read_metadata(spark, data_dir))
+    releases = materialize(films.select("movie_id", read_date(F.col("release_date")).alias("release_date")).dropna())
+    ratings = read_ratings(spark, data_dir).select("movie_id", rating_day().alias("day")).dropna()
+    return (
+        lookup_join(ratings, releases, ["movie_id"])
+        .groupBy("movie_id", "release_date")
+        .agg(F.count("*").alias("n_dated"), F.count_if(F.col("day") < F.col("release_date")).alias("n_early"))
+        .filter(F.col("n_early") > 0)
+        .withColumn("early_share", F.col("n_early") / F.col("n_dated"))
+    )
+
+
 def constant_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the metadata columns that tell nothing, because all matched films have one value there."""
     title_ids = _title_ids(film_records(read_records(spark, data_dir)))
@@ -178,7 +196,8 @@ def source_pair_density(spark: SparkSession, data_dir: str) -> DataFrame:
     points = {rule.out: (_whole(rule.secondary), _whole(rule.primary)) for rule in rules.MEASURES}
     points["revenue_under_billion"] = (F.when(F.col("box_office") < 1e9, _whole("box_office")), _whole("revenue"))
     points["release_date"] = tuple(F.unix_date(name).cast("double") for name in RELEASE_DATES)
-    return profiling.pair_density(read_pairs(spark, data_dir).select(stack(["pair_name", "x", "y"], points)), "pair_name")
+    clouds = read_pairs(spark, data_dir).select(stack(["pair_name", "x", "y"], points))
+    return profiling.pair_density(clouds, "pair_name")
 
 
 def source_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -192,7 +211,7 @@ def source_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
         "measure", _whole("infobox_value").alias("infobox"), _whole("metadata_value").alias("metadata")
     )
     # A row of nulls counts nowhere, but keeps its measure in the report when no film is matched.
-    every_measure = spark.range(1).select(F.explode(F.lit([rule.out for rule in rules.MEASURES])).alias("measure"))
+    every_measure = literal_table(spark, [(rule.out,) for rule in rules.MEASURES], "measure string")
     return (
         values.unionByName(every_measure, allowMissingColumns=True)
         .groupBy("measure")

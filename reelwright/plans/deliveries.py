@@ -1,5 +1,7 @@
 """Reading, checking and loading the files that are delivered after the first load."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,6 +9,7 @@ from reelwright.functions.json_values import as_texts, json_type
 from reelwright.operators.normalize import fault, unreadable_values
 from reelwright.operators.ordering import OrderedGroups
 from reelwright.operators.records import explode_fields, explode_records
+from reelwright.operators.skew import with_group_totals
 from reelwright.plans.metadata import typed_metadata
 from reelwright.plans.ratings import read_ratings
 from reelwright.plans.rules import FALSE, METADATA_TYPES, TRUE
@@ -67,9 +70,7 @@ class RatingFileLoader:
     def load(self, rating_files: DataFrame) -> None:
         last_load = self.ledger.version().last_batch
         if self.ledger.exists():
-            if min(table.version().last_batch for table in (self.ratings, self.rejected)) < last_load:
-                unfinished = rating_files.join(self.ledger.read().filter(F.col("load_no") == last_load), "file_id", "semi")
-                self._store(materialize(delivered_ratings(unfinished)), last_load)
+            self._finish(rating_files, last_load)
             rating_files = rating_files.join(self.ledger.read(), "file_id", "anti")
             if rating_files.isEmpty():
                 return
@@ -93,6 +94,11 @@ class RatingFileLoader:
         )
         return files.drop("body").join(counts, "file_id", "left").fillna(0).withColumn("load_no", F.lit(load_no))
 
+    def _finish(self, rating_files: DataFrame, load_no: int) -> None:
+        if any(table.version().last_batch < load_no for table in (self.ratings, self.rejected)):
+            entered = self.ledger.read().filter(F.col("load_no") == load_no)
+            self._store(materialize(delivered_ratings(rating_files.join(entered, "file_id", "semi"))), load_no)
+
     def _store(self, lines: DataFrame, load_no: int) -> None:
         self.ratings.append(lines.filter(F.isnull("bad_line")).select(*RATING_COLUMNS), load_no)
         self.rejected.append(lines.filter(F.isnotnull("bad_line")).select("file_id", "bad_line"), load_no)
@@ -146,3 +152,16 @@ def append_rating_files(spark: SparkSession, data_dir: str, out_dir: str | None
     loader.load(rating_files)
     loader.load(rating_files)
     return loader.account()
+
+
+def repeated_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the files whose content came before under another id. A repeated rating file is loaded twice."""
+
+    def digests(table: str) -> DataFrame:
+        files = read_for_parsing(spark, data_dir, table).filter(F.col("body") != "")
+        return files.withColumns({"table_name": F.lit(table), "digest": F.sha2("body", 256)}).drop("body")
+
+    files = materialize(reduce(DataFrame.union, map(digests, ("infobox_files", "metadata_files", "rating_files"))))
+    first = {"first_file_id": F.min_by("file_id", F.struct("delivered_at", "file_id"))}
+    repeats = with_group_totals(files, ["table_name", "digest"], first).filter("file_id <> first_file_id")
+    return repeats.select("table_name", "file_id", "delivered_at", "first_file_id")

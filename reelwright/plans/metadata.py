@@ -36,7 +36,8 @@ def kept_rows(raw: DataFrame) -> DataFrame:
 def with_types(rows: DataFrame, strict: bool = False) -> DataFrame:
     """Give the columns their types. An unreadable value becomes null or, if `strict`, fails at once."""
     typed = cast_strict(rows, METADATA_TYPES) if strict else cast_lenient(rows, METADATA_TYPES)
-    return flag_to_boolean(typed, "video", TRUE).withColumns({name: empty_to_null(F.col(name)) for name in TEXT_COLUMNS})
+    texts = {name: empty_to_null(F.col(name)) for name in TEXT_COLUMNS}
+    return flag_to_boolean(typed, "video", TRUE).withColumns(texts)
 
 
 def typed_metadata(raw: DataFrame, strict: bool = False) -> DataFrame:

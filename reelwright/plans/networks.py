@@ -15,7 +15,7 @@ from reelwright.scratch import materialize
 
 # The share of a performer's score that is passed on to their partners.
 DAMPING = 0.85
-RANK_TOLERANCE = 1e-9
+RANK_TOLERANCE = 1e-8
 
 
 def _roles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,17 +37,16 @@ def similar_films(spark: SparkSession, data_dir: str, n: int = 10, min_shared: i
 def film_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the film records that chains of shared title ids and urls tie together, exposing wrong links."""
     # All records of a title id are one node, so only urls that bridge two nodes become edges.
-    node = F.coalesce("imdb_id", F.col("rec_pos").cast("string"))
-    films = materialize(film_records(read_records(spark, data_dir)).select("rec_pos", "imdb_id", "url", node.alias("node")))
+    node = F.coalesce("imdb_id", F.col("rec_pos").cast("string")).alias("node")
+    films = materialize(film_records(read_records(spark, data_dir)).select("rec_pos", "imdb_id", "url", node))
     addresses = films.filter(F.col("url") != "").select("url", "node")
     edges = with_group_totals(addresses, ["url"], {"other": F.min("node")}).select("node", "other")
 
     labelled = lookup_join(films, connected_components(edges), ["node"], "left")
-    labelled = labelled.withColumn("component", F.coalesce("component", "node"))
-    clusters = labelled.groupBy("component").agg(
-        F.min("rec_pos").alias("cluster_id"), F.count("*").alias("n_records"), F.count_distinct("imdb_id").alias("n_ids")
-    )
-    return lookup_join(labelled, clusters, ["component"]).select("rec_pos", "imdb_id", "cluster_id", "n_records", "n_ids")
+    labelled = materialize(labelled.select("rec_pos", "imdb_id", F.coalesce("component", "node").alias("component")))
+    facts = {"cluster_id": F.min("rec_pos"), "n_records": F.count("*"), "n_ids": F.count_distinct("imdb_id")}
+    clusters = labelled.groupBy("component").agg(*(fact.alias(name) for name, fact in facts.items()))
+    return lookup_join(labelled, clusters, ["component"]).drop("component")
 
 
 def performer_rank(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -69,7 +69,7 @@ def infobox_drift(spark: SparkSession, data_dir: str) -> DataFrame:
         base=F.zeroifnull(F.sum("base_records")),
         delivered=F.zeroifnull(F.sum("delivered_records")),
     )
-    shares = [F.try_divide(f"n_{side}", F.lit(n_records[side])).alias(f"{side}_share") for side in ("base", "delivered")]
+    shares = [F.try_divide(f"n_{side}", F.lit(n_records[side])).alias(f"{side}_share") for side in n_records]
     drift = F.when(F.col("n_base") == 0, "new").when(F.col("n_delivered") == 0, "gone").otherwise("both")
     return filter_not_null(profile, "field").select(
         "field", "json_type", "n_base", "n_delivered", *shares, drift.alias("drift")

@@ -7,6 +7,7 @@ from reelwright.functions.casts import epoch_date
 from reelwright.operators.aggregates import dedup_keep_first, group_count, pivot_counts, pivot_values
 from reelwright.operators.columns import prefix_columns, value_label
 from reelwright.operators.normalize import epoch_to_timestamp
+from reelwright.operators.skew import HotKeys, add_totals
 from reelwright.plans.rules import HIGHEST_RATING, LOWEST_RATING, RATING_LEVELS
 from reelwright.scratch import cached, output_folder
 from reelwright.sources.datasets import RATING_COLUMNS, read_table
@@ -45,7 +46,7 @@ def half_star_ratings(ratings: DataFrame) -> DataFrame:
 
 
 def level_counts(ratings: DataFrame) -> DataFrame:
-    """One row per rated film, with its number of ratings at each half-star level. Works on a stream."""
+    """One row per rated film, with its number of ratings at each half-star level."""
     counts = (F.count_if(F.col("rating") == level).alias(name) for name, level in LEVEL_COLUMNS.items())
     return half_star_ratings(ratings).groupBy("movie_id").agg(*counts)
 
@@ -56,6 +57,14 @@ def current_ratings(ratings: DataFrame) -> DataFrame:
     return dedup_keep_first(usable, ["user_id", "movie_id"], [F.desc_nulls_last("rated_epoch"), F.desc("rating")])
 
 
+def current_ratings_by_user(ratings: DataFrame, **totals: Column) -> DataFrame:
+    """The `current_ratings`, each with aggregates over those of its user."""
+    ordinary, hot = HotKeys(ratings, ["user_id"]).split(ratings)
+    # With the hot users set aside, one shuffle by user serves both steps.
+    current = current_ratings(ordinary.repartition("user_id"))
+    return add_totals(current, None if hot is None else current_ratings(hot), ["user_id"], totals)
+
+
 def with_rating_times(ratings: DataFrame) -> DataFrame:
     return epoch_to_timestamp(ratings, "rated_epoch", "rated_at")
 

@@ -27,5 +27,7 @@ accounts AS (
     FROM rating_files LEFT JOIN typed USING (file_id)
     GROUP BY file_id, delivered_at
 )
-SELECT *, ((SELECT count(*) FROM ratings) + sum(rows_loaded) OVER (ORDER BY delivered_at, file_id))::BIGINT AS running_total
+SELECT
+    *,
+    ((SELECT count(*) FROM ratings) + sum(rows_loaded) OVER (ORDER BY delivered_at, file_id))::BIGINT AS running_total
 FROM accounts

@@ -1,6 +1,9 @@
 WITH counts AS (
     SELECT 'film_metadata' AS table_name, (SELECT count(*) FROM film_metadata) AS n_rows, *
-    FROM (UNPIVOT (SELECT count(COLUMNS(* EXCLUDE (row_pos))) FROM film_metadata) ON * INTO NAME column_name VALUE n_filled)
+    FROM (
+        UNPIVOT (SELECT count(COLUMNS(* EXCLUDE (row_pos))) FROM film_metadata)
+        ON * INTO NAME column_name VALUE n_filled
+    )
     UNION ALL
     SELECT 'ratings', (SELECT count(*) FROM ratings), *
     FROM (UNPIVOT (SELECT count(COLUMNS(*)) FROM ratings) ON * INTO NAME column_name VALUE n_filled)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from reelwright.functions.text import empty_to_null
 from reelwright.operators.aggregates import dedup_keep_first
 from reelwright.operators.filters import filter_not_null
+from reelwright.operators.joins import diff_tables
 from reelwright.operators.normalize import first_unreadable_value
 from reelwright.operators.ordering import OrderedGroups
 from reelwright.operators.records import RECORD
@@ -57,16 +58,25 @@ def starting_versions(raw_metadata: DataFrame) -> DataFrame:
     return dedup_keep_first(versions.filter(~F.col("is_adult")), ["id"], ["record_no"])
 
 
+def delivered_versions(metadata_files: DataFrame) -> DataFrame:
+    return _versions(_with_rejection(delivered_metadata(metadata_files)))
+
+
+def _identified_pages(records: DataFrame) -> DataFrame:
+    """The first page of each title id among records that have the `DELIVERY_ORDER` columns."""
+    position = F.struct("delivered_at", "file_id", F.col("record_no").cast("bigint").alias("record_no"))
+    return filter_not_null(film_pages(records.select(position.alias("rec_pos"), RECORD)), "imdb_id")
+
+
 def _latest_versions(versions: DataFrame) -> DataFrame:
     return dedup_keep_first(versions, ["id"], [F.desc_nulls_last(name) for name in DELIVERY_ORDER])
 
 
 def version_history(raw_metadata: DataFrame, metadata_files: DataFrame) -> DataFrame:
     """One row per state that a film has been in, numbered and with the span of time that it held."""
-    delivered = _versions(_with_rejection(delivered_metadata(metadata_files)))
-    versions = starting_versions(raw_metadata).unionByName(delivered).select("id", *DELIVERY_ORDER, *TRACKED_COLUMNS)
+    versions = starting_versions(raw_metadata).unionByName(delivered_versions(metadata_files))
     changes = (
-        OrderedGroups.of(materialize(versions), ["id"], DELIVERY_ORDER)
+        OrderedGroups.of(materialize(versions.select("id", *DELIVERY_ORDER, *TRACKED_COLUMNS)), ["id"], DELIVERY_ORDER)
         .with_previous("previous", *TRACKED_COLUMNS)
         .filter(~F.struct(*TRACKED_COLUMNS).eqNullSafe(F.col("previous")))
         .with_sums({"version_no": F.lit(1)})
@@ -119,7 +129,7 @@ class IncrementalCatalog:
         """Build the tables from the first scrape and export, unless that was done before."""
         if self.catalog.storage.exists():
             return
-        self._merge_pages(_as_undelivered(records, "rec_pos"))
+        self.pages.merge(_identified_pages(_as_undelivered(records, "rec_pos")))
         self.metadata.start(raw_metadata)
         rows = merge_catalog(self.pages.read(), self.metadata.films.read())
         self.catalog.merge(rows.withColumn("removed", F.lit(False)))
@@ -127,7 +137,7 @@ class IncrementalCatalog:
     def apply(self, infobox_files: DataFrame, metadata_files: DataFrame) -> None:
         """Take in deliveries. After a stop, call it again with the same files: every step can be repeated."""
         films = self.metadata.films
-        scraped_titles = self._merge_pages(delivered_records(infobox_files))
+        scraped_titles = self.pages.merge(_identified_pages(delivered_records(infobox_files))).select("imdb_id")
         delivered_ids = self.metadata.apply(metadata_files)
         scraped_ids = lookup_join(films.storage.read().select("id", "imdb_id"), scraped_titles, ["imdb_id"], "semi")
         touched = materialize(delivered_ids.union(scraped_ids.select("id")).distinct())
@@ -137,11 +147,6 @@ class IncrementalCatalog:
         changes = touched.toDF("kaggle_id").join(rows, "kaggle_id", "left")
         self.catalog.merge(changes.select(*CATALOG_COLUMNS, F.isnull("imdb_id").alias("removed")))
 
-    def _merge_pages(self, records: DataFrame) -> DataFrame:
-        position = F.struct("delivered_at", "file_id", F.col("record_no").cast("bigint").alias("record_no"))
-        pages = film_pages(records.select(position.alias("rec_pos"), RECORD))
-        return self.pages.merge(filter_not_null(pages, "imdb_id")).select("imdb_id")
-
 
 def upsert_metadata(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge the deliveries into table `films`: insert new films, replace known ones, delete those turned adult."""
@@ -173,3 +178,16 @@ def refresh_catalog_incrementally(
     for is_due in (is_early, ~is_early):
         stored.apply(infobox_files.filter(is_due), metadata_files.filter(is_due))
     return stored.catalog.read()
+
+
+def preview_catalog_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show which films the deliveries would insert, update or delete in the catalog, without storing anything."""
+    records = _as_undelivered(read_records(spark, data_dir).drop("rec_json"), "rec_pos")
+    versions = starting_versions(read_metadata(spark, data_dir))
+    pages, versions = materialize(_identified_pages(records)), materialize(versions)
+    new_pages = _identified_pages(delivered_records(read_for_parsing(spark, data_dir, "infobox_files")))
+    new_versions = delivered_versions(read_for_parsing(spark, data_dir, "metadata_files"))
+
+    latest = _latest_versions(versions.unionByName(new_versions)).filter(~F.col("is_adult"))
+    updated = merge_catalog(first_per_film(pages.unionByName(new_pages)), latest)
+    return diff_tables(merge_catalog(pages, versions), updated, "kaggle_id")

@@ -1,12 +1,16 @@
 """A Spark session with the settings that suit this library."""
 
+import sys
 from collections.abc import Mapping
 
+from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # Without this, a page is unreadable if an object nested inside one of its values repeats a key.
+    "spark.sql.variant.allowDuplicateKeys": "true",
     # Recording the Python call site of every column expression slows the building of wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -16,3 +20,8 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     """Get or start a session. Without `master`, the one given to `spark-submit` applies."""
     builder = SparkSession.builder.appName("reelwright").config(map={**DEFAULT_SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def ship_with_tasks(module_name: str) -> None:
+    """Send a module's code along with the tasks that use it, so that executors don't need this package."""
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType, TimestampNTZType
 
-from reelwright.operators.skew import spread
+from reelwright.operators.skew import estimated_bytes
 
 # The text columns of the metadata export, in the order of the CSV.
 METADATA_COLUMNS = (
@@ -44,20 +44,37 @@ SCHEMAS = {
 
 # A micro-batch takes files up to this many bytes for each core of the cluster.
 BATCH_BYTES_PER_CORE = 256 * 2**20
+# Stored text is worth a task of its own from the first size on, but a scan splits it only at the second.
+MIN_PARSING_BYTES = 128 * 2**10
+ROW_GROUP_BYTES = 64 * 2**20
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+def _spread(rows: DataFrame, table: DataFrame) -> DataFrame:
+    """Share rows of text among the cores, if their table is too small for its scan to do so."""
+    cores, size = table.sparkSession.sparkContext.defaultParallelism, estimated_bytes(table)
+    tasks = min(cores, size // MIN_PARSING_BYTES)
+    return rows.repartition(tasks, rows.columns[0]) if tasks > 1 and size < cores * ROW_GROUP_BYTES else rows
+
+
 def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table of raw text so that all cores share the work of parsing it."""
-    return spread(read_table(spark, data_dir, name), SCHEMAS[name].names[0])
+    table = read_table(spark, data_dir, name)
+    return _spread(table, table)
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table as a stream of its files, the present ones and those added later."""
     batch_bytes = BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
     reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes)
+    # Spark would skip a late file whose own time is a week behind the newest file's.
+    reader = reader.option("maxFileAge", "36500d")
     # As a glob, the path may be a folder of files or a single file.
     return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
+
+
+def stream_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    return _spread(stream_table(spark, data_dir, name), read_table(spark, data_dir, name))

@@ -9,7 +9,7 @@ from reelwright.operators.reshape import stack
 from reelwright.plans.deliveries import delivered_records
 from reelwright.plans.infoboxes import QUANTITY_TEXTS, film_records, with_quantities
 from reelwright.scratch import output_folder
-from reelwright.sources.datasets import stream_table
+from reelwright.sources.datasets import stream_for_parsing
 from reelwright.sources.keyed import KeyedTable
 from reelwright.sources.tables import FolderTable
 from reelwright.streaming.runner import merge_stream
@@ -26,8 +26,8 @@ def _first_records(films: DataFrame) -> DataFrame:
 
 def stream_first_film_records(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep each title id's earliest record in table `first_film_records`, even if that arrives last."""
-    films = filter_not_null(film_records(parse_records(stream_table(spark, data_dir, "infoboxes"), "rec_json")), "imdb_id")
-    sightings = films.select(
+    records = parse_records(stream_for_parsing(spark, data_dir, "infoboxes"), "rec_json")
+    sightings = filter_not_null(film_records(records), "imdb_id").select(
         "imdb_id", "rec_pos", "rec_json", F.lit(1).alias("n_records"), F.col("rec_pos").alias("last_rec_pos")
     )
     storage = FolderTable(spark, output_folder(spark, out_dir), "first_film_records")
@@ -36,7 +36,7 @@ def stream_first_film_records(spark: SparkSession, data_dir: str, out_dir: str |
 
 def stream_parse_failures(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep the monthly share of delivered amounts, dates and durations that can't be read, in `parse_failures`."""
-    pages = with_quantities(delivered_records(stream_table(spark, data_dir, "infobox_files")))
+    pages = with_quantities(delivered_records(stream_for_parsing(spark, data_dir, "infobox_files")))
     pages = pages.withColumn("running_time", F.nullifzero("running_time"))
     outcomes = {name: (F.isnotnull(text), F.isnull(name)) for name, text in QUANTITY_TEXTS.items()}
     month_start = F.trunc(F.to_date("delivered_at"), "month").alias("month_start")

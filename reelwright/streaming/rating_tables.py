@@ -1,7 +1,8 @@
 """Tables that are kept current as ratings arrive.
 
 Late ratings count however late they are, so no watermark is set. Each job takes in the files that
-are new since its last run with the same `out_dir`.
+are new since its last run with the same `out_dir`. State that the calendar bounds lives in Spark's
+state store; where it grows with the data, the stored table itself is the state.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +13,14 @@ from reelwright.operators.columns import fill_nulls
 from reelwright.operators.joins import join_enrich
 from reelwright.operators.sessions import merge_into_sessions
 from reelwright.plans.metadata import distinct_films, read_metadata
-from reelwright.plans.ratings import current_ratings, is_half_star, is_incomplete, level_counts, rating_day
+from reelwright.plans.ratings import (
+    LEVEL_COLUMNS,
+    current_ratings,
+    half_star_ratings,
+    is_half_star,
+    is_incomplete,
+    rating_day,
+)
 from reelwright.scratch import materialize, output_folder
 from reelwright.sources.datasets import stream_table
 from reelwright.sources.keyed import KeyedTable
@@ -23,10 +31,16 @@ from reelwright.streaming.runner import merge_stream, no_rows, run_stream
 SESSION_GAP_SECONDS = 1800
 
 
+def _add_counts(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("movie_id").agg(*(F.sum(name).alias(name) for name in LEVEL_COLUMNS))
+
+
 def stream_rating_counts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep each film's number of ratings per half-star level in table `rating_counts`."""
-    table = KeyedTable(FolderTable(spark, output_folder(spark, out_dir), "rating_counts"), ["movie_id"])
-    return merge_stream(level_counts(stream_table(spark, data_dir, "ratings")), table)
+    tallies = ((F.col("rating") == level).cast("int").alias(name) for name, level in LEVEL_COLUMNS.items())
+    ratings = half_star_ratings(stream_table(spark, data_dir, "ratings")).select("movie_id", *tallies)
+    storage = FolderTable(spark, output_folder(spark, out_dir), "rating_counts")
+    return merge_stream(ratings, KeyedTable(storage, ["movie_id"], combine=_add_counts))
 
 
 def stream_daily_ratings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -42,10 +56,7 @@ def stream_daily_ratings(spark: SparkSession, data_dir: str, out_dir: str | None
 
 
 def stream_latest_ratings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Keep each user's current rating of each film in table `latest_ratings`.
-
-    There are nearly as many keys as ratings, so the table itself is the state, not Spark's state store.
-    """
+    """Keep each user's current rating of each film in table `latest_ratings`."""
     storage = FolderTable(spark, output_folder(spark, out_dir), "latest_ratings")
     table = KeyedTable(storage, ["user_id", "movie_id"], combine=current_ratings)
     return merge_stream(stream_table(spark, data_dir, "ratings"), table)

@@ -5,10 +5,13 @@ import re
 import statistics
 import unicodedata
 from collections import Counter, defaultdict
-from datetime import date
+from datetime import date, timedelta
 from itertools import pairwise, permutations
 
-from reelwright.plans.rules import ALTERNATE_TITLE_KEYS, SPELLINGS
+import numpy as np
+
+from reelwright.plans.metadata import LIST_LITERAL_COLUMNS
+from reelwright.plans.rules import ALTERNATE_TITLE_KEYS, CATALOG_COLUMNS, SPELLINGS
 from reelwright.sources.datasets import METADATA_COLUMNS
 from tests.support import plain_rules as plain
 from tests.support.plain_rules import all_pages, film_records, first_records, grouped, joined, json_type, pairs, texts
@@ -63,9 +66,11 @@ def first_load(data):
 
 @expected
 def catalog_with_ratings(data):
-    counts = Counter((row["movie_id"], row["rating"]) for row in data.rows("ratings") if None not in (row["user_id"], row["movie_id"]))
+    rated = (row for row in data.rows("ratings") if None not in (row["user_id"], row["movie_id"]))
+    counts = Counter((row["movie_id"], row["rating"]) for row in rated)
     levels = {f"rating_{half // 2}_{half % 2 * 5}": half / 2 for half in range(1, 11)}
-    return [{**pair, **{name: counts[pair["kaggle_id"], level] for name, level in levels.items()}} for pair in pairs(data)]
+    for pair in pairs(data):
+        yield {**pair, **{name: counts[pair["kaggle_id"], level] for name, level in levels.items()}}
 
 
 @expected
@@ -197,7 +202,8 @@ def infobox_drift(data):
 
 @expected
 def language_list_counts(data):
-    return [(group[0]["languages"], len(group)) for group in grouped(pairs(data), lambda p: repr(p["languages"])).values()]
+    groups = grouped(pairs(data), lambda pair: repr(pair["languages"]))
+    return [(group[0]["languages"], len(group)) for group in groups.values()]
 
 
 @expected
@@ -250,7 +256,8 @@ def non_text_values(data):
         for key in ("Box office", "Budget"):
             value = page["fields"].get(key)
             if json_type(value) not in ("text", "null"):
-                yield page["rec_pos"], key, json_type(value), len(value) if isinstance(value, list) else None, joined(value)
+                n_elements = len(value) if isinstance(value, list) else None
+                yield page["rec_pos"], key, json_type(value), n_elements, joined(value)
 
 
 @expected
@@ -281,7 +288,10 @@ def source_pair_density(data):
     for name, points in clouds.items():
         axes = [[_whole(value) for value in axis] for axis in zip(*points)]
         ranges = [(min(axis), max(axis)) for axis in axes]
-        bins = [[min(9, int(10 * (v - lo) / (hi - lo))) if hi > lo else 0 for v in axis] for axis, (lo, hi) in zip(axes, ranges)]
+        bins = [
+            [min(9, int(10 * (value - low) / (high - low))) if high > low else 0 for value in axis]
+            for axis, (low, high) in zip(axes, ranges)
+        ]
         for cell, count in Counter(zip(*bins)).items():
             yield name, *cell, count, *ranges[0], *ranges[1]
 
@@ -332,10 +342,11 @@ def join_coverage(data):
 
 @expected
 def orphan_ratings(data):
-    listed, kept = ({plain.integer(row["id"]) for row in rows} for rows in (plain.all_metadata(data), plain.kept_metadata(data)))
+    listed = {plain.integer(row["id"]) for row in plain.all_metadata(data)}
+    kept = {plain.integer(row["id"]) for row in plain.kept_metadata(data)}
     hurdles = {"no_metadata": listed, "filtered": kept, "no_infobox": {pair["id"] for pair in pairs(data)}}
     for movie_id, rows in grouped(data.rows("ratings"), "movie_id").items():
-        reasons = ["null_id"] if movie_id is None else [reason for reason, ids in hurdles.items() if movie_id not in ids]
+        reasons = ["null_id"] if movie_id is None else [name for name, ids in hurdles.items() if movie_id not in ids]
         if reasons:
             yield movie_id, reasons[0], len(rows), len({row["user_id"] for row in rows} - {None})
 
@@ -354,7 +365,8 @@ def edit_distance(left, right):
     for row, letter in enumerate(left, 1):
         diagonal, costs[0] = costs[0], row
         for column, other in enumerate(right, 1):
-            diagonal, costs[column] = costs[column], min(costs[column] + 1, costs[column - 1] + 1, diagonal + (letter != other))
+            cheapest = min(costs[column] + 1, costs[column - 1] + 1, diagonal + (letter != other))
+            diagonal, costs[column] = costs[column], cheapest
     return costs[-1]
 
 
@@ -367,7 +379,8 @@ def link_by_title(data):
     for page in film_records(data):
         title, year = key(page["title"]), page["fields"].get("year")
         if page["imdb_id"] is None and title and type(year) is int:
-            near = [(other, abs(day.year - year), row) for other, day, row in films if other and day and abs(day.year - year) <= 1]
+            dated = ((other, abs(day.year - year), row) for other, day, row in films if other and day)
+            near = (film for film in dated if film[1] <= 1)
             scored = [(edit_distance(title, other), gap, row["row_pos"], row["imdb_id"]) for other, gap, row in near]
             if candidates := [candidate for candidate in scored if candidate[0] <= 1]:
                 edits, gap, row_pos, imdb_id = min(candidates)
@@ -391,8 +404,8 @@ def film_credits(data):
 @expected
 def film_attributes(data):
     for film in plain.distinct_films(data):
-        for name in ("genres", "production_companies", "production_countries", "spoken_languages", "belongs_to_collection"):
-            found = (single or double for single, double in re.findall(r"""'name': (?:'([^']*)'|"([^"]*)")""", film[name] or ""))
+        for name in LIST_LITERAL_COLUMNS:
+            found = map("".join, re.findall(r"""'name': (?:'([^']*)'|"([^"]*)")""", film[name] or ""))
             for number, entry in enumerate(dict.fromkeys(filter(None, found)), 1):
                 yield film["movie_id"], name, entry, number
 
@@ -416,12 +429,14 @@ def director_track_record(data):
     careers = defaultdict(list)
     for film in plain.first_of_each(pairs(data), "imdb_id"):
         for director in _people(film["director"]) if film["release_date"] else []:
-            careers[director].append((film["imdb_id"], film["release_date"], film["revenue"] if (film["revenue"] or 0) > 0 else None))
+            revenue = film["revenue"] if (film["revenue"] or 0) > 0 else None
+            careers[director].append((film["imdb_id"], film["release_date"], revenue))
     for director, films in careers.items():
         for imdb_id, day, revenue in films:
             pauses = [(day - other_day).days for _, other_day, _ in films if other_day < day]
             earned = [other for _, other_day, other in films if other_day < day and other]
-            yield director, imdb_id, day, revenue, len(pauses), statistics.fmean(earned) if earned else None, min(pauses, default=None)
+            mean_earned = statistics.fmean(earned) if earned else None
+            yield director, imdb_id, day, revenue, len(pauses), mean_earned, min(pauses, default=None)
 
 
 @expected
@@ -454,11 +469,13 @@ def film_identity_clusters(data):
             links[tie].append(position)
     for position, page in pages.items():
         cluster = [node for node in _reachable(position, links) if node in pages]
-        yield position, page["imdb_id"], min(cluster), len(cluster), len({pages[node]["imdb_id"] for node in cluster} - {None})
+        title_ids = {pages[node]["imdb_id"] for node in cluster} - {None}
+        yield position, page["imdb_id"], min(cluster), len(cluster), len(title_ids)
 
 
 def _casts_and_partners(data):
-    casts = [{name.strip(" ") for name in page["starring"] or []} - {""} for page in first_records(data) if page["imdb_id"]]
+    credits = (page["starring"] or [] for page in first_records(data) if page["imdb_id"])
+    casts = [{name.strip(" ") for name in names} - {""} for names in credits]
     partners = defaultdict(set)
     for one, other in (pair for cast in casts for pair in permutations(cast, 2)):
         partners[one].add(other)
@@ -481,3 +498,59 @@ def performer_separation(data):
     n_films = Counter(name for cast in casts for name in cast)
     hops = _reachable(min(n_films, key=lambda name: (-n_films[name], name), default=None), partners)
     return [(name, count, hops.get(name)) for name, count in n_films.items()]
+
+
+def current_ratings(data) -> list[dict]:
+    """Each user's latest rating of each film, oldest first."""
+
+    def recency(row):
+        return -math.inf if row["rated_epoch"] is None else row["rated_epoch"], row["movie_id"], row["rating"]
+
+    identified = (row for row in data.rows("ratings") if None not in (row["user_id"], row["movie_id"], row["rating"]))
+    in_time = sorted((row for row in identified if 0.5 <= row["rating"] <= 5), key=recency)
+    return sorted({(row["user_id"], row["movie_id"]): row for row in in_time}.values(), key=recency)
+
+
+@expected
+def rating_biases(data):
+    if not (rows := current_ratings(data)):
+        return []
+    stars = np.array([row["rating"] for row in rows])
+    _, user = np.unique([row["user_id"] for row in rows], return_inverse=True)
+    movie_ids, film = np.unique([row["movie_id"] for row in rows], return_inverse=True)
+    n_users, film_offsets = np.bincount(film), np.zeros(len(movie_ids))
+    for _ in range(300):
+        user_offsets = np.bincount(user, stars - stars.mean() - film_offsets[film]) / (np.bincount(user) + 10)
+        film_offsets = np.bincount(film, stars - stars.mean() - user_offsets[user]) / (n_users + 10)
+    columns = (movie_ids, n_users, np.bincount(film, stars) / n_users, stars.mean() + film_offsets)
+    return zip(*(column.tolist() for column in columns))
+
+
+@expected
+def preview_catalog_changes(data):
+    start = [history[0] for history in plain.versions(data).values() if history[0]["file_id"] is None]
+    before = {row["kaggle_id"]: row for row in plain.pair_up(first_records(data), start)}
+    after = {row["kaggle_id"]: row for row in refresh_catalog_incrementally(data)}
+    yield from ((film_id, "inserted", None) for film_id in after.keys() - before.keys())
+    yield from ((film_id, "deleted", None) for film_id in before.keys() - after.keys())
+    for film_id in before.keys() & after.keys():
+        if changed := [name for name in CATALOG_COLUMNS if before[film_id][name] != after[film_id][name]]:
+            yield film_id, "updated", changed
+
+
+@expected
+def repeated_deliveries(data):
+    for table in ("infobox_files", "metadata_files", "rating_files"):
+        for body, (first, *repeats) in grouped(plain.in_delivery_order(data, table), "body").items():
+            yield from ((table, file["file_id"], file["delivered_at"], first["file_id"]) for file in repeats if body)
+
+
+@expected
+def ratings_before_release(data):
+    ratings = grouped(data.rows("ratings"), "movie_id")
+    for film in plain.distinct_films(data):
+        epochs = (row["rated_epoch"] for row in ratings.get(film["movie_id"], []) if row["rated_epoch"] is not None)
+        days = [date(1970, 1, 1) + timedelta(seconds=epoch) for epoch in epochs if 0 <= epoch < 253_402_300_800]
+        released = plain.iso_date(film["release_date"])
+        if released and (n_early := sum(day < released for day in days)):
+            yield film["movie_id"], released, len(days), n_early, n_early / len(days)

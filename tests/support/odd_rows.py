@@ -108,6 +108,7 @@ def _infobox_texts() -> list[str]:
 
 
 def _metadata_records() -> list[dict]:
+    awkward_names = """[{'name': "O'Neil, Inc", 'id': 5}, {'name': 'Say "x"'}, {'name': 'unclosed"""
     cut_short = dict.fromkeys(METADATA_COLUMNS[9:])
     shifted = dict(zip(METADATA_COLUMNS, [" the rest.", "1.5", "[]", "[]", "2001-02-03", "9", "80", "[]", None, "T"]))
     return [
@@ -117,8 +118,8 @@ def _metadata_records() -> list[dict]:
         film(32, title="", tagline="", release_date=None, video=None, genres=None, overview="   "),
         film(33, title=None, id=None, genres="[{'name': ''}, {'name': 'Drama'}, {'name': 'Drama'}, {'name': 'Noir'}]"),
         film(34, title=" ", overview='Say "hi",\r\nthen\\\nleave.\r', tagline=" NA ", original_language="null"),
-        film(35, title=None, production_companies="[{'name': \"O'Neil, Inc\", 'id': 5}, {'name': 'Say \"x\"'}, {'name': 'op"),
-        *[film(36, budget="100", revenue=str(100 + copy), id=str(7_000_000_036 + 100 * (copy % 2))) for copy in range(5)],
+        film(35, title=None, production_companies=awkward_names),
+        *(film(36, budget="100", revenue=f"10{copy}", id=f"7000000{copy % 2}36") for copy in range(5)),
         film(37, budget="10", revenue="10.5", genres="[]", video="True", id=" -5 "),
         film(38, budget="10", revenue="11", release_date="2009-12-31", genres="[{'name': 'Noir'}, {'name': 'Drama'}]"),
         film(39, adult="True", budget="abc"),
@@ -140,7 +141,8 @@ def _metadata_records() -> list[dict]:
 def _ratings() -> list[tuple]:
     one, two = 7_000_000_001, 7_000_000_036
     odd_values = [None, float("nan"), float("inf"), -1.0, 0.0, 0.25, 3.7, 10.0, 1e-05]
-    odd_times = [None, -1, 0, 1, 4_102_444_799, 4_102_444_800, 253_402_300_799, 253_402_300_800, -62_135_596_801, 2**63 - 1]
+    year_2100, year_10000, year_1 = 4_102_444_800, 253_402_300_800, -62_135_596_800
+    odd_times = [None, -1, 0, 1, year_2100 - 1, year_2100, year_10000 - 1, year_10000, year_1 - 1, 2**63 - 1]
     return [
         *((1, one, value, 1000) for value in odd_values * 2),
         *((2**40 + user, two, 4.0, epoch) for user, epoch in enumerate(odd_times)),
@@ -158,7 +160,8 @@ def _deliveries(*files) -> list[tuple]:
 
 
 def _infobox_files() -> list[tuple]:
-    array = json.dumps([page(70, Budget="€5"), 404, None, [page(71)], json.dumps(page(72)), "{}", {}, page(1), page(73)])
+    not_objects = [404, None, [page(71)], json.dumps(page(72)), "{}"]
+    array = json.dumps([page(70, Budget="€5"), *not_objects, {}, page(1), page(73)])
     return _deliveries(
         (7, array),
         (7, array),
@@ -173,11 +176,13 @@ def _metadata_files() -> list[tuple]:
     awkward = film(73, overview='a "b",\r\nc\n\nd\\', tagline=" None ", title="NA", vote_count=None)
     return _deliveries(
         (8, csv_body(film(1, budget="5"), film(2, adult="True"), film(3, imdb_id="tt0000000"), film(74), film(4))),
-        (8, csv_body(film(1, budget="6"), film(1, budget="6", tagline="new"), film(1), film(5, adult="True", budget="x"))),
+        (8, csv_body(film(1, budget="6"), film(1, budget="6", tagline="new"), film(1))),
+        (8, csv_body(film(5, adult="True", budget="x"))),
         (2, csv_body(awkward, [], ["  "], [""], ["False", "short"], [*film(75).values(), "extra"], line_end="\r\n")),
-        (2, csv_body(film(4, adult="True"), film(80, adult="True"), film(6, title=None), film(7, id=None)).rstrip("\n")),
+        (2, csv_body(film(4, adult="True"), film(80, adult="True"), film(6, title=None), film(7, id=None)).strip()),
         (5, csv_body(film(8, budget="1.0", revenue="1e999", runtime="NaN", popularity=" ", id=str(2**63)))),
-        (5, csv_body(film(9, release_date="2001-02-30", vote_count="1d"), film(10, release_date="2001-2-3")) + "\r\n#x\r\n"),
+        (5, csv_body(film(9, release_date="2001-02-30", vote_count="1d")) + "\r\n#x\r\n"),
+        (5, csv_body(film(10, release_date="2001-2-3"))),
         *((6, body) for body in ("", csv_body(), csv_body().strip())),
     )
 
@@ -185,7 +190,8 @@ def _metadata_files() -> list[tuple]:
 def _rating_files() -> list[tuple]:
     header = "userId,movieId,rating,timestamp"
     lines = [
-        "1,2,3.5,4", "1,2,3.5,4", "+1,-2,.5e1,004", ",,,", "", " ", header, "1,2,3", "1,2,3,4,", '"1",2,3,4', "1, 2,3,4",
+        "1,2,3.5,4", "1,2,3.5,4", "+1,-2,.5e1,004", ",,,", "", " ", header,
+        "1,2,3", "1,2,3,4,", '"1",2,3,4', "1, 2,3,4",
         "1,2,NaN,4", "1,2,3d,4", "1.0,2,3,4", f"{2**63},2,3,4", f"{2**63 - 1},2,5.,4", "1,2\r,3,4", "#1,2,3,4",
     ]
     return _deliveries(
@@ -201,7 +207,7 @@ def _rating_files() -> list[tuple]:
 # Negative positions with wide gaps put these rows before those of any other table that they are added to.
 ODD_ROWS = {
     "infoboxes": [(-(2**50) + position**5, text) for position, text in enumerate(_infobox_texts())][::-1],
-    "film_metadata": [{"row_pos": -(2**50) + position**5, **row} for position, row in enumerate(_metadata_records())][::-1],
+    "film_metadata": [{"row_pos": -(2**50) + place**5, **row} for place, row in enumerate(_metadata_records())][::-1],
     "ratings": _ratings(),
     "infobox_files": _infobox_files(),
     "metadata_files": _metadata_files(),

@@ -115,7 +115,9 @@ def read_page(position, fields, source=None) -> dict:
     link, values = text(fields.get("imdb_link")), quantity_values(fields)
     found_id = re.search("tt[0-9]{7}", link or "")
     has_credits = "imdb_link" in fields and bool({"Director", "Directed by"} & set(fields))
-    plain_lists = {"starring": "Starring", "cinematography": "Cinematography", "based_on": "Based on", "languages": "Language"}
+    plain_lists = {
+        "starring": "Starring", "cinematography": "Cinematography", "based_on": "Based on", "languages": "Language"
+    }
     return {
         "rec_pos": position,
         "rec_json": source,

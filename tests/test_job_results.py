@@ -15,7 +15,8 @@ JOBS_WITH_A_LARGE_PATH = (
     "film_identity_clusters", "film_rating_stats", "genre_decade_finance", "metadata_history", "repair_split_rows",
     "similar_films", "source_pair_density", "stream_enriched_ratings", "stream_rating_sessions",
 )
-TOLERANCE = {"performer_rank": 1e-7}
+# These two are solved by iteration.
+TOLERANCE = {"performer_rank": 1e-7, "rating_biases": 1e-7}
 
 
 def check(spark, name, data):
