@@ -18,7 +18,7 @@ from reelwright.sources import csv_files
 from reelwright.sources.datasets import METADATA_TEXT_SCHEMA, RATING_COLUMNS, RATING_SCHEMA, read_for_parsing
 from reelwright.sources.json_files import scan_json_records, unreadable_json_files
 from reelwright.sources.landing import unpack_deliveries, with_file_id
-from reelwright.sources.tables import FolderTable, Table
+from reelwright.sources.tables import Batch, FolderTable, Table
 
 # Delivered records apply in this order.
 DELIVERY_ORDER = ("delivered_at", "file_id", "record_no")
@@ -68,16 +68,16 @@ class RatingFileLoader:
         self.ledger = FolderTable(spark, folder, "loaded_rating_files")
 
     def load(self, rating_files: DataFrame) -> None:
-        last_load = self.ledger.version().last_batch
+        batch = self.ledger.next_batch("rating_files")
         if self.ledger.exists():
-            self._finish(rating_files, last_load)
+            self._finish(rating_files, Batch(batch.writer, batch.number - 1))
             rating_files = rating_files.join(self.ledger.read(), "file_id", "anti")
             if rating_files.isEmpty():
                 return
 
         lines = materialize(delivered_ratings(rating_files))
-        self.ledger.append(self._ledger_entries(rating_files, lines, last_load + 1), last_load + 1)
-        self._store(lines, last_load + 1)
+        self.ledger.append(self._ledger_entries(rating_files, lines, batch.number), batch)
+        self._store(lines, batch)
 
     def account(self) -> DataFrame:
         """One row per loaded file, with the table's `running_total` of rows in order of delivery."""
@@ -94,14 +94,14 @@ class RatingFileLoader:
         )
         return files.drop("body").join(counts, "file_id", "left").fillna(0).withColumn("load_no", F.lit(load_no))
 
-    def _finish(self, rating_files: DataFrame, load_no: int) -> None:
-        if any(table.version().last_batch < load_no for table in (self.ratings, self.rejected)):
-            entered = self.ledger.read().filter(F.col("load_no") == load_no)
-            self._store(materialize(delivered_ratings(rating_files.join(entered, "file_id", "semi"))), load_no)
+    def _finish(self, rating_files: DataFrame, batch: Batch) -> None:
+        if not (self.ratings.has_batch(batch) and self.rejected.has_batch(batch)):
+            entered = self.ledger.read().filter(F.col("load_no") == batch.number)
+            self._store(materialize(delivered_ratings(rating_files.join(entered, "file_id", "semi"))), batch)
 
-    def _store(self, lines: DataFrame, load_no: int) -> None:
-        self.ratings.append(lines.filter(F.isnull("bad_line")).select(*RATING_COLUMNS), load_no)
-        self.rejected.append(lines.filter(F.isnotnull("bad_line")).select("file_id", "bad_line"), load_no)
+    def _store(self, lines: DataFrame, batch: Batch) -> None:
+        self.ratings.append(lines.filter(F.isnull("bad_line")).select(*RATING_COLUMNS), batch)
+        self.rejected.append(lines.filter(F.isnotnull("bad_line")).select("file_id", "bad_line"), batch)
 
 
 def _unpacked(spark: SparkSession, data_dir: str, table: str) -> str:

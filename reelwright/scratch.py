@@ -36,6 +36,16 @@ def new_path(spark: SparkSession, purpose: str) -> str:
     return f"{_run_folder(spark, shared_folder(spark))}/{purpose}-{uuid4().hex}"
 
 
+@contextmanager
+def temporary_path(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """A `new_path` for bulky files that are needed only inside a block, and removed after it."""
+    path = new_path(spark, purpose)
+    try:
+        yield path
+    finally:
+        FileSystem(spark, path).remove(path)
+
+
 def output_folder(spark: SparkSession, out_dir: str | None) -> str:
     """The folder for a job's tables: the caller's, or else a new one in scratch space."""
     return out_dir or new_path(spark, "tables")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelwright.operators.aggregates import dedup_keep_first
-from reelwright.sources.tables import FolderTable
+from reelwright.sources.tables import Batch, FolderTable
 
 Combine = Callable[[DataFrame], DataFrame]
 
@@ -31,10 +31,10 @@ class KeyedTable:
     ):
         self.storage, self._keys, self._combine, self._deleted = storage, list(keys), combine, deleted
 
-    def merge(self, changes: DataFrame, batch: int | None = None) -> DataFrame:
+    def merge(self, changes: DataFrame, batch: Batch | None = None) -> DataFrame:
         """Merge all of the changes or none, and return them as stored.
 
-        A numbered batch that is repeated after a stop is not merged again.
+        A `batch` that is repeated after a stop is not merged again.
         """
         if self._combine:
             changes = self._combine(changes)

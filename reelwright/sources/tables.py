@@ -4,6 +4,7 @@ import json
 from abc import ABC, abstractmethod
 from collections.abc import Callable
 from dataclasses import asdict, dataclass
+from typing import NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
@@ -91,21 +92,32 @@ class CatalogTable(Table):
         return _write_counted(rows, lambda writer: writer.insertInto(self.name, overwrite=True))
 
 
+class Batch(NamedTuple):
+    """One of a series of loads, which its `writer` numbers upwards from 0."""
+
+    writer: str
+    number: int
+
+
 @dataclass(frozen=True)
 class Version:
-    """One state of a `FolderTable`. `parts` maps its data folders, oldest first, to their bytes."""
+    """One state of a `FolderTable`.
+
+    `parts` maps its data folders, oldest first, to their bytes, and `last_batches` each writer to the
+    number of its last batch.
+    """
 
     number: int
     schema: dict | None
     parts: dict[str, int]
-    last_batch: int
+    last_batches: dict[str, int]
 
     @property
     def definition(self) -> StructType:
         return StructType.fromJson(self.schema)
 
 
-_NO_TABLE = Version(number=0, schema=None, parts={}, last_batch=-1)
+_NO_TABLE = Version(number=0, schema=None, parts={}, last_batches={})
 
 
 class FolderTable(Table):
@@ -146,11 +158,17 @@ class FolderTable(Table):
     def replace(self, df: DataFrame) -> int:
         return self._commit(self.version(), df, df.schema.toNullable(), kept_parts=0)
 
-    def append(self, df: DataFrame, batch: int | None = None) -> int:
-        """Add rows. Numbered batches must come in order, and one that was added before is skipped."""
-        version = self.version()
-        if batch is not None and batch <= version.last_batch:
+    def next_batch(self, writer: str) -> Batch:
+        return Batch(writer, self.version().last_batches.get(writer, -1) + 1)
+
+    def has_batch(self, batch: Batch) -> bool:
+        return batch.number < self.next_batch(batch.writer).number
+
+    def append(self, df: DataFrame, batch: Batch | None = None) -> int:
+        """Add rows. A `batch` is recorded in the same step as its rows, and skipped if it comes again."""
+        if batch and self.has_batch(batch):
             return 0
+        version = self.version()
         return self._commit(version, df, self._definition(version, df), len(version.parts), batch)
 
     def truncate_reload(self, df: DataFrame) -> int:
@@ -171,7 +189,7 @@ class FolderTable(Table):
         return version.definition if version.number else df.schema.toNullable()
 
     def _commit(
-        self, previous: Version, df: DataFrame, definition: StructType, kept_parts: int, batch: int | None = None
+        self, previous: Version, df: DataFrame, definition: StructType, kept_parts: int, batch: Batch | None = None
     ) -> int:
         part = uuid4().hex
         folder = f"{self.path}/data/{part}"
@@ -180,7 +198,7 @@ class FolderTable(Table):
             number=previous.number + 1,
             schema=definition.jsonValue(),
             parts={**dict(list(previous.parts.items())[:kept_parts]), part: self._files.size(folder)},
-            last_batch=previous.last_batch if batch is None else batch,
+            last_batches=previous.last_batches | ({batch.writer: batch.number} if batch else {}),
         )
         self._files.publish_text(f"{self.path}/versions/{version.number:012d}.json", json.dumps(asdict(version)))
         return n_rows

@@ -24,7 +24,7 @@ from reelwright.plans.ratings import (
 from reelwright.scratch import materialize, output_folder
 from reelwright.sources.datasets import stream_table
 from reelwright.sources.keyed import KeyedTable
-from reelwright.sources.tables import FolderTable
+from reelwright.sources.tables import Batch, FolderTable
 from reelwright.streaming.runner import merge_stream, no_rows, run_stream
 
 # A longer pause than this ends a sitting.
@@ -71,8 +71,8 @@ def stream_enriched_ratings(spark: SparkSession, data_dir: str, out_dir: str | N
     )
     table = FolderTable(spark, output_folder(spark, out_dir), "enriched_ratings")
 
-    def store(batch: DataFrame, batch_no: int | None = None) -> None:
-        table.append(fill_nulls(join_enrich(batch, facts, "movie_id", "movie_id"), ["known_film"], False), batch_no)
+    def store(rows: DataFrame, batch: Batch | None = None) -> None:
+        table.append(fill_nulls(join_enrich(rows, facts, "movie_id", "movie_id"), ["known_film"], False), batch)
 
     ratings = stream_table(spark, data_dir, "ratings")
     run_stream(ratings, table, store)

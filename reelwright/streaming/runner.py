@@ -13,33 +13,34 @@ from threading import Event
 from pyspark.sql import DataFrame
 
 from reelwright.sources.keyed import KeyedTable
-from reelwright.sources.tables import FolderTable
+from reelwright.sources.tables import Batch, FolderTable
 
 POLL_SECONDS = 0.05
 
 
 def run_stream(
-    rows: DataFrame, table: FolderTable, store: Callable[[DataFrame, int], object], max_batches: int | None = None
+    stream: DataFrame, table: FolderTable, store: Callable[[DataFrame, Batch], object], max_batches: int | None = None
 ) -> None:
-    """Call `store(batch, batch_no)` on all input that has arrived since the last run, then return.
+    """Call `store(rows, batch)` on all input that has arrived since the last run, then return.
 
     For an aggregated stream a batch holds the groups that changed. With `max_batches` the run
     stops early, and the next one carries on from there.
     """
     batches_done, enough, stopping = itertools.count(1), Event(), Event()
 
-    def handle(batch: DataFrame, batch_no: int) -> None:
-        if batch_no <= table.version().last_batch:
+    def handle(rows: DataFrame, number: int) -> None:
+        batch = Batch("stream", number)
+        if table.has_batch(batch):
             # The table will skip these rows, but Spark saves its own state only by computing them.
-            batch.write.format("noop").save(mode="append")
-        store(batch, batch_no)
+            rows.write.format("noop").save(mode="append")
+        store(rows, batch)
         if next(batches_done) == max_batches:
             enough.set()
             stopping.wait()
             while query.isActive:
                 time.sleep(POLL_SECONDS)
 
-    writer = rows.writeStream.outputMode("update").trigger(availableNow=True).foreachBatch(handle)
+    writer = stream.writeStream.outputMode("update").trigger(availableNow=True).foreachBatch(handle)
     query = writer.option("checkpointLocation", f"{table.path}/checkpoint").start()
     try:
         while not (enough.is_set() or query.awaitTermination(POLL_SECONDS)):
@@ -49,11 +50,11 @@ def run_stream(
         query.stop()
 
 
-def merge_stream(rows: DataFrame, table: KeyedTable, max_batches: int | None = None) -> DataFrame:
+def merge_stream(stream: DataFrame, table: KeyedTable, max_batches: int | None = None) -> DataFrame:
     """Merge each batch of a stream into `table`, and return the table as it then is."""
-    run_stream(rows, table.storage, table.merge, max_batches)
+    run_stream(stream, table.storage, table.merge, max_batches)
     if not table.storage.exists():
-        table.merge(no_rows(rows))
+        table.merge(no_rows(stream))
     return table.read()
 
 
