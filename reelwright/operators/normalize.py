@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from reelwright.functions import quantities
 from reelwright.functions.casts import epoch_time, read_as
-from reelwright.functions.json_values import flatten_list
+from reelwright.functions.json_values import as_texts, flatten_list
 from reelwright.functions.text import extract_first_match
 
 
@@ -30,6 +30,11 @@ def extract_id(df: DataFrame, column: str, pattern: str, out: str) -> DataFrame:
     return df.withColumn(out, extract_first_match(F.col(column), [pattern]))
 
 
+def to_text_lists(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Turn VARIANT columns that hold text or lists of text into lists of text."""
+    return df.withColumns({name: _applied(as_texts, name) for name in columns})
+
+
 def flatten_lists(df: DataFrame, columns: Sequence[str], separator: str = " ") -> DataFrame:
     """Turn VARIANT columns that hold text or lists of text into text."""
     return df.withColumns({name: _applied(flatten_list, name, separator) for name in columns})

@@ -66,7 +66,12 @@ def _keep_last_of_repeated_keys(record: Column) -> Column:
 
 
 def parse_records(df: DataFrame, column: str) -> DataFrame:
-    """Add `record` from JSON text. It is null unless the text is wholly one valid JSON object."""
+    """Add `record` from JSON text. It is null unless the text is wholly one valid JSON object.
+
+    A repeated key has its last value. For objects nested inside a value, Spark offers that only as a
+    setting of the session, which this turns on.
+    """
+    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     record = _keep_last_of_repeated_keys(_whole_value(F.col("_marked")))
     # Filters are not pushed through a generator, so each text is parsed once however often it is used.
     return (

@@ -18,6 +18,7 @@ from reelwright.sources import csv_files
 from reelwright.sources.datasets import METADATA_TEXT_SCHEMA, RATING_COLUMNS, RATING_SCHEMA, read_for_parsing
 from reelwright.sources.json_files import scan_json_records, unreadable_json_files
 from reelwright.sources.landing import unpack_deliveries, with_file_id
+from reelwright.sources.ledger import DeliveryLedger
 from reelwright.sources.tables import Batch, FolderTable, Table
 
 # Delivered records apply in this order.
@@ -65,13 +66,13 @@ class RatingFileLoader:
     def __init__(self, spark: SparkSession, folder: str):
         self.ratings = FolderTable(spark, folder, "ratings")
         self.rejected = FolderTable(spark, folder, "rejected_rating_lines")
-        self.ledger = FolderTable(spark, folder, "loaded_rating_files")
+        self.ledger = DeliveryLedger(spark, folder, "loaded_rating_files")
 
     def load(self, rating_files: DataFrame) -> None:
         batch = self.ledger.next_batch("rating_files")
         if self.ledger.exists():
             self._finish(rating_files, Batch(batch.writer, batch.number - 1))
-            rating_files = rating_files.join(self.ledger.read(), "file_id", "anti")
+            rating_files = self.ledger.unseen(rating_files)
             if rating_files.isEmpty():
                 return
 

@@ -1,5 +1,6 @@
 """From scraped pages to one typed row per film."""
 
+from collections.abc import Sequence
 from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,6 +14,7 @@ from reelwright.operators.normalize import (
     normalize_dates,
     normalize_durations,
     normalize_money,
+    to_text_lists,
 )
 from reelwright.operators.profiling import null_profile
 from reelwright.operators.records import (
@@ -56,9 +58,8 @@ def field(name: str) -> Column:
     return first_present(F.col(RECORD), rules.FIELD_KEYS[name])
 
 
-@cache
-def field_texts(name: str) -> Column:
-    return as_texts(field(name))
+def _with_fields_as_columns(records: DataFrame, names: Sequence[str]) -> DataFrame:
+    return records.withColumns({name: field(name) for name in names})
 
 
 def is_film() -> Column:
@@ -86,10 +87,15 @@ def first_per_film(films: DataFrame) -> DataFrame:
     return dedup_keep_first(films, ["imdb_id"], ["rec_pos"])
 
 
+def with_lists(records: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Add the named fields as lists of text."""
+    return to_text_lists(_with_fields_as_columns(records, names), names)
+
+
 def with_quantity_texts(records: DataFrame) -> DataFrame:
     """Add the free text of each quantity, lists being joined by spaces."""
     names = list(QUANTITY_TEXTS.values())
-    return flatten_lists(records.withColumns({name: field(name) for name in names}), names)
+    return flatten_lists(_with_fields_as_columns(records, names), names)
 
 
 def with_quantities(records: DataFrame) -> DataFrame:
@@ -104,7 +110,7 @@ def with_quantities(records: DataFrame) -> DataFrame:
 
 
 def _typed_films(records: DataFrame) -> DataFrame:
-    return with_quantities(film_records(records).withColumns({name: field_texts(name) for name in LIST_COLUMNS}))
+    return with_quantities(with_lists(film_records(records), LIST_COLUMNS))
 
 
 def film_pages(records: DataFrame) -> DataFrame:
@@ -139,7 +145,7 @@ def select_film_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def harmonize_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every page one list of texts for each of the ten fields that have several spellings."""
-    return read_records(spark, data_dir).select("rec_pos", *(field_texts(name).alias(name) for name in rules.SPELLINGS))
+    return with_lists(read_records(spark, data_dir), list(rules.SPELLINGS)).select("rec_pos", *rules.SPELLINGS)
 
 
 def alternate_titles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,8 +19,10 @@ from reelwright.plans.infoboxes import film_pages, first_per_film, read_records
 from reelwright.plans.metadata import read_metadata, with_types
 from reelwright.plans.rules import CATALOG_COLUMNS, FALSE, METADATA_TYPES, TRUE
 from reelwright.scratch import materialize, output_folder
+from reelwright.session import side_by_side
 from reelwright.sources.datasets import METADATA_COLUMNS, read_for_parsing
 from reelwright.sources.keyed import KeyedTable
+from reelwright.sources.ledger import DeliveryLedger
 from reelwright.sources.tables import FolderTable
 
 # A change in any of these starts a new row of a film's history.
@@ -121,30 +123,49 @@ class IncrementalCatalog:
     """
 
     def __init__(self, spark: SparkSession, folder: str):
+        self.spark = spark
         self.pages = KeyedTable(FolderTable(spark, folder, "pages"), ["imdb_id"], first_per_film)
         self.metadata = MetadataStore(spark, folder)
         self.catalog = KeyedTable(FolderTable(spark, folder, "catalog"), ["kaggle_id"], deleted="removed")
+        self.infobox_ledger = DeliveryLedger(spark, folder, "catalog_infobox_files")
+        self.metadata_ledger = DeliveryLedger(spark, folder, "catalog_metadata_files")
 
     def start(self, records: DataFrame, raw_metadata: DataFrame) -> None:
         """Build the tables from the first scrape and export, unless that was done before."""
         if self.catalog.storage.exists():
             return
-        self.pages.merge(_identified_pages(_as_undelivered(records, "rec_pos")))
-        self.metadata.start(raw_metadata)
+        side_by_side(
+            self.spark,
+            lambda: self.pages.merge(_identified_pages(_as_undelivered(records, "rec_pos"))),
+            lambda: self.metadata.start(raw_metadata),
+        )
         rows = merge_catalog(self.pages.read(), self.metadata.films.read())
         self.catalog.merge(rows.withColumn("removed", F.lit(False)))
 
     def apply(self, infobox_files: DataFrame, metadata_files: DataFrame) -> None:
-        """Take in deliveries. After a stop, call it again with the same files: every step can be repeated."""
-        films = self.metadata.films
-        scraped_titles = self.pages.merge(_identified_pages(delivered_records(infobox_files))).select("imdb_id")
-        delivered_ids = self.metadata.apply(metadata_files)
-        scraped_ids = lookup_join(films.storage.read().select("id", "imdb_id"), scraped_titles, ["imdb_id"], "semi")
-        touched = materialize(delivered_ids.union(scraped_ids.select("id")).distinct())
-
-        metadata = materialize(films.read(only=touched))
+        """Take in the files that are new.
+
+        They are entered in the ledgers last. A run that stops earlier leaves them to the next one,
+        which is safe because every merge can be repeated.
+        """
+        infobox_files = self.infobox_ledger.unseen(infobox_files)
+        metadata_files = self.metadata_ledger.unseen(metadata_files)
+        scraped, delivered_ids = side_by_side(
+            self.spark,
+            lambda: self.pages.merge(_identified_pages(delivered_records(infobox_files))),
+            lambda: self.metadata.apply(metadata_files),
+        )
+        known_ids = self.metadata.films.storage.read().select("id", "imdb_id")
+        scraped_ids = lookup_join(known_ids, scraped.select("imdb_id"), ["imdb_id"], "semi").select("id")
+        self._merge_again(materialize(delivered_ids.union(scraped_ids).distinct()))
+        self.infobox_ledger.record(infobox_files)
+        self.metadata_ledger.record(metadata_files)
+
+    def _merge_again(self, ids: DataFrame) -> None:
+        """Replace the catalog rows of these films, and remove those that no longer have both sources."""
+        metadata = materialize(self.metadata.films.read(only=ids))
         rows = merge_catalog(self.pages.read(only=metadata.select("imdb_id").distinct()), metadata)
-        changes = touched.toDF("kaggle_id").join(rows, "kaggle_id", "left")
+        changes = ids.toDF("kaggle_id").join(rows, "kaggle_id", "left")
         self.catalog.merge(changes.select(*CATALOG_COLUMNS, F.isnull("imdb_id").alias("removed")))
 
 

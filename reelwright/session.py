@@ -1,16 +1,15 @@
-"""A Spark session with the settings that suit this library."""
+"""Starting a Spark session, and small aids for submitting work to one."""
 
 import sys
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
-from pyspark import cloudpickle
+from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
-    # Without this, a page is unreadable if an object nested inside one of its values repeats a key.
-    "spark.sql.variant.allowDuplicateKeys": "true",
     # Recording the Python call site of every column expression slows the building of wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -25,3 +24,10 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 def ship_with_tasks(module_name: str) -> None:
     """Send a module's code along with the tasks that use it, so that executors don't need this package."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])
+
+
+def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:
+    """Run independent steps at once, so that their jobs share the cluster. All end before an error is raised."""
+    with ThreadPoolExecutor(len(steps)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in running]

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType, TimestampNTZType
 
+from reelwright.filesystem import FileSystem
 from reelwright.operators.skew import estimated_bytes
 
 # The text columns of the metadata export, in the order of the CSV.
@@ -72,8 +73,11 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes)
     # Spark would skip a late file whose own time is a week behind the newest file's.
     reader = reader.option("maxFileAge", "36500d")
-    # As a glob, the path may be a folder of files or a single file.
-    return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
+    # As a glob, the path may be a folder of files or a single file, but Spark won't mind if it is missing.
+    path = f"{data_dir}/{{{name}.parquet}}"
+    if not FileSystem(spark, data_dir).names(path):
+        raise FileNotFoundError(f"There is no table {name} in {data_dir}.")
+    return reader.parquet(path)
 
 
 def stream_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -64,3 +64,8 @@ def test_a_load_in_bounded_batches_resumes_and_reports_progress(spark, films, tm
     assert_same_rows(target.read(), films.rows("ratings"))
     _, sizes, totals, _ = zip(*sorted(progress.read().collect()))
     assert max(sizes) <= batch_rows and list(totals) == list(accumulate(sizes)) and totals[-1] == target.count()
+
+
+def test_a_missing_input_is_an_error_rather_than_an_empty_stream(spark, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        all_jobs()["stream_rating_counts"](spark, str(tmp_path))
