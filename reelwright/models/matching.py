@@ -37,19 +37,17 @@ def _facts(year: Column, minutes: str, revenue: str) -> Column:
 
 
 def _clues(title: Column, facts: Column) -> Column:
-    """Hashes of the combinations of known facts that can single out a film. A typo spares half of a title."""
-    half = F.ceil(F.length(title) / 2).cast("int")
+    """A hash for every combination of known facts that is enough to single out a film."""
     year, date, minutes, budget = (facts[name] for name in ("year", "date", "minutes", "budget"))
+    half = F.ceil(F.length(title) / 2).cast("int")
+    amounts = ((), (minutes,), (budget,), (minutes, budget))
     combinations = (
-        (title,),
-        (title, year),
-        (title, date),
-        (title, minutes),
+        *((title, *time, *amount) for time in ((), (year,), (date,)) for amount in amounts),
+        *((date, *amount) for amount in amounts if amount),
+        (year, minutes, budget),
+        # A typo spares one half of a title.
         (F.left(title, half), year),
         (F.right(title, half), year),
-        (date, minutes),
-        (date, budget),
-        (year, minutes, budget),
     )
     clues = (
         F.when(reduce(and_, map(F.isnotnull, parts)), F.xxhash64(F.lit(kind), *parts))
@@ -80,7 +78,11 @@ def _comparisons() -> Column:
 
 
 def _candidate_pairs(pages: DataFrame, films: DataFrame) -> DataFrame:
-    """Each clue nominates the first film that has it, so a page meets a few films however common its title."""
+    """For each of its clues, pair a page with the first film that has it too.
+
+    A later film with that clue either agrees on the same facts, and would lose the tie, or on more,
+    and is found by the clue for those. So a common title needs no more pairs than a rare one.
+    """
     film, page = F.col("film"), F.col("page")
     titled = films.withColumn("title", F.explode(F.array_distinct(F.array(film["title"], "original_title"))))
     nominees = titled.select("row_pos", F.explode(_clues(F.col("title"), film)).alias("clue"))

@@ -9,12 +9,14 @@ from pyspark.sql import functions as F
 
 from reelwright.operators.skew import HotKeys, add_totals
 from reelwright.scratch import cached, checkpoint_with
+from reelwright.session import task_count
 
 logger = logging.getLogger(__name__)
 
 MAX_STEPS = 1000
 # Up to this many nodes, at 16 bytes each, their values are broadcast; beyond it they are joined by shuffle.
 MAX_BROADCAST_NODES = 2_000_000
+MIN_TASK_MEMBERS, MAX_TASK_MEMBERS = 10_000, 4_000_000
 
 _STATE = ("diagonal", "solution", "residual", "direction")
 
@@ -37,8 +39,9 @@ def _coupling(members: DataFrame, n_nodes: int) -> Iterator[Callable[[DataFrame]
         parts = (None if rows is None else with_directions(rows, state) for rows in (grouped, hot))
         return add_totals(*parts, ["group"], group_sum).select("node", term)
 
+    tasks = task_count(members.sparkSession, members.count(), MIN_TASK_MEMBERS, MAX_TASK_MEMBERS)
     # With a broadcast, rows that are kept in order of group are never shuffled or sorted again.
-    with cached(ordinary.repartition("group").sortWithinPartitions("group")) as grouped:
+    with cached(ordinary.repartition(tasks, "group").sortWithinPartitions("group")) as grouped:
         yield terms
 
 

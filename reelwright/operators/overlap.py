@@ -22,14 +22,14 @@ from pyspark.sql import functions as F
 from reelwright.operators.aggregates import top_per_group
 from reelwright.operators.skew import lookup_join
 from reelwright.scratch import materialize, materialize_with
-from reelwright.session import ship_with_tasks
+from reelwright.session import ship_with_tasks, task_count
 
 ship_with_tasks(__name__)
 
 # A tile is sized for this many multiplications, which take a few hundred megabytes.
 TILE_PRODUCTS = 12_000_000
 # Less work than this is not worth another task.
-MIN_TILE_PRODUCTS = 1_000_000
+MIN_TILE_PRODUCTS = 100_000
 # Beyond this many tiles, a task takes several in turn.
 MAX_TASKS = 50_000
 
@@ -115,9 +115,8 @@ def _size_up(members: DataFrame, n_largest: int) -> tuple[list[int], int]:
     sizes = members.groupBy("group").count().filter(F.col("count") > 1)
     sizes, totals = materialize_with(sizes, products=F.zeroifnull(F.sum(F.pow("count", 2))))
     largest = dict(sizes.orderBy(F.desc("count"), "group").limit(n_largest).collect())
-    n_products = max(totals["products"] - sum(size**2 for size in largest.values()), 1)
-    cores = members.sparkSession.sparkContext.defaultParallelism
-    n_squares = max(n_products / TILE_PRODUCTS, min(cores, n_products / MIN_TILE_PRODUCTS))
+    n_products = totals["products"] - sum(size**2 for size in largest.values())
+    n_squares = task_count(members.sparkSession, n_products, MIN_TILE_PRODUCTS, TILE_PRODUCTS)
     return list(largest), math.ceil(math.sqrt(n_squares))
 
 

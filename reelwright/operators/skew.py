@@ -26,6 +26,10 @@ def estimated_bytes(df: DataFrame) -> int:
     return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def fits_one_task(df: DataFrame) -> bool:
+    return estimated_bytes(df) <= TASK_BYTES
+
+
 def fits_broadcast(df: DataFrame) -> bool:
     """Whether the planner will find `df` small enough to broadcast."""
     return estimated_bytes(df) <= df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
@@ -42,12 +46,12 @@ class HotKeys:
         self._rows, self._keys = rows, list(keys)
 
     @cached_property
-    def _fit_one_task(self) -> bool:
-        return estimated_bytes(self._rows) <= TASK_BYTES
+    def _is_small(self) -> bool:
+        return fits_one_task(self._rows)
 
     @cached_property
     def _is_hot(self) -> Column | None:
-        if self._fit_one_task:
+        if self._is_small:
             return None
         fingerprint = F.xxhash64(*self._keys)
         frequent = frequent_values(self._rows.select(fingerprint.alias("key")), ["key"], HOT_SHARE)
@@ -62,7 +66,7 @@ class HotKeys:
 
     def join(self, rows: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
         """Join `rows` (inner, left, semi or anti) to `lookup`, which has at most one row per key."""
-        if self._fit_one_task or fits_broadcast(lookup) or self._is_hot is None:
+        if self._is_small or fits_broadcast(lookup) or self._is_hot is None:
             return rows.join(lookup, self._keys, how)
         (ordinary, hot), (ordinary_lookup, hot_lookup) = self.split(rows), self.split(materialize(lookup))
         in_place = hot.join(F.broadcast(hot_lookup), self._keys, how)

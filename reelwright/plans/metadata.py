@@ -12,7 +12,7 @@ from reelwright.operators.filters import filter_equals, filter_not_null, filter_
 from reelwright.operators.normalize import cast_lenient, cast_strict, flag_to_boolean
 from reelwright.operators.ordering import OrderedGroups
 from reelwright.plans.rules import FALSE, METADATA_TYPES, TRUE
-from reelwright.sources.datasets import METADATA_COLUMNS, read_table
+from reelwright.sources.datasets import METADATA_COLUMNS, TASK_BYTES_OF_FIELDS, read_for_parsing
 
 LIST_LITERAL_COLUMNS = (
     "belongs_to_collection", "genres", "spoken_languages", "production_companies", "production_countries",
@@ -25,7 +25,7 @@ CLEAN_COLUMNS = (
 
 
 def read_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "film_metadata")
+    return read_for_parsing(spark, data_dir, "film_metadata", TASK_BYTES_OF_FIELDS)
 
 
 def kept_rows(raw: DataFrame) -> DataFrame:

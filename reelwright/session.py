@@ -1,5 +1,6 @@
 """Starting a Spark session, and small aids for submitting work to one."""
 
+import math
 import sys
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -21,6 +22,12 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def task_count(spark: SparkSession, work: float, least_per_task: float, most_per_task: float) -> int:
+    """One task per core, but fewer if they would have too little to do and more if too much."""
+    busy_cores = min(spark.sparkContext.defaultParallelism, work / least_per_task)
+    return math.ceil(max(busy_cores, work / most_per_task, 1))
+
+
 def ship_with_tasks(module_name: str) -> None:
     """Send a module's code along with the tasks that use it, so that executors don't need this package."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])

@@ -45,8 +45,9 @@ SCHEMAS = {
 
 # A micro-batch takes files up to this many bytes for each core of the cluster.
 BATCH_BYTES_PER_CORE = 256 * 2**20
-# Stored text is worth a task of its own from the first size on, but a scan splits it only at the second.
-MIN_PARSING_BYTES = 128 * 2**10
+# This much stored text is worth a task of its own, but a scan may split it only into row groups.
+TASK_BYTES_OF_FILES = 128 * 2**10
+TASK_BYTES_OF_FIELDS = 2 * 2**20
 ROW_GROUP_BYTES = 64 * 2**20
 
 
@@ -54,17 +55,17 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
-def _spread(rows: DataFrame, table: DataFrame) -> DataFrame:
+def _spread(rows: DataFrame, table: DataFrame, task_bytes: int) -> DataFrame:
     """Share rows of text among the cores, if their table is too small for its scan to do so."""
     cores, size = table.sparkSession.sparkContext.defaultParallelism, estimated_bytes(table)
-    tasks = min(cores, size // MIN_PARSING_BYTES)
+    tasks = min(cores, size // task_bytes)
     return rows.repartition(tasks, rows.columns[0]) if tasks > 1 and size < cores * ROW_GROUP_BYTES else rows
 
 
-def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def read_for_parsing(spark: SparkSession, data_dir: str, name: str, task_bytes: int = TASK_BYTES_OF_FILES) -> DataFrame:
     """Read a table of raw text so that all cores share the work of parsing it."""
     table = read_table(spark, data_dir, name)
-    return _spread(table, table)
+    return _spread(table, table, task_bytes)
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -81,4 +82,4 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def stream_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return _spread(stream_table(spark, data_dir, name), read_table(spark, data_dir, name))
+    return _spread(stream_table(spark, data_dir, name), read_table(spark, data_dir, name), TASK_BYTES_OF_FILES)

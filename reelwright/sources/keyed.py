@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelwright.operators.aggregates import dedup_keep_first
+from reelwright.operators.skew import fits_broadcast, fits_one_task
 from reelwright.sources.tables import Batch, FolderTable
 
 Combine = Callable[[DataFrame], DataFrame]
@@ -50,9 +51,9 @@ class KeyedTable:
         version = self.storage.version()
         rows = self.storage.read_version(version)
         if only is not None:
-            rows = rows.join(only, self._keys, "semi").select(*rows.columns)
-        if len(version.parts) > 1:
-            rows = self._one_per_key(rows)
+            rows = self._one_per_key(rows.join(only, self._keys, "semi").select(*rows.columns))
+        elif len(version.parts) > 1:
+            rows = self._with_changes_applied(rows, changes=self.storage.read_version(version, first_part=1))
         if self._deleted:
             rows = rows.filter(~F.col(self._deleted)).drop(self._deleted)
         return rows.drop(_MERGE_NO)
@@ -62,6 +63,15 @@ class KeyedTable:
         if len(self.storage.version().parts) > 1:
             self.storage.rewrite(0, self._one_per_key)
 
+    def _with_changes_applied(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
+        """Where few keys of a large table have changed, only their rows are shuffled."""
+        changed = changes.select(F.struct(*self._keys).alias("_changed"))
+        if fits_one_task(rows) or not fits_broadcast(changed):
+            return self._one_per_key(rows)
+        has_changed = F.struct(*self._keys) == F.col("_changed")
+        touched, untouched = (rows.join(changed, has_changed, how) for how in ("semi", "anti"))
+        return self._one_per_key(touched).unionByName(untouched)
+
     def _one_per_key(self, rows: DataFrame) -> DataFrame:
         return self._combine(rows) if self._combine else dedup_keep_first(rows, self._keys, [F.desc(_MERGE_NO)])
 

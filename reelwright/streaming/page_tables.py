@@ -48,4 +48,4 @@ def stream_parse_failures(spark: SparkSession, data_dir: str, out_dir: str | Non
         .withColumn("failed_share", F.col("n_failed") / F.col("n_values"))
     )
     storage = FolderTable(spark, output_folder(spark, out_dir), "parse_failures")
-    return merge_stream(months, KeyedTable(storage, ["month_start", "field"]))
+    return merge_stream(months, KeyedTable(storage, ["month_start", "field"]), state_partitions=2)

@@ -52,7 +52,7 @@ def stream_daily_ratings(spark: SparkSession, data_dir: str, out_dir: str | None
         F.avg(F.when(is_half_star(), F.col("rating"))).alias("mean_rating"),
     )
     table = KeyedTable(FolderTable(spark, output_folder(spark, out_dir), "daily_ratings"), ["rating_day"])
-    return merge_stream(days, table)
+    return merge_stream(days, table, state_partitions=16)
 
 
 def stream_latest_ratings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

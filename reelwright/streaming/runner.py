@@ -11,20 +11,40 @@ from collections.abc import Callable
 from threading import Event
 
 from pyspark.sql import DataFrame
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from reelwright.sources.keyed import KeyedTable
 from reelwright.sources.tables import Batch, FolderTable
 
 POLL_SECONDS = 0.05
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
+
+def _start(stream: DataFrame, writer: DataStreamWriter, state_partitions: int | None) -> StreamingQuery:
+    """Start a query. It copies the session's settings, and keeps its state in that many shuffle partitions."""
+    if state_partitions is None:
+        return writer.start()
+    settings = stream.sparkSession.conf
+    usual = settings.get(_SHUFFLE_PARTITIONS)
+    settings.set(_SHUFFLE_PARTITIONS, min(state_partitions, int(usual)))
+    try:
+        return writer.start()
+    finally:
+        settings.set(_SHUFFLE_PARTITIONS, usual)
 
 
 def run_stream(
-    stream: DataFrame, table: FolderTable, store: Callable[[DataFrame, Batch], object], max_batches: int | None = None
+    stream: DataFrame,
+    table: FolderTable,
+    store: Callable[[DataFrame, Batch], object],
+    max_batches: int | None = None,
+    state_partitions: int | None = None,
 ) -> None:
     """Call `store(rows, batch)` on all input that has arrived since the last run, then return.
 
-    For an aggregated stream a batch holds the groups that changed. With `max_batches` the run
-    stops early, and the next one carries on from there.
+    With `max_batches` the run stops early, and the next one carries on from there. For an aggregated
+    stream a batch holds the groups that changed; every batch saves a file per partition of state, so
+    a small state should ask for few `state_partitions`.
     """
     batches_done, enough, stopping = itertools.count(1), Event(), Event()
 
@@ -35,13 +55,14 @@ def run_stream(
             rows.write.format("noop").save(mode="append")
         store(rows, batch)
         if next(batches_done) == max_batches:
+            # Holding the stream here until it is told to stop keeps it from starting another batch.
             enough.set()
             stopping.wait()
             while query.isActive:
                 time.sleep(POLL_SECONDS)
 
     writer = stream.writeStream.outputMode("update").trigger(availableNow=True).foreachBatch(handle)
-    query = writer.option("checkpointLocation", f"{table.path}/checkpoint").start()
+    query = _start(stream, writer.option("checkpointLocation", f"{table.path}/checkpoint"), state_partitions)
     try:
         while not (enough.is_set() or query.awaitTermination(POLL_SECONDS)):
             continue
@@ -50,9 +71,9 @@ def run_stream(
         query.stop()
 
 
-def merge_stream(stream: DataFrame, table: KeyedTable, max_batches: int | None = None) -> DataFrame:
+def merge_stream(stream: DataFrame, table: KeyedTable, state_partitions: int | None = None) -> DataFrame:
     """Merge each batch of a stream into `table`, and return the table as it then is."""
-    run_stream(stream, table.storage, table.merge, max_batches)
+    run_stream(stream, table.storage, table.merge, state_partitions=state_partitions)
     if not table.storage.exists():
         table.merge(no_rows(stream))
     return table.read()

@@ -20,5 +20,5 @@ def stopped_at(table_name: str, after_commit: bool = False):
         if is_chosen:
             raise RuntimeError("stopped by the test")
 
-    with patch.object(FileSystem, "publish_text", publish_or_die), pytest.raises(Exception, match="stopped by the test"):
+    with patch.object(FileSystem, "publish_text", publish_or_die), pytest.raises(Exception, match="by the test"):
         yield

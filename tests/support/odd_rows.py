@@ -8,21 +8,23 @@ from datetime import datetime
 from reelwright.sources.datasets import METADATA_COLUMNS
 
 MONEY_TEXTS = [
-    "$21.5 million", "US$ 1.5 Billion", "$3 millon", "$3 million", "$12,345,678", "$10–12 million",
+    "$21.5 million", "US$ 1.5 Billion", "$3 millon", "$3\xa0million", "$12,345,678", "$10–12 million",
     ["$4 million", "(US)", 7, "$9 million"], "$5 million (re-release)", "$5 million (1998–99)", "$4[1] million",
     "$1,234.56", "$1.234", "$1.234.567", "$1,234 million", "$1,234,567 million", "$500", "£3 million", "$5. million",
+    "$\xa07\u2009million", "$1,234\xa0million", "$٣ million",
     "$1 million\n2000-01", "$1 million\r2000-01", "$2 million-Plus", "", [], None, 5000000, True, {"usd": "$1 million"},
 ]
 DATE_TEXTS = [
-    "July 18, 1990", "1990-07-18", "1990/07/18", ["March 15, 2001", "(", "2001-03-15", ")"], "July 1990",
+    "July 18, 1990", "1990-07-18", "1990/07/18", ["March\xa015,\xa02001", "(", "2001-03-15", ")"], "July 1990",
     "18 July 1990", "july 18, 1990", "July 4, 1996", "July 04, 1996", "1996-07-04", "1989 (festival) July 18, 1990",
     "February 30, 1999", "February 29, 2000", "1999-13-15", "1999-00-15", "0000", "May 0, 2001", "0001-01-10",
+    "June\xa013,\xa02009", "١٩٩٠",
     "1582-10-10", "1990507618", "1990😀07😀18", "1990\n07-18", "1990\r07,18", "123456", "TBA", "", None, 1990,
 ]
 DURATION_TEXTS = [
     "102 minutes", "102 min", "1 hour 42 minutes", "1h 42m", "2 hours", ["95 minutes", "110 minutes (extended)"],
-    "90–95 minutes", "1 hour, 30 minutes", "1.5 hours", "102 Minutes", "unknown", "0 minutes", "88 minutes",
-    "90 minutes\n", " minutes", "99999999999999999999 m", "", [], None, 95,
+    "90–95 minutes", "1 hour, 30 minutes", "1.5 hours", "102 Minutes", "unknown", "0 minutes", "88\xa0minutes",
+    "90 minutes\n", "77\xa0minutes", " minutes", "99999999999999999999 m", "", [], None, 95,
 ]
 
 
@@ -73,11 +75,11 @@ def _infobox_texts() -> list[str]:
     pages += [
         page(30, Director="Loser", Directed_by=None, Story_by="C", Screenplay_by=["B"], Released="1999", Length=None),
         page(31, Release_Date="2006-12-18", Release_date="1950", Length="1 h", Running_time="5 m", budget="$1 million"),
-        page(32, Arabic="", Hangul=None, French=["é", 1], Polish={"a": "b"}, **{"McCune–Reischauer": "é"}),
+        page(32, Arabic="", Hangul=None, French=["é", 1], Polish={"a": "b"}, **{"McCune–Reischauer": "e\u0301"}),
         page(33, Arabic=[], alt_titles="own", imdb_id="own", Language=[], title=""),
         page(34, Arabic=7, alt_titles=None, Language=["x"], title=" ", **{"": 1, "rec_pos": 2, "a.b`c": 3, "名": [4]}),
         page(35, Language="x", title=None, url=None, Producer="P", Produced_by=["P"], Music_by=[None, ["q"], "M[1]"]),
-        page(36, Starring=[" A ", "A", "", "B[2]", " B\t", "[3]", "C"], Directed_by=["Ann Ode", "A", "Ann Ode "]),
+        page(36, Starring=[" A ", "A", "", "B[2]", "\xa0B\t", "[3]", "C"], Directed_by=["Ann Ode", "A", "Ann Ode "]),
         page(37, Starring=["A", "C", "D"], Written_by="A", title=1917),
         page(38, Starring=["A", "C", "D", "E"], url="u37"),
         page(39, Starring="Loner", url=""),
@@ -87,8 +89,8 @@ def _infobox_texts() -> list[str]:
         page(41, imdb_link=f"{title_id(36)}5 {title_id(41)}"),
         page(42, **{"No. of episodes": None}),
         page(43, imdb_link=None, title="FILM 1 (Film)", year=2001),
-        page(44, imdb_link="nm0000001", title="Fílm 2x", url="u1"),
-        page(45, imdb_link=7, title="Fílm 29!", year=2000.0),
+        page(44, imdb_link="nm0000001", title="Fi\u0301lm 2x", url="u1"),
+        page(45, imdb_link=7, title="Fi\u0301lm 29!", year=2000.0),
         page(46, imdb_link="TT9000046", title="x", year=1999),
         page(47, imdb_link="", title="?!", year=2000),
         page(48, imdb_link="", title="Film 3", year="2000"),

@@ -39,7 +39,8 @@ def test_measure_quantiles(spark, many_films):
     assert len(found) == 25
     for measure, pct, n_values, approx_value in found:
         values = sorted(value for value in columns[measure] if value is not None)
-        first, last, slack = bisect_left(values, approx_value) + 1, bisect_right(values, approx_value), n_values / 1000 + 1
+        first, last = bisect_left(values, approx_value) + 1, bisect_right(values, approx_value)
+        slack = n_values / 1000 + 1
         assert n_values == len(values) and first <= last
         assert first - slack <= n_values * pct / 100 <= last + slack
 

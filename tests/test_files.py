@@ -17,7 +17,8 @@ TWO_TEXTS = "a string, b string"
 
 
 def test_free_text_survives_writing_and_reading_csv(spark, tmp_path):
-    values = ['"', '""x', ",", "\n", "a\r\nb", "\r", "a\r", "\\", '\\"', " a ", "NA", "null", "#", "\0", "😀" * 20_000, None]
+    punctuation = ['"', '""x', ",", "\n", "a\r\nb", "\r", "a\r", "\\", '\\"', "#", "\0"]
+    values = [*punctuation, " a ", "NA", "null", "😀" * 20_000, None]
     rows = [(first, second) for first in values for second in values]
     csv_files.write_csv(spark.createDataFrame(rows, TWO_TEXTS), str(tmp_path / "csv"))
     scanned = csv_files.scan_csv_dirty(spark, str(tmp_path / "csv"), StructType.fromDDL(TWO_TEXTS), crlf=False)
@@ -46,7 +47,8 @@ def test_a_file_that_is_split_between_tasks_keeps_its_order_and_loses_only_its_h
 
     records = json_files.scan_json_lines(spark, str(tmp_path))
     assert records.rdd.getNumPartitions() > 2
-    assert [n for _, n in sorted(records.select("rec_pos", F.col("record.n").cast("int")).collect())] == list(range(100))
+    numbers = [n for _, n in sorted(records.select("rec_pos", F.col("record.n").cast("int")).collect())]
+    assert numbers == list(range(100))
     assert_same_rows(csv_files.scan_csv_lines(spark, str(tmp_path)).select("line"), zip(lines[1:30] + lines[31:]))
 
 
@@ -58,4 +60,5 @@ def test_unreadable_json_files_are_reported(spark, films, tmp_path):
 
 def test_deliveries_can_be_unpacked_where_the_file_system_is_not_mounted(spark, films, monkeypatch):
     monkeypatch.setattr(FileSystem, "mounted_path", lambda self, path: None)
-    assert_same_rows(deliveries.scan_rating_files(spark, films.path), films.query(sql_statements()["scan_rating_files"]))
+    expected = films.query(sql_statements()["scan_rating_files"])
+    assert_same_rows(deliveries.scan_rating_files(spark, films.path), expected)

@@ -65,7 +65,8 @@ def test_exact_statistics(rows):
     for key, group in grouped(ROWS, 0).items():
         values = [float(value) for _, _, value in group]
         deviation = statistics.stdev(values) if len(values) > 1 else None
-        expected.append((key, len(values), statistics.mean(values), deviation, *np.quantile(values, [0.1, 0.5]).tolist()))
+        quantiles = np.quantile(values, [0.1, 0.5]).tolist()
+        expected.append((key, len(values), statistics.mean(values), deviation, *quantiles))
     assert_same_rows(summarize(rows, ["key"], "value", {"p10": 0.1, "p50": 0.5}), expected)
 
 
@@ -73,7 +74,7 @@ def test_a_sample_ignores_storage_order_and_weighs_repeated_rows_fully(spark, mo
     monkeypatch.setattr(sampling, "SAMPLING_BUCKETS", 8)
     keys = [(key,) for key, _, _ in ROWS]
     first, second = (
-        Counter(row.key for row in sampling.sample_rows(literal_table(spark, stored, "key string"), 60, seed=3).collect())
+        Counter(key for (key,) in sampling.sample_rows(literal_table(spark, stored, "key string"), 60, 3).collect())
         for stored in (keys, keys[::-1])
     )
     population = Counter(key for (key,) in keys)
@@ -86,7 +87,8 @@ def test_a_sample_of_a_short_table_is_the_table(rows):
 
 
 def test_a_slice_is_numbered_from_the_start_of_the_table(rows):
-    assert_same_rows(sampling.slice_rows(rows, "place", 5, offset=118).select("place", "row_no"), [(118, 118), (119, 119)])
+    past_the_end = sampling.slice_rows(rows, "place", 5, offset=118)
+    assert_same_rows(past_the_end.select("place", "row_no"), [(118, 118), (119, 119)])
     assert_same_rows(sampling.slice_rows(rows, "place", 1, offset=2, from_end=True).select("row_no"), [(117,)])
 
 
@@ -100,7 +102,8 @@ def test_components_of_a_long_chain_and_a_large_star(spark):
 
 def test_hops_take_the_shortest_way(spark):
     casts = {1: "ab", 2: "bcdefg", 3: "gh", 4: "ahi", 5: "xy"}
-    members = literal_table(spark, [(film, name) for film, cast in casts.items() for name in cast], "film int, name string")
+    roles = [(film, name) for film, cast in casts.items() for name in cast]
+    members = literal_table(spark, roles, "film int, name string")
     hops = hops_through_groups(members, "name", "film", literal_table(spark, [("a",)], "name string"))
     assert dict(hops.collect()) == {"a": 0, **dict.fromkeys("bhi", 1), **dict.fromkeys("cdefg", 2)}
 
@@ -110,7 +113,8 @@ def test_overlaps_with_many_tiles_a_hot_item_and_groups_that_hold_everything(spa
     monkeypatch.setattr(overlap, "TILE_PRODUCTS", 400)
     chance = random.Random(min_shared)
     items = [2**40 + number for number in range(30)]
-    groups = [items, items[:25], items[5:], *({items[0], *chance.sample(items, chance.randint(0, 5))} for _ in range(200))]
+    small_groups = [{items[0], *chance.sample(items, chance.randint(0, 5))} for _ in range(200)]
+    groups = [items, items[:25], items[5:], *small_groups]
     audiences = defaultdict(set)
     for number, group in enumerate(groups):
         for item in group:
@@ -155,6 +159,6 @@ def test_every_pair_within_one_edit_is_found_once(spark):
     long = "é" + "".join(random.Random(4).choices("abc", k=140))
     edited = [long[:at] + new + long[at + cut :] for at in (0, 70, 140) for new, cut in (("", 1), ("x", 0), ("x", 1))]
     texts = [*short, long, *edited]
-    probes, targets = (literal_table(spark, [(text,) for text in texts], f"{name} string") for name in ("probe", "target"))
+    probes, targets = (literal_table(spark, list(zip(texts)), f"{name} string") for name in ("probe", "target"))
     close = ((a, b, edit_distance(a, b)) for a, b in product(texts, texts) if abs(len(a) - len(b)) <= 1)
     assert_same_rows(join_within_one_edit(probes, targets, "probe", "target"), [pair for pair in close if pair[2] <= 1])

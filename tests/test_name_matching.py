@@ -8,7 +8,7 @@ from tests.support.tables import write_dataset
 
 
 def test_company_names_match_by_the_strictest_test_that_works(spark, tmp_path):
-    companies = [(1, "Oak & Élm Studio"), (2, "Harbour Films"), (3, "Harbour Media"), (3, "Harbour Media"), (4, "O'Day")]
+    companies = [(1, "Oak & Élm Studio"), (2, "Harbour Films"), *[(3, "Harbour Media")] * 2, (4, "O'Day")]
     records = [
         {"row_pos": number, **film(number, production_companies=repr([{"name": name, "id": company_id}]))}
         for number, (company_id, name) in enumerate(companies)

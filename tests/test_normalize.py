@@ -71,7 +71,9 @@ def test_money_agrees_with_the_plain_rule(spark, texts):
 
 
 @few_examples
-@given(scraps("May ", "February\xa0", "1", "2", "30", ", ", "1999", "2000", "-02", "-13", "-29", "0", "\n"), st.booleans())
+@given(
+    scraps("May ", "February\xa0", "1", "2", "30", ", ", "1999", "2000", "-02", "-13", "-29", "0", "\n"), st.booleans()
+)
 def test_dates_agree_with_the_plain_rule(spark, texts, all_days):
     found = converted(spark, texts, normalize.normalize_dates, "value", "out", all_days)
     assert found == [plain_rules.form_and_date(text, all_days)[1] for text in texts]
@@ -80,13 +82,15 @@ def test_dates_agree_with_the_plain_rule(spark, texts, all_days):
 @few_examples
 @given(scraps("1", "42", "0", " ", "\xa0", "h", "hrs", "hour", "m", "M", ",", "."))
 def test_durations_agree_with_the_plain_rule(spark, texts):
-    assert converted(spark, texts, normalize.normalize_durations, "value", "out") == list(map(plain_rules.minutes, texts))
+    found = converted(spark, texts, normalize.normalize_durations, "value", "out")
+    assert found == [plain_rules.minutes(text) for text in texts]
 
 
 @few_examples
 @given(st.lists(st.integers(1000, 10**15), min_size=30))
 def test_a_formatted_amount_reads_back(spark, amounts):
-    assert converted(spark, [f"about ${amount:,}" for amount in amounts], normalize.normalize_money, "value", "out") == amounts
+    texts = [f"about ${amount:,}" for amount in amounts]
+    assert converted(spark, texts, normalize.normalize_money, "value", "out") == amounts
 
 
 @pytest.mark.parametrize("ansi", ["true", "false"])

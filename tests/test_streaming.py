@@ -6,6 +6,7 @@ from itertools import accumulate
 import pytest
 
 from reelwright.jobs import all_jobs
+from reelwright.operators import skew
 from reelwright.sources.datasets import read_table
 from reelwright.sources.tables import FolderTable
 from reelwright.statements import sql_statements
@@ -28,7 +29,7 @@ STREAMS = {
 
 
 @pytest.mark.parametrize("name", STREAMS)
-def test_shuffled_batches_with_stops_on_both_sides_of_a_commit(spark, films, tmp_path, name):
+def test_shuffled_batches_with_stops_on_both_sides_of_a_commit(spark, films, tmp_path, monkeypatch, name):
     source, table = STREAMS[name]
     rows = random.Random(0).sample(films.rows(source), len(films.rows(source)))
     write_rows(tmp_path / "film_metadata.parquet", "film_metadata", films.rows("film_metadata"))
@@ -45,6 +46,10 @@ def test_shuffled_batches_with_stops_on_both_sides_of_a_commit(spark, films, tmp
     expected = EXPECTED[name](films) if name in EXPECTED else films.query(sql_statements()[name])
     assert_same_rows(deliver_and_run(3), expected)
 
+    # A further run finds nothing new, and reads the table the way that a large one is read.
+    monkeypatch.setattr(skew, "TASK_BYTES", 0)
+    assert_same_rows(all_jobs()[name](spark, str(tmp_path), str(tmp_path / "out")), expected)
+
 
 def test_a_load_in_bounded_batches_resumes_and_reports_progress(spark, films, tmp_path):
     target, progress = (FolderTable(spark, str(tmp_path), name) for name in ("ratings", "progress"))

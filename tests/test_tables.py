@@ -6,12 +6,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelwright import scratch
+from reelwright.operators import skew
 from reelwright.operators.reshape import literal_table
 from reelwright.sources import keyed
 from reelwright.sources.audit import LoadLog, LoadMode, RowCountError
 from reelwright.sources.jdbc import Database, JdbcTable
 from reelwright.sources.keyed import KeyedTable
-from reelwright.sources.tables import CatalogTable, FolderTable, TableExistsError
+from reelwright.sources.tables import Batch, CatalogTable, FolderTable, TableExistsError
 from tests.support.compare import assert_same_rows
 from tests.support.failures import stopped_at
 
@@ -78,9 +79,10 @@ def test_an_unreachable_database_is_recorded_without_its_password(spark, log, ca
     assert "not-a-real-secret" not in f"{database} {failure.value} {caplog.text}"
 
 
-def test_a_repeated_batch_is_skipped(spark, folder_table):
-    assert [folder_table.append(spark.range(2), batch) for batch in (0, 0, 1, 1)] == [2, 0, 2, 0]
-    assert folder_table.count() == 4
+def test_a_batch_is_skipped_only_if_its_own_writer_sent_it_before(spark, folder_table):
+    batches = [Batch("stream", 0), Batch("stream", 0), Batch("stream", 1), Batch("files", 0), Batch("stream", 1)]
+    assert [folder_table.append(spark.range(2), batch) for batch in batches] == [2, 0, 2, 2, 0]
+    assert folder_table.count() == 6
 
 
 def test_upserts_and_deletes_survive_compaction(spark, folder_table, monkeypatch):
@@ -94,6 +96,8 @@ def test_upserts_and_deletes_survive_compaction(spark, folder_table, monkeypatch
 
     current = [(key, value) for key, (value, gone) in expected.items() if not gone]
     assert_same_rows(table.read(), current)
+    monkeypatch.setattr(skew, "TASK_BYTES", 0)
+    assert_same_rows(table.read(), current)
     assert_same_rows(table.read(only=literal_table(spark, [(1,), (10,)], "key int")), [(1, 7)])
     table.compact()
     assert len(folder_table.version().parts) == 1
