@@ -33,6 +33,8 @@ DELIVERY_SCHEMA = StructType(
     ]
 )
 RATING_COLUMNS = tuple(RATING_SCHEMA.names)
+# The same columns as rating files name them.
+RATING_HEADER = ("userId", "movieId", "rating", "timestamp")
 
 SCHEMAS = {
     "infoboxes": INFOBOX_SCHEMA,

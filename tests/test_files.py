@@ -7,7 +7,7 @@ from pyspark.sql.types import StructType
 from reelwright.filesystem import FileSystem
 from reelwright.plans import deliveries
 from reelwright.sources import csv_files, json_files
-from reelwright.sources.datasets import RATING_SCHEMA
+from reelwright.sources.datasets import RATING_HEADER, RATING_SCHEMA
 from reelwright.sources.tables import FolderTable
 from reelwright.statements import sql_statements
 from tests.support import plain_rules
@@ -33,10 +33,13 @@ def test_a_damaged_csv_file_leaves_the_others_whole(spark, tmp_path):
     assert_same_rows(scanned.filter(F.col("file").endswith("good.csv")).drop("file"), [(0, "y", "3")])
 
 
-def test_a_malformed_line_fails_the_typed_reader(spark, tmp_path):
-    (tmp_path / "ratings.csv").write_text("userId,movieId,rating,timestamp\n1,2,four,4\n")
+@pytest.mark.parametrize(
+    "text", ["userId,movieId,rating,timestamp\n1,2,four,4\n", "movieId,userId,rating,timestamp\n1,2,3.0,4\n"]
+)
+def test_a_malformed_line_or_swapped_columns_fail_the_typed_reader(spark, tmp_path, text):
+    (tmp_path / "ratings.csv").write_text(text)
     with pytest.raises(Exception, match="MALFORMED_RECORD|FAILED_READ_FILE"):
-        csv_files.scan_csv_typed(spark, str(tmp_path), RATING_SCHEMA).collect()
+        csv_files.scan_csv_typed(spark, str(tmp_path), RATING_SCHEMA, RATING_HEADER).collect()
 
 
 def test_a_file_that_is_split_between_tasks_keeps_its_order_and_loses_only_its_header(spark, tmp_path, settings):

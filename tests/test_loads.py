@@ -64,13 +64,17 @@ def test_odd_rows_come_back_from_the_database_unchanged(spark, tmp_path):
 def test_the_command_line_loads_source_files_twice_and_runs_jobs(spark, tmp_path, capsys):
     files = {
         "infoboxes": json.dumps([page(1, Budget="$2 million"), page(1, Budget="$3 million")], indent=1),
-        "metadata": csv_body(film(1)),
+        "metadata": "".join(f"extra.column,{line}\r\n" for line in csv_body(film(1)).splitlines()),
         "ratings": "userId,movieId,rating,timestamp\n1,7000000001,4.5,86401\n",
     }
     for name, text in files.items():
         (tmp_path / name).write_text(text)
-    for _ in range(2):
-        cli.main(["load", *(f"--{name}={tmp_path / name}" for name in (*files, "out"))])
+    load = ["load", *(f"--{name}={tmp_path / name}" for name in (*files, "out"))]
+    cli.main(load)
+    cli.main(load)
+    (tmp_path / "infoboxes").write_text(files["infoboxes"][:-1])
+    with pytest.raises(ValueError, match="not a valid JSON array"):
+        cli.main(load)
     assert_same_rows(stored(spark, tmp_path / "out", "movies").select("budget"), [(2e6,)])
     assert_same_rows(stored(spark, tmp_path / "out", "ratings"), [RATING])
 
