@@ -1,19 +1,22 @@
 """Learning from the linked pages how to match a page to the metadata without its link.
 
-The model is that of Fellegi and Sunter: each comparison of two facts falls into one of a few levels,
-and each level adds a learned weight to the log-odds that the two rows are one film.
+Each comparison of two facts falls into one of a few levels, and the model is the share of true matches
+among the linked pairs with the same pattern of levels. Where a pattern is rare, it leans on the estimate of
+Fellegi and Sunter, which weighs each fact on its own.
 """
 
 import math
 from collections import Counter
+from collections.abc import Iterable, Iterator, Sequence
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from reelwright.models.evaluation import FOLDS, fold_of, report_score, share_of_rows
 from reelwright.operators.aggregates import dedup_keep_first
+from reelwright.operators.reshape import literal_table
 from reelwright.operators.skew import lookup_join
 from reelwright.plans.infoboxes import film_records, read_records, with_quantities
 from reelwright.plans.metadata import read_metadata, typed_metadata
@@ -23,7 +26,12 @@ from reelwright.scratch import materialize
 LEVELS = UNKNOWN, EQUAL, CLOSE, DIFFERENT = range(4)
 # How far apart each fact may be to count as close: in edits, years, days, minutes and shares of the sum.
 CLOSE_GAPS = {"title": 2, "year": 1, "date": 31, "minutes": 5, "budget": 0.25, "revenue": 0.25}
-MIN_CONFIDENCE = 0.5
+# The estimate from single facts counts as much as this many pairs with the very pattern.
+PRIOR_PAIRS = 3
+# Wrong links count against the patterns of true matches, so the bar for a match is below a half.
+MIN_CONFIDENCE = 0.25
+
+Pattern = tuple[int, ...]
 
 
 def _facts(year: Column, minutes: str, revenue: str) -> Column:
@@ -92,31 +100,37 @@ def _candidate_pairs(pages: DataFrame, films: DataFrame) -> DataFrame:
     return lookup_join(pairs, films, ["row_pos"]).join(pages, "rec_pos")
 
 
-def _learn_weights(counts: Counter) -> list[float]:
-    """The prior log-odds and then each fact's weight per level, from counts by (fact, level, is_match)."""
-    matches, others = (sum(counts[0, level, is_match] for level in LEVELS) for is_match in (True, False))
-    return [math.log((matches + 1) / (others + 1))] + [
-        math.log((counts[fact, level, True] + 1) / (matches + len(LEVELS)))
-        - math.log((counts[fact, level, False] + 1) / (others + len(LEVELS)))
-        for fact in range(len(CLOSE_GAPS))
-        for level in LEVELS
-    ]
+def _learn(tallies: Sequence[Row], patterns: Iterable[Pattern]) -> Iterator[tuple[Pattern, float]]:
+    """The chance of a match for each pattern, from counts of pairs by `levels` and `is_match`."""
+    by_pattern, by_fact, overall = Counter(), Counter(), Counter()
+    for row in tallies:
+        by_pattern[tuple(row.levels), row.is_match] += row.n_pairs
+        by_fact.update({(agreement, row.is_match): row.n_pairs for agreement in enumerate(row.levels)})
+        overall[row.is_match] += row.n_pairs
+
+    def likelihood(pattern: Pattern, is_match: bool) -> float:
+        n_pairs = overall[is_match] + len(LEVELS)
+        return n_pairs * math.prod((by_fact[agreement, is_match] + 1) / n_pairs for agreement in enumerate(pattern))
 
+    for pattern in patterns:
+        prior = likelihood(pattern, True) / (likelihood(pattern, True) + likelihood(pattern, False))
+        matches, others = by_pattern[pattern, True], by_pattern[pattern, False]
+        yield pattern, (matches + PRIOR_PAIRS * prior) / (matches + others + PRIOR_PAIRS)
 
-def _confidence(pairs: DataFrame) -> Column:
-    """The chance that a pair is one film, by weights learned from the linked pages of the other folds."""
-    levels = pairs.dropna(subset=["is_match"]).select("fold", F.posexplode("levels").alias("fact", "level"), "is_match")
-    tallies = levels.groupBy(*levels.columns).count().collect()
-    models = []
-    for own_fold in range(FOLDS):
-        counts = Counter()
-        for fold, fact, level, is_match, count in tallies:
-            counts[fact, level, is_match] += count if fold != own_fold else 0
-        models.append(_learn_weights(counts))
 
-    weights = F.get(F.lit(models), "fold")
-    evidence = F.transform("levels", lambda level, fact: F.get(weights, 1 + fact * len(LEVELS) + level))
-    return 1 / (1 + F.exp(-F.aggregate(evidence, F.get(weights, 0), lambda total, weight: total + weight)))
+def _with_confidence(pairs: DataFrame) -> DataFrame:
+    """Add the chance that a pair is one film, as learned from the linked pages of the other folds.
+
+    Six facts of four levels make at most 4,096 patterns, which bounds what is collected and broadcast.
+    """
+    tallies = pairs.groupBy("fold", "levels", "is_match").agg(F.count("*").alias("n_pairs")).collect()
+    model = []
+    for fold in range(FOLDS):
+        examples = [row for row in tallies if row.fold != fold and row.is_match is not None]
+        patterns = {tuple(row.levels) for row in tallies if row.fold == fold}
+        model += [(fold, *chance) for chance in _learn(examples, patterns)]
+    chances = literal_table(pairs.sparkSession, model, "fold int, levels array<int>, confidence double")
+    return pairs.join(F.broadcast(chances), ["fold", "levels"])
 
 
 def learned_film_matching(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -141,7 +155,7 @@ def learned_film_matching(spark: SparkSession, data_dir: str, out_dir: str | Non
     is_match = F.when(F.isnotnull("known_id"), F.col("known_id").eqNullSafe(F.col("imdb_id")))
     compared = {"fold": fold_of("rec_pos"), "levels": _comparisons(), "is_match": is_match}
     pairs = materialize(_candidate_pairs(pages, films).withColumns(compared).select("rec_pos", "row_pos", *compared))
-    likely = pairs.withColumn("confidence", _confidence(pairs)).filter(F.col("confidence") >= MIN_CONFIDENCE)
+    likely = _with_confidence(pairs).filter(F.col("confidence") >= MIN_CONFIDENCE)
     matched = pages.join(dedup_keep_first(likely, ["rec_pos"], [F.desc("confidence"), "row_pos"]), "rec_pos", "left")
 
     no_baseline = F.lit(None).cast("double")

@@ -11,7 +11,7 @@ own. They are kept out of the product, and added from a bit mask to the pairs th
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -33,9 +33,28 @@ MIN_TILE_PRODUCTS = 100_000
 # Beyond this many tiles, a task takes several in turn.
 MAX_TASKS = 50_000
 
+_PAIR_COLUMNS = ("item", "other", "n_shared", "similarity")
 _PAIR_SCHEMA = "item bigint, other bigint, n_shared bigint, similarity double"
 _CODE_BITS = 32
 
+# A similarity from the numbers of groups: those shared, the item's and the other item's.
+Measure = Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]
+
+
+def jaccard(n_shared: np.ndarray, n_item: np.ndarray, n_other: np.ndarray) -> np.ndarray:
+    """The share of the groups with either item that have both."""
+    return n_shared / (n_item + n_other - n_shared)
+
+
+def confidence(n_shared: np.ndarray, n_item: np.ndarray, n_other: np.ndarray) -> np.ndarray:
+    """The share of the item's groups that have the other item too."""
+    return n_shared / n_item
+
+
+def _mask_bits(min_shared: int) -> int:
+    """How many of the largest groups are kept out of the product; their bits must fit a byte."""
+    return min(min_shared - 1, 8)
+
 
 class _TileSide:
     """Numbers the items of one side of a tile from 0 as they turn up, and remembers their tags."""
@@ -89,25 +108,22 @@ def _best_per_item(pairs: pa.Table, k: int) -> pa.Table:
 
 
 def _count_tile(
-    batches: Iterator[pa.RecordBatch], is_diagonal: bool, min_shared: int, k: int | None
-) -> Iterator[pa.RecordBatch]:
-    left, right, mask_bits = _TileSide(), _TileSide(), min_shared - 1
+    batches: Iterator[pa.RecordBatch], is_diagonal: bool, min_shared: int, measure: Measure
+) -> Iterator[pa.Table]:
+    """The tile's qualifying pairs, as one table for each of its blocks."""
+    left, right, mask_bits = _TileSide(), _TileSide(), _mask_bits(min_shared)
     cells, n_shared = _tally(_products(batch, left, right) for batch in batches)
     a, b = cells >> _CODE_BITS, cells & (2**_CODE_BITS - 1)
-    left_masks, right_masks = ((side.tags & (2**mask_bits - 1)).astype(np.uint16) for side in (left, right))
+    left_masks, right_masks = ((side.tags & (2**mask_bits - 1)).astype(np.uint8) for side in (left, right))
     n_shared += np.bitwise_count(left_masks[a] & right_masks[b])
 
     qualified = np.flatnonzero(n_shared >= min_shared)
-    a, b, n_shared = a[qualified], b[qualified], n_shared[qualified]
-    n_either = (left.tags[a] >> mask_bits) + (right.tags[b] >> mask_bits) - n_shared
-    pairs = pa.table(
-        {"item": left.items[a], "other": right.items[b], "n_shared": n_shared, "similarity": n_shared / n_either}
-    )
-    if is_diagonal:
-        pairs = pairs.filter(left.items[a] != right.items[b])
-    else:
-        pairs = pa.concat_tables([pairs, pairs.select([1, 0, 2, 3]).rename_columns(pairs.column_names)])
-    yield from (pairs if k is None else _best_per_item(pairs, k)).to_batches()
+    qualified = qualified[left.items[a[qualified]] != right.items[b[qualified]]]
+    ends, n_shared = [(left, a[qualified]), (right, b[qualified])], n_shared[qualified]
+    # A tile on the diagonal has met each pair in both orders already.
+    for (own, item), (opposite, other) in [ends] if is_diagonal else [ends, ends[::-1]]:
+        similarity = measure(n_shared, own.tags[item] >> mask_bits, opposite.tags[other] >> mask_bits)
+        yield pa.table([own.items[item], opposite.items[other], n_shared, similarity], names=_PAIR_COLUMNS)
 
 
 def _size_up(members: DataFrame, n_largest: int) -> tuple[list[int], int]:
@@ -123,7 +139,7 @@ def _size_up(members: DataFrame, n_largest: int) -> tuple[list[int], int]:
 def _tags(members: DataFrame, largest: list[int], min_shared: int) -> DataFrame:
     """For each item with enough groups, their number followed by a bit for each of the largest ones."""
     bits = (F.count_if(F.col("group") == group) * 2**bit for bit, group in enumerate(largest))
-    tag = sum(bits, F.count("*") * 2 ** (min_shared - 1))
+    tag = sum(bits, F.count("*") * 2 ** _mask_bits(min_shared))
     return members.groupBy("item").agg(F.when(F.count("*") >= min_shared, tag).alias("tag")).dropna()
 
 
@@ -146,11 +162,12 @@ def _tiles(tagged: DataFrame, n_blocks: int) -> DataFrame:
     )
 
 
-def _overlaps(members: DataFrame, min_shared: int, k: int | None) -> DataFrame:
+def _overlaps(members: DataFrame, min_shared: int, k: int | None, measure: Measure) -> DataFrame:
     def count(tile: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _count_tile(batches, tile[1].as_py(), min_shared, k)
+        for pairs in _count_tile(batches, tile[1].as_py(), min_shared, measure):
+            yield from (pairs if k is None else _best_per_item(pairs, k)).to_batches()
 
-    largest, n_blocks = _size_up(members, min_shared - 1)
+    largest, n_blocks = _size_up(members, _mask_bits(min_shared))
     tags = materialize(_tags(members, largest, min_shared))
     tagged = lookup_join(members.filter(~F.col("group").isin(largest)), tags, ["item"])
     return _tiles(tagged, n_blocks).groupBy("tile", "is_diagonal").applyInArrow(count, _PAIR_SCHEMA)
@@ -162,9 +179,9 @@ def overlapping_pairs(members: DataFrame, min_shared: int) -> DataFrame:
     `members` holds distinct pairs of bigint `group` and `item`, and should be a stored table. The
     result also has `n_shared` and the Jaccard `similarity`.
     """
-    return _overlaps(members, min_shared, k=None)
+    return _overlaps(members, min_shared, k=None, measure=jaccard)
 
 
-def nearest_items(members: DataFrame, min_shared: int, k: int) -> DataFrame:
+def nearest_items(members: DataFrame, min_shared: int, k: int, measure: Measure = jaccard) -> DataFrame:
     """Each item's `k` most similar `overlapping_pairs`, with `place`; ties go to the lower `other`."""
-    return top_per_group(_overlaps(members, min_shared, k), ["item"], [F.desc("similarity"), "other"], k)
+    return top_per_group(_overlaps(members, min_shared, k, measure), ["item"], [F.desc("similarity"), "other"], k)

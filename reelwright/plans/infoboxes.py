@@ -109,19 +109,20 @@ def with_quantities(records: DataFrame) -> DataFrame:
     )
 
 
-def _typed_films(records: DataFrame) -> DataFrame:
+def typed_film_records(records: DataFrame) -> DataFrame:
+    """The `film_records`, with all of the `PAGE_COLUMNS`."""
     return with_quantities(with_lists(film_records(records), LIST_COLUMNS))
 
 
 def film_pages(records: DataFrame) -> DataFrame:
     """One typed row per film, made from its first record alone."""
-    return first_per_film(_typed_films(records).select(*PAGE_COLUMNS))
+    return first_per_film(typed_film_records(records).select(*PAGE_COLUMNS))
 
 
 def complete_film_pages(records: DataFrame) -> DataFrame:
     """`film_pages` plus the map `alt_titles` and a column for every other field that is under 90% null."""
     used_keys = [key for keys in rules.FIELD_KEYS.values() for key in keys]
-    pages = fold_keys_to_map(_typed_films(records), rules.ALTERNATE_TITLE_KEYS, "alt_titles").select(
+    pages = fold_keys_to_map(typed_film_records(records), rules.ALTERNATE_TITLE_KEYS, "alt_titles").select(
         *PAGE_COLUMNS,
         F.transform_values("alt_titles", lambda _, value: as_texts(value)).alias("alt_titles"),
         without_keys(used_keys).alias(RECORD),

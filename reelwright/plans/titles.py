@@ -25,18 +25,18 @@ def record_year() -> Column:
     return F.when(year.between(0, 10_000), year).cast("int")
 
 
-def link_by_title(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Match the film records without a title id to the metadata, by title within one edit and year within one.
+def title_links(records: DataFrame, raw_metadata: DataFrame) -> DataFrame:
+    """The best metadata row for each film record that has no title id, and its number of candidates.
 
     The best candidate has the fewest edits, then the nearest year, then the first row. Both sides are
     reduced to distinct titles and years first, so a much-used title costs no more than another.
     """
-    unlinked = film_records(read_records(spark, data_dir)).filter(F.isnull("imdb_id"))
+    unlinked = film_records(records).filter(F.isnull("imdb_id"))
     unlinked = materialize(unlinked.select("rec_pos", title_key("title").alias("key"), record_year().alias("year")))
     probes = unlinked.select("key", "year").dropna().distinct()
     probes = probes.withColumn("release_year", F.explode(F.sequence(F.col("year") - 1, F.col("year") + 1)))
     targets = (
-        kept_rows(read_metadata(spark, data_dir))
+        kept_rows(raw_metadata)
         .groupBy(title_key("title").alias("target"), F.year(read_date(F.col("release_date"))).alias("release_year"))
         .agg(F.count("*").alias("n_rows"), F.min(F.struct("row_pos", "imdb_id")).alias("first_row"))
         .dropna(subset=["target"])
@@ -49,3 +49,8 @@ def link_by_title(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     linked = lookup_join(unlinked, matches, ["key", "year"])
     return linked.select("rec_pos", "best.first_row.*", "best.edits", "best.year_gap", "n_candidates")
+
+
+def link_by_title(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Match the film records without a title id to the metadata, by title within one edit and year within one."""
+    return title_links(read_records(spark, data_dir), read_metadata(spark, data_dir))

@@ -371,11 +371,12 @@ def edit_distance(left, right):
 
 
 @expected
-def link_by_title(data):
+def link_by_title(data, metadata=None):
     def key(title):
         return re.sub("[^a-z0-9]", "", unicodedata.normalize("NFD", title or "").lower().removesuffix(" (film)"))
 
-    films = [(key(row["title"]), plain.iso_date(row["release_date"]), row) for row in plain.kept_metadata(data)]
+    metadata = plain.kept_metadata(data) if metadata is None else metadata
+    films = [(key(row["title"]), plain.iso_date(row["release_date"]), row) for row in metadata]
     for page in film_records(data):
         title, year = key(page["title"]), page["fields"].get("year")
         if page["imdb_id"] is None and title and type(year) is int:
@@ -387,6 +388,16 @@ def link_by_title(data):
                 yield page["rec_pos"], row_pos, imdb_id, edits, gap, len(candidates)
 
 
+@expected
+def build_repaired_catalog(data):
+    whole = {row_pos: dict(zip(METADATA_COLUMNS, values)) for row_pos, _, *values in repair_split_rows(data)}
+    rows = [row | whole.get(row["row_pos"], {}) for row in plain.kept_metadata(data)]
+    rows = [row | {"imdb_id": row["imdb_id"] and row["imdb_id"].strip(" ").lower()} for row in rows]
+    guesses = {rec_pos: imdb_id for rec_pos, _, imdb_id, _, _, count in link_by_title(data, rows) if count == 1}
+    guessed = [page | {"imdb_id": guesses.get(page["rec_pos"])} for page in film_records(data)]
+    return plain.pair_up(plain.first_of_each(film_records(data) + guessed, "imdb_id"), map(plain.typed, rows))
+
+
 @expected
 def film_credits(data):
     roles = ("director", "producers", "writers", "starring", "cinematography", "editors", "composers")

@@ -121,13 +121,14 @@ def test_overlaps_with_many_tiles_a_hot_item_and_groups_that_hold_everything(spa
             audiences[item].add(number)
     pairs = [(a, b, len(audiences[a] & audiences[b])) for a, b in permutations(items, 2)]
     pairs = [(a, b, n, n / len(audiences[a] | audiences[b])) for a, b, n in pairs if n >= min_shared]
-    ranked = grouped(sorted(pairs, key=lambda pair: (-pair[3], pair[1])), 0)
+    one_sided = ((a, b, n, n / len(audiences[a])) for a, b, n, _ in pairs)
+    ranked = grouped(sorted(one_sided, key=lambda pair: (-pair[3], pair[1])), 0)
 
     links = [(number, item) for number, group in enumerate(groups) for item in group]
     members = literal_table(spark, links, "group bigint, item bigint")
     assert_same_rows(overlap.overlapping_pairs(members, min_shared), pairs)
     nearest = [(*pair, place) for partners in ranked.values() for place, pair in enumerate(partners[:4], 1)]
-    assert_same_rows(overlap.nearest_items(members, min_shared, k=4), nearest)
+    assert_same_rows(overlap.nearest_items(members, min_shared, k=4, measure=overlap.confidence), nearest)
 
 
 def test_a_tile_adds_up_more_products_than_its_buffer_holds(monkeypatch):
