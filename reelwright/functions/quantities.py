@@ -29,7 +29,8 @@ MONTHS = (
 
 def collapse_ranges(text: Column) -> Column:
     """Reduce a range such as "$10–12 million" to its last bound."""
-    return F.regexp_replace(text, regex(MONEY_RANGE), r"\$")
+    # A range runs from a line's first dollar sign or from none, so the later ones need not be tried.
+    return F.regexp_replace(text, regex(rf"(?m)^([^$\n]*+){MONEY_RANGE}"), r"$1\$")
 
 
 def tidy_money(text: Column, citations: bool = False) -> Column:

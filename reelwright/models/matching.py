@@ -64,16 +64,17 @@ def _clues(title: Column, facts: Column) -> Column:
     return F.array_compact(F.array(*clues))
 
 
+def _edits(title: Column, other: Column) -> Column:
+    # A distance beyond the threshold comes back as -1, which the modulo turns into one edit too many.
+    bounded = F.pmod(F.levenshtein(title, other, CLOSE_GAPS["title"]), F.lit(CLOSE_GAPS["title"] + 2))
+    return F.when(title == other, 0).otherwise(bounded)
+
+
 def _comparisons() -> Column:
     """For each fact of a `page` and a `film`, the level of their agreement."""
-    page, film, most_edits = F.col("page"), F.col("film"), CLOSE_GAPS["title"]
-    # A distance beyond the threshold comes back as -1, which the modulo turns into one edit too many.
-    edits = (
-        F.pmod(F.levenshtein(page["title"], title, most_edits), F.lit(most_edits + 2))
-        for title in (film["title"], "original_title")
-    )
+    page, film = F.col("page"), F.col("film")
     gaps = {
-        "title": F.least(*edits),
+        "title": F.least(_edits(page["title"], film["title"]), _edits(page["title"], F.col("original_title"))),
         "date": F.abs(F.datediff(page["date"], film["date"])),
         **{name: F.abs(page[name] - film[name]) for name in ("year", "minutes")},
         **{name: F.abs(page[name] / film[name] - 1) for name in ("budget", "revenue")},

@@ -10,16 +10,17 @@ MAX_SEGMENTS = 64
 
 
 def _with_masks(df: DataFrame, column: str, lengths: Column) -> DataFrame:
-    """One row per assumed target length and segment, with a hash of the text outside that segment."""
+    """One row per assumed target length and segment, with the text `_before` and `_after` that segment."""
     length, segment = F.col("_length").cast("bigint"), F.col("_segment")
     n_segments = F.greatest(F.least(length, F.lit(MAX_SEGMENTS)), F.lit(1))
     n_before = F.floor(segment * length / n_segments).cast("int")
     n_after = (length - F.floor((segment + 1) * length / n_segments)).cast("int")
+    inside = F.substring(column, n_before + 1, F.length(column) - n_before - n_after)
     return (
         df.withColumn("_length", F.explode(lengths))
         .withColumn("_segment", F.explode(F.sequence(F.lit(0), n_segments - 1)))
-        .withColumn("_mask", F.xxhash64(length, segment, F.left(column, n_before), F.right(column, n_after)))
-        .drop("_length", "_segment")
+        .withColumns({"_before": F.left(column, n_before), "_after": F.right(column, n_after), f"_in_{column}": inside})
+        .drop("_segment")
     )
 
 
@@ -29,16 +30,17 @@ def join_within_one_edit(
     """Pair the rows that agree on `on` and whose texts are at most one edit apart, adding `edits`.
 
     One edit touches one of a target's segments and leaves the text before and after it unchanged,
-    so an equi-join on those parts finds every pair. Reduce both sides to distinct texts first; a
-    text that is repeated on both would otherwise be paired with itself many times over.
+    so an equi-join on those parts finds every pair, and only the segment is left to compare. Reduce
+    both sides to distinct texts first, or a text that both repeat is paired with itself many times over.
     """
     probe_length = F.length(probe)
     masked_probes = _with_masks(probes, probe, F.sequence(F.greatest(probe_length - 1, F.lit(0)), probe_length + 1))
     masked_targets = _with_masks(targets, target, F.array(F.length(target)))
+    mask, segments = ["_length", "_before", "_after"], [f"_in_{probe}", f"_in_{target}"]
     return (
-        masked_probes.join(masked_targets, [*on, "_mask"])
-        .drop("_mask")
-        .withColumn("edits", F.levenshtein(probe, target, 1))
+        masked_probes.join(masked_targets, [*on, *mask])
+        .withColumn("edits", F.levenshtein(*segments, 1))
         .filter(F.col("edits") >= 0)
+        .drop(*mask, *segments)
         .distinct()
     )

@@ -3,7 +3,6 @@
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
-from functools import cache
 from pathlib import Path
 from uuid import uuid4
 
@@ -13,6 +12,8 @@ from reelwright.filesystem import FileSystem
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_run_folders: dict[tuple[str, str], str] = {}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may go without one."""
@@ -24,16 +25,19 @@ def shared_folder(spark: SparkSession) -> str:
     return Path(tempfile.gettempdir()).as_uri()
 
 
-@cache
-def _run_folder(spark: SparkSession, parent: str) -> str:
-    path = f"{parent}/reelwright-{uuid4().hex}"
-    FileSystem(spark, path).make_temporary_folder(path)
-    return path
+def _run_folder(spark: SparkSession) -> str:
+    parent = shared_folder(spark)
+    run = (spark.sparkContext.applicationId, parent)
+    if run not in _run_folders:
+        path = f"{parent}/reelwright-{uuid4().hex}"
+        FileSystem(spark, path).make_temporary_folder(path)
+        _run_folders[run] = path
+    return _run_folders[run]
 
 
 def new_path(spark: SparkSession, purpose: str) -> str:
     """An unused path in this application's own folder, which is removed when the application ends."""
-    return f"{_run_folder(spark, shared_folder(spark))}/{purpose}-{uuid4().hex}"
+    return f"{_run_folder(spark)}/{purpose}-{uuid4().hex}"
 
 
 @contextmanager

@@ -22,9 +22,9 @@ class KeyedTable:
     combined for good once the newer ones outweigh an older one, so that a row is rewritten only a
     logarithmic number of times.
 
-    `combine` reduces any mix of stored rows and changes to one row per key, and must give the same
-    result when it is applied in stages. Without it, a later merge's row replaces an earlier one.
-    Rows in which the boolean column `deleted` is true are remembered but not shown.
+    `combine` reduces any mix of a key's stored rows and changes to its current row, or rows, and must
+    give the same result when it is applied in stages. Without it, a later merge's row replaces an earlier
+    one. Rows in which the boolean column `deleted` is true are remembered but not shown.
     """
 
     def __init__(

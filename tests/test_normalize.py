@@ -39,6 +39,11 @@ def test_money_with_footnotes_removed(spark):
     assert_converts(spark, {"$4[1] million": 4e6}, normalize.normalize_money, "value", "out", citations=True)
 
 
+def test_money_at_the_end_of_a_long_hostile_text(spark):
+    cases = {"$" * 200_000 + "2 million": 2e6, "$1 " * 50_000 + "\n$3–4 million": 4e6}
+    assert_converts(spark, cases, normalize.normalize_money, "value", "out")
+
+
 def test_dates(spark):
     cases = {
         **dict.fromkeys(["July 18, 1990", "1990-07-18", "1990/07/18"], date(1990, 7, 18)),

@@ -64,8 +64,11 @@ def test_a_failed_load_is_recorded_and_raised_and_changes_nothing(spark, folder_
     assert [Path(folder).is_dir() for folder in folder_table.unused_folders()] == [True]
 
 
-def test_a_wrong_row_count_is_an_error(spark, folder_table, log, monkeypatch):
-    monkeypatch.setattr(folder_table, "count", lambda: 99)
+def test_a_wrong_row_count_is_retried_and_then_an_error(spark, folder_table, log, monkeypatch):
+    counts = iter([99, 99, 3])
+    monkeypatch.setattr(folder_table, "count", lambda: next(counts, 99))
+    assert log.load(spark.range(3), folder_table, LoadMode.TRUNCATE) == 3
+    assert_same_rows(log.audit.read().select("load_no", "error_class"), [(1, "RowCountError"), (2, None)])
     with pytest.raises(RowCountError):
         log.load(spark.range(3), folder_table, LoadMode.REPLACE)
 
