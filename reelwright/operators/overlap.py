@@ -3,7 +3,7 @@
 This is the product of a sparse item-by-group matrix with itself, done in tiles. Items are hashed into
 blocks, and a tile is a pair of blocks. Each group sends its items to the tiles that it touches, as
 one short list per block, and a task multiplies out its tile in numpy and returns only the pairs
-that qualify. Pairs of items therefore never become rows or cross the network, and the number of
+that qualify. The other pairs therefore never become rows or cross the network, and the number of
 blocks grows with the data so that the work of a tile stays bounded.
 
 If at least k shared groups are required, the k - 1 largest groups cannot qualify a pair on their
