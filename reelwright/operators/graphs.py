@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelwright.operators.skew import HotKeys, lookup_join
-from reelwright.scratch import materialize, materialize_with
+from reelwright.scratch import materialize, materialize_with, release
 
 
 def _relabel(df: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
@@ -24,21 +24,28 @@ def connected_components(edges: DataFrame) -> DataFrame:
     (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020). A node whose only
     edge is to itself is left out.
     """
-    edges, steps = edges.toDF("node", "other"), []
+    edges = shrunk = edges.toDF("node", "other")
+    steps = []
     for step in itertools.count():
-        undirected = edges.select(F.least("node", "other").alias("node"), F.greatest("node", "other").alias("other"))
-        edges, left = materialize_with(undirected.filter("node <> other").distinct(), n_edges=F.count("*"))
+        undirected = shrunk.select(F.least("node", "other").alias("node"), F.greatest("node", "other").alias("other"))
+        stored, left = materialize_with(undirected.filter("node <> other").distinct(), n_edges=F.count("*"))
+        release(edges)
+        edges = stored
         if not left["n_edges"]:
             break
-        own, neighbour = (F.struct(F.xxhash64(end, F.lit(step)), F.col(end).alias("node")) for end in edges.columns)
+        # Each order serves twice, so that a star of any size is gone after two steps.
+        seed = F.lit(step // 2)
+        own, neighbour = (F.struct(F.xxhash64(end, seed), F.col(end).alias("node")) for end in edges.columns)
         both_ways = edges.union(edges.select("other", "node"))
         steps.append(materialize(both_ways.groupBy("node").agg(F.min(F.least(own, neighbour))["node"].alias("leader"))))
-        edges = _relabel(_relabel(edges, "node", steps[-1]), "other", steps[-1])
+        shrunk = _relabel(_relabel(edges, "node", steps[-1]), "other", steps[-1])
 
-    components = (steps.pop() if steps else edges).toDF("node", "component")
+    components = steps.pop() if steps else edges
     for leaders in reversed(steps):
-        components = materialize(_relabel(leaders.toDF("node", "component"), "component", components))
-    return components
+        coarser = components
+        components = materialize(_relabel(leaders.toDF("node", "component"), "component", coarser))
+        release(leaders, coarser)
+    return components.toDF("node", "component")
 
 
 def hops_through_groups(members: DataFrame, node: str, group: str, sources: DataFrame) -> DataFrame:

@@ -23,7 +23,8 @@ _RIDGE = 1e-3
 
 
 def _least_squares(gram: np.ndarray, moments: np.ndarray) -> np.ndarray:
-    return np.linalg.solve(gram + _RIDGE * np.eye(len(gram)), moments)
+    # With many columns, `solve` can deadlock OpenBLAS in a process that has forked, as starting Spark does.
+    return np.linalg.inv(gram + _RIDGE * np.eye(len(gram))) @ moments
 
 
 def _unit_rows(matrix: np.ndarray) -> np.ndarray:

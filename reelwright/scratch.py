@@ -5,6 +5,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from pathlib import Path
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -13,6 +14,7 @@ from reelwright.filesystem import FileSystem
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _run_folders: dict[tuple[str, str], str] = {}
+_stage_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -64,7 +66,9 @@ def materialize(df: DataFrame) -> DataFrame:
     """Compute `df` once into Parquet. This cuts its lineage and tells the planner its true size."""
     path = new_path(df.sparkSession, "stage")
     df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    stage = df.sparkSession.read.schema(df.schema).parquet(path)
+    _stage_folders[stage] = path
+    return stage
 
 
 def materialize_with(df: DataFrame, **totals: Column) -> tuple[DataFrame, dict]:
@@ -79,7 +83,16 @@ def checkpoint_with(df: DataFrame, **totals: Column) -> tuple[DataFrame, dict]:
     if not context.getCheckpointDir():
         context.setCheckpointDir(new_path(df.sparkSession, "checkpoints"))
     observed, observation = _observed(df, totals)
-    return observed.checkpoint(), observation.get
+    stage = observed.checkpoint()
+    _stage_folders[stage] = stage._jdf.queryExecution().analyzed().rdd().getCheckpointFile().get()
+    return stage, observation.get
+
+
+def release(*stages: DataFrame) -> None:
+    """Free the files of tables that this module stored and that nothing will read again. Others are left alone."""
+    for stage in stages:
+        if path := _stage_folders.pop(stage, None):
+            FileSystem(stage.sparkSession, path).remove(path)
 
 
 @contextmanager
