@@ -25,7 +25,7 @@ SCALE = 1024
 # Impacts are quantised on a logarithmic scale, so that a few huge components don't blur all the others.
 IMPACT_LEVELS = 64
 # A shard holds about this many components of vectors, and a block this many queries.
-SHARD_COMPONENTS, BLOCK_QUERIES = 2**19, 256
+SHARD_COMPONENTS, BLOCK_QUERIES = 2**19, 2048
 # Reading stops once at most this share of a shard may be among the best: scoring those is then cheaper.
 RESCORED_SHARE = 1 / 16
 
@@ -58,7 +58,8 @@ def _matrix(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _one_row(rows: pa.Table, key: str, **arrays: np.ndarray) -> pa.Table:
-    return pa.table({key: rows[key][:1], **{name: lists([array.size], array.ravel()) for name, array in arrays.items()}})
+    cells = {name: lists([array.size], array.ravel()) for name, array in arrays.items()}
+    return pa.table({key: rows[key][:1], **cells})
 
 
 def _pack_block(rows: pa.Table) -> pa.Table:

@@ -72,7 +72,8 @@ def _merge_and_screen(texts: DataFrame, ngram: int, threshold: Fraction) -> tupl
     chosen = F.min(F.struct("version", "digest", "size")).alias("chosen")
     documents = store(described.groupBy("doc_id").agg(chosen).select("doc_id", "chosen.*"))
     first = F.min(F.struct(*IDENTITY)).alias("first")
-    firsts = store(documents.filter("size > 0").groupBy("digest", "size").agg(first).select("digest", "size", "first.*"))
+    by_set = documents.filter("size > 0").groupBy("digest", "size")
+    firsts = store(by_set.agg(first).select("digest", "size", "first.*"))
     set_ids = firsts.select("digest", F.col("doc_id").alias("set_id"))
     members = store(documents.join(set_ids, "digest", "left").drop("digest"))
 
@@ -127,9 +128,8 @@ def _postings(sets: DataFrame, boundary: int, threshold: Fraction) -> DataFrame:
         return F.struct(key.alias("key"), reach.alias("reach"), scans.alias("scans"), decisive.alias("decisive"))
 
     def subsets_ending_with(item: Column, place: Column) -> Column:
-        return F.transform(
-            F.slice(items, 1, place), lambda earlier: posting(F.xxhash64(earlier, item), place, F.lit(True), F.lit(True))
-        )
+        yes = F.lit(True)
+        return F.transform(F.slice(items, 1, place), lambda first: posting(F.xxhash64(first, item), place, yes, yes))
 
     prefix = F.slice(items, 1, F.col("prefix"))
     listed = F.transform(prefix, lambda item, place: posting(item, place, is_large, needs_one))

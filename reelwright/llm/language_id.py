@@ -210,7 +210,9 @@ class LanguageModel:
         )
 
 
-def _count_features(alphabet: _Alphabet, n_features: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_features(
+    alphabet: _Alphabet, n_features: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     """Count one task's n-grams by language. The words of each script are counted as features after those."""
     totals = defaultdict(lambda: np.zeros(n_features + _N_SCRIPTS))
     for batch in batches:

@@ -116,7 +116,8 @@ def _try_pivots(sets: DataFrame, crowded: DataFrame, threshold: Fraction) -> Dat
     outcome = F.struct(linked.alias("linked"), "centrality", "pivot", (overlap / union).alias("similarity"))
     load = F.greatest(F.size("items") / BLOCK_ITEMS, F.lit(1 / BLOCK_SETS))
     outcomes = trials.select("set_id", load.alias("load"), outcome.alias("outcome"))
-    members = store(outcomes.groupBy("set_id", "load").agg(F.max("outcome").alias("best")).select("*", "best.*").drop("best"))
+    best = outcomes.groupBy("set_id", "load").agg(F.max("outcome").alias("outcome"))
+    members = store(best.select("set_id", "load", "outcome.*"))
     release(heads)
     return members
 

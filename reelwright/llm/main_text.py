@@ -10,7 +10,7 @@ from collections import Counter
 from dataclasses import dataclass
 from functools import partial
 from html import unescape
-from itertools import accumulate
+from itertools import accumulate, compress
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -38,7 +38,7 @@ BLOCK_TAGS = frozenset(
 )
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 RAW_TAGS = ("iframe", "noscript", "script", "style", "textarea", "title")
-# Elements whose text is not prose, elements around boilerplate, and the words in a class, id or role that mean the same.
+# Elements whose text is not prose, elements around boilerplate, and the words for that in a class, id or role.
 SILENT_TAGS = frozenset("audio button canvas object select svg template video".split())
 BOILERPLATE_TAGS = frozenset("aside dialog footer form header menu nav".split())
 BOILERPLATE_NAMES = frozenset(
@@ -46,7 +46,8 @@ BOILERPLATE_NAMES = frozenset(
     cookie cookies footer header masthead menu modal nav navbar navigation newsletter notice pagination popup promo
     related replies reply share sidebar social sponsor sponsored subscribe widget""".split()
 )
-# The words in an element's name, class, id or role that mark the main text, and how surely they do.
+# The elements, and the words in a class, id or role, that mark the main text, and how surely they do.
+CONTENT_TAGS = {"article": 3, "main": 1}
 CONTENT_NAMES = {"article": 2, "articlebody": 2, "entry": 2, "post": 2, "story": 2, "content": 1, "main": 1}
 
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+"""
@@ -85,7 +86,7 @@ class _Element(NamedTuple):
 
 
 class Block(NamedTuple):
-    """`container` numbers the element that holds the block beside its siblings; `content` is from CONTENT_NAMES."""
+    """`container` numbers the element that holds the block and its siblings; `content` is how surely it is marked."""
 
     text: str
     link_density: float
@@ -106,7 +107,7 @@ def _enter(parent: _Element, tag: str, source: str, number: int) -> _Element:
         tag,
         number,
         number if tag in ("article", "div", "main", "section", "td") else parent.container,
-        max(parent.content, *(CONTENT_NAMES.get(name, 0) for name in [tag, *names])),
+        max(parent.content, CONTENT_TAGS.get(tag, 0), *(CONTENT_NAMES.get(name, 0) for name in names)),
         is_boilerplate or (parent.is_boilerplate and not overrides),
         parent.is_link or (tag == "a" and "href" in attributes),
         parent.is_silent or tag in SILENT_TAGS or is_hidden,
@@ -167,16 +168,21 @@ def _own_label(block: Block, rules: BlockRules) -> bool | None:
     return None if stop_density >= rules.low_stop_density or block.content else False
 
 
+def _main_region(blocks: list[Block], rules: BlockRules) -> tuple[int, list[tuple[Block, bool | None]]]:
+    """How surely the main text is marked, and the labelled blocks that are marked so."""
+    labelled = [(block, _own_label(block, rules)) for block in blocks]
+    prose, undecided = ([block for block, label in labelled if label is kind] for kind in (True, None))
+    if undecided and not prose:
+        prose = [max(undecided, key=lambda block: len(block.text))]
+        labelled = [(block, True if block is prose[0] else label) for block, label in labelled]
+    # An article element counts even without prose, unless it is a mere teaser beside several paragraphs.
+    articles = [block for block in undecided if block.content == CONTENT_TAGS["article"] and len(prose) == 1]
+    content = max((block.content for block in prose + articles), default=0)
+    return content, [(block, label) for block, label in labelled if block.content >= content]
+
+
 def main_blocks(blocks: list[Block], rules: BlockRules) -> list[Block]:
-    labels = [_own_label(block, rules) for block in blocks]
-    # Text outside the most surely marked region is left out, unless that is a mere teaser beside real prose.
-    prose = [block for block, label in zip(blocks, labels) if label]
-    contenders = prose if len(prose) > 1 else [block for block, label in zip(blocks, labels) if label is not False]
-    content = max((block.content for block in contenders), default=0)
-    inside = [(block, label) for block, label in zip(blocks, labels) if block.content >= content]
-    if not content and not prose and contenders:
-        longest = max(contenders, key=lambda block: len(block.text))
-        inside = [(block, True if block is longest else label) for block, label in inside]
+    content, inside = _main_region(blocks, rules)
 
     def nearest_decided(labelled: list[tuple]) -> list[tuple]:
         # The edge of a marked region counts as prose, and the edge of an unmarked page as boilerplate.
@@ -189,7 +195,8 @@ def main_blocks(blocks: list[Block], rules: BlockRules) -> list[Block]:
         return all(label for _, label in neighbours) or bool(content) or beside_prose
 
     neighbours = zip(nearest_decided(inside), nearest_decided(inside[::-1])[::-1])
-    return [block for (block, label), pair in zip(inside, neighbours) if label or label is None and inherits(block, *pair)]
+    verdicts = (inherits(block, *pair) if label is None else label for (block, label), pair in zip(inside, neighbours))
+    return [block for block, _ in compress(inside, verdicts)]
 
 
 def _extract(rules: BlockRules, pages: pa.Array) -> pa.Array:

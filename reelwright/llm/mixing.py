@@ -40,6 +40,10 @@ def _doubles(values: Sequence[Column]) -> Column:
     return F.array(*values).cast("array<double>")
 
 
+def _total(values: Column) -> Column:
+    return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
+
+
 @dataclass(frozen=True)
 class DomainClassifier:
     """`weights` has a row per `feature`, with its log `likelihoods` in the order of `domains`."""
@@ -60,7 +64,7 @@ class DomainClassifier:
         return (
             by_document.agg(F.count("feature").alias("n_tokens"), logits.alias("logits"))
             .withColumn("odds", F.transform("logits", lambda logit: F.exp(logit - F.array_max("logits"))))
-            .withColumn("total", F.aggregate("odds", F.lit(0.0), lambda total, odds: total + odds))
+            .withColumn("total", _total(F.col("odds")))
             .select("doc_id", "n_tokens", F.transform("odds", lambda odds: odds / F.col("total")).alias("posteriors"))
         )
 
@@ -76,21 +80,22 @@ def fit_domain_classifier(
     sample = training_sample(labelled.filter(named(domain).isNotNull()), id_column, max_documents)
     sizes = dict(sorted(sample.groupBy(text_of(domain)).count().collect()))
     n_features = min(MAX_FEATURES, MAX_WEIGHTS // max(len(sizes), 1))
-    counts = materialize(_features(sample, text_of(domain), text, n_features).dropna().groupBy("feature", "key").count())
+    words = _features(sample, text_of(domain), text, n_features).dropna()
+    counts = materialize(words.groupBy("feature", "key").count())
     n_words = dict(counts.groupBy("key").sum("count").collect())
 
     def likelihood(name: str) -> Column:
         count = F.zeroifnull(F.sum(F.when(F.col("key") == name, F.col("count"))))
         return F.log((count + 1) / (n_words.get(name, 0) + n_features))
 
-    weights = counts.groupBy("feature").agg(F.sum("count"), _doubles(list(map(likelihood, sizes))).alias("likelihoods"))
-    weights = materialize(weights.select("feature", "likelihoods"))
+    weights = materialize(counts.groupBy("feature").agg(_doubles(list(map(likelihood, sizes))).alias("likelihoods")))
     release(counts)
     return DomainClassifier(tuple(sizes), tuple(map(math.log, sizes.values())), weights, n_features)
 
 
 def _expected_tokens(n_domains: int, rate: Column) -> Column:
-    return _doubles([F.zeroifnull(F.sum(rate * F.col("n_tokens") * F.col("posteriors")[at])) for at in range(n_domains)])
+    tokens = rate * F.col("n_tokens")
+    return _doubles([F.zeroifnull(F.sum(tokens * F.col("posteriors")[at])) for at in range(n_domains)])
 
 
 def fit_rates(
@@ -125,7 +130,7 @@ def fit_rates(
         momentum = streak / (streak + 3)
         ahead = [total + momentum * (total - last) for total, last in zip(totals, last_totals)]
         pulls = F.lit([(total - target) / size for total, target, size in zip(ahead, targets, available)])
-        gradient = F.aggregate(F.zip_with("posteriors", pulls, lambda p, pull: p * pull), F.lit(0.0), lambda a, b: a + b)
+        gradient = _total(F.zip_with("posteriors", pulls, lambda posterior, pull: posterior * pull))
         projected = F.least(F.greatest(rate + momentum * (rate - last_rate) - gradient, F.lit(0.0)), F.lit(max_rate))
         earlier = state
         state, sums = materialize_with(earlier.withColumns({"rate": projected, "last_rate": rate}), totals=expected)
@@ -174,7 +179,7 @@ def plan_mix(
     and an empty table gives an empty plan.
     """
     domains, memberships = classifier.domains, classifier.memberships(docs, id_column, text)
-    stored, sums = materialize_with(memberships, n_rows=F.count("*"), tokens=_expected_tokens(len(domains), F.lit(1)))
+    stored, sums = materialize_with(memberships, tokens=_expected_tokens(len(domains), F.lit(1)))
     rates = fit_rates(stored, _targets(dict(zip(domains, sums["tokens"])), weights, total_tokens, max_rate), max_rate)
     release(stored)
     n_copies = F.floor(F.col("rate") + draw(F.col("doc_id"), f"mix {seed}")).cast("int")

@@ -176,7 +176,8 @@ class QualityModel:
         Equal passages get equal attention, and repeated rows the same score. Other columns pass through whether
         null or not, and columns with the new names are replaced.
         """
-        return with_fields(docs, sliced_udf(self._score, "struct<score: double, attention: array<double>>")(text_of(text)))
+        score = sliced_udf(self._score, "struct<score: double, attention: array<double>>")
+        return with_fields(docs, score(text_of(text)))
 
     def _score(self, texts: pa.Array) -> pa.Array:
         features, counts = passage_features(texts)
@@ -209,9 +210,11 @@ def fit_quality_model(
     marks = labels.select(named(id_column).alias("id"), named(label).cast("double").alias("label")).dropna()
     marks = materialize(marks.groupBy("id").agg(F.avg("label").alias("label")).join(texts, "id", "semi"))
     sample = texts.join(F.broadcast(training_sample(marks, "id", max_documents)), "id")
-    bags = materialize(sample.select("id", "label", sliced_udf(_flat_features, "array<float>")("text").alias("features")))
+    describe = sliced_udf(_flat_features, "array<float>")
+    bags = materialize(sample.select("id", "label", describe("text").alias("features")))
 
-    sizes = bags.groupBy("id").agg(F.sum(F.size("features") / N_FEATURES).alias("size")).filter(f"size <= {max_passages}")
+    n_passages = F.sum(F.size("features") / N_FEATURES).alias("size")
+    sizes = bags.groupBy("id").agg(n_passages).filter(F.col("size") <= max_passages)
     so_far = F.sum("size").over(Window.orderBy(draw(F.col("id"), "passages")))
     fitting = sizes.withColumn("so_far", so_far).filter(F.col("so_far") <= max_passages).select("id")
     table = bags.join(F.broadcast(fitting), "id").toArrow().sort_by("id")

@@ -80,7 +80,8 @@ class _Bands:
         multipliers = random.integers(2**32, size=rules.banding, dtype=np.uint32) | 1
         signatures = [np.minimum.reduceat(hashes * factor, self.shingle_offsets[:-1]) for factor in multipliers.flat]
         mixers = random.integers(2**64, size=(*rules.banding, 1), dtype=np.uint64)
-        self.paragraph_keys = (np.reshape(signatures, (*rules.banding, len(counts))) * mixers).sum(axis=1).view(np.int64).T
+        by_band = np.reshape(signatures, (*rules.banding, len(counts)))
+        self.paragraph_keys = (by_band * mixers).sum(axis=1).view(np.int64).T
 
         half = (rules.min_words + 1) // 2
         firsts = np.arange(max(len(words) - half + 1, 0))
@@ -116,7 +117,8 @@ def _suspects(rules: PassageRules, texts: pa.Array, shared_keys: pa.Array) -> pa
         return pc.is_in(keys.ravel(), shared).to_numpy(zero_copy_only=False).reshape(keys.shape)
 
     chosen, offsets = np.flatnonzero(is_shared(bands.paragraph_keys).any(axis=1)), bands.shingle_offsets
-    starts, sets = bands.starts[chosen], [sorted_distinct(bands.shingles[offsets[at] : offsets[at + 1]]) for at in chosen]
+    starts = bands.starts[chosen]
+    sets = [sorted_distinct(bands.shingles[offsets[at] : offsets[at + 1]]) for at in chosen]
     paragraphs = records(
         start=starts - bands.origins(starts),
         end=bands.ends[chosen] - bands.origins(starts),
@@ -128,7 +130,8 @@ def _suspects(rules: PassageRules, texts: pa.Array, shared_keys: pa.Array) -> pa
     firsts = bands.windows[is_shared(bands.window_keys)]
     hashes, origins = bands.words.span_hashes(firsts, firsts + rules.min_words), bands.origins(firsts)
     _, earliest, kinds = np.unique(hashes + origins, return_index=True, return_inverse=True)
-    windows = records(start=firsts - origins, window=hashes, is_echo=firsts >= firsts[earliest[kinds]] + rules.min_words)
+    is_echo = firsts >= firsts[earliest[kinds]] + rules.min_words
+    windows = records(start=firsts - origins, window=hashes, is_echo=is_echo)
     return records(paragraphs=bands.by_text(starts, paragraphs), windows=bands.by_text(firsts, windows))
 
 
@@ -152,7 +155,7 @@ def _apply_cuts(texts: pa.Array, cuts: pa.Array) -> pa.Array:
     origins = np.repeat(words.bounds[:-1], pc.list_value_length(cuts).fill_null(0).to_numpy())
     is_cut = covered(*(origins + edge.to_numpy() for edge in cuts.flatten().flatten()), len(words))
     firsts, ends = runs(is_cut, words.bounds)
-    spans = np.stack([words.starts[firsts], words.ends[ends - 1]], axis=1) - words.text_offsets[words.owners[firsts], None]
+    spans = (np.stack([words.starts[firsts], words.ends[ends - 1]]) - words.text_offsets[words.owners[firsts]]).T
     by_text = np.split(spans, np.searchsorted(firsts, words.bounds[1:-1]))
     results = [
         _without(text, own.tolist()) if len(own) else (None, [])
@@ -188,10 +191,12 @@ def _repeated_paragraphs(suspects: DataFrame, rules: PassageRules) -> DataFrame:
     links = verified_links(sets, postings.withColumns({"scans": F.lit(True), "decisive": F.lit(True)}), threshold)
 
     components = connected_components(links.select("left_id", "right_id")).toDF("set_id", "component")
-    place, cluster = F.struct(*IDENTITY, "start", "end").alias("place"), F.coalesce("component", "set_id").alias("cluster")
+    place = F.struct(*IDENTITY, "start", "end").alias("place")
+    cluster = F.coalesce("component", "set_id").alias("cluster")
     places = store(paragraphs.join(components, "set_id", "left").select(place, cluster))
     # Joining on the place rather than on the cluster leaves no hot key.
-    repeats = store(places.join(places.groupBy("cluster").agg(F.min("place").alias("place")), "place", "anti").select("place.*"))
+    firsts = places.groupBy("cluster").agg(F.min("place").alias("place"))
+    repeats = store(places.join(firsts, "place", "anti").select("place.*"))
     release(sets, links, places)
     return repeats
 

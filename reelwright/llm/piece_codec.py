@@ -9,7 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from reelwright.llm.batches import lists, offsets_of, records, sliced_udf, text_of, with_fields
+from reelwright.llm.batches import lists, records, sliced_udf, text_of, with_fields
 from reelwright.llm.pieces import BEFORE, COUNT, IDS, ROOT, PieceModel
 from reelwright.operators.columns import named
 

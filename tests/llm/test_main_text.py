@@ -44,9 +44,15 @@ def test_named_boilerplate_goes_however_well_it_reads():
     assert lines(page) == ["Sightings", FIRST, "1 2 3"]
 
 
+def test_a_marked_scrap_does_not_hide_the_prose_beside_it():
+    assert lines(f'<div class="post-date">Today</div>{MENU}<div><p>{FIRST}</div>') == [FIRST]
+    assert lines(f"<article>Read on</article>{MENU}<div><p>{FIRST}<p>{SECOND}</div>") == [FIRST, SECOND]
+
+
 def test_markup_references_and_white_space():
     page = """<!DOCTYPE html><title>No</title><article><script>t="</p>no"</script><STYLE>p{}</STYLE><!-- <p>no -->
-        <P title="a>b">  Fish\n&amp;&nbsp;ch<b>i</b>ps &lt;b&gt; &#233;&#x1F600; 1 < 2<svg/><br>next<br> <br>apart<p>open"""
+        <P title="a>b">  Fish\n&amp;&nbsp;ch<b>i</b>ps &lt;b&gt; &#233;&#x1F600;
+        1 < 2<svg/><br>next<br> <br>apart<p>open"""
     assert lines(page) == ["Fish & chips <b> é😀 1 < 2 next", "apart", "open"]
 
 

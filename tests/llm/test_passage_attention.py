@@ -25,7 +25,8 @@ def bag(seed, n_passages, spoilt=None):
 
 def test_gradients_match_finite_differences():
     random = np.random.default_rng(0)
-    parameters = {name: random.normal(scale=0.3, size=values.shape) for name, values in initial_parameters(random).items()}
+    shapes = {name: values.shape for name, values in initial_parameters(random).items()}
+    parameters = {name: random.normal(scale=0.3, size=shape) for name, shape in shapes.items()}
     features, counts, labels = random.normal(size=(8, N_FEATURES)), np.array([1, 4, 3]), np.array([1, 0, 1])
 
     def loss(changed):

@@ -38,7 +38,8 @@ def words_left(texts):
         for shingle in own:
             holders[shingle].append(place)
     pairs = {pair for places in holders.values() for pair in combinations(places, 2)}
-    linked = [(a, b) for a, b in pairs if 5 * len(paragraphs[a] & paragraphs[b]) >= 4 * len(paragraphs[a] | paragraphs[b])]
+    overlaps = {(a, b): len(paragraphs[a] & paragraphs[b]) for a, b in pairs}
+    linked = [(a, b) for a, b in pairs if 5 * overlaps[a, b] >= 4 * len(paragraphs[a] | paragraphs[b])]
     for (doc, start, end), first in lowest_connected(paragraphs, linked).items():
         if first != (doc, start, end):
             cut.update((doc, place) for place in range(start, end))
@@ -71,15 +72,15 @@ def test_planted_copies_are_cut_as_brute_force_cuts_them(spark, monkeypatch):
 
 
 def test_white_space_repeated_rows_and_missing_ids(spark):
-    passage, a, b, c = prose(0, 60), prose(1, 20), prose(2, 20), prose(3, 20)
+    passage, (a, b, c, d) = prose(0, 60), (prose(seed, 20) for seed in (1, 2, 3, 4))
     cases = [
         (1, passage, passage),
         (1, passage, passage),
         (2, f"{a} {passage} {b}", f"{a} {b}"),
         (2, f"{a} {passage} {b}", f"{a} {b}"),
         (2, f" {a} {passage}\n\n{b}\t{passage} {c} ", f"{a}\n\n{b}\t{c}"),
-        (3, f"{a}\n{passage} {b}", f"{a}\n{b}"),
-        (4, f"{passage}\n{c}", c),
+        (3, f"{c}\n{passage} {d}", f"{c}\n{d}"),
+        (4, f"{passage}\nthe end", "the end"),
         (None, passage, passage),
     ]
     docs = spark.createDataFrame(cases, "key bigint, body string, expected string")
