@@ -24,7 +24,7 @@ def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of copies, near copies and repeated rows, keep one row with the lowest id. Rows without one stay."""
+    """Keep the lowest id of each group of copies, near copies and repeated rows, once. Rows without an id stay."""
     return drop_near_duplicates(docs)
 
 
@@ -38,7 +38,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Thin out the larger languages until each has its target share. Nothing is repeated, having just been deduplicated.
+    """Thin out the larger languages until each has its target share, without repeating any document.
 
     A document without a `lang` teaches the classifier nothing, but is classified and sampled like any other.
     """
@@ -46,7 +46,7 @@ def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its `token_ids` and `n_tokens`; `round_trips` says whether they decode to exactly that text."""
+    """Replace each text by its `token_ids` and `n_tokens`; `round_trips` says whether they decode to that text."""
     model = PieceModel.load()
     decoded = decode(encode(docs, model), model)
     return decoded.withColumn("round_trips", F.equal_null("decoded", "text")).drop("text", "decoded")
