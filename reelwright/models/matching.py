@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from reelwright.models.evaluation import FOLDS, fold_of, report_score, share_of_rows
 from reelwright.operators.aggregates import dedup_keep_first
+from reelwright.operators.blocking import pairs_sharing_clues
 from reelwright.operators.reshape import literal_table
 from reelwright.operators.skew import lookup_join
 from reelwright.plans.infoboxes import film_records, read_records, with_quantities
@@ -44,26 +45,33 @@ def _facts(year: Column, minutes: str, revenue: str) -> Column:
     )
 
 
-def _clues(title: Column, facts: Column) -> Column:
-    """A hash for every combination of known facts that is enough to single out a film."""
+def _clues(title: Column, facts: Column, shifts: Sequence[int]) -> Column:
+    """A hash for every combination of known facts that is enough to suggest a film, with the year shifted."""
     year, date, minutes, budget = (facts[name] for name in ("year", "date", "minutes", "budget"))
     half = F.ceil(F.length(title) / 2).cast("int")
-    amounts = ((), (minutes,), (budget,), (minutes, budget))
-    combinations = (
-        *((title, *time, *amount) for time in ((), (year,), (date,)) for amount in amounts),
-        *((date, *amount) for amount in amounts if amount),
-        (year, minutes, budget),
-        # A typo spares one half of a title.
-        (F.left(title, half), year),
-        (F.right(title, half), year),
-    )
-    clues = (
-        F.when(reduce(and_, map(F.isnotnull, parts)), F.xxhash64(F.lit(kind), *parts))
-        for kind, parts in enumerate(combinations)
-    )
+    combinations = ((title,), (title, date, minutes, budget), (date, minutes), (date, budget))
+    # A typo spares one half of a title.
+    with_year = ((minutes, budget), (F.left(title, half),), (F.right(title, half),))
+    numbered = list(enumerate(combinations))
+    for kind, parts in enumerate(with_year, len(combinations)):
+        numbered += [(kind, (year + shift, *parts)) for shift in shifts]
+    clues = (F.when(reduce(and_, map(F.isnotnull, parts)), F.xxhash64(F.lit(kind), *parts)) for kind, parts in numbered)
     return F.array_compact(F.array(*clues))
 
 
+def _details(facts: Column, shifts: Sequence[int]) -> Column:
+    """The band of each fact, shifted. Close values lie in the same or in neighbouring bands."""
+    money_band = -math.log(1 - CLOSE_GAPS["budget"])
+    places = (
+        facts["year"] / CLOSE_GAPS["year"],
+        F.unix_date(facts["date"]) / CLOSE_GAPS["date"],
+        facts["minutes"] / CLOSE_GAPS["minutes"],
+        F.log(facts["budget"]) / money_band,
+        F.log(facts["revenue"]) / money_band,
+    )
+    return F.array(*(F.array(*(F.floor(place + shift) for shift in shifts)) for place in places))
+
+
 def _edits(title: Column, other: Column) -> Column:
     # A distance beyond the threshold comes back as -1, which the modulo turns into one edit too many.
     bounded = F.pmod(F.levenshtein(title, other, CLOSE_GAPS["title"]), F.lit(CLOSE_GAPS["title"] + 2))
@@ -87,18 +95,13 @@ def _comparisons() -> Column:
 
 
 def _candidate_pairs(pages: DataFrame, films: DataFrame) -> DataFrame:
-    """For each of its clues, pair a page with the first film that has it too.
-
-    A later film with that clue either agrees on the same facts, and would lose the tie, or on more,
-    and is found by the clue for those. So a common title needs no more pairs than a rare one.
-    """
-    film, page = F.col("film"), F.col("page")
-    titled = films.withColumn("title", F.explode(F.array_distinct(F.array(film["title"], "original_title"))))
-    nominees = titled.select("row_pos", F.explode(_clues(F.col("title"), film)).alias("clue"))
-    nominees = nominees.groupBy("clue").agg(F.min("row_pos").alias("row_pos"))
-    clues = pages.select("rec_pos", F.explode(_clues(page["title"], page)).alias("clue"))
-    pairs = materialize(lookup_join(clues, nominees, ["clue"]).select("rec_pos", "row_pos").distinct())
-    return lookup_join(pairs, films, ["row_pos"]).join(pages, "rec_pos")
+    """Pair each page with the films that share a clue with it. Of films with equal facts, the first stands for all."""
+    film, page, exact, near = F.col("film"), F.col("page"), [0], [-1, 0, 1]
+    distinct = films.groupBy("film", "original_title").agg(F.min("row_pos").alias("row_pos"))
+    film_clues = F.array_union(*(_clues(title, film, exact) for title in (film["title"], F.col("original_title"))))
+    seekers = pages.select("rec_pos", _clues(page["title"], page, near), _details(page, near))
+    pairs = pairs_sharing_clues(seekers, distinct.select("row_pos", film_clues, _details(film, exact)))
+    return lookup_join(pairs.toDF("rec_pos", "row_pos"), films, ["row_pos"]).join(pages, "rec_pos")
 
 
 def _learn(tallies: Sequence[Row], patterns: Iterable[Pattern]) -> Iterator[tuple[Pattern, float]]:
@@ -154,7 +157,9 @@ def learned_film_matching(spark: SparkSession, data_dir: str, out_dir: str | Non
     pages = materialize(lookup_join(pages, known_ids, ["imdb_id"], "left").drop("imdb_id"))
 
     is_match = F.when(F.isnotnull("known_id"), F.col("known_id").eqNullSafe(F.col("imdb_id")))
-    compared = {"fold": fold_of("rec_pos"), "levels": _comparisons(), "is_match": is_match}
+    # All pages of one film share a fold, so that none is judged by a model that learned from a copy of it.
+    fold = F.when(F.isnull("known_id"), fold_of("rec_pos")).otherwise(fold_of("known_id"))
+    compared = {"fold": fold, "levels": _comparisons(), "is_match": is_match}
     pairs = materialize(_candidate_pairs(pages, films).withColumns(compared).select("rec_pos", "row_pos", *compared))
     likely = _with_confidence(pairs).filter(F.col("confidence") >= MIN_CONFIDENCE)
     matched = pages.join(dedup_keep_first(likely, ["rec_pos"], [F.desc("confidence"), "row_pos"]), "rec_pos", "left")

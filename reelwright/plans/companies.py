@@ -16,8 +16,8 @@ COMPANY_ENDINGS = (
     "co", "company", "corp", "corporation", "entertainment", "film", "films", "gmbh", "inc", "limited", "llc",
     "ltd", "media", "pictures", "plc", "production", "productions", "studio", "studios",
 )
-# Shorter names are too easily one edit away from another company's.
-MIN_LENGTH_FOR_TYPO = 8
+# A name of this length that is one edit from a company's is as likely another company as a typo.
+DOUBTFUL_LENGTH = 8
 
 
 def _with_keys(names: DataFrame, column: str) -> DataFrame:
@@ -57,16 +57,16 @@ def unify_company_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
     `matched_by` is the first test that found a company: "name" (equal but for case, accents and
     punctuation), "core" (also ignoring endings such as Films or Ltd.) or "typo" (cores one edit
-    apart). If `n_candidates` companies pass it, the one with the most films is taken. A name that
-    matches nothing is listed with nulls.
+    apart). If `n_candidates` companies pass it, the one with the most films is taken. `confidence`,
+    from 0 to 1, is shared among the candidates, and for a typo it is the lower the shorter the name.
+    A name that matches nothing is listed with nulls.
     """
     names = materialize(_with_keys(_page_names(film_pages(read_records(spark, data_dir))), "page_name"))
     companies = _known_companies(distinct_films(read_metadata(spark, data_dir)))
     companies = materialize(_with_keys(companies, "company_name").dropna(subset=["name"]))
 
     by_core = _busiest_by(companies, "core")
-    long_cores = names.filter(F.length("core") >= MIN_LENGTH_FOR_TYPO).select("core").distinct()
-    unknown = long_cores.join(by_core, "core", "anti")
+    unknown = names.select("core").dropna().distinct().join(by_core, "core", "anti")
     by_typo = (
         join_within_one_edit(unknown, by_core.withColumnRenamed("core", "known"), "core", "known")
         .groupBy("core")
@@ -79,7 +79,10 @@ def unify_company_names(spark: SparkSession, data_dir: str) -> DataFrame:
         key = found.columns[0]
         match = F.struct("company", F.lit(test).alias("matched_by"), "n_candidates").alias(f"by_{test}")
         matched = HotKeys(names, [key]).join(matched, found.select(key, match), "left")
+    is_typo, length = F.col("match.matched_by") == "typo", F.length("core")
+    plausibility = F.when(is_typo, length**2 / (length**2 + DOUBTFUL_LENGTH**2)).otherwise(1)
+    confidence = plausibility / F.col("match.n_candidates")
     return matched.withColumn("match", F.coalesce(*(f"by_{test}" for test in tests))).select(
         "page_name", "n_produced", "n_distributed", "match.company.company_id", "match.company.company_name",
-        "match.matched_by", "match.n_candidates",
+        "match.matched_by", "match.n_candidates", confidence.alias("confidence"),
     )

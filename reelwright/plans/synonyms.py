@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from reelwright.functions.json_values import as_texts
 from reelwright.functions.text import comparison_key, fold_letters
 from reelwright.operators.aggregates import dedup_keep_first
+from reelwright.operators.blocking import pairs_sharing_clues
 from reelwright.operators.filters import filter_not_null
 from reelwright.operators.records import RECORD
 from reelwright.operators.reshape import literal_map
@@ -16,48 +17,64 @@ from reelwright.plans.rules import SPELLINGS
 from reelwright.scratch import materialize, materialize_with
 from reelwright.sources.datasets import read_for_parsing
 
-# Names are related if they have words that start with the same four letters.
-WORD_STEM = r"\b[a-z]{4}"
-MIN_VALUE_OVERLAP = 0.1
+# A value that makes up this share of a field is typical of it, so a field has at most ten such values.
+TYPICAL_SHARE = 0.1
+# A crowd of fields is told apart by their commonest value, and by this many min-hashes of their names.
+NAME_HASHES = 4
 SIGN_WEIGHTS = {"name_similarity": 0.4, "value_overlap": 0.4, "avoidance": 0.2}
 # No sign is enough on its own.
 SCORE_TO_BEAT = max(SIGN_WEIGHTS.values())
 
 
-def _nominations(records: DataFrame, fields: DataFrame) -> DataFrame:
-    """Pairs of `field` and `suggested_field`, with the share of the field's values that point to the other.
-
-    Every value, and every word stem of a name, is a clue that nominates the one field in which it is
-    commonest. A field is thus compared with a few likely partners rather than with all others.
-    """
+def _value_shares(records: DataFrame) -> DataFrame:
+    """Each `field` with a hash of each `value`, its `count` and its `share` of the field's values."""
     # Digits are masked, so that dates, sums and durations match by their form.
-    values = (
+    counts = materialize(
         records.select(F.explode(RECORD).alias("field", "texts"))
         .select("field", F.explode("texts").alias("text"))
-        .groupBy("field", F.xxhash64(F.regexp_replace("text", r"\d", "0")).alias("clue"))
-        .agg(F.count("*").alias("strength"), F.lit(True).alias("is_value"))
+        .groupBy("field", F.xxhash64(F.regexp_replace("text", r"\d", "0")).alias("value"))
+        .count()
     )
+    totalled = with_group_totals(counts, ["field"], {"total": F.sum("count")})
+    return materialize(totalled.select("field", "value", "count", (F.col("count") / F.col("total")).alias("share")))
+
+
+def _candidates(fields: DataFrame, values: DataFrame) -> DataFrame:
+    """Pairs of `field` and `suggested_field` that share a word, three letters in a row or a typical value.
+
+    A field whose values are all rare is also paired with the fields in which a tenth of them are most at home.
+    """
+    typical = F.collect_list(F.when(F.col("share") >= TYPICAL_SHARE, F.col("value"))).alias("typical")
+    signatures = values.groupBy("field").agg(typical, F.max(F.struct("count", "value"))["value"].alias("commonest"))
     name = fold_letters(F.col("field"))
-    stems = fields.withColumn("stem", F.explode(F.regexp_extract_all(name, F.lit(WORD_STEM), 0)))
-    clues = materialize(values.union(stems.select("field", F.xxhash64("stem"), "n_records", F.lit(False))))
-    return (
-        with_group_totals(clues, ["clue", "is_value"], {"favourite": F.max(F.struct("strength", "field"))})
-        .groupBy("field", F.col("favourite.field").alias("suggested_field"))
-        .agg(
-            F.sum(F.when(F.col("is_value"), F.col("strength"))).alias("n_values"),
-            F.bool_or(~F.col("is_value")).alias("shares_stem"),
-        )
-        .transform(with_group_totals, ["field"], {"all_values": F.sum("n_values")})
-        .withColumn("value_overlap", F.zeroifnull(F.try_divide("n_values", "all_values")))
-        .filter(F.col("shares_stem") | (F.col("value_overlap") >= MIN_VALUE_OVERLAP))
-        .filter(F.col("field") != F.col("suggested_field"))
-        .select("field", "suggested_field", "value_overlap")
-    )
+    parts = F.concat(*(F.regexp_extract_all(name, F.lit(part), 1) for part in (r"(\p{L}+)", r"(?=(\p{L}{3}))")))
+
+    def hashes(seed: int) -> Column:
+        return F.transform(parts, lambda part: F.xxhash64(part, F.lit(seed)))
+
+    clues = F.array_union(hashes(-1), F.coalesce("typical", F.array()))
+    details = F.array(F.array("commonest"), *(F.array(F.array_min(hashes(seed))) for seed in range(NAME_HASHES)))
+    commonest_first = F.struct((-F.col("n_records")).alias("order"), "field").alias("id")
+    described = fields.join(signatures, "field", "left").select(commonest_first, clues, details)
+    alike = pairs_sharing_clues(described, described).select("seeker.field", "holder.field")
+
+    homes = with_group_totals(values, ["value"], {"home": F.max(F.struct("count", "field"))})
+    at_home = homes.groupBy("field", F.col("home.field").alias("suggested_field")).agg(F.sum("share").alias("share"))
+    pairs = at_home.filter(F.col("share") >= TYPICAL_SHARE).drop("share").union(alike)
+    return pairs.filter("field <> suggested_field").distinct()
+
+
+def _with_value_overlap(pairs: DataFrame, values: DataFrame) -> DataFrame:
+    """Add `value_overlap`, the share of the field's values that the suggested field has too."""
+    suggested = values.select(F.col("field").alias("suggested_field"), "value")
+    common = pairs.join(values, "field").join(suggested, ["suggested_field", "value"], "semi")
+    overlaps = common.groupBy("field", "suggested_field").agg(F.round(F.sum("share"), 9).alias("value_overlap"))
+    return pairs.join(overlaps, ["field", "suggested_field"], "left").fillna({"value_overlap": 0.0})
 
 
 def _with_meetings(pairs: DataFrame, occurrences: DataFrame) -> DataFrame:
     """Add `n_together`, the number of records that have both fields of a pair."""
-    # A field has at most ten partners by its values, and one for each word of its name.
+    # No clue gives a field a crowd of partners, so their number depends on its name and not on the data.
     partners = pairs.groupBy("field").agg(F.collect_list("suggested_field").alias("partners"))
     meetings = (
         lookup_join(occurrences, partners, ["field"])
@@ -92,13 +109,15 @@ def suggest_field_synonyms(spark: SparkSession, data_dir: str) -> DataFrame:
 
     occurrences = records.select(F.map_keys(RECORD).alias("keys")).withColumn("field", F.explode("keys"))
     fields = materialize(occurrences.groupBy("field").agg(F.count("*").alias("n_records")))
-    pairs = materialize(_nominations(records, fields).join(fields, "field"))
+    values = _value_shares(records)
+    pairs = materialize(_candidates(fields, values).join(fields, "field"))
     pairs = lookup_join(pairs, fields.toDF("suggested_field", "n_suggested"), ["suggested_field"])
+    pairs = materialize(_with_value_overlap(pairs.filter(F.col("n_suggested") >= F.col("n_records")), values))
 
     by_chance = F.col("n_records") * (F.col("n_suggested") / max(totals["n_records"], 1))
     avoidance = F.greatest(1 - (F.col("n_together") + 1) / (by_chance + 1), F.lit(0.0))
     scored = (
-        _with_meetings(pairs.filter(F.col("n_suggested") >= F.col("n_records")), occurrences)
+        _with_meetings(pairs, occurrences)
         .withColumns({"name_similarity": _name_similarity(), "avoidance": avoidance})
         .withColumn("score", sum(weight * F.col(sign) for sign, weight in SIGN_WEIGHTS.items()))
         .filter(F.col("score") > SCORE_TO_BEAT)

@@ -14,18 +14,18 @@ def test_company_names_match_by_the_strictest_test_that_works(spark, tmp_path):
         for number, (company_id, name) in enumerate(companies)
     ]
     expected = [
-        ("OAK and Elm studio[1]", 1, "name", 1),
-        ("Harbour Films", 2, "name", 1),
-        ("Harbour Pictures, Ltd.", 3, "core", 2),
-        ("Oak & Elms Co.", 1, "typo", 1),
-        ("O'Day Inc.", 4, "core", 1),
-        ("O'Dax", None, None, None),
-        ("?", None, None, None),
+        ("OAK and Elm studio[1]", 1, "name", 1, 1.0),
+        ("Harbour Films", 2, "name", 1, 1.0),
+        ("Harbour Pictures, Ltd.", 3, "core", 2, 0.5),
+        ("Oak & Elms Co.", 1, "typo", 1, 144 / 208),
+        ("O'Day Inc.", 4, "core", 1, 1.0),
+        ("O'Dax", 4, "typo", 1, 25 / 89),
+        ("?", None, None, None, None),
     ]
     names = page(1, Distributor=[name for name, *_ in expected] + ["", None])
     data = write_dataset(tmp_path, infoboxes=[(0, json.dumps(names))], film_metadata=records)
     found = unify_company_names(spark, data.path)
-    assert_same_rows(found.select("page_name", "company_id", "matched_by", "n_candidates"), expected)
+    assert_same_rows(found.select("page_name", "company_id", "matched_by", "n_candidates", "confidence"), expected)
 
 
 def test_planted_spellings_are_suggested_and_fields_that_merely_share_values_are_not(spark, tmp_path):
@@ -44,3 +44,14 @@ def test_planted_spellings_are_suggested_and_fields_that_merely_share_values_are
         suggest_field_synonyms(spark, data.path).select("field", "suggested_field", "already_merged"),
         [("Runtime", "Running time", False), ("Country of origin", "Country", True), ("Premiere", "Released", False)],
     )
+
+
+def test_two_spellings_meet_although_a_third_field_is_commonest_for_all_their_clues(spark, tmp_path):
+    def record(number):
+        spelling = "Story writers" if number % 5 == 0 else "Story writer"
+        return {"Story writer notes": f"Person {'ABC'[number % 3]}", spelling: f"Person {'ABC'[number % 3]}"}
+
+    notes = [{"Story writer notes": f"Person {'ABC'[number % 3]}"} for number in range(50)]
+    data = write_dataset(tmp_path, infoboxes=enumerate(map(json.dumps, [*map(record, range(50)), *notes])))
+    found = suggest_field_synonyms(spark, data.path).filter("field = 'Story writers'")
+    assert_same_rows(found.select("suggested_field"), [("Story writer",)])
