@@ -1,23 +1,21 @@
 """Learning from the text of the film overviews."""
 
 import numpy as np
-from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import CountVectorizerModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelwright.functions.literals import first_plain_name
 from reelwright.functions.text import fold_letters
-from reelwright.models.evaluation import cross_predict, report_score
+from reelwright.models.evaluation import FOLDS, fold_of, report_score
+from reelwright.operators.aggregates import dedup_keep_first
 from reelwright.operators.filters import filter_not_null
 from reelwright.operators.topics import fit_topics
 from reelwright.plans.metadata import distinct_films, read_metadata
-from reelwright.scratch import cached, materialize, materialize_with
-
-# These bound the size of a model, whatever the size of the data.
-MAX_VOCABULARY = 30_000
-MAX_GENRES = 200
+from reelwright.scratch import materialize, materialize_with
 
+# For topics, all words are hashed into this many slots, which bounds the model whatever the size of the data.
+WORD_SLOTS = 2**17
 # A word in a larger share of the overviews than this belongs to no topic in particular.
 MAX_TOPIC_WORD_SHARE = 0.1
 TOPIC_ITERATIONS = 15
@@ -33,39 +31,43 @@ def _overview_words(spark: SparkSession, data_dir: str) -> tuple[DataFrame, int]
     return films, totals["n_films"]
 
 
-def _vocabulary(films: DataFrame, max_films: float) -> dict[str, int]:
-    """The commonest words among those in at most `max_films` overviews, with their numbers of overviews."""
-    usage = films.select(F.explode(F.array_distinct("words")).alias("word")).groupBy("word").count()
-    eligible = usage.filter(F.col("count") <= max_films)
-    return dict(eligible.orderBy(F.desc("count"), "word").limit(MAX_VOCABULARY).collect())
-
-
-def _with_word_counts(films: DataFrame, vocabulary: list[str]) -> DataFrame:
-    return CountVectorizerModel.from_vocabulary(vocabulary, "words", "features").transform(films).drop("words")
-
-
-def _classify(others: DataFrame, films: DataFrame) -> DataFrame:
-    sizes = filter_not_null(others, "known_genre").groupBy("known_genre").count()
-    genres = [row.known_genre for row in sizes.orderBy(F.desc("count"), "known_genre").limit(MAX_GENRES).collect()]
-    names = F.lit(genres).cast("array<string>")
-    if len(genres) > 1:
-        labelled = others.withColumn("label", F.array_position(names, F.col("known_genre")) - 1).filter("label >= 0")
-        films = NaiveBayes(modelType="complement").fit(labelled).transform(films)
-    else:
-        films = films.withColumn("prediction", F.lit(0))
-    predicted = F.get(names, F.col("prediction").cast("int"))
-    return films.select("movie_id", "known_genre", predicted.alias("predicted_genre"))
+def _likeliest_genres(films: DataFrame) -> DataFrame:
+    """Each film's `predicted_genre`: the one whose complement, all other genres, explains its words worst."""
+    # Every film also has the empty word, through which it meets every genre, even one that has none of its words.
+    words = F.explode(F.array_append("words", "")).alias("word")
+    uses = films.select("movie_id", fold_of("movie_id").alias("fold"), F.col("known_genre").alias("genre"), words)
+    uses = materialize(uses.groupBy(*uses.columns).agg(F.count_if(F.col("word") != "").alias("n")))
+    other_folds = F.explode(F.array_remove(F.lit(list(range(FOLDS))), F.col("fold")))
+    lessons = filter_not_null(uses, "genre").withColumn("fold", other_folds)
+    counts = materialize(lessons.groupBy("fold", "word", "genre").agg(F.sum("n").alias("in_genre")))
+
+    in_all, elsewhere = F.sum("in_genre").alias("in_all"), F.col("in_all") - F.col("in_genre")
+    gain = (F.log1p("in_all") - F.log1p(elsewhere)).alias("gain")
+    by_word = counts.groupBy("fold", "word").agg(in_all)
+    gains = materialize(counts.join(by_word, ["fold", "word"]).select("fold", "word", "genre", gain))
+    by_fold = by_word.groupBy("fold").agg(F.sum(F.col("in_all") + 1).alias("in_all"))
+    by_genre = counts.groupBy("fold", "genre").agg(F.sum("in_genre").alias("in_genre")).join(by_fold, "fold")
+
+    evidence = (
+        uses.drop("genre")
+        .join(gains, ["fold", "word"])
+        .groupBy("movie_id", "fold", "genre")
+        .agg(F.sum(F.col("n") * F.col("gain")).alias("gain"))
+        .join(materialize(by_genre), ["fold", "genre"])
+        .join(films.select("movie_id", F.size("words").alias("n_words")), "movie_id")
+    )
+    order = [F.desc(F.col("gain") + F.col("n_words") * F.log(elsewhere)), F.desc("in_genre"), "genre"]
+    return dedup_keep_first(evidence, ["movie_id"], order).select("movie_id", F.col("genre").alias("predicted_genre"))
 
 
 def predict_main_genre(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Predict each film's main genre from its overview, which supplies one where the metadata has none.
 
     The model is complement naive Bayes, which suits genres of very different sizes, learned from the
-    films in the other folds.
+    films in the other folds. It is a table of counts by word and genre, so neither has a limit.
     """
-    films, n_films = _overview_words(spark, data_dir)
-    with cached(_with_word_counts(films, list(_vocabulary(films, n_films)) or [""])) as counted:
-        predictions = materialize(cross_predict(counted, "movie_id", _classify))
+    films, _ = _overview_words(spark, data_dir)
+    predictions = materialize(films.drop("words").join(_likeliest_genres(films), "movie_id", "left"))
 
     genres = filter_not_null(predictions, "known_genre").groupBy("known_genre").agg(
         F.count("*").alias("n"), F.count_if(F.col("known_genre") == F.col("predicted_genre")).alias("n_right")
@@ -75,6 +77,17 @@ def predict_main_genre(spark: SparkSession, data_dir: str, out_dir: str | None =
     return predictions
 
 
+def _slot(word: Column) -> Column:
+    return F.pmod(F.xxhash64(word), F.lit(WORD_SLOTS)).cast("string")
+
+
+def _commonest_words(films: DataFrame, slots: list[str]) -> dict[str, str]:
+    """For each of a few slots, the word that it is mostly used for."""
+    words = films.select(F.explode("words").alias("word")).withColumn("slot", _slot(F.col("word")))
+    uses = words.filter(F.col("slot").isin(slots)).groupBy("slot", "word").count()
+    return dict(dedup_keep_first(uses, ["slot"], [F.desc("count"), "word"]).drop("count").collect())
+
+
 def overview_topics(spark: SparkSession, data_dir: str, n_topics: int = 15) -> DataFrame:
     """Discover themes in the overviews, and tag each film with its mix of them.
 
@@ -82,14 +95,18 @@ def overview_topics(spark: SparkSession, data_dir: str, n_topics: int = 15) -> D
     without any telling word has nulls.
     """
     films, n_films = _overview_words(spark, data_dir)
-    usage = _vocabulary(films, max(2, MAX_TOPIC_WORD_SHARE * n_films)) or {"": 1}
-    words, rarity = list(usage), np.log1p(n_films / np.array(list(usage.values())))
+    hashed = films.select("movie_id", F.transform("words", _slot).alias("slots"))
+    usage = hashed.select(F.explode(F.array_distinct("slots")).alias("slot")).groupBy("slot").count()
+    usage = dict(sorted(usage.filter(F.col("count") <= max(2, MAX_TOPIC_WORD_SHARE * n_films)).collect())) or {"": 1}
+    slots, rarity = list(usage), np.log1p(n_films / np.array(list(usage.values())))
+    documents = CountVectorizerModel.from_vocabulary(slots, "slots", "features").transform(hashed)
     counts = F.unwrap_udt("features")
-    documents = _with_word_counts(films, words).select("movie_id", counts["indices"], counts["values"])
-    documents = materialize(documents.toDF("movie_id", "indices", "values"))
+    documents = materialize(documents.select("movie_id", *(counts[name].alias(name) for name in ("indices", "values"))))
 
     model = fit_topics(documents, rarity, n_topics, TOPIC_ITERATIONS if n_films else 0)
-    topic_words = F.lit([[words[index] for index in top] for top in model.top_words(WORDS_PER_TOPIC)])
+    top_slots = [[slots[index] for index in top] for top in model.top_words(WORDS_PER_TOPIC)]
+    words = _commonest_words(films, [slot for top in top_slots for slot in top])
+    topic_words = F.lit([[words.get(slot, "") for slot in top] for top in top_slots])
     main_topic = (F.array_position("topic_mix", F.array_max("topic_mix")) - 1).cast("int")
     return model.with_mixes(documents, "topic_mix").withColumns(
         {"main_topic": main_topic, "main_topic_words": F.get(topic_words, main_topic)}
