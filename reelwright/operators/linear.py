@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelwright.operators.skew import HotKeys, add_totals
-from reelwright.scratch import cached, checkpoint_with
+from reelwright.scratch import cached, checkpoint_with, release
 from reelwright.session import task_count
 
 logger = logging.getLogger(__name__)
@@ -75,9 +75,11 @@ def solve_coupled(equations: DataFrame, members: DataFrame, tolerance: float) ->
         for step in range(MAX_STEPS):
             new_residual = residual - step_size * effect
             moved = {"solution": F.col("solution") + step_size * direction, "residual": new_residual}
-            state = state.withColumns({**moved, "direction": new_residual / diagonal + momentum * direction})
-            terms = state.select(own_terms).unionByName(terms_from_others(state), allowMissingColumns=True)
+            turned = state.withColumns({**moved, "direction": new_residual / diagonal + momentum * direction})
+            terms = turned.select(own_terms).unionByName(terms_from_others(turned), allowMissingColumns=True)
+            earlier = state
             state, sums = checkpoint_with(terms.groupBy("node").agg(*per_node), **totals)
+            release(earlier)
 
             logger.debug("Step %d: largest correction %s", step, sums["worst"])
             step_size = sums["rr"] / sums["de"] if sums["de"] else 0.0

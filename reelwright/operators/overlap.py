@@ -1,10 +1,10 @@
 """Exact counts of the groups that two items share, such as the users who rated two films.
 
-This is the product of a sparse item-by-group matrix with itself, done in tiles. Items are hashed into
-blocks, and a tile is a pair of blocks. Each group sends its items to the tiles that it touches, as
-one short list per block, and a task multiplies out its tile in numpy and returns only the pairs
-that qualify. The other pairs therefore never become rows or cross the network, and the number of
-blocks grows with the data so that the work of a tile stays bounded.
+This is the product of a sparse item-by-group matrix with itself. The pairs of small groups are narrow
+rows, counted before the shuffle. Large groups are multiplied in tiles: items are hashed into blocks,
+and a tile is a pair of blocks. A large group sends its items to the tiles that it touches, as one
+list per block, and a task multiplies out its tile in numpy, adds the small groups' counts and returns
+only the pairs that qualify. The number of blocks grows with the data, so a tile's work stays bounded.
 
 If at least k shared groups are required, the k - 1 largest groups cannot qualify a pair on their
 own. They are kept out of the product, and added from a bit mask to the pairs that others find.
@@ -20,12 +20,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelwright.operators.aggregates import top_per_group
-from reelwright.operators.skew import lookup_join
+from reelwright.operators.skew import HotKeys, lookup_join
 from reelwright.scratch import materialize, materialize_with
 from reelwright.session import ship_with_tasks, task_count
 
 ship_with_tasks(__name__)
 
+# A group with more items than this is large.
+LARGE_GROUP = 2_000
 # A tile is sized for this many multiplications, which take a few hundred megabytes.
 TILE_PRODUCTS = 12_000_000
 # Less work than this is not worth another task.
@@ -37,7 +39,8 @@ _PAIR_COLUMNS = ("item", "other", "n_shared", "similarity")
 _PAIR_SCHEMA = "item bigint, other bigint, n_shared bigint, similarity double"
 _CODE_BITS = 32
 
-# A similarity from the numbers of groups: those shared, the item's and the other item's.
+# A similarity from the numbers of groups: those shared, the item's and the other item's. It must work on
+# columns as well as on arrays.
 Measure = Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]
 
 
@@ -83,9 +86,15 @@ def _products(batch: pa.RecordBatch, left: _TileSide, right: _TileSide) -> np.nd
     return np.repeat(left_codes << _CODE_BITS, fan_out) | right_codes[right_position]
 
 
+def _added_up(*tallies: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    cells, counts = map(np.concatenate, zip(*tallies))
+    cells, slots = np.unique(cells, return_inverse=True)
+    return cells, np.bincount(slots, counts).astype(np.int64)
+
+
 def _tally(products: Iterator[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     """The distinct cells and their counts. A hot item's repeats are added up whenever a buffer fills."""
-    cells, counts = np.empty(0, np.int64), np.empty(0, np.int64)
+    tally = np.empty(0, np.int64), np.empty(0, np.int64)
     while True:
         buffer = []
         for chunk in products:
@@ -93,12 +102,8 @@ def _tally(products: Iterator[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
             if sum(map(len, buffer)) > 2 * TILE_PRODUCTS:
                 break
         if not buffer:
-            return cells, counts
-        new_cells, new_counts = np.unique(np.concatenate(buffer), return_counts=True)
-        if len(cells):
-            new_cells, slots = np.unique(np.concatenate([cells, new_cells]), return_inverse=True)
-            new_counts = np.bincount(slots, np.concatenate([counts, new_counts])).astype(np.int64)
-        cells, counts = new_cells, new_counts
+            return tally
+        tally = _added_up(tally, np.unique(np.concatenate(buffer), return_counts=True))
 
 
 def _best_per_item(pairs: pa.Table, k: int) -> pa.Table:
@@ -110,30 +115,38 @@ def _best_per_item(pairs: pa.Table, k: int) -> pa.Table:
 def _count_tile(
     batches: Iterator[pa.RecordBatch], is_diagonal: bool, min_shared: int, measure: Measure
 ) -> Iterator[pa.Table]:
-    """The tile's qualifying pairs, as one table for each of its blocks."""
+    """The tile's qualifying pairs, as one table for each of their two orders."""
     left, right, mask_bits = _TileSide(), _TileSide(), _mask_bits(min_shared)
-    cells, n_shared = _tally(_products(batch, left, right) for batch in batches)
+    from_small_groups = []
+
+    def multiply(batch: pa.RecordBatch) -> np.ndarray:
+        counted = batch.filter(batch["n_shared"].is_valid())
+        from_small_groups.append((_products(counted, left, right), counted["n_shared"].to_numpy()))
+        return _products(batch.filter(batch["n_shared"].is_null()), left, right)
+
+    cells, n_shared = _added_up(_tally(map(multiply, batches)), *from_small_groups)
     a, b = cells >> _CODE_BITS, cells & (2**_CODE_BITS - 1)
     left_masks, right_masks = ((side.tags & (2**mask_bits - 1)).astype(np.uint8) for side in (left, right))
     n_shared += np.bitwise_count(left_masks[a] & right_masks[b])
 
     qualified = np.flatnonzero(n_shared >= min_shared)
-    qualified = qualified[left.items[a[qualified]] != right.items[b[qualified]]]
+    if is_diagonal:
+        # Large groups have given each pair in both orders, and small ones only in this.
+        qualified = qualified[left.items[a[qualified]] < right.items[b[qualified]]]
     ends, n_shared = [(left, a[qualified]), (right, b[qualified])], n_shared[qualified]
-    # A tile on the diagonal has met each pair in both orders already.
-    for (own, item), (opposite, other) in [ends] if is_diagonal else [ends, ends[::-1]]:
+    for (own, item), (opposite, other) in (ends, ends[::-1]):
         similarity = measure(n_shared, own.tags[item] >> mask_bits, opposite.tags[other] >> mask_bits)
         yield pa.table([own.items[item], opposite.items[other], n_shared, similarity], names=_PAIR_COLUMNS)
 
 
-def _size_up(members: DataFrame, n_largest: int) -> tuple[list[int], int]:
-    """The largest groups, and the number of blocks that the product of the others calls for."""
-    sizes = members.groupBy("group").count().filter(F.col("count") > 1)
-    sizes, totals = materialize_with(sizes, products=F.zeroifnull(F.sum(F.pow("count", 2))))
-    largest = dict(sizes.orderBy(F.desc("count"), "group").limit(n_largest).collect())
+def _size_up(members: DataFrame, n_largest: int) -> tuple[list[int], DataFrame, int]:
+    """The largest groups; the other groups that hold a pair, with their `size`; and the blocks that those call for."""
+    sizes = members.groupBy("group").agg(F.count("*").alias("size")).filter("size > 1")
+    sizes, totals = materialize_with(sizes, products=F.zeroifnull(F.sum(F.pow("size", 2))))
+    largest = dict(sizes.orderBy(F.desc("size"), "group").limit(n_largest).collect())
     n_products = totals["products"] - sum(size**2 for size in largest.values())
     n_squares = task_count(members.sparkSession, n_products, MIN_TILE_PRODUCTS, TILE_PRODUCTS)
-    return list(largest), math.ceil(math.sqrt(n_squares))
+    return list(largest), sizes.filter(~F.col("group").isin(list(largest))), math.ceil(math.sqrt(n_squares))
 
 
 def _tags(members: DataFrame, largest: list[int], min_shared: int) -> DataFrame:
@@ -143,34 +156,70 @@ def _tags(members: DataFrame, largest: list[int], min_shared: int) -> DataFrame:
     return members.groupBy("item").agg(F.when(F.count("*") >= min_shared, tag).alias("tag")).dropna()
 
 
-def _tiles(tagged: DataFrame, n_blocks: int) -> DataFrame:
-    """One row per group and `tile` that it touches, with its items and tags on either side.
+def _small_group_counts(tagged: DataFrame) -> DataFrame:
+    """Each pair of tagged items once, the lower block on the left, with the groups that it shares."""
+    lists = tagged.groupBy("group").agg(F.sort_array(F.collect_list(F.struct("block", "item", "tag"))).alias("all"))
+    firsts = lists.select("all", F.posexplode("all").alias("place", "first"))
+    pairs = firsts.select("first.*", F.inline(F.slice("all", F.col("place") + 2, F.size("all"))))
+    names = [f"{side}{part}" for side in ("left", "right") for part in ("", "_item", "_tag")]
+    return pairs.toDF(*names).groupBy(*names).agg(F.count("*").alias("n_shared"))
+
 
-    A group with n items asks for at least n / sqrt(TILE_PRODUCTS) blocks, which bounds these lists.
+def _large_group_lists(tagged: DataFrame) -> DataFrame:
+    """One row per group and tile that it touches, with its items and tags on either side.
+
+    A group with n items asks for at least n / sqrt(TILE_PRODUCTS) blocks, which bounds these lists. The two
+    sides meet by tile, so the tiles of one group are put together by many tasks.
     """
-    block = F.pmod(F.xxhash64("item"), F.lit(n_blocks)).cast("int")
-    lists = tagged.groupBy("group", block).agg(F.collect_list("item"), F.collect_list("tag"))
-    left, right = (lists.toDF("group", side, f"{side}_items", f"{side}_tags") for side in ("left", "right"))
-    is_diagonal = F.col("left") == F.col("right")
+    by_block = tagged.groupBy("group", "block")
+    lists = materialize(by_block.agg(F.collect_list("item").alias("items"), F.collect_list("tag").alias("tags")))
+    touched = lists.groupBy("group").agg(F.collect_list("block").alias("blocks"))
+    sent = lists.join(touched, "group").repartition("group", "block").withColumn("to", F.explode("blocks"))
+    left = sent.filter("block <= to").select("group", "block", "to", "items", "tags")
+    right = sent.filter("to <= block").select("group", "to", "block", "items", "tags")
+    tile = ["group", "left", "right"]
+    return left.toDF(*tile, "left_items", "left_tags").join(right.toDF(*tile, "right_items", "right_tags"), tile)
+
+
+def _tiles(counts: DataFrame, lists: DataFrame, n_blocks: int) -> DataFrame:
+    """Bring both kinds of row to their `tile`. Only there does a counted pair take the form of two lists."""
     tile = F.shiftright(F.col("right") * (F.col("right") + 1), 1) + F.col("left")
+    parts = [f"{side}_{part}" for side in ("left", "right") for part in ("item", "tag")]
     return (
-        left.join(right.hint("merge"), "group")
-        .filter((F.col("left") < F.col("right")) | (is_diagonal & (F.size("left_items") > 1)))
-        .withColumns({"tile": tile, "is_diagonal": is_diagonal})
-        .drop("group", "left", "right")
+        counts.unionByName(lists.drop("group"), allowMissingColumns=True)
+        .withColumns({"tile": tile, "is_diagonal": F.col("left") == F.col("right")})
         .repartitionById(min(n_blocks * (n_blocks + 1) // 2, MAX_TASKS), "tile")
+        .withColumns({f"{part}s": F.coalesce(f"{part}s", F.array(part)) for part in parts})
+        .drop("left", "right", *parts)
     )
 
 
+def _qualified(counts: DataFrame, min_shared: int, measure: Measure) -> DataFrame:
+    """The result where there is no large group to add to the counts of the small ones."""
+    mask_bits, tags = _mask_bits(min_shared), (F.col("left_tag"), F.col("right_tag"))
+    n_shared = F.col("n_shared") + F.bit_count(tags[0].bitwiseAND(tags[1]).bitwiseAND(2**mask_bits - 1))
+    ends = [(F.col(item), F.shiftright(tag, mask_bits)) for item, tag in zip(("left_item", "right_item"), tags)]
+    rows = [(a, b, n_shared, measure(n_shared, n_a, n_b)) for (a, n_a), (b, n_b) in (ends, ends[::-1])]
+    return counts.filter(n_shared >= min_shared).select(F.stack(F.lit(2), *rows[0], *rows[1]).alias(*_PAIR_COLUMNS))
+
+
 def _overlaps(members: DataFrame, min_shared: int, k: int | None, measure: Measure) -> DataFrame:
     def count(tile: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for pairs in _count_tile(batches, tile[1].as_py(), min_shared, measure):
             yield from (pairs if k is None else _best_per_item(pairs, k)).to_batches()
 
-    largest, n_blocks = _size_up(members, _mask_bits(min_shared))
+    largest, sizes, n_blocks = _size_up(members, _mask_bits(min_shared))
     tags = materialize(_tags(members, largest, min_shared))
-    tagged = lookup_join(members.filter(~F.col("group").isin(largest)), tags, ["item"])
-    return _tiles(tagged, n_blocks).groupBy("tile", "is_diagonal").applyInArrow(count, _PAIR_SCHEMA)
+    block = F.pmod(F.xxhash64("item"), F.lit(n_blocks)).cast("int")
+    sized = lookup_join(members, sizes, ["group"])
+    tagged = materialize(HotKeys(members, ["item"]).join(sized, tags).withColumn("block", block))
+
+    is_large, tasks = F.col("size") > LARGE_GROUP, min(n_blocks**2, MAX_TASKS)
+    counts = _small_group_counts(tagged.filter(~is_large).repartition(tasks, "group"))
+    if sizes.filter(is_large).isEmpty():
+        return _qualified(counts, min_shared, measure)
+    tiles = _tiles(counts, _large_group_lists(tagged.filter(is_large)), n_blocks)
+    return tiles.groupBy("tile", "is_diagonal").applyInArrow(count, _PAIR_SCHEMA)
 
 
 def overlapping_pairs(members: DataFrame, min_shared: int) -> DataFrame:

@@ -17,8 +17,8 @@ from reelwright.scratch import materialize
 # A key is hot if it has this share of the rows, so that there are at most 2,000, and this many rows.
 HOT_SHARE = 0.0005
 HOT_ROWS = 100_000
-# One task copes with this much input however its keys fall.
-TASK_BYTES = 16 * 2**20
+# One task copes with this much input however its keys fall. Bytes alone mislead, as a hot key compresses best.
+TASK_BYTES, TASK_ROWS = 16 * 2**20, 1_000_000
 
 
 def estimated_bytes(df: DataFrame) -> int:
@@ -27,7 +27,7 @@ def estimated_bytes(df: DataFrame) -> int:
 
 
 def fits_one_task(df: DataFrame) -> bool:
-    return estimated_bytes(df) <= TASK_BYTES
+    return estimated_bytes(df) <= TASK_BYTES and df.count() <= TASK_ROWS
 
 
 def fits_broadcast(df: DataFrame) -> bool:
@@ -45,13 +45,9 @@ class HotKeys:
     def __init__(self, rows: DataFrame, keys: Sequence[str]):
         self._rows, self._keys = rows, list(keys)
 
-    @cached_property
-    def _is_small(self) -> bool:
-        return fits_one_task(self._rows)
-
     @cached_property
     def _is_hot(self) -> Column | None:
-        if self._is_small:
+        if fits_one_task(self._rows):
             return None
         fingerprint = F.xxhash64(*self._keys)
         frequent = frequent_values(self._rows.select(fingerprint.alias("key")), ["key"], HOT_SHARE)
@@ -66,7 +62,7 @@ class HotKeys:
 
     def join(self, rows: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
         """Join `rows` (inner, left, semi or anti) to `lookup`, which has at most one row per key."""
-        if self._is_small or fits_broadcast(lookup) or self._is_hot is None:
+        if fits_broadcast(lookup) or self._is_hot is None:
             return rows.join(lookup, self._keys, how)
         (ordinary, hot), (ordinary_lookup, hot_lookup) = self.split(rows), self.split(materialize(lookup))
         in_place = hot.join(F.broadcast(hot_lookup), self._keys, how)

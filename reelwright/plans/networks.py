@@ -49,22 +49,45 @@ def film_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return lookup_join(labelled, clusters, ["component"]).drop("component")
 
 
+def _reunion_corrections(casts: DataFrame) -> DataFrame:
+    """Further casts, as `group`, `node`, `cast_size` and a number of `times`, that cancel repeated partnerships.
+
+    Performers who have exactly the same films form a troupe, and only troupes are compared. Two that share s + 1
+    films become one cast that counts -s times. That also counts against the pairs within either troupe, which
+    a cast for each troupe makes up for while it cancels the troupe's own repeats.
+    """
+    films = F.struct(F.count("*").alias("n"), *(F.bit_xor(F.xxhash64("rec_pos", F.lit(seed))) for seed in (1, 2)))
+    regulars = materialize(casts.groupBy("node").agg(films.alias("films")).filter("films.n > 1"))
+    troupes = materialize(with_group_totals(regulars, ["films"], {"item": F.min("node"), "size": F.count("*")}))
+    leaders = troupes.filter("node = item")
+    appearances = lookup_join(casts, leaders.select("node"), ["node"], "semi").select("rec_pos", "node")
+    reunions = overlapping_pairs(materialize(appearances.toDF("group", "item")), min_shared=2)
+    reunions = materialize(reunions.join(leaders.select("item", "size").toDF("other", "other_size"), "other"))
+
+    surplus, pair = F.col("n_shared") - 1, F.struct(F.least("item", "other"), F.greatest("item", "other"))
+    between = troupes.join(reunions, "item").select(pair, "node", F.col("size") + F.col("other_size"), -surplus)
+    owed = reunions.groupBy("item").agg(F.sum(surplus).alias("owed"))
+    within = lookup_join(troupes.filter("size > 1"), owed, ["item"], "left")
+    own = F.struct("item", F.col("item").alias("other"))
+    return between.union(within.select(own, "node", "size", F.zeroifnull("owed") + 1 - F.col("films.n")))
+
+
 def performer_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each performer by PageRank in the network of people who starred together.
 
-    Casts are never expanded into pairs. Summing over a performer's casts counts a partner once per
-    shared film, so each pair that shares several films is added as a cast of two with a negative weight.
+    Scores are summed over casts, not over pairs. That counts a partner once per shared film, which further casts
+    correct. Their number follows that of the pairs who share several films without sharing all of them.
     """
     roles = _roles(spark, data_dir).filter(F.col("cast_size") > 1)
     numbered = materialize(roles.select("performer").distinct().withColumn("node", F.monotonically_increasing_id()))
     casts = materialize(lookup_join(roles, numbered, ["performer"]).select("rec_pos", "node", "cast_size"))
-    reunions = overlapping_pairs(casts.select("rec_pos", "node").toDF("group", "item"), min_shared=2)
-
-    pair, surplus = F.struct(F.least("item", "other"), F.greatest("item", "other")), F.col("n_shared") - 1
+    weights = {"weight": DAMPING * F.col("times"), "partners": (F.col("cast_size") - 1) * F.col("times")}
     members = materialize(
-        casts.select(F.struct(F.lit(-1).cast("bigint"), "rec_pos"), "node", F.lit(DAMPING), F.col("cast_size") - 1)
-        .union(reunions.select(pair, "item", -DAMPING * surplus, -surplus))
-        .toDF("group", "node", "weight", "partners")
+        casts.select(F.struct(F.lit(-1).cast("bigint"), "rec_pos"), "node", "cast_size", F.lit(1))
+        .union(_reunion_corrections(casts))
+        .toDF("group", "node", "cast_size", "times")
+        .withColumns(weights)
+        .drop("cast_size", "times")
     )
     # In terms of score per partner, the equations of PageRank are symmetric.
     equations = members.groupBy("node").agg(F.sum("partners").alias("diagonal"), F.lit(1 - DAMPING).alias("constant"))

@@ -9,12 +9,15 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from reelwright.operators import linear, overlap, sampling
+from reelwright.operators import blocking, linear, overlap, sampling
+from reelwright.operators.factors import factorize
 from reelwright.operators.fuzzy import join_within_one_edit
 from reelwright.operators.graphs import connected_components, hops_through_groups
 from reelwright.operators.ordering import OrderedGroups, summarize
 from reelwright.operators.reshape import literal_table
 from reelwright.operators.skew import HotKeys, lookup_join, with_group_totals
+from reelwright.plans.networks import _reunion_corrections
+from reelwright.scratch import materialize
 from tests.support.brute_force import edit_distance
 from tests.support.compare import assert_same_rows
 from tests.support.plain_rules import grouped
@@ -108,9 +111,10 @@ def test_hops_take_the_shortest_way(spark):
     assert dict(hops.collect()) == {"a": 0, **dict.fromkeys("bhi", 1), **dict.fromkeys("cdefg", 2)}
 
 
-@pytest.mark.parametrize("min_shared", [1, 3])
-def test_overlaps_with_many_tiles_a_hot_item_and_groups_that_hold_everything(spark, monkeypatch, min_shared):
+@pytest.mark.parametrize(("min_shared", "large"), [(1, 4), (3, 4), (3, 100)])
+def test_overlaps_with_many_tiles_a_hot_item_and_groups_that_hold_everything(spark, monkeypatch, min_shared, large):
     monkeypatch.setattr(overlap, "TILE_PRODUCTS", 400)
+    monkeypatch.setattr(overlap, "LARGE_GROUP", large)
     chance = random.Random(min_shared)
     items = [2**40 + number for number in range(30)]
     small_groups = [{items[0], *chance.sample(items, chance.randint(0, 5))} for _ in range(200)]
@@ -131,6 +135,39 @@ def test_overlaps_with_many_tiles_a_hot_item_and_groups_that_hold_everything(spa
     assert_same_rows(overlap.nearest_items(members, min_shared, k=4, measure=overlap.confidence), nearest)
 
 
+def test_the_tiles_of_one_large_group_are_put_together_by_many_tasks(spark):
+    tagged = spark.range(3000).selectExpr("id % 10 AS group", "id DIV 10 AS item", "id AS tag", "id DIV 300 AS block")
+    tasks = overlap._large_group_lists(tagged).withColumn("task", F.spark_partition_id())
+    per_group = tasks.groupBy("group").agg(F.count("*"), F.count_distinct("task"))
+    assert_same_rows(per_group, [(group, 55, 3) for group in range(10)])
+
+
+def test_a_hot_key_gets_one_factor_vector_from_all_its_cells(spark):
+    users = np.arange(60_000) + 2**40
+    audiences = {7: users.tolist(), 7 + 2**32: users[::50].tolist()}
+    cells = [(user, film, np.sin(user + film)) for film, audience in audiences.items() for user in audience]
+    table = materialize(literal_table(spark, cells, "user bigint, film bigint, value double"))
+    by_user, by_film = (dict(side.collect()) for side in factorize(table, ("user", "film"), "value", 2, 1, 0.1))
+    known = np.array([by_user[user] for user in users])
+    best = np.linalg.inv(known.T @ known + 0.1 * len(users) * np.eye(2)) @ known.T @ np.sin(users + 7)
+    assert by_film.keys() == {7, 7 + 2**32} and by_film[7] == pytest.approx(best)
+
+
+def test_a_crowded_clue_is_narrowed_down_by_details(spark, monkeypatch):
+    monkeypatch.setattr(blocking, "CROWD", 3)
+    schema = "id int, clues array<bigint>, details array<array<bigint>>"
+    holders = [*((number, [1], [[number % 2], [number // 2]]) for number in range(20)), (20, [2], [[9], [None]])]
+    seekers = [(0, [1], [[1], [5, 6]]), (1, [1, 2], [[None], [None]]), (2, [3], [[1], [5]])]
+    pairs = blocking.pairs_sharing_clues(literal_table(spark, seekers, schema), literal_table(spark, holders, schema))
+    assert_same_rows(pairs, [*((0, holder) for holder in (0, 1, 10, 11, 12, 13)), (1, 0), (1, 20)])
+
+
+def test_two_equal_casts_need_one_correction_per_performer(spark):
+    casts = spark.range(4000).selectExpr("id DIV 2000 AS rec_pos", "id % 2000 AS node", "2000 AS cast_size")
+    corrections = _reunion_corrections(casts).toDF("group", "node", "cast_size", "times")
+    assert_same_rows(corrections.drop("group"), [(node, 2000, -1) for node in range(2000)])
+
+
 def test_a_tile_adds_up_more_products_than_its_buffer_holds(monkeypatch):
     monkeypatch.setattr(overlap, "TILE_PRODUCTS", 5)
     chunks = np.random.default_rng(0).integers(0, 9, (20, 7))
