@@ -33,10 +33,8 @@ class FileSystem:
         """The names of the entries that match a glob pattern, in ascending order."""
         return [entry.getPath().getName() for entry in self._hadoop.globStatus(self._path(pattern)) or []]
 
-    def last_name(self, pattern: str) -> str | None:
-        """The highest name that matches a glob pattern."""
-        entries = self._hadoop.globStatus(self._path(pattern))
-        return entries[len(entries) - 1].getPath().getName() if entries else None
+    def exists(self, path: str) -> bool:
+        return self._hadoop.exists(self._path(path))
 
     def read_text(self, path: str) -> str:
         stream = self._hadoop.open(self._path(path))

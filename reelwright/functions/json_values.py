@@ -61,3 +61,16 @@ def as_texts(value: Column) -> Column:
 def flatten_list(value: Column, separator: str = " ") -> Column:
     """Text unchanged, a list's text elements joined, and null for anything else."""
     return F.coalesce(as_text(value), F.array_join(_elements_as_text(value), separator))
+
+
+def canonical_json(value: Column) -> Column:
+    """A text that is equal for equal values, however their keys were ordered and their numbers written."""
+
+    def respelled(token: Column) -> Column:
+        number = token.try_cast("double")
+        whole = F.when(number == F.rint(number), number.try_cast("decimal(38,0)").cast("string"))
+        return F.when(token.rlike(r"\A-?[0-9]+[.E]"), F.coalesce(whole, number.cast("string"))).otherwise(token)
+
+    # A VARIANT keeps its keys sorted, so only the numbers are left to do.
+    tokens = F.regexp_extract_all(F.to_json(value), F.lit(r'"(?:[^"\\]++|\\.)*+"|[-0-9][-+.0-9E]*+|[^-"0-9]++'), 0)
+    return F.array_join(F.transform(tokens, respelled), "")

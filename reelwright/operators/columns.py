@@ -1,6 +1,6 @@
 """Choosing and naming columns. Unlike Spark's own methods, these reject a name that is not there."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, Row
@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 MAX_NULL_SHARE = 0.9
 MAX_TABLE_WIDTH = 10_000
+# A stored table whose width follows the data is cut into groups of this many columns.
+GROUP_WIDTH = 1_000
 
 
 def named(name: str) -> Column:
@@ -30,6 +32,22 @@ def collect_column_specs(specs: DataFrame) -> list[Row]:
     return rows
 
 
+def column_groups(specs: DataFrame, key: str) -> Iterator[list[Row]]:
+    """Page through a stored table of future columns in order of `key`. There is at least one page, if only empty."""
+    rest = specs
+    while True:
+        rows = rest.orderBy(key).limit(GROUP_WIDTH + 1).collect()
+        yield rows[:GROUP_WIDTH]
+        if len(rows) <= GROUP_WIDTH:
+            return
+        rest = specs.filter(named(key) >= rows[-1][key])
+
+
+def group_name(table: str, group_no: int) -> str:
+    """The table that holds a group of columns, counted from 1: `wide`, `wide_2`, `wide_3` and so on."""
+    return table if group_no == 1 else f"{table}_{group_no}"
+
+
 def select_ordered(df: DataFrame, names: Sequence[str]) -> DataFrame:
     require_columns(df, names)
     return df.select(*map(named, names))

@@ -52,6 +52,16 @@ def with_frequency_place(counts: DataFrame, by: Sequence[str]) -> DataFrame:
     return counts.join(places, [*by, "n_rows"]).select(*counts.columns, "place")
 
 
+def distinct_counts(df: DataFrame) -> DataFrame:
+    """One row per `column_name` with its exact `n_values`. Null counts as a value, and so does a whole list."""
+    # Adding zero turns -0.0 into 0.0.
+    values = {name: named(name) + 0 if sql_type in ("float", "double") else named(name) for name, sql_type in df.dtypes}
+    cells = {name: [F.to_json(F.array(value))] for name, value in values.items()}
+    counts = df.select(stack(["column_name", "value"], cells)).distinct().groupBy("column_name").count()
+    names = literal_table(df.sparkSession, list(zip(df.columns)), "column_name string")
+    return names.join(counts, "column_name", "left").select("column_name", F.zeroifnull("count").alias("n_values"))
+
+
 def constant_columns(df: DataFrame) -> DataFrame:
     """One row per `column_name`, with `is_constant` and `only_value`. Null counts as a value."""
     verdicts = {}

@@ -11,18 +11,21 @@ from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from operator import and_
+from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from reelwright.functions.json_values import as_elements, as_text, first_present, is_filled, json_type
 from reelwright.operators.columns import MAX_NULL_SHARE, collect_column_specs, is_dense
 from reelwright.operators.reshape import literal_map, literal_table
-from reelwright.scratch import materialize, materialize_with
+from reelwright.scratch import materialize_with
 
 RECORD = "record"
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# Drawn anew by every process, so that no text can hold it.
+_END_MARK = uuid4().hex
 
 
 @dataclass(frozen=True)
@@ -46,13 +49,14 @@ class PrunedRecords:
     report: DataFrame
 
 
-def _parse_with_end_mark(text: Column, sql_type: str) -> Column:
-    """Parse `[text, null]`. Spark ignores whatever follows a JSON value; the end mark exposes it."""
-    return F.from_json(F.concat(F.lit("["), text, F.lit(",null]")), f"array<{sql_type}>", _STRICT_JSON)
+def _allow_repeated_keys(spark: SparkSession) -> None:
+    """Inside a VARIANT, Spark offers that only as a setting of the session, which it reads when the plan runs."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
-def _whole_value(marked: Column) -> Column:
-    return F.when((F.size(marked) == 2) & F.get(marked, 1).isNull(), F.get(marked, 0))
+def _parse_with_end_mark(text: Column, sql_type: str, mark: str) -> Column:
+    """Parse `[text, mark]`. Spark ignores whatever follows a JSON value; the end mark exposes it."""
+    return F.from_json(F.concat(F.lit("["), text, F.lit(f",{mark}]")), f"array<{sql_type}>", _STRICT_JSON)
 
 
 def _keep_last_of_repeated_keys(record: Column) -> Column:
@@ -68,44 +72,35 @@ def _keep_last_of_repeated_keys(record: Column) -> Column:
 def parse_records(df: DataFrame, column: str) -> DataFrame:
     """Add `record` from JSON text. It is null unless the text is wholly one valid JSON object.
 
-    A repeated key has its last value. For objects nested inside a value, Spark offers that only as a
-    setting of the session, which this turns on.
+    A repeated key has its last value.
     """
-    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    record = _keep_last_of_repeated_keys(_whole_value(F.col("_marked")))
+    _allow_repeated_keys(df.sparkSession)
+    marked = F.col("_marked")
+    record = _keep_last_of_repeated_keys(F.when(F.get(marked, 1)[_END_MARK].isNotNull(), F.get(marked, 0)))
     # Filters are not pushed through a generator, so each text is parsed once however often it is used.
     return (
-        df.withColumn("_marked", _parse_with_end_mark(F.col(column), "map<string,variant>"))
+        df.withColumn("_marked", _parse_with_end_mark(F.col(column), "map<string,variant>", f'{{"{_END_MARK}":0}}'))
         .withColumn(RECORD, F.explode(F.array(record)))
         .drop("_marked")
     )
 
 
-def with_array_elements(df: DataFrame, column: str, out: str) -> DataFrame:
-    """Add the elements of a JSON array as texts; null unless the text is wholly one valid array."""
-    marked = df.withColumn(out, _parse_with_end_mark(F.col(column), "array<string>"))
-    return marked.withColumn(out, _whole_value(F.col(out)))
+def parse_arrays(df: DataFrame, column: str) -> DataFrame:
+    """Replace JSON texts by lists of VARIANT elements; null unless the text is wholly one valid array."""
+    _allow_repeated_keys(df.sparkSession)
+    marked = df.withColumn(column, _parse_with_end_mark(F.col(column), "array<variant>", f'["{_END_MARK}"]'))
+    is_whole = as_text(F.get(F.get(column, 1), 0)) == _END_MARK
+    return marked.withColumn(column, F.explode(F.array(F.when(is_whole, F.get(column, 0)))))
 
 
-def explode_records(df: DataFrame, column: str) -> DataFrame:
-    """Replace JSON arrays by one row per object in them, with `record_no`, its position from 0.
+def explode_objects(df: DataFrame, column: str) -> DataFrame:
+    """Replace lists from `parse_arrays` by one row per object in them, with `record_no`, its position from 0.
 
     Other elements take up a position but give no row, and neither does a damaged array.
     """
-    # An element that is a string holding the text of an object is decoded to look like that object.
-    # A second reading with such strings defaced, made only if there are any, tells them apart.
-    brace_in_quotes = r'"(?:\{|\\u007[bB])'
-    defaced = F.when(F.col(column).rlike(brace_in_quotes), F.regexp_replace(column, brace_in_quotes, '"?'))
     others = [name for name in df.columns if name != column]
-    elements = (
-        with_array_elements(df, column, "text")
-        .withColumn("shape", defaced)
-        .transform(with_array_elements, "shape", "shape")
-        .withColumn("shape", F.coalesce("shape", F.array().cast("array<string>")))
-        .select(*others, F.posexplode(F.arrays_zip("text", "shape")).alias("record_no", "element"))
-        .filter(F.coalesce("element.shape", "element.text").startswith("{"))
-    )
-    return parse_records(elements, "element.text").drop("element")
+    objects = F.transform(column, lambda element: element.try_cast("map<string,variant>"))
+    return df.select(*others, F.posexplode(objects).alias("record_no", RECORD)).filter(F.isnotnull(RECORD))
 
 
 def has_keys(any_of: Sequence[str] = (), all_of: Sequence[str] = (), none_of: Sequence[str] = ()) -> Column:
@@ -185,10 +180,18 @@ def field_census(records: DataFrame) -> DataFrame:
 
 
 def plan_columns(census: DataFrame, reserved: Iterable[str] = ()) -> list[WideColumn]:
-    """Name a column for each field of a census: ASCII, and unique even ignoring case."""
+    """`name_columns` for all fields of a census, which must fit into one table."""
+    return name_columns(collect_column_specs(census.select("field", "is_list")), reserved)
+
+
+def name_columns(fields: Iterable[Row], reserved: Iterable[str] = (), prefix: str = "") -> list[WideColumn]:
+    """Name a column for each `field` and `is_list`: ASCII, and unique even ignoring case.
+
+    No name has two underscores in a row, so a `prefix` that has them keeps groups of columns apart.
+    """
     taken, uses, columns = {name.lower() for name in reserved}, Counter(), []
-    for key, is_list in sorted(collect_column_specs(census.select("field", "is_list"))):
-        name = stem = re.sub("[^a-z0-9]+", "_", key.lower()).strip("_") or "field"
+    for key, is_list in sorted(fields):
+        name = stem = prefix + (re.sub("[^a-z0-9]+", "_", key.lower()).strip("_") or "field")
         while name in taken:
             uses[stem] += 1
             name = f"{stem}_{uses[stem] + 1}"
@@ -231,6 +234,6 @@ def drop_sparse_fields(records: DataFrame, max_null: float = MAX_NULL_SHARE) ->
     n_rows = F.lit(totals["n_rows"]).cast("bigint")
     n_null = n_rows - F.col("n_filled")
     verdict = {"n_rows": n_rows, "n_null": n_null, "kept": is_dense(n_null, n_rows, max_null)}
-    census = materialize(field_census(records).withColumns(verdict))
+    census = field_census(records).withColumns(verdict)
     table = records_to_table(records, plan_columns(census.filter("kept"), reserved=records.columns))
     return PrunedRecords(table, census.select("field", "n_rows", "n_null", "kept"))

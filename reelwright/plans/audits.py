@@ -4,18 +4,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelwright.functions.casts import read_date, read_integer
-from reelwright.functions.json_values import as_texts
+from reelwright.functions.json_values import as_texts, canonical_json, is_filled
 from reelwright.operators import profiling
+from reelwright.operators.columns import is_dense
 from reelwright.operators.filters import filter_disagreeing, filter_missing, filter_range
-from reelwright.operators.records import RECORD, has_keys
+from reelwright.operators.records import RECORD, explode_fields, field_census, has_keys, without_keys
 from reelwright.operators.reshape import literal_table, stack
 from reelwright.operators.skew import lookup_join
 from reelwright.plans import rules
-from reelwright.plans.catalog import measure_pairs, read_pairs
-from reelwright.plans.infoboxes import film_records, is_film, read_records, with_identity
-from reelwright.plans.metadata import distinct_films, kept_rows, read_metadata
+from reelwright.plans.catalog import measure_pairs, merge_catalog, read_pairs
+from reelwright.plans.infoboxes import film_pages, film_records, harmonized_films, is_film, read_records, with_identity
+from reelwright.plans.metadata import distinct_films, kept_rows, read_metadata, typed_metadata
 from reelwright.plans.ratings import rating_day, read_ratings
-from reelwright.scratch import materialize
+from reelwright.scratch import materialize, materialize_with
 
 PAIR_KEYS = ("row_pos", "rec_pos", "imdb_id")
 TITLES = ("title_wiki", "title_kaggle")
@@ -164,6 +165,37 @@ def constant_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.constant_columns(matched.drop("row_pos"))
 
 
+def _leftover_field_counts(records: DataFrame, merged: DataFrame) -> DataFrame:
+    """For each dense field that no column of the catalog stands for, its `n_values` among the merged films."""
+    consumed = [keys[-1] for name, keys in rules.FIELD_KEYS.items() if name not in ("budget_text", "release_text")]
+    films = harmonized_films(records).select("imdb_id", without_keys(["imdb_id", *consumed]).alias(RECORD))
+    flagged = films.join(_title_ids(merged).withColumn("is_merged", F.lit(True)), "imdb_id", "left")
+    films, totals = materialize_with(flagged, n_films=F.count("*"), n_merged=F.count("is_merged"))
+    n_films = F.lit(totals["n_films"]).cast("bigint")
+    dense = materialize(field_census(films).filter(is_dense(n_films - F.col("n_filled"), n_films)).select("field"))
+
+    cells = explode_fields(films.filter("is_merged").select(RECORD)).filter(is_filled(F.col("value")))
+    texts = cells.join(dense, "field", "semi").withColumn("value", canonical_json(F.col("value")))
+    counts = texts.groupBy("field").agg(F.count_distinct("value").alias("n_values"), F.count("*").alias("n_filled"))
+    has_gap = F.zeroifnull("n_filled") < totals["n_merged"]
+    return dense.join(counts, "field", "left").select("field", F.zeroifnull("n_values") + has_gap.cast("int"))
+
+
+def merged_constant_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the distinct values of every column of the merged films, to find those that tell nothing.
+
+    Beside the catalog's columns, that covers the metadata's video flag and the pages' remaining dense fields.
+    Null counts as a value, and so does a whole list. Runtime, budget and revenue are compared to three decimals.
+    """
+    records = read_records(spark, data_dir)
+    merged = merge_catalog(film_pages(records), typed_metadata(read_metadata(spark, data_dir)), extra=["video"])
+    merged = materialize(merged.withColumns({rule.out: F.round(rule.out, 3) for rule in rules.MEASURES}))
+    origin = F.when(F.col("column_name") == "video", "metadata").otherwise("catalog").alias("origin")
+    fields = _leftover_field_counts(records, merged).select(F.lit("infobox"), "*")
+    counts = profiling.distinct_counts(merged).select(origin, "*").union(fields)
+    return counts.withColumn("is_constant", F.col("n_values") == 1)
+
+
 def language_list_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the matched films by their page's list of languages, a whole list being one value."""
     return profiling.value_counts(read_pairs(spark, data_dir), "languages", dropna=False)

@@ -1,5 +1,7 @@
 """Merging the two descriptions of each film into one catalog."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,15 +28,17 @@ def read_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return pair_sources(film_pages(read_records(spark, data_dir)), typed_metadata(read_metadata(spark, data_dir)))
 
 
-def merge_catalog(pages: DataFrame, metadata: DataFrame, drop_false_matches: bool = False) -> DataFrame:
-    """The catalog rows for typed pages and typed metadata."""
+def merge_catalog(
+    pages: DataFrame, metadata: DataFrame, drop_false_matches: bool = False, extra: Sequence[str] = ()
+) -> DataFrame:
+    """The catalog rows for typed pages and typed metadata, with any `extra` columns of either."""
     pairs = pair_sources(pages, metadata)
     if drop_false_matches:
         pairs = drop_implausible(pairs, within(rules.FALSE_MATCH))
     return (
         reconcile_sources(pairs, rules.PRECEDENCE)
         .transform(rename_columns, {"id": "kaggle_id", "url": "wikipedia_url"})
-        .transform(select_ordered, rules.CATALOG_COLUMNS)
+        .transform(select_ordered, [*rules.CATALOG_COLUMNS, *extra])
     )
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from reelwright.functions.json_values import as_texts, json_type
 from reelwright.operators.normalize import fault, unreadable_values
 from reelwright.operators.ordering import OrderedGroups
-from reelwright.operators.records import explode_fields, explode_records
+from reelwright.operators.records import explode_fields, explode_objects, parse_arrays
 from reelwright.operators.skew import with_group_totals
 from reelwright.plans.metadata import typed_metadata
 from reelwright.plans.ratings import read_ratings
@@ -16,7 +16,7 @@ from reelwright.plans.rules import FALSE, METADATA_TYPES, TRUE
 from reelwright.scratch import materialize, materialize_with, new_path, output_folder
 from reelwright.sources import csv_files
 from reelwright.sources.datasets import METADATA_TEXT_SCHEMA, RATING_COLUMNS, RATING_SCHEMA, read_for_parsing
-from reelwright.sources.json_files import scan_json_records, unreadable_json_files
+from reelwright.sources.json_files import scan_json_records
 from reelwright.sources.landing import unpack_deliveries, with_file_id
 from reelwright.sources.ledger import DeliveryLedger
 from reelwright.sources.tables import Batch, FolderTable, Table
@@ -27,7 +27,7 @@ DELIVERY_ORDER = ("delivered_at", "file_id", "record_no")
 
 def delivered_records(infobox_files: DataFrame) -> DataFrame:
     """The scraped pages in a table of deliveries, as `record` and the `DELIVERY_ORDER` columns."""
-    return explode_records(infobox_files, "body")
+    return explode_objects(parse_arrays(infobox_files, "body"), "body")
 
 
 def delivered_metadata(metadata_files: DataFrame) -> DataFrame:
@@ -116,10 +116,9 @@ def scan_infobox_files(spark: SparkSession, data_dir: str, out_dir: str | None =
 
     Damaged files don't fail the job; they are listed in table `unreadable_infobox_files`.
     """
-    folder = _unpacked(spark, data_dir, "infobox_files")
-    unreadable = FolderTable(spark, output_folder(spark, out_dir), "unreadable_infobox_files")
-    unreadable.replace(with_file_id(unreadable_json_files(spark, folder)))
-    fields = explode_fields(with_file_id(scan_json_records(spark, folder)))
+    records, damaged = scan_json_records(spark, _unpacked(spark, data_dir, "infobox_files"))
+    FolderTable(spark, output_folder(spark, out_dir), "unreadable_infobox_files").replace(with_file_id(damaged))
+    fields = explode_fields(with_file_id(records))
     return fields.withColumns({"json_type": json_type(F.col("value")), "texts": as_texts(F.col("value"))}).drop("value")
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from reelwright.functions.json_values import as_text, as_texts, first_present
 from reelwright.operators.aggregates import dedup_keep_first
+from reelwright.operators.columns import column_groups, group_name
 from reelwright.operators.normalize import (
     extract_id,
     flatten_lists,
@@ -16,7 +17,6 @@ from reelwright.operators.normalize import (
     normalize_money,
     to_text_lists,
 )
-from reelwright.operators.profiling import null_profile
 from reelwright.operators.records import (
     RECORD,
     describe_columns,
@@ -26,14 +26,14 @@ from reelwright.operators.records import (
     fold_keys_to_map,
     has_keys,
     merge_synonyms,
+    name_columns,
     parse_records,
-    plan_columns,
     records_to_table,
     with_fields,
     without_keys,
 )
 from reelwright.plans import rules
-from reelwright.scratch import output_folder
+from reelwright.scratch import materialize, output_folder, release
 from reelwright.sources.datasets import read_for_parsing
 from reelwright.sources.tables import FolderTable
 
@@ -130,6 +130,17 @@ def complete_film_pages(records: DataFrame) -> DataFrame:
     return drop_sparse_fields(first_per_film(pages)).table
 
 
+def harmonized_films(records: DataFrame) -> DataFrame:
+    """The first record of each film with its spellings merged, and with the fields `alt_titles` and `imdb_id`."""
+    title_id = F.coalesce(F.col("imdb_id").cast("variant"), F.parse_json(F.lit("null")))
+    return (
+        first_per_film(film_records(records))
+        .transform(fold_keys_to_map, rules.ALTERNATE_TITLE_KEYS, "alt_titles")
+        .transform(merge_synonyms, {keys[-1]: keys for keys in rules.SPELLINGS.values()})
+        .transform(with_fields, {"alt_titles": F.to_variant_object("alt_titles"), "imdb_id": title_id})
+    )
+
+
 def select_film_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pick the films out of the scrape: the first record of each title id, and how many records it has.
 
@@ -187,14 +198,7 @@ def prune_sparse_fields(spark: SparkSession, data_dir: str, out_dir: str | None
 
     Spellings are merged and alternate titles folded first, so that neither makes a field look sparse.
     """
-    title_id = F.coalesce(F.col("imdb_id").cast("variant"), F.parse_json(F.lit("null")))
-    films = (
-        first_per_film(film_records(read_records(spark, data_dir)))
-        .transform(fold_keys_to_map, rules.ALTERNATE_TITLE_KEYS, "alt_titles")
-        .transform(merge_synonyms, {keys[-1]: keys for keys in rules.SPELLINGS.values()})
-        .transform(with_fields, {"alt_titles": F.to_variant_object("alt_titles"), "imdb_id": title_id})
-    )
-    pruned = drop_sparse_fields(films.select(RECORD))
+    pruned = drop_sparse_fields(harmonized_films(read_records(spark, data_dir)).select(RECORD))
     if pruned.table.columns:
         FolderTable(spark, output_folder(spark, out_dir), "dense_fields").replace(pruned.table)
     return pruned.report
@@ -203,13 +207,18 @@ def prune_sparse_fields(spark: SparkSession, data_dir: str, out_dir: str | None
 def widen_records(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the scrape with a column for every key seen, and report how full each column is.
 
-    Table `wide_infoboxes` holds the rows and `wide_infobox_columns` the key behind each column.
+    Table `wide_infoboxes` holds the rows, and keys beyond the first thousand continue in `wide_infoboxes_2` and so
+    on. Table `wide_infobox_columns` tells the key behind each column, and the table that it is in.
     """
     folder = output_folder(spark, out_dir)
-    wide, mapping = FolderTable(spark, folder, "wide_infoboxes"), FolderTable(spark, folder, "wide_infobox_columns")
-    records = read_records(spark, data_dir).select("rec_pos", RECORD)
-    columns = plan_columns(field_census(records), reserved=["rec_pos"])
-    wide.replace(records_to_table(records, columns))
-    mapping.replace(describe_columns(spark, columns))
-    report = mapping.read().join(null_profile(wide.read()), "column_name")
-    return report.select("field", "column_name", "column_type", "n_filled")
+    mapping = FolderTable(spark, folder, "wide_infobox_columns")
+    records = materialize(read_records(spark, data_dir).select("rec_pos", RECORD))
+    census = materialize(field_census(records))
+    for group_no, fields in enumerate(column_groups(census.select("field", "is_list"), "field"), 1):
+        table, is_first = group_name("wide_infoboxes", group_no), group_no == 1
+        columns = name_columns(fields, reserved=["rec_pos"], prefix="" if is_first else f"g{group_no}__")
+        FolderTable(spark, folder, table).replace(records_to_table(records, columns))
+        load = mapping.replace if is_first else mapping.append
+        load(describe_columns(spark, columns).withColumn("table_name", F.lit(table)))
+    release(records)
+    return mapping.read().join(census, "field").select("field", "column_name", "column_type", "n_filled")

@@ -4,12 +4,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelwright.functions.casts import epoch_date
-from reelwright.operators.aggregates import dedup_keep_first, group_count, pivot_counts, pivot_values
-from reelwright.operators.columns import prefix_columns, value_label
+from reelwright.operators.aggregates import dedup_keep_first, group_count, pivot_counts
+from reelwright.operators.columns import column_groups, group_name, prefix_columns, value_label
 from reelwright.operators.normalize import epoch_to_timestamp
-from reelwright.operators.skew import HotKeys, add_totals
+from reelwright.operators.reshape import literal_table
+from reelwright.operators.skew import HotKeys, add_totals, lookup_join
 from reelwright.plans.rules import HIGHEST_RATING, LOWEST_RATING, RATING_LEVELS
-from reelwright.scratch import cached, output_folder
+from reelwright.scratch import cached, materialize, new_path, output_folder
 from reelwright.sources.datasets import RATING_COLUMNS, read_table
 from reelwright.sources.tables import FolderTable, Table
 
@@ -91,20 +92,22 @@ def clean_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rating_crosstab(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store table `rating_crosstab`, a row per film and a column per rating that occurs; list its cells."""
-    counts = group_count(read_ratings(spark, data_dir), ["movie_id", "rating"], counted="user_id")
-    values = pivot_values(counts, "rating")
-    table = FolderTable(spark, output_folder(spark, out_dir), "rating_crosstab")
-    table.replace(prefix_columns(pivot_counts(counts, "movie_id", "rating", values), "rating_", skip=["movie_id"]))
-
-    wide = table.read()
-    cells = F.array(*wide.columns[1:]).cast("array<bigint>")
-    rating = F.get(F.lit(values).cast("array<double>"), "position")
-    return (
-        wide.select("movie_id", F.posexplode(cells).alias("position", "n_ratings"))
-        .dropna(subset=["n_ratings"])
-        .select("movie_id", rating.alias("rating"), (F.col("position") + 1).alias("column_no"), "n_ratings")
-    )
+    """Store table `rating_crosstab`, a row per film and a column per rating that occurs; list its cells.
+
+    Ratings beyond the first thousand continue in `rating_crosstab_2` and so on, which hold the films that have them.
+    """
+    folder = output_folder(spark, out_dir)
+    counts = materialize(group_count(read_ratings(spark, data_dir), ["movie_id", "rating"], counted="user_id"))
+    numbers, n_columns = FolderTable(spark, new_path(spark, "columns"), "ratings"), 0
+    for group_no, group in enumerate(column_groups(counts.select("rating").distinct(), "rating"), 1):
+        values = [row.rating for row in group]
+        cells = counts.filter(F.col("rating").between(values[0], values[-1])) if values else counts
+        wide = prefix_columns(pivot_counts(cells, "movie_id", "rating", values), "rating_", skip=["movie_id"])
+        FolderTable(spark, folder, group_name("rating_crosstab", group_no)).replace(wide)
+        numbers.append(literal_table(spark, list(enumerate(values, n_columns + 1)), "column_no int, rating double"))
+        n_columns += len(values)
+    numbered = lookup_join(counts, numbers.read(), ["rating"])
+    return numbered.select("movie_id", "rating", "column_no", F.col("count").alias("n_ratings"))
 
 
 def rating_validation(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

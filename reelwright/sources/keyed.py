@@ -48,19 +48,19 @@ class KeyedTable:
 
     def read(self, only: DataFrame | None = None) -> DataFrame:
         """The current rows, or just those whose keys occur in `only`."""
-        version = self.storage.version()
-        rows = self.storage.read_version(version)
+        parts = self.storage.parts()
+        rows = self.storage.read_parts(parts)
         if only is not None:
             rows = self._one_per_key(rows.join(only, self._keys, "semi").select(*rows.columns))
-        elif len(version.parts) > 1:
-            rows = self._with_changes_applied(rows, changes=self.storage.read_version(version, first_part=1))
+        elif len(parts) > 1:
+            rows = self._with_changes_applied(rows, changes=self.storage.read_parts(parts[1:]))
         if self._deleted:
             rows = rows.filter(~F.col(self._deleted)).drop(self._deleted)
         return rows.drop(_MERGE_NO)
 
     def compact(self) -> None:
         """Store one row per key, after which reading needs no shuffle."""
-        if len(self.storage.version().parts) > 1:
+        if len(self.storage.parts()) > 1:
             self.storage.rewrite(0, self._one_per_key)
 
     def _with_changes_applied(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
@@ -76,7 +76,7 @@ class KeyedTable:
         return self._combine(rows) if self._combine else dedup_keep_first(rows, self._keys, [F.desc(_MERGE_NO)])
 
     def _compact_if_due(self) -> None:
-        sizes = list(self.storage.version().parts.values())
+        sizes = [part.size for part in self.storage.parts()]
         outweighed = [part for part, size in enumerate(sizes) if size < sum(sizes[part + 1 :])]
         if len(sizes) > MAX_UNCOMPACTED_PARTS and outweighed:
             self.storage.rewrite(outweighed[0], self._one_per_key)

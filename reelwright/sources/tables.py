@@ -2,7 +2,8 @@
 
 import json
 from abc import ABC, abstractmethod
-from collections.abc import Callable
+from collections import defaultdict
+from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
 from typing import NamedTuple
 from uuid import uuid4
@@ -103,13 +104,15 @@ class Batch(NamedTuple):
 class Version:
     """One state of a `FolderTable`.
 
-    `parts` maps its data folders, oldest first, to their bytes, and `last_batches` each writer to the
-    number of its last batch.
+    Its rows are those of version `parent`, if that isn't 0, and those in the data folder `part`, which has `size`
+    bytes. `last_batches` maps each writer to the number of its last batch.
     """
 
     number: int
+    parent: int
+    part: str
+    size: int
     schema: dict | None
-    parts: dict[str, int]
     last_batches: dict[str, int]
 
     @property
@@ -117,46 +120,64 @@ class Version:
         return StructType.fromJson(self.schema)
 
 
-_NO_TABLE = Version(number=0, schema=None, parts={}, last_batches={})
+_NO_TABLE = Version(number=0, parent=0, part="", size=0, schema=None, last_batches={})
+
+# By table, the data folders that this process wrote: those in use by version, and those that it has since replaced.
+_written: dict[str, dict[int, str]] = defaultdict(dict)
+_replaced: dict[str, list[str]] = {}
 
 
 class FolderTable(Table):
     """A Parquet table in a folder, which every load changes completely or not at all.
 
-    A load writes its rows to a new folder under `data/`, then publishes a small file under
-    `versions/` that lists the table's folders. Until then readers see the previous version, so a
-    failed or stopped load does no harm. Nothing is ever deleted; see `unused_folders`. One writer
-    at a time is assumed.
+    A load writes its rows to a new folder under `data/`, then publishes a file of fixed size under
+    `versions/`. Until then readers see the previous version, so a failed or stopped load does no harm.
+    One writer at a time is assumed.
+
+    Replaced rows stay for their readers until the table is next replaced or compacted. Then they are
+    deleted if this process wrote them; `unused_folders` lists all others.
     """
 
     def __init__(self, spark: SparkSession, folder: str, name: str):
         super().__init__(spark, name)
         self.path = f"{folder.rstrip('/')}/{name}"
-        self._files = FileSystem(spark, self.path)
+        self._files, self._last_seen = FileSystem(spark, self.path), 0
 
     def version(self) -> Version:
-        latest = self._files.last_name(f"{self.path}/versions/*.json")
-        if latest is None:
-            return _NO_TABLE
-        return Version(**json.loads(self._files.read_text(f"{self.path}/versions/{latest}")))
+        """The latest version. Numbers have no gaps, so it is found by galloping search rather than by a listing."""
+        number, stride = self._last_seen, 1
+        while stride:
+            if self._files.exists(self._version_file(number + stride)):
+                number, stride = number + stride, 2 * stride
+            else:
+                stride //= 2
+        self._last_seen = number
+        return self._numbered(number)
+
+    def parts(self) -> list[Version]:
+        """The versions whose data folders make up the table, oldest first."""
+        chain = [self.version()]
+        while chain[-1].number:
+            chain.append(self._numbered(chain[-1].parent))
+        return chain[-2::-1]
 
     def exists(self) -> bool:
-        return self.version().number > 0
+        return self._files.exists(self._version_file(1))
 
     def read(self) -> DataFrame:
-        return self.read_version(self.version())
+        return self.read_parts(self.parts())
 
     def read_last_load(self) -> DataFrame:
-        return self.read_version(self.version(), first_part=-1)
+        return self.read_parts([self.version()] if self.exists() else [])
 
-    def read_version(self, version: Version, first_part: int = 0) -> DataFrame:
-        if not version.number:
+    def read_parts(self, parts: Sequence[Version]) -> DataFrame:
+        if not parts:
             raise FileNotFoundError(f"There is no table at {self.path}.")
-        folders = [f"{self.path}/data/{part}" for part in list(version.parts)[first_part:]]
-        return self.spark.read.schema(version.definition).parquet(*folders)
+        folders = [f"{self.path}/data/{version.part}" for version in parts]
+        return self.spark.read.schema(parts[-1].definition).parquet(*folders)
 
     def replace(self, df: DataFrame) -> int:
-        return self._commit(self.version(), df, df.schema.toNullable(), kept_parts=0)
+        return self._commit(self.version(), df, df.schema.toNullable(), parent=0)
 
     def next_batch(self, writer: str) -> Batch:
         return Batch(writer, self.version().last_batches.get(writer, -1) + 1)
@@ -169,36 +190,47 @@ class FolderTable(Table):
         if batch and self.has_batch(batch):
             return 0
         version = self.version()
-        return self._commit(version, df, self._definition(version, df), len(version.parts), batch)
+        return self._commit(version, df, self._definition(version, df), version.number, batch)
 
     def truncate_reload(self, df: DataFrame) -> int:
         version = self.version()
-        return self._commit(version, df, self._definition(version, df), kept_parts=0)
+        return self._commit(version, df, self._definition(version, df), parent=0)
 
     def rewrite(self, first_part: int, change: Callable[[DataFrame], DataFrame]) -> None:
         """Replace the parts from `first_part` on by a single one, made from their rows by `change`."""
-        version = self.version()
-        self._commit(version, change(self.read_version(version, first_part)), version.definition, first_part)
+        parts = self.parts()[first_part:]
+        self._commit(parts[-1], change(self.read_parts(parts)), parts[-1].definition, parts[0].parent)
 
     def unused_folders(self) -> list[str]:
         """The data folders that only earlier versions or failed loads used, for their owner to remove."""
-        in_use = self.version().parts
+        in_use = {version.part for version in self.parts()}
         return [f"{self.path}/data/{name}" for name in self._files.names(f"{self.path}/data/*") if name not in in_use]
 
+    def _version_file(self, number: int) -> str:
+        return f"{self.path}/versions/{number:012d}.json"
+
+    def _numbered(self, number: int) -> Version:
+        return Version(**json.loads(self._files.read_text(self._version_file(number)))) if number else _NO_TABLE
+
     def _definition(self, version: Version, df: DataFrame) -> StructType:
         return version.definition if version.number else df.schema.toNullable()
 
     def _commit(
-        self, previous: Version, df: DataFrame, definition: StructType, kept_parts: int, batch: Batch | None = None
+        self, previous: Version, df: DataFrame, definition: StructType, parent: int, batch: Batch | None = None
     ) -> int:
         part = uuid4().hex
         folder = f"{self.path}/data/{part}"
         n_rows = _write_counted(self._conform(df, definition), lambda writer: writer.parquet(folder))
-        version = Version(
-            number=previous.number + 1,
-            schema=definition.jsonValue(),
-            parts={**dict(list(previous.parts.items())[:kept_parts]), part: self._files.size(folder)},
-            last_batches=previous.last_batches | ({batch.writer: batch.number} if batch else {}),
-        )
-        self._files.publish_text(f"{self.path}/versions/{version.number:012d}.json", json.dumps(asdict(version)))
+        batches = previous.last_batches | ({batch.writer: batch.number} if batch else {})
+        version = Version(previous.number + 1, parent, part, self._files.size(folder), definition.jsonValue(), batches)
+        self._files.publish_text(self._version_file(version.number), json.dumps(asdict(version)))
+        if parent < previous.number:
+            self._retire_parts_after(parent)
+        _written[self.path][version.number] = folder
         return n_rows
+
+    def _retire_parts_after(self, parent: int) -> None:
+        for folder in _replaced.get(self.path, []):
+            self._files.remove(folder)
+        own = _written[self.path]
+        _replaced[self.path] = [own.pop(number) for number in list(own) if number > parent]

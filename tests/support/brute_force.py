@@ -10,10 +10,8 @@ from itertools import pairwise, permutations
 
 import numpy as np
 
-from reelwright.plans.metadata import LIST_LITERAL_COLUMNS
-from reelwright.plans.rules import ALTERNATE_TITLE_KEYS, CATALOG_COLUMNS, SPELLINGS
-from reelwright.sources.datasets import METADATA_COLUMNS
 from tests.support import plain_rules as plain
+from tests.support.names import ALTERNATE_TITLE_KEYS, CATALOG_COLUMNS, LIST_LITERAL_COLUMNS, METADATA_COLUMNS, SPELLINGS
 from tests.support.plain_rules import all_pages, film_records, first_records, grouped, joined, json_type, pairs, texts
 
 EXPECTED = {
@@ -95,18 +93,21 @@ def parse_running_times(data):
     return [{**page, "running_text": joined(page["running_text"])} for page in all_pages(data)]
 
 
+def _harmonized(page):
+    standard = {key: name for name, keys in SPELLINGS.items() for key in keys}
+    fields = {key: value for key, value in page["fields"].items() if key not in (*standard, *ALTERNATE_TITLE_KEYS)}
+    for key in page["fields"].keys() & standard:
+        fields[SPELLINGS[standard[key]][-1]] = plain.spelled(page["fields"], standard[key])
+    if titles := {key: value for key, value in page["fields"].items() if key in ALTERNATE_TITLE_KEYS}:
+        fields["alt_titles"] = titles
+    return {**fields, "imdb_id": page["imdb_id"]}
+
+
 @expected
 def prune_sparse_fields(data):
     filled, n_rows = Counter(), len(first_records(data))
-    standard = {key: name for name, keys in SPELLINGS.items() for key in keys}
     for page in first_records(data):
-        fields = {key: value for key, value in page["fields"].items() if key not in (*standard, *ALTERNATE_TITLE_KEYS)}
-        for key in page["fields"]:
-            if key in standard:
-                fields[SPELLINGS[standard[key]][-1]] = plain.spelled(page["fields"], standard[key])
-            elif key in ALTERNATE_TITLE_KEYS:
-                fields["alt_titles"] = True
-        for key, value in {**fields, "imdb_id": page["imdb_id"]}.items():
+        for key, value in _harmonized(page).items():
             filled[key] += value is not None
     return [(key, n_rows, n_rows - n, 10 * (n_rows - n) < 9 * n_rows) for key, n in filled.items()]
 
@@ -214,6 +215,27 @@ def constant_columns(data):
         yield (name, True, *values) if len(values) == 1 else (name, False, None)
 
 
+def _hashable(value):
+    if isinstance(value, dict):
+        return frozenset((key, _hashable(member)) for key, member in value.items())
+    return json_type(value), tuple(map(_hashable, value)) if isinstance(value, list) else value
+
+
+@expected
+def merged_constant_columns(data):
+    consumed = {"imdb_id", "imdb_link", "url", "title", "Language", "Starring", "Cinematography", "Based on"}
+    consumed |= {"Box office", *(keys[-1] for keys in SPELLINGS.values())} - {"Release date"}
+    columns = {("metadata", "video"): [pair["video"] == "True" for pair in pairs(data)]}
+    for name in CATALOG_COLUMNS:
+        values = [pair[name] for pair in pairs(data)]
+        columns["catalog", name] = [value and round(value, 3) for value in values] if name in plain.RIVALS else values
+    for name, _, _, kept in prune_sparse_fields(data):
+        if kept and name not in consumed:
+            columns["infobox", name] = [_harmonized(pair["page"]).get(name) for pair in pairs(data)]
+    counts = {column: len(set(map(_hashable, values))) for column, values in columns.items()}
+    return [(*column, count, count == 1) for column, count in counts.items()]
+
+
 def _quantity_texts(data, name):
     found = ((page, joined(plain.quantity_values(page["fields"])[name])) for page in first_records(data))
     return [(page["rec_pos"], raw) for page, raw in found if raw is not None]

@@ -5,7 +5,7 @@ import io
 import json
 from datetime import datetime
 
-from reelwright.sources.datasets import METADATA_COLUMNS
+from tests.support.names import METADATA_COLUMNS
 
 MONEY_TEXTS = [
     "$21.5 million", "US$ 1.5 Billion", "$3 millon", "$3\xa0million", "$12,345,678", "$10–12 million",

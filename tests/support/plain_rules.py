@@ -10,8 +10,7 @@ from collections import defaultdict
 from datetime import date
 from functools import cache
 
-from reelwright.plans.rules import SPELLINGS
-from reelwright.sources.datasets import METADATA_COLUMNS
+from tests.support.names import METADATA_COLUMNS, SPELLINGS
 
 SCALED = r"\$\s*([0-9]+\.?[0-9]*)\s*([mb])illi?on"
 GROUPED = r"\$\s*([0-9]{1,3}(?:[,.][0-9]{3})+)(?!\s[mb]illion)"

@@ -4,12 +4,12 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from reelwright.filesystem import FileSystem
+from reelwright.functions.json_values import as_texts, json_type
+from reelwright.operators.records import explode_fields
 from reelwright.plans import deliveries
 from reelwright.sources import csv_files, json_files
 from reelwright.sources.datasets import RATING_HEADER, RATING_SCHEMA
 from reelwright.sources.tables import FolderTable
-from reelwright.statements import sql_statements
 from tests.support import plain_rules
 from tests.support.compare import assert_same_rows
 
@@ -21,7 +21,7 @@ def test_free_text_survives_writing_and_reading_csv(spark, tmp_path):
     values = [*punctuation, " a ", "NA", "null", "😀" * 20_000, None]
     rows = [(first, second) for first in values for second in values]
     csv_files.write_csv(spark.createDataFrame(rows, TWO_TEXTS), str(tmp_path / "csv"))
-    scanned = csv_files.scan_csv_dirty(spark, str(tmp_path / "csv"), StructType.fromDDL(TWO_TEXTS), crlf=False)
+    scanned = csv_files.scan_csv_dirty(spark, str(tmp_path / "csv"), StructType.fromDDL(TWO_TEXTS))
     assert_same_rows(scanned.select("a", "b"), rows)
 
 
@@ -61,7 +61,28 @@ def test_unreadable_json_files_are_reported(spark, films, tmp_path):
     assert_same_rows(FolderTable(spark, str(tmp_path), "unreadable_infobox_files").read(), damaged)
 
 
-def test_deliveries_can_be_unpacked_where_the_file_system_is_not_mounted(spark, films, monkeypatch):
-    monkeypatch.setattr(FileSystem, "mounted_path", lambda self, path: None)
-    expected = films.query(sql_statements()["scan_rating_files"])
-    assert_same_rows(deliveries.scan_rating_files(spark, films.path), expected)
+def test_an_empty_first_line_a_stray_quote_and_very_many_fields_lose_no_record(spark, tmp_path):
+    # All three faults are made up for the test.
+    (tmp_path / "odd.csv").write_text(f'\nFalse,a\n5" tall,b\r\nwide,c{",x" * 21_000},"\n"\nlast')
+    scanned = csv_files.scan_csv_dirty(spark, str(tmp_path), StructType.fromDDL(TWO_TEXTS))
+    expected = [(0, "False", "a"), (1, '5" tall', "b"), (2, "wide", "c"), (3, "last", None)]
+    assert_same_rows(scanned.drop("file"), expected)
+
+
+def test_files_with_different_headers_are_refused(spark, tmp_path):
+    (tmp_path / "one.csv").write_text("\ufeffa,b\r\n1,2\r\n")
+    (tmp_path / "two.csv").write_text("a,b\n3,4\n")
+    assert_same_rows(csv_files.scan_csv_dirty(spark, str(tmp_path)).select("a", "b"), [("1", "2"), ("3", "4")])
+    (tmp_path / "two.csv").write_text("b,a\n3,4\n")
+    with pytest.raises(Exception, match="another header"):
+        csv_files.scan_csv_dirty(spark, str(tmp_path)).collect()
+
+
+def test_json_files_keep_their_types_and_cannot_forge_their_end(spark, tmp_path):
+    # The second file is deliberately corrupted for the test.
+    (tmp_path / "sound.json").write_text('["{}", {"n": 1e400, "list": [1e400, "x"], "a": 1, "a": null}]')
+    (tmp_path / "forged.json").write_text('[{"a":1}],null]')
+    records, damaged = json_files.scan_json_records(spark, str(tmp_path))
+    fields = explode_fields(records).select("record_no", "field", json_type(F.col("value")), as_texts(F.col("value")))
+    assert_same_rows(fields, [(1, "n", "number", None), (1, "list", "list", ["x"]), (1, "a", "null", None)])
+    assert [row.file.rpartition("/")[2] for row in damaged.collect()] == ["forged.json"]

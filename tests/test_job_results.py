@@ -1,15 +1,18 @@
 """Every job with an exact result, against its SQL statement or its brute-force version."""
 
+import json
+
 import pytest
 
 from reelwright.jobs import all_jobs
 from reelwright.statements import sql_statements
 from tests.support.brute_force import EXPECTED
 from tests.support.compare import assert_same_rows
+from tests.support.odd_rows import page
+from tests.support.tables import write_dataset
 
 JOBS, STATEMENTS = all_jobs(), sql_statements()
-# The embedded database cannot store the NaN ratings among the odd rows; it has a test of its own.
-EXACT_JOBS = sorted({*STATEMENTS, *EXPECTED} - {"database_load"})
+EXACT_JOBS = sorted({*STATEMENTS, *EXPECTED})
 JOBS_WITH_A_LARGE_PATH = (
     "append_rating_files", "catalog_with_ratings", "describe_measures", "director_track_record", "film_credits",
     "film_identity_clusters", "film_rating_stats", "genre_decade_finance", "metadata_history", "repair_split_rows",
@@ -40,3 +43,9 @@ def test_result_on_empty_tables(spark, no_films, name):
         check(spark, name, no_films)
     else:
         assert_same_rows(JOBS[name](spark, no_films.path), [(None, 0, 0)] if name == "approx_raters_per_film" else [])
+
+
+def test_ranks_where_whole_troupes_meet_again(spark, tmp_path):
+    casts = ["abcdefx", "abcdefy", "abcdez", "abcx", "fxy"]
+    pages = [json.dumps(page(number, Starring=list(cast))) for number, cast in enumerate(casts)]
+    check(spark, "performer_rank", write_dataset(tmp_path, infoboxes=enumerate(pages)))

@@ -1,6 +1,7 @@
 """What the jobs store, and how they behave when they fail, are stopped or run again."""
 
 import json
+import math
 import re
 from collections import Counter
 from datetime import date, datetime
@@ -9,15 +10,18 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelwright import cli
+from reelwright.operators import columns
 from reelwright.operators.normalize import UnreadableValueError
-from reelwright.plans import catalog, deliveries, infoboxes, loads, ratings, updates
+from reelwright.plans import audits, catalog, deliveries, infoboxes, loads, ratings, updates
 from reelwright.sources.datasets import read_table
+from reelwright.sources.jdbc import BatchedJdbcTable, Database
 from reelwright.sources.tables import FolderTable, TableExistsError
 from reelwright.statements import sql_statements
+from reelwright.streaming.batch_loads import load_ratings_csv
 from tests.support import brute_force, plain_rules
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.failures import stopped_at
-from tests.support.odd_rows import ODD_ROWS, csv_body, film, page
+from tests.support.odd_rows import csv_body, film, page
 from tests.support.tables import write_dataset
 
 RATING = (1, 7_000_000_001, 4.5, 86_401)
@@ -55,10 +59,27 @@ def test_a_second_first_load_changes_neither_table(spark, tmp_path):
     assert_same_rows(stored(spark, tmp_path, "ratings"), [RATING])
 
 
-def test_odd_rows_come_back_from_the_database_unchanged(spark, tmp_path):
-    storable = [row for row in ODD_ROWS["ratings"] if row[2] is None or abs(row[2]) < 100]
-    data = write_dataset(tmp_path, **{**ODD_ROWS, "ratings": storable})
-    assert_same_rows(loads.database_load(spark, data.path), brute_force.database_load(data))
+def test_a_database_load_in_batches_survives_failures_on_both_sides_of_a_commit(spark, tmp_path, monkeypatch):
+    odd = [math.nan, math.inf, -math.inf, -0.0, 5e-324, 1e308, None]
+    rows = [*((2**63 - 1, -(2**63), rating, 0) for rating in odd), (None,) * 4, RATING, RATING]
+    csv_path, database = str(tmp_path / "csv"), Database.embedded(spark)
+    loads.export_ratings(spark, write_dataset(tmp_path, ratings=rows).path, csv_path)
+
+    def load(folder, **options):
+        return load_ratings_csv(spark, csv_path, database, str(tmp_path / folder), batch_rows=3, **options)
+
+    assert load("first", max_batches=1).count() == 3
+    with stopped_at("database_progress"):
+        load("first")
+    commit = BatchedJdbcTable._in_one_transaction
+    with monkeypatch.context() as patches, pytest.raises(Exception, match="NOT_SQL"):
+        patches.setattr(BatchedJdbcTable, "_in_one_transaction", lambda table, move, _: commit(table, move, "NOT_SQL"))
+        load("first")
+    load("first")
+    assert sorted(map(repr, map(tuple, load("first").read().collect()))) == sorted(map(repr, rows))
+    assert_same_rows(stored(spark, tmp_path / "first", "database_progress").select("total_loaded"), zip([3, 6, 9, 10]))
+    assert_same_rows(stored(spark, tmp_path / "first" / "database_progress", "errors").select("batch_no"), [(2,)])
+    assert load("second", max_batches=1).count() == 3
 
 
 def test_the_command_line_loads_source_files_twice_and_runs_jobs(spark, tmp_path, capsys):
@@ -158,3 +179,32 @@ def test_the_wide_table_has_every_record_and_key(spark, films, tmp_path):
     wide = stored(spark, tmp_path, "wide_infoboxes")
     assert wide.count() == len(films.rows("infoboxes"))
     assert len({name.lower() for name in wide.columns if re.fullmatch(r"\w+", name, re.ASCII)}) == len(filled) + 1
+
+
+def test_a_cross_table_of_over_ten_thousand_ratings_is_stored_in_groups(spark, tmp_path):
+    data = write_dataset(tmp_path / "data", ratings=[(1, number % 3, number / 8, 0) for number in range(10_001)])
+    cells = ratings.rating_crosstab(spark, data.path, str(tmp_path))
+    assert_same_rows(cells, [(number % 3, number / 8, number + 1, 1) for number in range(10_001)])
+    assert rows_of(stored(spark, tmp_path, "rating_crosstab_11")) == [{"movie_id": 1, "rating_1250_0": 1}]
+
+
+def test_more_keys_than_one_table_holds_are_stored_in_groups(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(columns, "GROUP_WIDTH", 2)
+    monkeypatch.setattr(columns, "MAX_TABLE_WIDTH", 2)
+    data = write_dataset(tmp_path / "data", infoboxes=[(0, '{"A": 1, "B": 2, "a": 3, "b": null, "c": 5}'), (1, "[]")])
+    report = infoboxes.widen_records(spark, data.path, str(tmp_path)).drop("column_type")
+    assert_same_rows(report, [("A", "a", 1), ("B", "b", 1), ("a", "g2__a", 1), ("b", "g2__b", 0), ("c", "g3__c", 1)])
+    assert_same_rows(stored(spark, tmp_path, "wide_infoboxes_3"), [(0, "5"), (1, None)])
+
+
+def test_merged_columns_compare_json_values_by_what_they_mean(spark, tmp_path):
+    fields = [
+        '"same": {"a": [1, 100, 0.5, 0], "b": "1.0"}, "kind": "x", "order": [1, 2], "gap": null, "digits": "1.0"',
+        '"same": {"b": "1.0", "a": [1.0, 1e2, 5e-1, -0e0]}, "kind": ["x"], "order": [2, 1], "digits": "1"',
+        '"gap": "only on a page without metadata"',
+    ]
+    pages = [(number, f"{json.dumps(page(number))[:-1]}, {extra}}}") for number, extra in enumerate(fields)]
+    data = write_dataset(tmp_path, infoboxes=pages, film_metadata=[{"row_pos": at, **film(at)} for at in (0, 1)])
+    found = audits.merged_constant_columns(spark, data.path).filter("origin = 'infobox'")
+    expected = {"same": 1, "kind": 2, "order": 2, "gap": 1, "digits": 2, "year": 1}
+    assert dict(found.select("column_name", "n_values").collect()) == expected

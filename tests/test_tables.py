@@ -6,9 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelwright import scratch
+from reelwright.filesystem import FileSystem
 from reelwright.operators import skew
 from reelwright.operators.reshape import literal_table
-from reelwright.sources import keyed
+from reelwright.sources import jdbc, keyed, tables
 from reelwright.sources.audit import LoadLog, LoadMode, RowCountError
 from reelwright.sources.jdbc import Database, JdbcTable
 from reelwright.sources.keyed import KeyedTable
@@ -95,7 +96,7 @@ def test_upserts_and_deletes_survive_compaction(spark, folder_table, monkeypatch
         changes = [(step % 3 or None, step, False), (10 + step // 2, step, step % 4 == 1)]
         table.merge(literal_table(spark, changes, "key int, value int, gone boolean"))
         expected |= {key: (value, gone) for key, value, gone in changes}
-        assert len(folder_table.version().parts) <= 4
+        assert len(folder_table.parts()) <= 4
 
     current = [(key, value) for key, (value, gone) in expected.items() if not gone]
     assert_same_rows(table.read(), current)
@@ -103,10 +104,51 @@ def test_upserts_and_deletes_survive_compaction(spark, folder_table, monkeypatch
     assert_same_rows(table.read(), current)
     assert_same_rows(table.read(only=literal_table(spark, [(1,), (10,)], "key int")), [(1, 7)])
     table.compact()
-    assert len(folder_table.version().parts) == 1
+    assert len(folder_table.parts()) == 1
     assert_same_rows(table.read(), current)
 
 
+def test_a_commit_costs_the_same_however_many_came_before(spark, folder_table, monkeypatch):
+    exists, lookups, costs = FileSystem.exists, [], []
+    monkeypatch.setattr(FileSystem, "exists", lambda files, path: lookups.append(path) or exists(files, path))
+    monkeypatch.delattr(FileSystem, "names")
+    for _ in range(9):
+        lookups.clear()
+        folder_table.append(spark.range(1))
+        costs.append(len(lookups))
+    assert len(set(costs[1:])) == 1
+    assert len({file.stat().st_size for file in Path(folder_table.path).glob("versions/*.json")}) == 1
+    assert FolderTable(spark, str(Path(folder_table.path).parent), "target").count() == 9
+
+
+def test_a_table_frees_the_rows_that_this_process_wrote_and_replaced_twice(spark, folder_table):
+    folder_table.replace(spark.range(1))
+    # From here on, that load counts as another process's.
+    del tables._written[folder_table.path]
+    views = [folder_table.read()]
+    for size in (2, 3, 4, 5):
+        folder_table.truncate_reload(spark.range(size))
+        views.append(folder_table.read())
+    assert len(folder_table.unused_folders()) == 2
+    assert [view.count() for view in (views[0], *views[-2:])] == [1, 4, 5]
+
+
+@pytest.mark.parametrize(("state", "is_missing"), [("42P01", True), ("42X05", True), ("42501", False), (None, False)])
+def test_only_an_unknown_table_counts_as_missing(state, is_missing):
+    error = SimpleNamespace(java_exception=SimpleNamespace(getSQLState=lambda: state))
+    assert jdbc._is_missing_table(error) == is_missing
+
+
+def test_only_tables_from_scratch_space_are_released(spark, folder_table):
+    folder_table.replace(spark.range(1))
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.glob("*/*"))
+    stages = scratch.materialize(spark.range(1)), scratch.checkpoint_with(spark.range(1), n=F.count("*"))[0]
+    assert len(set(shared.glob("*/*")) - before) == 2
+    scratch.release(*stages, folder_table.read())
+    assert set(shared.glob("*/*")) == before and folder_table.count() == 1
+
+
 def test_intermediate_tables_go_to_the_shared_folder(spark):
     (file, *_) = scratch.materialize(spark.range(1)).inputFiles()
     assert spark.conf.get("spark.checkpoint.dir") in file
