@@ -10,7 +10,7 @@ from reelwright.operators.normalize import epoch_to_timestamp
 from reelwright.operators.reshape import literal_table
 from reelwright.operators.skew import HotKeys, add_totals, lookup_join
 from reelwright.plans.rules import HIGHEST_RATING, LOWEST_RATING, RATING_LEVELS
-from reelwright.scratch import cached, materialize, new_path, output_folder
+from reelwright.scratch import cached, materialize, output_folder
 from reelwright.sources.datasets import RATING_COLUMNS, read_table
 from reelwright.sources.tables import FolderTable, Table
 
@@ -98,15 +98,16 @@ def rating_crosstab(spark: SparkSession, data_dir: str, out_dir: str | None = No
     """
     folder = output_folder(spark, out_dir)
     counts = materialize(group_count(read_ratings(spark, data_dir), ["movie_id", "rating"], counted="user_id"))
-    numbers, n_columns = FolderTable(spark, new_path(spark, "columns"), "ratings"), 0
+    numbers, n_columns = None, 0
     for group_no, group in enumerate(column_groups(counts.select("rating").distinct(), "rating"), 1):
         values = [row.rating for row in group]
         cells = counts.filter(F.col("rating").between(values[0], values[-1])) if values else counts
         wide = prefix_columns(pivot_counts(cells, "movie_id", "rating", values), "rating_", skip=["movie_id"])
         FolderTable(spark, folder, group_name("rating_crosstab", group_no)).replace(wide)
-        numbers.append(literal_table(spark, list(enumerate(values, n_columns + 1)), "column_no int, rating double"))
+        own_numbers = literal_table(spark, list(enumerate(values, n_columns + 1)), "column_no int, rating double")
+        numbers = own_numbers if numbers is None else materialize(numbers.union(own_numbers))
         n_columns += len(values)
-    numbered = lookup_join(counts, numbers.read(), ["rating"])
+    numbered = lookup_join(counts, numbers, ["rating"])
     return numbered.select("movie_id", "rating", "column_no", F.col("count").alias("n_ratings"))
 
 
