@@ -10,6 +10,9 @@ from reelwright.scratch import materialize
 # The version is a hash of the text. It tells apart the rows that repeat an id with another text.
 IDENTITY = ["doc_id", "version"]
 
+# Up to this many identities, at 16 bytes each, are broadcast; beyond it they are joined by shuffle.
+MAX_BROADCAST_IDENTITIES = 1_000_000
+
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _DRAWS = 2**53
 
@@ -23,6 +26,12 @@ def identified_texts(docs: DataFrame, id_column: str, text: str) -> DataFrame:
     return docs.select(*identity(id_column, text), text_of(text).alias("text")).filter("doc_id IS NOT NULL")
 
 
+def select_documents(rows: DataFrame, identities: DataFrame, how: str) -> DataFrame:
+    """Semi or anti join to a stored list of `IDENTITY`. Unless that list is long, the wide rows stay where they are."""
+    is_short = identities.count() <= MAX_BROADCAST_IDENTITIES
+    return rows.join(F.broadcast(identities) if is_short else identities, IDENTITY, how)
+
+
 def store(df: DataFrame) -> DataFrame:
     """`materialize` a table and have Spark delete the shuffle files that led to it, which can be many times larger."""
     settings = df.sparkSession.conf

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from reelwright.llm.batches import lists, records, sliced_udf, with_fields
-from reelwright.llm.corpus import IDENTITY, identified_texts, identity, store
+from reelwright.llm.corpus import IDENTITY, identified_texts, identity, select_documents, store
 from reelwright.llm.links import CROWD, verified_links
 from reelwright.llm.words import Words, sorted_distinct
 from reelwright.operators.columns import named
@@ -77,12 +77,13 @@ def _merge_and_screen(texts: DataFrame, ngram: int, threshold: Fraction) -> tupl
     set_ids = firsts.select("digest", F.col("doc_id").alias("set_id"))
     members = store(documents.join(set_ids, "digest", "left").drop("digest"))
 
-    shingles = described.join(firsts, IDENTITY, "semi").select("doc_id", F.explode("items").alias("item"))
+    copies = store(described.select(*IDENTITY).join(firsts, IDENTITY, "anti"))
+    shingles = select_documents(described, copies, "anti").select("doc_id", F.explode("items").alias("item"))
     holders = shingles.groupBy("item").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("n_holders"))
     private = holders.filter("n_holders = 1").groupBy("doc_id").agg(F.count("*").alias("n_private"))
     may_link = F.col("size") - F.zeroifnull("n_private") >= _least_overlap(threshold)
     unsettled = store(firsts.join(private, "doc_id", "left").filter(may_link).select(*IDENTITY))
-    release(described, documents, firsts)
+    release(described, documents, firsts, copies)
     return members, unsettled
 
 
@@ -144,7 +145,7 @@ def _join(
     if not 0 < exact <= 1:
         raise ValueError("The threshold must be above 0 and at most 1.")
     members, unsettled = _merge_and_screen(texts, ngram, exact)
-    sets = _ranked_sets(texts.join(unsettled, IDENTITY, "semi").dropDuplicates(IDENTITY), ngram, exact)
+    sets = _ranked_sets(select_documents(texts, unsettled, "semi").dropDuplicates(IDENTITY), ngram, exact)
     postings = _postings(sets, cheapest_boundary(sets) if boundary is None else boundary, exact)
     links = verified_links(sets, postings, exact, every_link)
     release(unsettled, sets)
