@@ -99,6 +99,12 @@ def bytes_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def code_points_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Like `bytes_of`, in code points."""
+    points = np.frombuffer(str(bytes_of(texts)[0], "utf-8").encode("utf-32-le"), np.uint32)
+    return points, offsets_of(pc.utf8_length(texts).fill_null(0).to_numpy())
+
+
 def distinct_runs(data: np.ndarray, offsets: np.ndarray) -> tuple[pa.Array, np.ndarray]:
     """Cut `data` at `offsets`. Returns the distinct runs as binary values, and each run's index among them."""
     buffers = [None, pa.py_buffer(offsets * data.itemsize), pa.py_buffer(data)]

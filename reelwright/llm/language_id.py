@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from reelwright.llm.batches import (
     SLICE_BYTES,
     bytes_of,
+    code_points_of,
     distinct_runs,
     lists,
     offsets_of,
@@ -98,8 +99,7 @@ class _ScriptWords:
     """The runs of letters of one script in a batch of texts. Each distinct run, or form, is analysed once."""
 
     def __init__(self, alphabet: _Alphabet, texts: pa.Array):
-        points = np.frombuffer("".join(texts.drop_null().to_pylist()).encode("utf-32-le"), np.uint32)
-        self.text_offsets = offsets_of(pc.utf8_length(texts).fill_null(0).to_numpy())
+        points, self.text_offsets = code_points_of(texts)
         scripts = alphabet.scripts.take(points, mode="clip")
         self.starts, self.ends = runs(scripts, self.text_offsets)
         self.bounds = np.searchsorted(self.starts, self.text_offsets)

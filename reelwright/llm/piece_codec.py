@@ -1,8 +1,8 @@
 """Encoding texts as SentencePiece ids, by a Viterbi search that words with a common prefix share; and decoding."""
 
-from array import array
 from collections.abc import Iterable
 from functools import partial
+from operator import eq
 
 import numpy as np
 import pyarrow as pa
@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from reelwright.llm.batches import lists, records, sliced_udf, text_of, with_fields
-from reelwright.llm.pieces import BEFORE, COUNT, IDS, ROOT, PieceModel
+from reelwright.llm.pieces import COUNT, ROOT, PieceModel
 from reelwright.operators.columns import named
 
 # The larger a slice of text, the more of its words are repeats or share prefixes.
@@ -24,25 +24,20 @@ def encode_sorted_words(model: PieceModel, words: Iterable[str]) -> pa.Array:
     Sorted words are the leaves of their trie in depth-first order. So the search keeps only its path from the
     root: for each word it climbs to the prefix shared with the last, and computes forward scores from there down.
     """
-    path, last, extend = [ROOT], "", model.extend
-    counts, ids = array("i"), array("i")
+    path, last, extend = [ROOT], "", model.lattice.extend
+    counts, backwards = [], []
     for word in words:
-        shared = 0
-        for char, last_char in zip(word, last):
-            if char != last_char:
-                break
-            shared += 1
+        shared = [*map(eq, word, last), False].index(False)
         del path[shared + 1 :]
-        for char in word[shared:]:
-            path.append(extend(path, char))
+        extend(path, word[shared:])
 
-        node, last, backwards = path[-1], word, []
+        node, last = path[-1], word
         counts.append(node[COUNT])
-        while node[BEFORE]:
-            backwards += node[IDS][::-1]
-            node = node[BEFORE]
-        ids.fromlist(backwards[::-1])
-    return lists(np.asarray(counts), np.asarray(ids))
+        while node:
+            _, _, _, ids, node, _ = node
+            backwards += ids
+    sizes = np.array(counts, np.int64)
+    return lists(sizes[::-1], np.array(backwards[::-1], np.int32)).take(np.arange(len(sizes))[::-1])
 
 
 def _encode(model: PieceModel, texts: pa.Array) -> pa.Array:

@@ -2,9 +2,10 @@
 
 import math
 import os
-from collections.abc import Callable, Hashable
+from collections import defaultdict
 from functools import cached_property
-from itertools import pairwise
+from itertools import repeat
+from operator import add
 from pathlib import Path
 
 import numpy as np
@@ -17,28 +18,16 @@ DEFAULT_MODEL_FILE = "piece_bpe_32k.model"
 SPACE_MARK = "▁"
 # SentencePiece scores an unknown character this far below its worst piece.
 _UNKNOWN_PENALTY = 10.0
+# At most about this many results of each kind are remembered.
 _MEMO_ENTRIES = 300_000
 
-# The best way to cut a prefix into pieces. It holds the forward score, the last piece, the number of tokens, the
-# last piece's token ids, the node before that piece, and the longest end of the prefix with which a piece begins.
+# The best way to cut a prefix into pieces. It holds the forward score, the last piece, the number of tokens, the last
+# piece's token ids backwards, the node before that piece, and the longest end of the prefix with which a piece begins.
 Node = tuple[float, str, int, tuple[int, ...], tuple | None, str]
-SCORE, PIECE, COUNT, IDS, BEFORE, TAIL = range(6)
+COUNT = 2
 ROOT: Node = (0.0, "", 0, (), None, "")
 
 
-class _Memo(dict):
-    """The results of a function, all forgotten whenever there are too many."""
-
-    def __init__(self, function: Callable):
-        self._function = function
-
-    def __missing__(self, key: Hashable):
-        if len(self) >= _MEMO_ENTRIES:
-            self.clear()
-        value = self[key] = self._function(key)
-        return value
-
-
 class PieceModel:
     """The pieces and scores of a unigram or BPE model, from the bytes of its file.
 
@@ -56,21 +45,21 @@ class PieceModel:
         if any(piece.type in (kinds.USER_DEFINED, kinds.UNUSED) for piece in proto.pieces):
             raise ValueError("Models with user-defined or unused pieces are not supported.")
         self._serialized = serialized
-        self._is_bpe = training.model_type == training.BPE
-        self._scores, self._ids, self._byte_ids, self.surfaces = {}, {}, {}, []
+        self.is_bpe = training.model_type == training.BPE
+        self.scores, self.ids, self.byte_ids, self.surfaces = {}, {}, {}, []
         for number, piece in enumerate(proto.pieces):
             surface = b""
             if piece.type == kinds.NORMAL:
-                self._scores[piece.piece], self._ids[piece.piece] = piece.score, number
+                self.scores[piece.piece], self.ids[piece.piece] = piece.score, number
                 surface = piece.piece.replace(SPACE_MARK, " ").encode()
             elif piece.type == kinds.BYTE:
                 surface = bytes.fromhex(piece.piece.removeprefix("<0x").removesuffix(">"))
-                self._byte_ids[surface[0]] = number
+                self.byte_ids[surface[0]] = number
             elif piece.type == kinds.UNKNOWN:
-                self._unknown_ids, surface = (number,), training.unk_surface.encode()
+                self.unknown_id, surface = number, training.unk_surface.encode()
             self.surfaces.append(surface)
         self.adds_leading_space = proto.normalizer_spec.add_dummy_prefix
-        self._splits_at_marks = not any(SPACE_MARK in piece.lstrip(SPACE_MARK) for piece in self._scores)
+        self._splits_at_marks = not any(SPACE_MARK in piece.lstrip(SPACE_MARK) for piece in self.scores)
 
     @classmethod
     def load(cls, path: str | None = None) -> "PieceModel":
@@ -98,48 +87,75 @@ class PieceModel:
         distinct, indices = distinct_runs(data, offsets)
         return distinct.cast(pa.large_string()), indices, np.searchsorted(offsets, text_offsets)
 
-    def extend(self, path: list[Node], char: str) -> Node:
-        """The node of a prefix plus one character, given the nodes from `ROOT` down to that prefix."""
-        tail, edges = self._moves[path[-1][TAIL] + char]
-        may_follow, best = self._may_follow, -math.inf
-        for back, piece, score, ids in edges:
-            before = path[back]
-            if before[SCORE] + score > best and may_follow[before[PIECE], piece]:
-                best, best_piece, best_ids, best_before = before[SCORE] + score, piece, ids, before
-        if best_ids is self._unknown_ids and not best_before[PIECE] and len(path) > 1:
-            # Without byte pieces, a run of unknown characters is one token.
-            best_ids = ()
-        return best, best_piece, best_before[COUNT] + len(best_ids), best_ids, best_before, tail
+    @cached_property
+    def lattice(self) -> "Lattice":
+        return Lattice(self)
 
     @cached_property
     def _normalizer(self) -> SentencePieceProcessor:
         return SentencePieceProcessor(model_proto=self._serialized)
 
-    @cached_property
-    def _moves(self) -> _Memo:
-        """For a tail plus a character: the next tail, and the pieces that end there. An unknown one is empty."""
-        stems = {piece[:length] for piece in self._scores for length in range(1, len(piece))}
-        unknown_score = min(self._scores.values()) - _UNKNOWN_PENALTY
-
-        def move(text: str) -> tuple[str, list[tuple]]:
-            ends = [text[start:] for start in range(len(text))]
-            edges = [(-len(end), end, self._scores[end], (self._ids[end],)) for end in ends if end in self._scores]
-            if text[-1] not in self._scores:
-                spelled = tuple(map(self._byte_ids.get, text[-1].encode())) if self._byte_ids else self._unknown_ids
-                edges.append((-1, "", unknown_score, spelled))
-            return next((end for end in ends if end in stems), ""), edges
-
-        return _Memo(move)
 
-    @cached_property
-    def _may_follow(self) -> _Memo:
-        return _Memo(lambda pair: not self._is_bpe or self._merged("".join(pair)) == list(filter(None, pair)))
-
-    def _merged(self, text: str) -> list[str]:
-        symbols = list(text)
-        while ranks := [self._scores.get(left + right, -math.inf) for left, right in pairwise(symbols)]:
+class Lattice:
+    """The forward step of the search. What it needs to know about pieces is worked out on first use."""
+
+    def __init__(self, model: PieceModel):
+        self._scores, self._ids, self._is_bpe = model.scores, model.ids, model.is_bpe
+        self._byte_ids, self._unknown_ids = model.byte_ids, (model.unknown_id,)
+        self.unknown_score = min(model.scores.values()) - _UNKNOWN_PENALTY
+        self._stems = {piece[:length] for piece in model.scores for length in range(1, len(piece))}
+        self._forget()
+
+    def extend(self, path: list[Node], chars: str) -> None:
+        """Given the nodes from `ROOT` down to a prefix, add one for each further character."""
+        if max(self._n_pairs, len(self._moves)) > _MEMO_ENTRIES:
+            self._forget()
+        moves, is_bpe, unknown_ids, lowest, tail = self._moves, self._is_bpe, self._unknown_ids, -math.inf, path[-1][-1]
+        for char in chars:
+            tail, edges = moves.get(tail + char) or self._learn_move(tail + char)
+            best = lowest
+            for back, piece, score, ids, verdicts in edges:
+                forward, last_piece, count, _, _, _ = before = path[back]
+                is_allowed = verdicts.get(last_piece)
+                if is_allowed is None:
+                    is_allowed = verdicts[last_piece] = self.may_follow(last_piece, piece)
+                    self._n_pairs += 1
+                if is_allowed and forward + score > best:
+                    if ids is unknown_ids and count and not last_piece:
+                        # Without byte pieces, a run of unknown characters is one token.
+                        ids = ()
+                    best = forward + score
+                    node = best, piece, count + len(ids), ids, before, tail
+                    if is_bpe:
+                        # No other piece can be allowed too.
+                        break
+            path.append(node)
+
+    def _forget(self) -> None:
+        self._moves, self._verdicts, self._n_pairs = {}, defaultdict(dict), 0
+
+    def _learn_move(self, text: str) -> tuple[str, list[tuple]]:
+        """For a tail plus a character: the next tail, and the pieces that end there. An unknown one is empty."""
+        ends = [text[start:] for start in range(len(text))]
+        edges = [(-len(end), end, self._scores[end], (self._ids[end],)) for end in ends if end in self._scores]
+        if text[-1] not in self._scores:
+            spelled = tuple(map(self._byte_ids.get, text[-1].encode()[::-1])) if self._byte_ids else self._unknown_ids
+            edges.append((-1, "", self.unknown_score, spelled))
+        tail = next((end for end in ends if end in self._stems), "")
+        self._moves[text] = tail, [(*edge, self._verdicts[edge[1]]) for edge in edges]
+        return self._moves[text]
+
+    def may_follow(self, left: str, right: str) -> bool:
+        """Whether one piece may follow another, which for BPE is whether merging their characters gives both back."""
+        if not self._is_bpe or not right:
+            return True
+        symbols, n_left = list(left + right), len(left)
+        while ranks := list(map(self._scores.get, map(add, symbols, symbols[1:]), repeat(-math.inf))):
             if (best := max(ranks)) == -math.inf:
                 break
             at = ranks.index(best)
-            symbols[at : at + 2] = [symbols[at] + symbols[at + 1]]
-        return symbols
+            if at == n_left - 1:
+                return False
+            n_left -= at < n_left
+            symbols[at] += symbols.pop(at + 1)
+        return len(symbols) == 1 + bool(left)

@@ -1,60 +1,138 @@
 """Counting tokens without listing them, by dynamic programming that is shared through a trie."""
 
 import sys
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from reelwright.llm.batches import offsets_of, records, sliced_udf, text_of, with_fields
+from reelwright.llm.batches import code_points_of, offsets_of, ranges, records, sliced_udf, text_of, with_fields
 from reelwright.llm.pieces import COUNT, ROOT, PieceModel
+from reelwright.llm.words import sorted_distinct
 
-# A trie of this many nodes takes about 100 MB.
-MAX_TRIE_NODES = 400_000
-_SLICE_BYTES = 8 * 2**20
+# A longer pre-token would be nearly alone on its levels, so it is scored by a plain walk instead.
+TRIE_DEPTH = 48
+_SLICE_BYTES = 4 * 2**20
+_MAX_KNOWN_PAIRS = 2_000_000
 _ALPHABET = sys.maxunicode + 1
+# A piece that has begun on the way to a `node`: the `stem` read so far, and the best cut of the text before it.
+_BEGUN = np.dtype([("node", "i8"), ("stem", "i8"), ("forward", "f8"), ("count", "i8"), ("last_piece", "i8")])
 
 
-class CountingTrie:
-    """Pre-tokens by their prefixes. Each node holds the forward score and token count of its prefix.
+def _find(ordered: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each key is in a non-empty ascending array, and whether it is there at all."""
+    places = np.searchsorted(ordered, keys).clip(max=len(ordered) - 1)
+    return places, ordered[places] == keys
 
-    A node is computed once, when the first pre-token that passes through it is inserted. A full trie starts afresh,
-    which costs time but changes no count.
+
+class _Stems:
+    """The beginnings of all pieces, by number. Number 0 is the empty one, which also stands for an unknown piece."""
+
+    def __init__(self, model: PieceModel):
+        self._texts = sorted({piece[:length] for piece in model.scores for length in range(len(piece) + 1)})
+        numbers = {text: number for number, text in enumerate(self._texts)}
+        moves = np.array([numbers[text[:-1]] * _ALPHABET + ord(text[-1]) for text in self._texts[1:]])
+        self._moves, self._targets = np.sort(moves), np.argsort(moves) + 1
+        self.scores = np.array([model.scores.get(text, -np.inf) for text in self._texts])
+        self._judge, self._pairs, self._verdicts = model.lattice.may_follow, np.zeros(1, np.int64), np.ones(1, bool)
+
+    def advanced(self, stems: np.ndarray | int, chars: np.ndarray) -> np.ndarray:
+        """Each stem plus a character, or 0 if no piece begins that way."""
+        places, found = _find(self._moves, stems * _ALPHABET + chars)
+        return self._targets[places] * found
+
+    def may_follow(self, lefts: np.ndarray, rights: np.ndarray) -> np.ndarray:
+        if len(self._pairs) > _MAX_KNOWN_PAIRS:
+            self._pairs, self._verdicts = self._pairs[:1], self._verdicts[:1]
+        texts, pairs = self._texts, lefts << 32 | rights
+        new = sorted_distinct(pairs)
+        new = new[~_find(self._pairs, new)[1]]
+        verdicts = [self._judge(texts[pair >> 32], texts[pair % 2**32]) for pair in new.tolist()]
+        places = np.searchsorted(self._pairs, new)
+        self._pairs, self._verdicts = np.insert(self._pairs, places, new), np.insert(self._verdicts, places, verdicts)
+        return self._verdicts[np.searchsorted(self._pairs, pairs)]
+
+
+class TrieCounter:
+    """Inserts distinct pre-tokens into a trie, all of them one level at a time.
+
+    Each node gets the forward score and token count of its prefix once, however many pre-tokens pass through it.
     """
 
-    def __init__(self, model: PieceModel, max_nodes: int = MAX_TRIE_NODES):
-        self._model, self._max_nodes = model, max_nodes
-        self._nodes, self._children = [ROOT], {}
-
-    def __len__(self) -> int:
-        return len(self._children)
-
-    def insert(self, pre_token: str) -> int:
-        """Add a pre-token, and return the count at its terminal node."""
-        if len(self._nodes) > self._max_nodes:
-            self._nodes, self._children = [ROOT], {}
-        nodes, children, extend = self._nodes, self._children, self._model.extend
-        path, at = [ROOT], 0
-        for char in pre_token:
-            at = children.setdefault(at * _ALPHABET + ord(char), len(nodes))
-            if at == len(nodes):
-                nodes.append(extend(path, char))
-            path.append(nodes[at])
-        return path[-1][COUNT]
+    def __init__(self, model: PieceModel):
+        self._model = model
 
     def count(self, texts: pa.Array) -> pa.Array:
         pre_tokens, indices, bounds = self._model.marked_words(texts)
-        counts = np.fromiter(map(self.insert, pre_tokens.to_numpy(zero_copy_only=False)), np.int64)
-        return records(n_tokens=np.diff(offsets_of(counts[indices])[bounds]))
+        return records(n_tokens=np.diff(offsets_of(self.terminal_counts(pre_tokens)[indices])[bounds]))
+
+    def terminal_counts(self, pre_tokens: pa.Array) -> np.ndarray:
+        """The count at the node where each pre-token ends."""
+        chars, starts = code_points_of(pre_tokens)
+        lengths = np.diff(starts)
+        counts, unfinished = np.zeros(len(lengths), np.int64), np.flatnonzero((lengths > 0) & (lengths <= TRIE_DEPTH))
+        nodes, begun, level, depth = np.zeros_like(unfinished), np.zeros(0, _BEGUN), np.zeros(1, _BEGUN), 0
+        while len(unfinished):
+            children, nodes = np.unique(nodes * _ALPHABET + chars[starts[unfinished] + depth], return_inverse=True)
+            begun, level = self._next_level(begun, level, *np.divmod(children, _ALPHABET))
+            counts[unfinished], depth = level["count"][nodes], depth + 1
+            goes_on = lengths[unfinished] > depth
+            unfinished, nodes = unfinished[goes_on], nodes[goes_on]
+
+        for at in np.flatnonzero(lengths > TRIE_DEPTH):
+            path = [ROOT]
+            self._model.lattice.extend(path, pre_tokens[at].as_py())
+            counts[at] = path[-1][COUNT]
+        return counts
+
+    @cached_property
+    def _stems(self) -> _Stems:
+        return _Stems(self._model)
+
+    def _next_level(
+        self, begun: np.ndarray, level: np.ndarray, parents: np.ndarray, chars: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The pieces that are under way at the new nodes, and each node's best cut, as a piece about to begin."""
+        begun, n_children = np.concatenate([begun, level]), np.bincount(parents, minlength=len(level))
+        children = ranges(offsets_of(n_children)[begun["node"]], n_children[begun["node"]])
+        begun = np.repeat(begun, n_children[begun["node"]])
+        begun["node"], begun["stem"] = children, self._stems.advanced(begun["stem"], chars[children])
+        begun = begun.compress(begun["stem"] > 0)
+
+        ended = begun.compress(np.isfinite(self._stems.scores[begun["stem"]]))
+        ended = ended.compress(self._stems.may_follow(ended["last_piece"], ended["stem"]))
+        ended["forward"] += self._stems.scores[ended["stem"]]
+        ended["count"] += 1
+        cuts = np.concatenate([ended, self._unknown_pieces(level, parents, chars)])
+
+        # Longer pieces come first, and win a tie.
+        best, winners = np.full(len(chars), -np.inf), np.full(len(chars), len(cuts))
+        np.maximum.at(best, cuts["node"], cuts["forward"])
+        leading = np.flatnonzero(cuts["forward"] == best[cuts["node"]])
+        np.minimum.at(winners, cuts["node"][leading], leading)
+        level = cuts.take(winners)
+        level["last_piece"], level["stem"] = level["stem"], 0
+        return begun, level
+
+    def _unknown_pieces(self, level: np.ndarray, parents: np.ndarray, chars: np.ndarray) -> np.ndarray:
+        """A character that is no piece takes a token per UTF-8 byte or, without byte pieces, one per run."""
+        nodes = np.flatnonzero(self._stems.advanced(0, chars) == 0)
+        cuts = level.take(parents[nodes])
+        n_bytes = 1 + np.searchsorted([0x80, 0x800, 0x10000], chars[nodes], "right")
+        cuts["count"] += n_bytes if self._model.byte_ids else (cuts["last_piece"] > 0) | (cuts["count"] == 0)
+        cuts["forward"] += self._model.lattice.unknown_score
+        cuts["node"] = nodes
+        return cuts
 
 
 def count_tokens(docs: DataFrame, model: PieceModel, text: str = "text") -> DataFrame:
     """Add `n_tokens`, the length of each text's encoding without start and end marks.
 
-    Every task keeps a trie of its own, so nothing is shuffled and no word can be a hot key. A null or empty text
+    Every task builds tries of its own, so nothing is shuffled and no word can be a hot key. A null or empty text
     has 0 tokens, and a text of any length is counted whole. Among cuts with equal scores, the one with the longest
     last piece counts. Repeated rows get the same count, other columns pass through whether null or not, and an
     existing `n_tokens` is replaced.
     """
-    count = sliced_udf(CountingTrie(model).count, "struct<n_tokens: bigint>", _SLICE_BYTES)
+    count = sliced_udf(TrieCounter(model).count, "struct<n_tokens: bigint>", _SLICE_BYTES)
     return with_fields(docs, count(text_of(text)))

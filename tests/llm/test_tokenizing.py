@@ -12,13 +12,13 @@ from sentencepiece import SentencePieceProcessor
 from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 
 from reelwright.llm.piece_codec import decode, encode, encode_sorted_words
-from reelwright.llm.pieces import DEFAULT_MODEL_FILE, PieceModel
+from reelwright.llm.pieces import DEFAULT_MODEL_FILE, Lattice, PieceModel
 from reelwright.llm.queries import document_token_counts, encoded_documents
-from reelwright.llm.token_counts import CountingTrie, count_tokens
+from reelwright.llm.token_counts import TrieCounter, count_tokens
 from tests.llm.support import ODD_TEXTS, documents, in_order, prose, table_rows
 
 BPE = Path(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL_FILE).read_bytes()
-LIBRARY = SentencePieceProcessor(model_proto=BPE)
+LIBRARY, COUNTER = SentencePieceProcessor(model_proto=BPE), TrieCounter(PieceModel(BPE))
 
 
 def as_unigram(byte_fallback):
@@ -55,22 +55,22 @@ def test_any_text_is_cut_as_sentencepiece_cuts_it(piece_model, text):
     words, indices, _ = piece_model.marked_words(pa.array([text]))
     ids = encode_sorted_words(piece_model, words.to_pylist()).take(indices).flatten()
     assert ids.to_pylist() == LIBRARY.encode(text)
+    assert COUNTER.count(pa.array([text])).to_pylist() == [{"n_tokens": len(ids)}]
 
 
 def test_a_shared_prefix_is_scored_once(piece_model, monkeypatch):
-    words, steps, extend = ["▁inter", "▁intern", "▁internet", "▁into"], [], piece_model.extend
-    monkeypatch.setattr(PieceModel, "extend", lambda _, path, char: steps.append(char) or extend(path, char))
+    words, steps, extend = ["▁inter", "▁intern", "▁internet", "▁into"], [], piece_model.lattice.extend
+    monkeypatch.setattr(Lattice, "extend", lambda _, path, chars: steps.append(chars) or extend(path, chars))
     encode_sorted_words(piece_model, words)
-    trie = CountingTrie(piece_model)
-    for word in words * 2:
-        trie.insert(word)
-    assert "".join(steps) == "▁interneto" * 2
+    assert "".join(steps) == "▁interneto"
 
 
-def test_a_full_trie_starts_afresh_with_the_same_counts(piece_model):
-    trie, words = CountingTrie(piece_model, max_nodes=20), prose(0, 200).split()
-    assert [trie.insert(f"▁{word}") for word in words] == [len(LIBRARY.encode(word)) for word in words]
-    assert len(trie) < 30
+def test_the_trie_has_one_node_per_distinct_prefix(piece_model, monkeypatch):
+    words, nodes, next_level = ["inter", "intern", "internet", "into"], [], TrieCounter._next_level
+    monkeypatch.setattr(TrieCounter, "_next_level", lambda *given: nodes.extend(given[-1]) or next_level(*given))
+    counts = TrieCounter(piece_model).terminal_counts(pa.array([f"▁{word}" for word in words]))
+    assert counts.tolist() == [len(LIBRARY.encode(word)) for word in words]
+    assert "".join(map(chr, nodes)) == "▁inteornet"
 
 
 def test_unsound_ids_decode_to_null(spark, piece_model):
