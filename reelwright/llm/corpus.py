@@ -22,7 +22,7 @@ def identity(id_column: str, text: str) -> list[Column]:
 
 
 def identified_texts(docs: DataFrame, id_column: str, text: str) -> DataFrame:
-    """The `IDENTITY` and `text` of the rows that have an id."""
+    """The `IDENTITY` and `text` of the rows that have an id, which must be an integer."""
     return docs.select(*identity(id_column, text), text_of(text).alias("text")).filter("doc_id IS NOT NULL")
 
 

@@ -57,6 +57,8 @@ _MARKUP = re.compile(
     re.DOTALL | re.IGNORECASE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
+# Python refuses to read a number of thousands of digits, and no character has such a number.
+_ENDLESS_REFERENCE = re.compile(r"&#[0-9]{1000,};?")
 # Classes such as has-sidebar and tag-social describe a page, not the element that carries them.
 _PAGE_TRAIT = re.compile(r"\b(?:category|has|no|tag|with)[-_]\S*")
 
@@ -131,7 +133,7 @@ def split_blocks(html: str) -> list[Block]:
         while n_open and open_tags[tag] == n_open:
             open_tags[stack.pop().tag] -= 1
 
-    tokens = [None] * 4 + _MARKUP.split(html)
+    tokens = [None] * 4 + _MARKUP.split(_ENDLESS_REFERENCE.sub("\ufffd", html))
     for number in range(0, len(tokens), 5):
         _, slash, tag, attributes, text = tokens[number : number + 5]
         tag = (tag or "").lower()
@@ -142,8 +144,11 @@ def split_blocks(html: str) -> list[Block]:
         elif slash:
             close(tag)
         elif tag and tag not in VOID_TAGS and not (tag in SILENT_TAGS and attributes.endswith("/")):
-            # A paragraph ends where the next block begins, and a link where the next link does.
-            close("p" if tag in BLOCK_TAGS else "a" if tag == "a" else "")
+            # A paragraph ends where the next block begins, and a link, item or cell where the next one does.
+            if tag in BLOCK_TAGS:
+                close("p")
+            if tag == "a" or (tag == stack[-1].tag and tag in ("dd", "dt", "li", "td", "th")):
+                close(tag)
             stack.append(_enter(stack[-1], tag, attributes, number))
             open_tags[tag] += 1
         if text and not stack[-1].is_silent:

@@ -56,6 +56,10 @@ def test_markup_references_and_white_space():
     assert lines(page) == ["Fish & chips <b> é😀 1 < 2 next", "apart", "open"]
 
 
+def test_an_unclosed_cell_and_an_endless_reference_spoil_nothing_after_them():
+    assert lines(f'<table><tr><td class="menu">Home<td>&#{"9" * 5000}; {FIRST}</table>') == [f"\ufffd {FIRST}"]
+
+
 @pytest.mark.parametrize("unit", ["<", "<a ", '<a b="', "<div>", "<b></i>", "<!--", "<script>", "<p>word", "&"])
 def test_broken_markup_takes_linear_time(unit):
     started = time.process_time()
