@@ -11,7 +11,7 @@ from reelwright.llm.corpus import store
 from reelwright.llm.jaccard_join import drop_near_duplicates
 from reelwright.llm.mixing import fit_domain_classifier, plan_mix, resample
 from reelwright.llm.passage_dedup import remove_repeated_passages
-from reelwright.llm.piece_codec import decode, encode
+from reelwright.llm.piece_codec import encode_checked
 from reelwright.llm.pieces import PieceModel
 from reelwright.llm.queries import read_corpus_table
 from reelwright.llm.repetition import drop_repetitive
@@ -47,9 +47,7 @@ def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each text by its `token_ids` and `n_tokens`; `round_trips` says whether they decode to that text."""
-    model = PieceModel.load()
-    decoded = decode(encode(docs, model), model)
-    return decoded.withColumn("round_trips", F.equal_null("decoded", "text")).drop("text", "decoded")
+    return encode_checked(docs, PieceModel.load()).drop("text")
 
 
 STAGES = [

@@ -1,5 +1,6 @@
 """Running NumPy code over a text column, in slices of bounded size."""
 
+import gc
 from collections.abc import Callable
 from typing import Iterator, Tuple
 from uuid import uuid4
@@ -35,10 +36,14 @@ def sliced_udf(kernel: Callable[..., pa.Array], returns: str, max_size: int = SL
     """A column function that applies `kernel` to `slices` of its arguments, sized by the first of them."""
 
     def run(batches: Iterator[Tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+        # Workers are reused, and the last task's kernel may still hold its caches in a cycle of references.
+        gc.collect()
         for batch in batches:
             arguments = batch if isinstance(batch, tuple) else (batch,)
             for rows in slices(arguments[0], max_size):
                 yield kernel(*(argument[rows] for argument in arguments))
+                # Arrow's allocator would keep what it has freed for as long as the worker lives.
+                pa.default_memory_pool().release_unused()
 
     return F.arrow_udf(run, returns)
 

@@ -1,6 +1,6 @@
 """Encoding texts as SentencePiece ids, by a Viterbi search that words with a common prefix share; and decoding."""
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from functools import partial
 from operator import eq
 
@@ -16,6 +16,7 @@ from reelwright.operators.columns import named
 # The larger a slice of text, the more of its words are repeats or share prefixes.
 _SLICE_BYTES = 8 * 2**20
 _SLICE_TOKENS = 2**19
+_ENCODED = "token_ids: array<int>, n_tokens: bigint"
 
 
 def encode_sorted_words(model: PieceModel, words: Iterable[str]) -> pa.Array:
@@ -59,6 +60,16 @@ def _decode(surfaces: pa.Array, strips_space: bool, sequences: pa.Array) -> pa.A
     return records(decoded=pa.array(texts, pa.string()))
 
 
+def _decoder(model: PieceModel) -> Callable[[pa.Array], pa.Array]:
+    return partial(_decode, pa.array(model.surfaces, pa.binary()), model.adds_leading_space)
+
+
+def _encode_and_check(model: PieceModel, decoder: Callable[[pa.Array], pa.Array], texts: pa.Array) -> pa.Array:
+    token_ids, n_tokens = _encode(model, texts).flatten()
+    round_trips = pc.coalesce(pc.equal(decoder(token_ids).field("decoded"), texts), texts.is_null())
+    return records(token_ids=token_ids, n_tokens=n_tokens, round_trips=round_trips)
+
+
 def encode(docs: DataFrame, model: PieceModel, text: str = "text") -> DataFrame:
     """Add each text's `token_ids`, without start and end marks, and their number `n_tokens`. Nothing is shuffled.
 
@@ -66,8 +77,16 @@ def encode(docs: DataFrame, model: PieceModel, text: str = "text") -> DataFrame:
     Among cuts with equal scores, the one with the longest last piece wins. Repeated rows get the same ids, other
     columns pass through whether null or not, and columns with the new names are replaced.
     """
-    returns = "struct<token_ids: array<int>, n_tokens: bigint>"
-    return with_fields(docs, sliced_udf(partial(_encode, model), returns, _SLICE_BYTES)(text_of(text)))
+    return with_fields(docs, sliced_udf(partial(_encode, model), f"struct<{_ENCODED}>", _SLICE_BYTES)(text_of(text)))
+
+
+def encode_checked(docs: DataFrame, model: PieceModel, text: str = "text") -> DataFrame:
+    """`encode`, and add `round_trips`: whether `decode` gives exactly the text back, as it does for a null.
+
+    Doing both in one step takes one Python process per task rather than two.
+    """
+    kernel, returns = partial(_encode_and_check, model, _decoder(model)), f"struct<{_ENCODED}, round_trips: boolean>"
+    return with_fields(docs, sliced_udf(kernel, returns, _SLICE_BYTES)(text_of(text)))
 
 
 def decode(docs: DataFrame, model: PieceModel, token_ids: str = "token_ids") -> DataFrame:
@@ -77,6 +96,5 @@ def decode(docs: DataFrame, model: PieceModel, token_ids: str = "token_ids") ->
     SentencePiece. Start and end marks spell nothing, and bytes that aren't UTF-8 become U+FFFD. The result is null
     for a null list, and for one that holds a null or an id outside the vocabulary.
     """
-    kernel = partial(_decode, pa.array(model.surfaces, pa.binary()), model.adds_leading_space)
     ids = named(token_ids).try_cast("array<int>")
-    return with_fields(docs, sliced_udf(kernel, "struct<decoded: string>", _SLICE_TOKENS)(ids))
+    return with_fields(docs, sliced_udf(_decoder(model), "struct<decoded: string>", _SLICE_TOKENS)(ids))

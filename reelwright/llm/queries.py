@@ -12,7 +12,7 @@ from reelwright.llm.main_text import extract_main_text
 from reelwright.llm.mixing import fit_domain_classifier, plan_mix
 from reelwright.llm.passage_attention import fit_quality_model
 from reelwright.llm.passage_dedup import remove_repeated_passages
-from reelwright.llm.piece_codec import decode, encode
+from reelwright.llm.piece_codec import encode_checked
 from reelwright.llm.pieces import PieceModel
 from reelwright.llm.repetition import judge_repetition
 from reelwright.llm.token_counts import count_tokens
@@ -91,6 +91,5 @@ def deduplicated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encoded_documents(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """Encode every document, and say whether its ids decode to exactly its text."""
-    model = PieceModel.load(model_path)
-    decoded = decode(encode(read_corpus_table(spark, data_dir, "documents"), model), model)
-    return decoded.select("doc_id", "token_ids", "n_tokens", F.equal_null("decoded", "text").alias("round_trips"))
+    encoded = encode_checked(read_corpus_table(spark, data_dir, "documents"), PieceModel.load(model_path))
+    return encoded.select("doc_id", "token_ids", "n_tokens", "round_trips")

@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 
-from reelwright.llm.piece_codec import decode, encode, encode_sorted_words
+from reelwright.llm.piece_codec import decode, encode, encode_checked, encode_sorted_words
 from reelwright.llm.pieces import DEFAULT_MODEL_FILE, Lattice, PieceModel
 from reelwright.llm.queries import document_token_counts, encoded_documents
 from reelwright.llm.token_counts import TrieCounter, count_tokens
@@ -79,6 +79,11 @@ def test_unsound_ids_decode_to_null(spark, piece_model):
     assert [row["decoded"] for row in in_order(decode(rows, piece_model))] == ["hi", "�", "", *[None] * 5]
 
 
+def test_a_text_that_does_not_come_back_is_flagged(spark, piece_model):
+    rows = in_order(encode_checked(documents(spark, [*ODD_TEXTS, "a▁b"]), piece_model))
+    assert [row["round_trips"] for row in rows] == [True] * len(ODD_TEXTS) + [False]
+
+
 def test_the_jobs_cover_every_document(spark, corpus):
     expected = {row["doc_id"]: LIBRARY.encode(row["text"] or "") for row in table_rows(corpus, "documents")}
     rows = in_order(encoded_documents(spark, corpus))
