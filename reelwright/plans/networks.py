@@ -52,11 +52,14 @@ def film_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 def _reunion_corrections(casts: DataFrame) -> DataFrame:
     """Further casts, as `group`, `node`, `cast_size` and a number of `times`, that cancel repeated partnerships.
 
-    Performers who have exactly the same films form a troupe, and only troupes are compared. Two that share s + 1
+    Performers with the same films that matter here form a troupe, and only troupes are compared. Two that share s + 1
     films become one cast that counts -s times. That also counts against the pairs within either troupe, which
     a cast for each troupe makes up for while it cancels the troupe's own repeats.
     """
     films = F.struct(F.count("*").alias("n"), *(F.bit_xor(F.xxhash64("rec_pos", F.lit(seed))) for seed in (1, 2)))
+    # Only a film with two performers who have further films can be part of a reunion.
+    for key in ("node", "rec_pos"):
+        casts = materialize(with_group_totals(casts, [key], {"n": F.count("*")}).filter("n > 1").drop("n"))
     regulars = materialize(casts.groupBy("node").agg(films.alias("films")).filter("films.n > 1"))
     troupes = materialize(with_group_totals(regulars, ["films"], {"item": F.min("node"), "size": F.count("*")}))
     leaders = troupes.filter("node = item")

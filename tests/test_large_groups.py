@@ -164,7 +164,8 @@ def test_a_crowded_clue_is_narrowed_down_by_details(spark, monkeypatch):
 
 def test_two_equal_casts_need_one_correction_per_performer(spark):
     casts = spark.range(4000).selectExpr("id DIV 2000 AS rec_pos", "id % 2000 AS node", "2000 AS cast_size")
-    corrections = _reunion_corrections(casts).toDF("group", "node", "cast_size", "times")
+    own_films = spark.range(2000).selectExpr("id + 2 AS rec_pos", "id AS node", "2 AS cast_size")
+    corrections = _reunion_corrections(casts.union(own_films)).toDF("group", "node", "cast_size", "times")
     assert_same_rows(corrections.drop("group"), [(node, 2000, -1) for node in range(2000)])
 
 
