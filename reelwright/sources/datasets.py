@@ -1,6 +1,7 @@
 """The six raw tables of a film data folder, each stored as Parquet under `<name>.parquet`."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType, TimestampNTZType
 
 from reelwright.filesystem import FileSystem
@@ -70,17 +71,25 @@ def read_for_parsing(spark: SparkSession, data_dir: str, name: str, task_bytes:
     return _spread(table, table, task_bytes)
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table as a stream of its files, the present ones and those added later."""
-    batch_bytes = BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes)
-    # Spark would skip a late file whose own time is a week behind the newest file's.
-    reader = reader.option("maxFileAge", "36500d")
-    # As a glob, the path may be a folder of files or a single file, but Spark won't mind if it is missing.
+def table_glob(spark: SparkSession, data_dir: str, name: str) -> str:
+    """A table's path as a glob, which a stream accepts whether it is a folder of files or a single file."""
     path = f"{data_dir}/{{{name}.parquet}}"
+    # Spark won't mind if a glob matches nothing.
     if not FileSystem(spark, data_dir).names(path):
         raise FileNotFoundError(f"There is no table {name} in {data_dir}.")
-    return reader.parquet(path)
+    return path
+
+
+def file_stream_reader(spark: SparkSession, schema: StructType) -> DataStreamReader:
+    # Spark would skip a late file whose own time is a week behind the newest file's.
+    return spark.readStream.schema(schema).option("maxFileAge", "36500d")
+
+
+def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read a table as a stream of its files, the present ones and those added later."""
+    batch_bytes = BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    reader = file_stream_reader(spark, SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes)
+    return reader.parquet(table_glob(spark, data_dir, name))
 
 
 def stream_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

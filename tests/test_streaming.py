@@ -10,7 +10,7 @@ from reelwright.operators import skew
 from reelwright.sources.datasets import read_table
 from reelwright.sources.tables import FolderTable
 from reelwright.statements import sql_statements
-from reelwright.streaming.batch_loads import load_incremental, stream_in_batches
+from reelwright.streaming.batch_loads import load_incremental, stream_files_in_batches, stream_in_batches
 from tests.support.brute_force import EXPECTED
 from tests.support.compare import assert_same_rows
 from tests.support.failures import stopped_at
@@ -71,6 +71,24 @@ def test_a_load_in_bounded_batches_resumes_and_reports_progress(spark, films, tm
     assert max(sizes) <= batch_rows and list(totals) == list(accumulate(sizes)) and totals[-1] == target.count()
 
 
+@pytest.mark.parametrize(
+    "file_rows, n_copied", [([400, 400, 300, 0, 200], 0), ([2500, 200, 200, 200, 10], 2500), ([1500, 1200], 2700)]
+)
+def test_only_oversized_files_are_copied_before_a_batched_load(spark, tmp_path, file_rows, n_copied):
+    source, copies, schema = str(tmp_path / "source"), tmp_path / "batches", spark.range(0).schema
+    for n_rows, end in zip(file_rows, accumulate(file_rows)):
+        spark.range(end - n_rows, end, numPartitions=1).write.parquet(source, mode="append")
+    target, progress = (FolderTable(spark, str(tmp_path), name) for name in ("target", "progress"))
+
+    for max_batches in (1, None, None):
+        stream = stream_files_in_batches(spark, source, schema, str(copies), batch_rows=1000)
+        load_incremental(stream, target, progress, max_batches)
+
+    assert sorted(row.id for row in target.read().collect()) == list(range(sum(file_rows)))
+    assert max(row.rows_loaded for row in progress.read().collect()) <= 1000
+    assert sum(spark.read.parquet(str(attempt)).count() for attempt in copies.glob("attempt-*")) == n_copied
+
+
 def test_a_missing_input_is_an_error_rather_than_an_empty_stream(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         all_jobs()["stream_rating_counts"](spark, str(tmp_path))
