@@ -55,6 +55,20 @@ def test_a_file_that_is_split_between_tasks_keeps_its_order_and_loses_only_its_h
     assert_same_rows(csv_files.scan_csv_lines(spark, str(tmp_path)).select("line"), zip(lines[1:30] + lines[31:]))
 
 
+@pytest.mark.parametrize("whole_file_bytes", [0, 100, 10**6])
+def test_lines_are_the_same_whether_files_are_split_or_read_whole(spark, tmp_path, settings, whole_file_bytes):
+    settings({"spark.sql.files.maxPartitionBytes": "150", "spark.sql.files.openCostInBytes": "1"})
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
+    numbers = [f"{number},1" for number in range(90)]
+    bodies = {"long": "\r\n".join(["a,b", "a,b", *numbers, "", " ", "x\ry"]), "blank": "\nfirst\n", "bare": "a,b"}
+    for name, body in bodies.items():
+        (tmp_path / name).write_bytes(body.encode())
+
+    lines = csv_files.scan_csv_lines(spark, str(tmp_path), whole_file_bytes)
+    expected = [("blank", "first"), *(("long", line) for line in ["a,b", *numbers, " ", "x\ry"])]
+    assert_same_rows(lines.withColumn("file", F.substring_index("file", "/", -1)), expected)
+
+
 def test_unreadable_json_files_are_reported(spark, films, tmp_path):
     deliveries.scan_infobox_files(spark, films.path, str(tmp_path))
     damaged = [file for file in films.rows("infobox_files") if plain_rules.parse_json(file["body"], list) is None]
