@@ -82,19 +82,25 @@ class _Element(NamedTuple):
     number: int = 0
     container: int = 0
     content: int = 0
-    is_boilerplate: bool = False
+    margin: int = 0
+    headline_margin: int = 0
+    is_headline: bool = False
     is_link: bool = False
     is_silent: bool = False
 
 
 class Block(NamedTuple):
-    """`container` numbers the element that holds the block and its siblings; `content` is how surely it is marked."""
+    """`container` numbers the element that holds the block and its siblings; `content` is how surely it is marked.
+
+    `margin` numbers the innermost element around it that is named as boilerplate, and is 0 if there is none.
+    """
 
     text: str
     link_density: float
     container: int
     content: int
-    is_boilerplate: bool
+    margin: int
+    is_headline: bool
 
 
 def _enter(parent: _Element, tag: str, source: str, number: int) -> _Element:
@@ -102,15 +108,18 @@ def _enter(parent: _Element, tag: str, source: str, number: int) -> _Element:
     labels = "" if tag in ("html", "body") else " ".join(attributes.get(name, "") for name in ("class", "id", "role"))
     names = re.findall("[a-z]+", _PAGE_TRAIT.sub("", labels))
     is_boilerplate = tag in BOILERPLATE_TAGS or not BOILERPLATE_NAMES.isdisjoint(names)
-    # A page's main element, and the headline of its article, count even inside a form or a header.
-    overrides = tag == "main" or (tag == "h1" and parent.tag == "header" and parent.content > 1)
+    # A page's main element counts wherever it is, and a headline counts inside the header of its article.
+    margin = number if is_boilerplate else {"main": 0, "h1": parent.headline_margin}.get(tag, parent.margin)
+    is_article_header = parent.content > 1 and "header" in (tag, *names)
     is_hidden = "hidden" in attributes or "display:none" in attributes.get("style", "").replace(" ", "")
     return _Element(
         tag,
         number,
         number if tag in ("article", "div", "main", "section", "td") else parent.container,
         max(parent.content, CONTENT_TAGS.get(tag, 0), *(CONTENT_NAMES.get(name, 0) for name in names)),
-        is_boilerplate or (parent.is_boilerplate and not overrides),
+        margin,
+        parent.headline_margin if is_article_header or margin == parent.margin else margin,
+        parent.is_headline or (tag == "h1" and parent.content > 1),
         parent.is_link or (tag == "a" and "href" in attributes),
         parent.is_silent or tag in SILENT_TAGS or is_hidden,
     )
@@ -125,7 +134,7 @@ def split_blocks(html: str) -> list[Block]:
             sizes = [(len("".join(part.split())), element) for part, element in parts]
             link_density = sum(size for size, element in sizes if element.is_link) / sum(size for size, _ in sizes)
             home = max(sizes)[1]
-            blocks.append(Block(text, link_density, home.container, home.content, home.is_boilerplate))
+            blocks.append(Block(text, link_density, home.container, home.content, home.margin, home.is_headline))
         parts.clear()
 
     def close(tag: str) -> None:
@@ -158,11 +167,15 @@ def split_blocks(html: str) -> list[Block]:
     return blocks
 
 
+def _is_furniture(block: Block, rules: BlockRules) -> bool:
+    """Whether a block is boilerplate however well it reads."""
+    is_copyright = not block.content and "©" in block.text
+    return bool(block.margin) or block.link_density > rules.max_link_density or is_copyright
+
+
 def _own_label(block: Block, rules: BlockRules) -> bool | None:
     """True for prose, False for boilerplate, and None for a block that could be either."""
-    if block.is_boilerplate or block.link_density > rules.max_link_density:
-        return False
-    if not block.content and "©" in block.text:
+    if _is_furniture(block, rules):
         return False
     if len(block.text) < rules.short_chars:
         return None
@@ -173,13 +186,31 @@ def _own_label(block: Block, rules: BlockRules) -> bool | None:
     return None if stop_density >= rules.low_stop_density or block.content else False
 
 
+def _unwrapped(blocks: list[Block], rules: BlockRules) -> list[Block]:
+    """Where the only article lies in a margin, such as a page-wide form or an unclosed menu, that is a mere wrapper."""
+    wrapper = next((block.margin for block in blocks if block.is_headline), 0)
+    if not wrapper or any(_own_label(block, rules) or (block.content > 1 and not block.margin) for block in blocks):
+        return blocks
+    return [block._replace(margin=0) if block.margin == wrapper and block.content > 1 else block for block in blocks]
+
+
+def _first_pass(blocks: list[Block], rules: BlockRules) -> list[tuple[Block, bool | None]]:
+    labels = [_own_label(block, rules) for block in blocks]
+    eligible = [at for at, block in enumerate(blocks) if not _is_furniture(block, rules)]
+    if eligible and not any(labels):
+        labels[max(eligible, key=lambda at: len(blocks[at].text))] = True
+    # Among prose, a block without stop words may be a table, code or another language, so its neighbours decide.
+    with_prose = {block.container for block in compress(blocks, labels)} - {0}
+    for at in eligible:
+        if labels[at] is False and blocks[at].container in with_prose:
+            labels[at] = None
+    return list(zip(blocks, labels))
+
+
 def _main_region(blocks: list[Block], rules: BlockRules) -> tuple[int, list[tuple[Block, bool | None]]]:
     """How surely the main text is marked, and the labelled blocks that are marked so."""
-    labelled = [(block, _own_label(block, rules)) for block in blocks]
+    labelled = _first_pass(_unwrapped(blocks, rules), rules)
     prose, undecided = ([block for block, label in labelled if label is kind] for kind in (True, None))
-    if undecided and not prose:
-        prose = [max(undecided, key=lambda block: len(block.text))]
-        labelled = [(block, True if block is prose[0] else label) for block, label in labelled]
     # An article element counts even without prose, unless it is a mere teaser beside several paragraphs.
     articles = [block for block in undecided if block.content == CONTENT_TAGS["article"] and len(prose) == 1]
     content = max((block.content for block in prose + articles), default=0)
@@ -213,8 +244,9 @@ def extract_main_text(pages: DataFrame, rules: BlockRules = BlockRules(), html:
     """Add or replace `text`: each page's article, one block per line in page order. Nothing is shuffled.
 
     Character references are decoded, and the white space in a block becomes single spaces. A page that is null,
-    empty or all boilerplate gives an empty text. Where nothing marks an article or proves to be prose, the longest
-    undecided block stands in for it, the first if they tie. Broken markup is read as far as it goes, in time
-    proportional to its length. Repeated rows get the same text, and other columns pass through whether null or not.
+    empty or all boilerplate gives an empty text. Where nothing proves to be prose, as in a language without known
+    stop words, the longest block outside menus and margins stands in for it, the first if they tie. Broken markup is
+    read as far as it goes, in time proportional to its length. Repeated rows get the same text, other columns pass
+    through whether null or not, and an empty table gives an empty result.
     """
     return with_fields(pages, sliced_udf(partial(_extract, rules), "struct<text: string>")(text_of(html)))

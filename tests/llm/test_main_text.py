@@ -49,6 +49,33 @@ def test_a_marked_scrap_does_not_hide_the_prose_beside_it():
     assert lines(f"<article>Read on</article>{MENU}<div><p>{FIRST}<p>{SECOND}</div>") == [FIRST, SECOND]
 
 
+@pytest.mark.parametrize(
+    "opening", ["<form><article>", "<nav><article>", "<div id=sidebar-wrap><article>", "<article class=comments-open>"]
+)
+def test_a_wrapper_with_the_name_of_boilerplate_does_not_hide_the_article(opening):
+    page = f"{opening}<header><h1>Sightings</h1>By a writer</header><p>{FIRST}<div class=ad>{REMARK}</div></article>"
+    assert lines(f"{page}Log in<footer>{REMARK}</footer>") == ["Sightings", FIRST]
+
+
+def test_teasers_and_comments_do_not_pass_for_the_article():
+    teaser = f"<aside><article><header><h1>Elsewhere</h1></header>{REMARK}</article></aside>"
+    assert lines(f"{teaser}<div>{FIRST}</div>") == [FIRST]
+    assert lines(f"{teaser}<article>Brief</article>") == ["Brief"]
+    assert lines(f'<article></article><div id="comments"><article>{REMARK}</article></div>') == []
+
+
+def test_text_without_known_stop_words_is_kept():
+    foreign = "彗星 町 人々 遠方 夕方 " * 12
+    assert lines(f"{MENU}<div><p>{FIRST}<p>{foreign}</div>{MENU}") == [FIRST, foreign.strip()]
+    assert lines(f"{MENU}<div><p>{foreign}<p>{foreign}</div>{MENU}Log in") == [foreign.strip()] * 2
+
+
+def test_the_rules_find_the_given_articles_without_the_help_of_names(corpus):
+    pages = [page["html"] for page in table_rows(corpus, "pages") if page["html"]]
+    unnamed = (re.sub(r"<(/?)(?:article|div|footer|nav)\b[^>]*>", r"<\1div>", page) for page in pages)
+    assert sum(lines(page) == lines(bare) for page, bare in zip(pages, unnamed)) >= 0.9 * len(pages)
+
+
 def test_markup_references_and_white_space():
     page = """<!DOCTYPE html><title>No</title><article><script>t="</p>no"</script><STYLE>p{}</STYLE><!-- <p>no -->
         <P title="a>b">  Fish\n&amp;&nbsp;ch<b>i</b>ps &lt;b&gt; &#233;&#x1F600;
