@@ -42,9 +42,10 @@ RAW_TAGS = ("iframe", "noscript", "script", "style", "textarea", "title")
 SILENT_TAGS = frozenset("audio button canvas object select svg template video".split())
 BOILERPLATE_TAGS = frozenset("aside dialog footer form header menu nav".split())
 BOILERPLATE_NAMES = frozenset(
-    """ad ads advert advertisement banner breadcrumb breadcrumbs comment comments complementary consent contentinfo
-    cookie cookies footer header masthead menu modal nav navbar navigation newsletter notice pagination popup promo
-    related replies reply share sidebar social sponsor sponsored subscribe widget""".split()
+    """ad ads advert advertisement advertising adverts aside banner breadcrumb breadcrumbs comment comments
+    complementary consent contentinfo cookie cookies copyright dialog footer gdpr header masthead menu modal nav navbar
+    navigation newsletter notice pagination popup promo related replies reply share sidebar signup social sponsor
+    sponsored subscribe toolbar topbar widget""".split()
 )
 # The elements, and the words in a class, id or role, that mark the main text, and how surely they do.
 CONTENT_TAGS = {"article": 3, "main": 1}
@@ -61,6 +62,7 @@ _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?"""
 _ENDLESS_REFERENCE = re.compile(r"&#[0-9]{1000,};?")
 # Classes such as has-sidebar and tag-social describe a page, not the element that carries them.
 _PAGE_TRAIT = re.compile(r"\b(?:category|has|no|tag|with)[-_]\S*")
+_CAMEL_HUMP = re.compile(r"(?<=[a-z])(?=[A-Z])")
 
 
 @dataclass(frozen=True)
@@ -103,15 +105,20 @@ class Block(NamedTuple):
     is_headline: bool
 
 
+def _words_of_labels(labels: str) -> list[str]:
+    """A name in camel case counts both whole and by its parts, for the sake of sideBar and of cookieBanner."""
+    return re.findall("[a-z]+", _PAGE_TRAIT.sub("", f"{labels} {_CAMEL_HUMP.sub('-', labels)}".lower()))
+
+
 def _enter(parent: _Element, tag: str, source: str, number: int) -> _Element:
-    attributes = {name: value.strip("\"'") for name, value in _ATTRIBUTE.findall(source.lower())}
+    attributes = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(source)}
     labels = "" if tag in ("html", "body") else " ".join(attributes.get(name, "") for name in ("class", "id", "role"))
-    names = re.findall("[a-z]+", _PAGE_TRAIT.sub("", labels))
+    names = _words_of_labels(labels) if attributes else []
     is_boilerplate = tag in BOILERPLATE_TAGS or not BOILERPLATE_NAMES.isdisjoint(names)
     # A page's main element counts wherever it is, and a headline counts inside the header of its article.
     margin = number if is_boilerplate else {"main": 0, "h1": parent.headline_margin}.get(tag, parent.margin)
     is_article_header = parent.content > 1 and "header" in (tag, *names)
-    is_hidden = "hidden" in attributes or "display:none" in attributes.get("style", "").replace(" ", "")
+    is_hidden = "hidden" in attributes or "display:none" in attributes.get("style", "").replace(" ", "").lower()
     return _Element(
         tag,
         number,

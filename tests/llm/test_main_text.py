@@ -57,6 +57,11 @@ def test_a_wrapper_with_the_name_of_boilerplate_does_not_hide_the_article(openin
     assert lines(f"{page}Log in<footer>{REMARK}</footer>") == ["Sightings", FIRST]
 
 
+def test_names_in_camel_case_count():
+    margins = "".join(f'<div CLASS="{name}">{REMARK}</div>' for name in ("cookieBanner", "commentList", "sideBar"))
+    assert lines(f'<div class="hasSidebar"><p>{FIRST}</p>{margins}<p style="DISPLAY: None">{SECOND}</div>') == [FIRST]
+
+
 def test_teasers_and_comments_do_not_pass_for_the_article():
     teaser = f"<aside><article><header><h1>Elsewhere</h1></header>{REMARK}</article></aside>"
     assert lines(f"{teaser}<div>{FIRST}</div>") == [FIRST]
