@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from reelwright.filesystem import FileSystem
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_GROUP_ROWS_OPTION = "parquet.block.row.count.limit"
 
 _run_folders: dict[tuple[str, str], str] = {}
 _stage_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
@@ -62,10 +63,14 @@ def _observed(df: DataFrame, totals: dict[str, Column]) -> tuple[DataFrame, Obse
     return df.observe(observation, *(total.alias(name) for name, total in totals.items())), observation
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Compute `df` once into Parquet. This cuts its lineage and tells the planner its true size."""
+def materialize(df: DataFrame, group_rows: int | None = None) -> DataFrame:
+    """Compute `df` once into Parquet. This cuts its lineage and tells the planner its true size.
+
+    Parquet is written and read hundreds or thousands of rows at a time, whatever their size. Where a row can take
+    megabytes, give `group_rows`: no row group, and so no batch, will have more.
+    """
     path = new_path(df.sparkSession, "stage")
-    df.write.parquet(path)
+    df.write.options(**({_GROUP_ROWS_OPTION: group_rows} if group_rows else {})).parquet(path)
     stage = df.sparkSession.read.schema(df.schema).parquet(path)
     _stage_folders[stage] = path
     return stage
