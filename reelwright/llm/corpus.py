@@ -32,13 +32,13 @@ def select_documents(rows: DataFrame, identities: DataFrame, how: str) -> DataFr
     return rows.join(F.broadcast(identities) if is_short else identities, IDENTITY, how)
 
 
-def store(df: DataFrame) -> DataFrame:
+def store(df: DataFrame, group_rows: int | None = None) -> DataFrame:
     """`materialize` a table and have Spark delete the shuffle files that led to it, which can be many times larger."""
     settings = df.sparkSession.conf
     before = settings.get(_SHUFFLE_CLEANUP)
     settings.set(_SHUFFLE_CLEANUP, "true")
     try:
-        return materialize(df)
+        return materialize(df, group_rows)
     finally:
         settings.set(_SHUFFLE_CLEANUP, before)
 

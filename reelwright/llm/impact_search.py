@@ -204,4 +204,6 @@ def build_index(
     n_rows, width = rows.agg(F.count("*"), F.max(F.size(named(vector).cast("array<double>")))).first()
     n_shards = math.ceil(max(n_rows, 1) * max(width or 0, 1) / shard_components)
     vectors = _integer_vectors(rows, id_column, vector, scale).withColumn("shard", _dealt(n_shards))
-    return ImpactIndex(materialize(vectors.groupBy("shard").applyInArrow(_build_shard, _SHARD)), n_shards, scale)
+    shards = vectors.groupBy("shard").applyInArrow(_build_shard, _SHARD)
+    # A shard takes megabytes, so a task writes and reads one at a time, however many it has.
+    return ImpactIndex(materialize(shards, group_rows=1), n_shards, scale)

@@ -32,6 +32,8 @@ CROWD = 16
 BLOCK_SETS, BLOCK_ITEMS = 256, 2**17
 
 _MATRIX_CELLS = 2**21
+# A block can take a megabyte, so only this many are written or read at a time.
+_BLOCKS_AT_A_TIME = 64
 _LINKS = "left_id bigint, right_id bigint, similarity double"
 
 
@@ -173,7 +175,8 @@ def verified_links(sets: DataFrame, postings: DataFrame, threshold: Fraction, ev
     sets, live = sets.select("set_id", "size", "items"), _live_postings(postings)
     blocks = _pack_crowds(sets, live, threshold, every_link)
     candidates = _candidates(_in_blocks(live, blocks))
-    packed = store(_in_blocks(sets, blocks).groupBy("block").agg(F.collect_list(F.struct(*sets.columns)).alias("sets")))
+    members = F.collect_list(F.struct(*sets.columns)).alias("sets")
+    packed = store(_in_blocks(sets, blocks).groupBy("block").agg(members), _BLOCKS_AT_A_TIME)
     tiles = candidates.join(packed.toDF("left", "left_sets"), "left").join(packed.toDF("right", "right_sets"), "right")
     links = tiles.select("left_sets", "right_sets").mapInArrow(partial(_verify, threshold, every_link), _LINKS)
     if blocks is not None:

@@ -1,6 +1,7 @@
 import math
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from reelwright.llm import impact_search
@@ -45,6 +46,12 @@ def test_a_query_stops_early_where_few_postings_matter(spark):
     assert n_read < matrix.size / 2 and len(possible) < 200
 
 
+def test_no_two_shards_have_to_be_read_at_once(spark):
+    rows = spark.createDataFrame([(key, [1.0, -0.5]) for key in range(400)], SCHEMA)
+    index = build_index(rows, shard_components=40)
+    assert sum(pq.read_metadata(file).num_row_groups for file in index.shards.inputFiles()) == index.n_shards == 20
+
+
 def test_odd_rows(spark):
     sound = {-7: [0.5, -0.25], 0: [0.0, 0.0], 1: [], 2: [-1e-9], 3: [1.0, 2.0, 3.0], 2**62: [1e6, -1e6]}
     unsound = [(None, [1.0]), (4, None), (5, [1.0, None]), (6, [math.nan]), (7, [-math.inf]), (8, [1e300])]
