@@ -3,6 +3,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from reelwright.llm import mixing
 from reelwright.llm.mixing import fit_domain_classifier, fit_rates, plan_mix, resample
 from reelwright.llm.queries import mixing_rates
 from tests.llm.support import ODD_TEXTS, VOCABULARY, in_order, prose, table_rows, words_of
@@ -59,6 +60,23 @@ def test_the_sample_has_the_target_weights(docs, classifier):
     assert drawn == pytest.approx(targets, rel=0.15)
 
 
+def test_a_domain_too_rare_for_a_plain_sample_is_learned_and_gets_its_weight(spark, docs):
+    rare = spark.createDataFrame([(-at, prose(at, 400, VOCABULARY[200:220]), "law") for at in (1, 2)], SCHEMA)
+    corpus = docs.union(rare)
+    classifier = fit_domain_classifier(corpus, "source", max_documents=40)
+    assert classifier.domains == ("code", "law", "news", "web")
+    plan = plan_mix(corpus, classifier, {"law": 1, "web": 9}, total_tokens=20_000)
+    assert expected_tokens(in_order(plan)) == pytest.approx({"code": 0, "law": 2000, "news": 0, "web": 18_000}, abs=20)
+
+
+def test_the_training_sample_keeps_its_bound_however_the_rows_are_partitioned(docs):
+    rows, sizes = docs.toDF("id", "text", "domain"), {"code": 100, "news": 200, "web": 700}
+    sample, again = (set(mixing._sample_of_each_domain(df, sizes, 150).collect()) for df in (rows, rows.coalesce(1)))
+    assert sample == again and Counter(row.domain for row in sample) == {"code": 100, "news": 150, "web": 150}
+    with pytest.raises(ValueError, match="cannot cover"):
+        fit_domain_classifier(docs, "source", max_documents=2)
+
+
 def test_classifying_runs_no_python_and_a_mixed_text_belongs_to_both(spark, classifier):
     text = " ".join(WORDS["code"][:40] + WORDS["news"][10:40] + WORDS["news"][10:20])
     memberships = classifier.memberships(spark.createDataFrame([(0, text, None)], SCHEMA))
