@@ -7,6 +7,7 @@ duplicate content from web corpora", 2011). Where the markup names a region, tha
 
 import re
 from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 from html import unescape
@@ -50,7 +51,15 @@ BOILERPLATE_NAMES = frozenset(
 # The elements, and the words in a class, id or role, that mark the main text, and how surely they do.
 CONTENT_TAGS = {"article": 3, "main": 1}
 CONTENT_NAMES = {"article": 2, "articlebody": 2, "entry": 2, "post": 2, "story": 2, "content": 1, "main": 1}
+# What the heading above readers' comments says in English, French, German and Spanish, apart from their number.
+COMMENT_HEADINGS = (
+    "comment", "comments", "leave a comment", "leave a reply", "reader comments", "replies", "user comments",
+    "commentaire", "commentaires", "laisser un commentaire",
+    "kommentar", "kommentare", "leserkommentare",
+    "comentario", "comentarios", "deja un comentario",
+)
 
+_HEADING_RANKS = {f"h{rank}": rank for rank in range(1, 7)}
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+"""
 _MARKUP = re.compile(
     rf"<!--.*?(?:-->|\Z)|<({'|'.join(RAW_TAGS)})(?=[\s/>]).*?(?:</\1\s*>|\Z)"
@@ -89,12 +98,14 @@ class _Element(NamedTuple):
     is_headline: bool = False
     is_link: bool = False
     is_silent: bool = False
+    heading: int = 0
 
 
 class Block(NamedTuple):
     """`container` numbers the element that holds the block and its siblings; `content` is how surely it is marked.
 
     `margin` numbers the innermost element around it that is named as boilerplate, and is 0 if there is none.
+    `heading` is the rank of a heading, from 1 to 6, and 0 for any other block.
     """
 
     text: str
@@ -103,6 +114,7 @@ class Block(NamedTuple):
     content: int
     margin: int
     is_headline: bool
+    heading: int
 
 
 def _words_of_labels(labels: str) -> list[str]:
@@ -129,6 +141,7 @@ def _enter(parent: _Element, tag: str, source: str, number: int) -> _Element:
         parent.is_headline or (tag == "h1" and parent.content > 1),
         parent.is_link or (tag == "a" and "href" in attributes),
         parent.is_silent or tag in SILENT_TAGS or is_hidden,
+        _HEADING_RANKS.get(tag, 0 if tag in BLOCK_TAGS else parent.heading),
     )
 
 
@@ -141,7 +154,8 @@ def split_blocks(html: str) -> list[Block]:
             sizes = [(len("".join(part.split())), element) for part, element in parts]
             link_density = sum(size for size, element in sizes if element.is_link) / sum(size for size, _ in sizes)
             home = max(sizes)[1]
-            blocks.append(Block(text, link_density, home.container, home.content, home.margin, home.is_headline))
+            place = home.container, home.content, home.margin
+            blocks.append(Block(text, link_density, *place, home.is_headline, home.heading))
         parts.clear()
 
     def close(tag: str) -> None:
@@ -214,9 +228,25 @@ def _first_pass(blocks: list[Block], rules: BlockRules) -> list[tuple[Block, boo
     return list(zip(blocks, labels))
 
 
+def _without_comments(labelled: list[tuple[Block, bool | None]]) -> Iterator[tuple[Block, bool | None]]:
+    """Label as boilerplate the comments that only a heading announces, up to the next heading of its rank or above.
+
+    They come after some prose and in containers of their own; otherwise they are a section of the article.
+    """
+    with_prose, rank = set(), 0
+    for (block, label), (following, _) in zip(labelled, labelled[1:] + labelled[-1:]):
+        if 0 < block.heading <= rank or block.container in with_prose:
+            rank = 0
+        if not rank and block.heading and not block.margin and with_prose and following.container not in with_prose:
+            rank = block.heading if block.text.lower().strip("0123456789 (),.:") in COMMENT_HEADINGS else 0
+        if label and not rank:
+            with_prose.add(block.container)
+        yield block, False if rank else label
+
+
 def _main_region(blocks: list[Block], rules: BlockRules) -> tuple[int, list[tuple[Block, bool | None]]]:
     """How surely the main text is marked, and the labelled blocks that are marked so."""
-    labelled = _first_pass(_unwrapped(blocks, rules), rules)
+    labelled = list(_without_comments(_first_pass(_unwrapped(blocks, rules), rules)))
     prose, undecided = ([block for block, label in labelled if label is kind] for kind in (True, None))
     # An article element counts even without prose, unless it is a mere teaser beside several paragraphs.
     articles = [block for block in undecided if block.content == CONTENT_TAGS["article"] and len(prose) == 1]

@@ -69,6 +69,19 @@ def test_teasers_and_comments_do_not_pass_for_the_article():
     assert lines(f'<article></article><div id="comments"><article>{REMARK}</article></div>') == []
 
 
+@pytest.mark.parametrize("heading", ["Comments", "12 <b>Kommentare</b>", "Comentarios (1,024):"])
+def test_comments_that_only_a_heading_announces_go(heading):
+    remarks = f"<h3>{heading}</h3><div><h4>A reader</h4><p>{REMARK}</div><article>{REMARK}</article>"
+    assert lines(f"<div><p>{FIRST}</div><div>{remarks}</div>") == [FIRST]
+    assert lines(f"<article><p>{FIRST}{remarks}<p>{SECOND}</article>") == [FIRST, SECOND]
+    assert lines(f"<div><p>{FIRST}</div>{remarks}<div><h2>Later</h2><p>{SECOND}</div>") == [FIRST, "Later", SECOND]
+
+
+def test_a_section_of_the_article_about_comments_stays():
+    assert lines(f"<article><p>{FIRST}<h2>Comments</h2><p>{SECOND}</article>") == [FIRST, "Comments", SECOND]
+    assert lines(f"<div><h4>3 comments</h4></div>{MENU}<div><p>{FIRST}</div>") == [FIRST]
+
+
 def test_text_without_known_stop_words_is_kept():
     foreign = "彗星 町 人々 遠方 夕方 " * 12
     assert lines(f"{MENU}<div><p>{FIRST}<p>{foreign}</div>{MENU}") == [FIRST, foreign.strip()]
