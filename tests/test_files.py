@@ -1,4 +1,5 @@
 import json
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -83,13 +84,41 @@ def test_an_empty_first_line_a_stray_quote_and_very_many_fields_lose_no_record(s
     assert_same_rows(scanned.drop("file"), expected)
 
 
-def test_files_with_different_headers_are_refused(spark, tmp_path):
+def test_records_are_the_same_whether_files_are_split_or_read_whole(spark, tmp_path, settings, monkeypatch):
+    # The files are made up for the test: random runs of everything that CSV gives a meaning to, mostly misplaced.
+    symbols, chance = ['"', '""', ',"', '",', ",", "\n", "\n", "\r\n", "\r", "a", "é", " "], random.Random(0)
+    for number in range(60):
+        (tmp_path / f"{number}.csv").write_bytes("".join(chance.choices(symbols, k=number**2 // 4)).encode())
+    schema = StructType.fromDDL(TWO_TEXTS)
+    whole = csv_files.scan_csv_dirty(spark, str(tmp_path), schema)
+    expected = whole.collect()
+
+    settings({"spark.sql.files.maxPartitionBytes": "500", "spark.sql.files.openCostInBytes": "1"})
+    settings({"spark.sql.shuffle.partitions": "17", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    monkeypatch.setattr(csv_files, "PIECE_RECORDS", 3)
+    split = csv_files.scan_csv_dirty(spark, str(tmp_path), schema, whole_file_bytes=20)
+    assert split.dtypes == whole.dtypes and len(expected) > 1000
+    assert_same_rows(split, expected)
+
+
+def test_an_unclosed_quote_does_not_gather_the_rest_of_a_large_file_in_one_piece(spark, tmp_path):
+    # The unclosed quote is made up for the test.
+    (tmp_path / "open.csv").write_text('a,b\n"open,1\n' + "x,2\n" * 2000)
+    pieces = csv_files._cut_between_records(csv_files._lines_of_large_files(spark, str(tmp_path), 0))
+    assert max(piece.body.count("x") for piece in pieces.collect()) == csv_files.PIECE_RECORDS
+
+
+@pytest.mark.parametrize("whole_file_bytes", [10, 10**6])
+def test_files_with_different_headers_are_refused(spark, tmp_path, whole_file_bytes):
+    def scan():
+        return csv_files.scan_csv_dirty(spark, str(tmp_path), whole_file_bytes=whole_file_bytes)
+
     (tmp_path / "one.csv").write_text("\ufeffa,b\r\n1,2\r\n")
     (tmp_path / "two.csv").write_text("a,b\n3,4\n")
-    assert_same_rows(csv_files.scan_csv_dirty(spark, str(tmp_path)).select("a", "b"), [("1", "2"), ("3", "4")])
+    assert_same_rows(scan().select("a", "b"), [("1", "2"), ("3", "4")])
     (tmp_path / "two.csv").write_text("b,a\n3,4\n")
     with pytest.raises(Exception, match="another header"):
-        csv_files.scan_csv_dirty(spark, str(tmp_path)).collect()
+        scan().collect()
 
 
 def test_json_files_keep_their_types_and_cannot_forge_their_end(spark, tmp_path):
