@@ -48,11 +48,15 @@ def draw(key: Column, purpose: str) -> Column:
     return F.pmod(F.xxhash64(key, F.lit(purpose)), F.lit(_DRAWS)) / _DRAWS
 
 
-def training_sample(rows: DataFrame, id_column: str, max_ids: int) -> DataFrame:
-    """The rows of at most `max_ids` ids, the same ones however the table is partitioned. No row is shuffled."""
-    lot, n_rows = draw(named(id_column), "training"), rows.count()
+def training_sample(rows: DataFrame, id_column: str, max_ids: int, class_size: Column | None = None) -> DataFrame:
+    """The rows of at most `max_ids` ids, the same ones however the table is partitioned. No row is shuffled.
+
+    Given the size of each row's class, the classes get about equal shares, and those too small for that go in whole.
+    """
+    n_rows = rows.count()
     if n_rows <= max_ids:
         return rows
-    # Only the lowest lots can win, so only those are ranked.
-    lots = rows.select(lot.alias("lot")).filter(F.col("lot") < (2 * max_ids + 100) / n_rows)
+    # A lot is about a row's place in its shuffled class. Only the lowest can win, so only those are ranked.
+    lot = draw(named(id_column), "training") * (n_rows if class_size is None else class_size)
+    lots = rows.select(lot.alias("lot")).filter(F.col("lot") < 2 * max_ids + 100)
     return rows.filter(lot <= lots.orderBy("lot").limit(max_ids).agg(F.max("lot")).first()[0])

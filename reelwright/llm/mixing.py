@@ -7,14 +7,14 @@ All work on rows is done by Spark's built-in functions.
 
 import logging
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelwright.llm.batches import text_of
-from reelwright.llm.corpus import draw
+from reelwright.llm.corpus import draw, training_sample
 from reelwright.operators.columns import named
 from reelwright.scratch import materialize, materialize_with, release
 
@@ -40,6 +40,10 @@ def _doubles(values: Sequence[Column]) -> Column:
     return F.array(*values).cast("array<double>")
 
 
+def _by_domain(domains: Iterable[str], values: Column) -> Column:
+    return F.map_from_arrays(F.lit(list(domains)).cast("array<string>"), values)
+
+
 def _total(values: Column) -> Column:
     return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
 
@@ -69,21 +73,6 @@ class DomainClassifier:
         )
 
 
-def _sample_of_each_domain(rows: DataFrame, sizes: Mapping[str, int], quota: int) -> DataFrame:
-    """The rows of at most `quota` values of `id` in each `domain`, the same however the table is partitioned."""
-    lot = draw(F.col("id"), "training")
-
-    def within(limits: Mapping[str, float]) -> DataFrame:
-        names, lots = F.lit(list(limits)).cast("array<string>"), F.lit(list(limits.values())).cast("array<double>")
-        return rows.filter(lot <= F.map_from_arrays(names, lots)[F.col("domain")])
-
-    # Only the lowest lots can win, so only those are ranked, and no text is shuffled.
-    hopeful = within({name: (2 * quota + 100) / size for name, size in sizes.items()})
-    place = F.row_number().over(Window.partitionBy("domain").orderBy("lot"))
-    ranked = hopeful.select("domain", lot.alias("lot")).distinct().withColumn("place", place)
-    return within(dict(ranked.filter(F.col("place") <= quota).groupBy("domain").max("lot").collect()))
-
-
 def fit_domain_classifier(
     labelled: DataFrame,
     domain: str,
@@ -93,7 +82,7 @@ def fit_domain_classifier(
 ) -> DomainClassifier:
     """Learn the domains' words from a repeatable sample of at most `max_documents` documents that have one.
 
-    Every domain gets an equal share of the sample, so that a rare one is learned however large the others are.
+    Domains get about equal shares of the sample, so that a rare one is learned however large the others are.
     The priors are counted over all rows. More domains than `max_documents` are an error.
     """
     rows = labelled.select(named(id_column).alias("id"), text_of(domain).alias("domain"), text_of(text).alias("text"))
@@ -101,9 +90,9 @@ def fit_domain_classifier(
     sizes = dict(sorted(rows.groupBy("domain").count().limit(max_documents + 1).collect()))
     if len(sizes) > max_documents:
         raise ValueError(f"A sample of {max_documents} documents cannot cover every value of {domain}.")
-    n_domains = max(len(sizes), 1)
-    sample = _sample_of_each_domain(rows, sizes, max_documents // n_domains)
-    n_features = min(MAX_FEATURES, MAX_WEIGHTS // n_domains)
+    size_of = _by_domain(sizes, F.lit([float(size) for size in sizes.values()]).cast("array<double>"))
+    sample = training_sample(rows, "id", max_documents, class_size=size_of[F.col("domain")])
+    n_features = min(MAX_FEATURES, MAX_WEIGHTS // max(len(sizes), 1))
     words = _features(sample, F.col("domain"), "text", n_features).dropna()
     counts = materialize(words.groupBy("feature", "key").count())
     n_words = dict(counts.groupBy("key").sum("count").collect())
@@ -207,8 +196,7 @@ def plan_mix(
     rates = fit_rates(stored, _targets(dict(zip(domains, sums["tokens"])), weights, total_tokens, max_rate), max_rate)
     release(stored)
     n_copies = F.floor(F.col("rate") + draw(F.col("doc_id"), f"mix {seed}")).cast("int")
-    by_domain = F.map_from_arrays(F.lit(list(domains)).cast("array<string>"), "posteriors")
-    return rates.withColumns({"posteriors": by_domain, "n_copies": n_copies})
+    return rates.withColumns({"posteriors": _by_domain(domains, F.col("posteriors")), "n_copies": n_copies})
 
 
 def resample(docs: DataFrame, plan: DataFrame, id_column: str = "doc_id") -> DataFrame:

@@ -2,8 +2,9 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from reelwright.llm import mixing
+from reelwright.llm.corpus import training_sample
 from reelwright.llm.mixing import fit_domain_classifier, fit_rates, plan_mix, resample
 from reelwright.llm.queries import mixing_rates
 from tests.llm.support import ODD_TEXTS, VOCABULARY, in_order, prose, table_rows, words_of
@@ -70,9 +71,11 @@ def test_a_domain_too_rare_for_a_plain_sample_is_learned_and_gets_its_weight(spa
 
 
 def test_the_training_sample_keeps_its_bound_however_the_rows_are_partitioned(docs):
-    rows, sizes = docs.toDF("id", "text", "domain"), {"code": 100, "news": 200, "web": 700}
-    sample, again = (set(mixing._sample_of_each_domain(df, sizes, 150).collect()) for df in (rows, rows.coalesce(1)))
-    assert sample == again and Counter(row.domain for row in sample) == {"code": 100, "news": 150, "web": 150}
+    size = F.expr("map('code', 100, 'news', 200, 'web', 700)[source]")
+    sample, again = (set(training_sample(rows, "doc_id", 400, size).collect()) for rows in (docs, docs.coalesce(1)))
+    counts = Counter(row.source for row in sample)
+    assert sample == again and len(sample) == 400
+    assert counts["code"] == 100 and counts["web"] == pytest.approx(150, abs=25)
     with pytest.raises(ValueError, match="cannot cover"):
         fit_domain_classifier(docs, "source", max_documents=2)
 
