@@ -6,7 +6,8 @@ are verified by the exact Jaccard similarity of their shingles, and only the fir
 A copied passage often begins or ends inside a line, where no comparison of whole paragraphs can see it. So every
 window of `min_words` words is banded too, with a single MinHash. Neighbouring windows mostly share that value, which
 makes it cheap, and equal windows always do (Schleimer, Wilkerson and Aiken, "Winnowing", 2003). Windows that collide
-are verified by a 64-bit hash of all their words, and only the first of those that are equal stays.
+are verified by a 64-bit hash of all their words, and only the first of those that are equal stays. The neighbours that
+share a MinHash form a stretch, and equal stretches are settled whole, so that copies are not compared word by word.
 """
 
 import math
@@ -30,7 +31,8 @@ from reelwright.scratch import release
 
 _SUSPECTS = (
     "struct<paragraphs: array<struct<start: int, end: int, set_id: bigint, items: array<bigint>, keys: array<bigint>>>,"
-    " windows: array<struct<start: int, window: bigint, is_echo: boolean>>>"
+    " stretches: array<struct<start: int, end: int, key: bigint, stretch: bigint, windows: array<bigint>>>,"
+    " echoes: array<struct<start: int, end: int>>>"
 )
 _REMAINDER = "struct<text: string, n_removed_words: bigint, removed: array<struct<start: bigint, end: bigint>>>"
 
@@ -89,6 +91,11 @@ class _Bands:
         self.windows = np.flatnonzero(np.arange(len(words)) + rules.min_words <= words.bounds[1:][words.owners])
         self.window_keys = minima[self.windows]
 
+        # A stretch has at most as many windows as a window has words, so that a text can collide with itself.
+        is_new = np.ones(len(self.windows), bool)
+        is_new[1:] = (np.diff(self.window_keys) != 0) | (np.diff(self.origins(self.windows)) != 0)
+        self.opens_stretch = (self.windows - np.maximum.accumulate(self.windows * is_new)) % rules.min_words == 0
+
     def by_text(self, first_words: np.ndarray, items: np.ndarray | pa.Array) -> pa.Array:
         """Group items, given in ascending order of their first words, into a list per text."""
         return lists(np.diff(np.searchsorted(first_words, self.words.bounds)), items)
@@ -96,43 +103,49 @@ class _Bands:
     def origins(self, first_words: np.ndarray) -> np.ndarray:
         return self.words.bounds[self.words.owners[first_words]]
 
+    def spans(self, starts: np.ndarray, ends: np.ndarray, **fields: np.ndarray | pa.Array) -> pa.Array:
+        """Ascending spans of words as a list per text, with their `start` and `end` counted within that text."""
+        origins = self.origins(starts)
+        return self.by_text(starts, records(start=starts - origins, end=ends - origins, **fields))
+
 
 def _all_keys(rules: PassageRules, texts: pa.Array) -> pa.Array:
     bands = _Bands(rules, texts)
-    # Neighbours with one key are listed once per window length, so that a text can collide with itself.
-    is_new = np.ones(len(bands.windows), bool)
-    is_new[1:] = (np.diff(bands.window_keys) != 0) | (np.diff(bands.origins(bands.windows)) != 0)
-    listed = (bands.windows - np.maximum.accumulate(bands.windows * is_new)) % rules.min_words == 0
-
+    listed = bands.opens_stretch
     first_words = np.concatenate([np.repeat(bands.starts, rules.banding[0]), bands.windows[listed]])
     keys, order = np.concatenate([bands.paragraph_keys.ravel(), bands.window_keys[listed]]), np.argsort(first_words)
     return bands.by_text(first_words[order], keys[order])
 
 
 def _suspects(rules: PassageRules, texts: pa.Array, shared_keys: pa.Array) -> pa.Array:
-    """The paragraphs and windows that collide with another. An echo repeats a window that ended earlier in its text."""
+    """The paragraphs and stretches that collide with another. Echoes repeat windows that ended earlier in the text."""
     bands, shared = _Bands(rules, texts), shared_keys.flatten()
 
     def is_shared(keys: np.ndarray) -> np.ndarray:
         return pc.is_in(keys.ravel(), shared).to_numpy(zero_copy_only=False).reshape(keys.shape)
 
     chosen, offsets = np.flatnonzero(is_shared(bands.paragraph_keys).any(axis=1)), bands.shingle_offsets
-    starts = bands.starts[chosen]
     sets = [sorted_distinct(bands.shingles[offsets[at] : offsets[at + 1]]) for at in chosen]
-    paragraphs = records(
-        start=starts - bands.origins(starts),
-        end=bands.ends[chosen] - bands.origins(starts),
+    paragraphs = bands.spans(
+        bands.starts[chosen],
+        bands.ends[chosen],
         set_id=np.fromiter(map(xxh3_64_intdigest, sets), np.uint64).view(np.int64),
         items=pa.array(sets, pa.list_(pa.int64())),
         keys=lists(np.full(len(chosen), rules.banding[0]), bands.paragraph_keys[chosen].ravel()),
     )
 
-    firsts = bands.windows[is_shared(bands.window_keys)]
-    hashes, origins = bands.words.span_hashes(firsts, firsts + rules.min_words), bands.origins(firsts)
-    _, earliest, kinds = np.unique(hashes + origins, return_index=True, return_inverse=True)
-    is_echo = firsts >= firsts[earliest[kinds]] + rules.min_words
-    windows = records(start=firsts - origins, window=hashes, is_echo=is_echo)
-    return records(paragraphs=bands.by_text(starts, paragraphs), windows=bands.by_text(firsts, windows))
+    words, collides = bands.words, is_shared(bands.window_keys)
+    firsts, heads = bands.windows[collides], np.flatnonzero(bands.opens_stretch[collides])
+    hashes, sizes = words.span_hashes(firsts, firsts + rules.min_words), np.diff(heads, append=len(firsts))
+    edges = firsts[heads], firsts[heads] + sizes + rules.min_words - 1
+    stretches = bands.spans(
+        *edges, key=bands.window_keys[collides][heads], stretch=words.span_hashes(*edges), windows=lists(sizes, hashes)
+    )
+
+    _, earliest, kinds = np.unique(hashes + bands.origins(firsts), return_index=True, return_inverse=True)
+    late = firsts[firsts >= firsts[earliest[kinds]] + rules.min_words]
+    echoes = bands.spans(*runs(covered(late, late + rules.min_words, len(words)), words.bounds))
+    return records(paragraphs=paragraphs, stretches=stretches, echoes=echoes)
 
 
 def _without(text: bytes, spans: list[tuple[int, int]]) -> tuple[str, list[dict]]:
@@ -201,14 +214,34 @@ def _repeated_paragraphs(suspects: DataFrame, rules: PassageRules) -> DataFrame:
     return repeats
 
 
+def _judged_stretches(suspects: DataFrame) -> DataFrame:
+    """Each stretch that `is_copy` of one in an earlier document, and the `windows` of others that may share some."""
+    stretches = suspects.select(*IDENTITY, F.inline("stretches"))
+    firsts = store(stretches.groupBy("key", "stretch").agg(F.min("doc_id").alias("first_id")))
+    # Equal windows have equal keys, so a stretch that is alone under its key shares no window with a different one.
+    by_key = store(firsts.groupBy("key").agg((F.count("*") > 1).alias("has_rivals")))
+    kinds = store(firsts.join(by_key, "key").drop("key"))
+
+    is_copy = F.col("doc_id") > F.col("first_id")
+    columns = [*IDENTITY, "start", "end", is_copy.alias("is_copy"), F.when(~is_copy, F.col("windows")).alias("windows")]
+    judged = store(stretches.join(kinds, "stretch").filter(is_copy | F.col("has_rivals")).select(*columns))
+    release(firsts, by_key, kinds)
+    return judged
+
+
 def _repeated_windows(suspects: DataFrame, rules: PassageRules) -> DataFrame:
-    windows = suspects.select(*IDENTITY, F.inline("windows"))
+    stretches = _judged_stretches(suspects)
+    windows = stretches.select(*IDENTITY, "start", F.posexplode("windows").alias("offset", "window"))
     holders = windows.groupBy("window").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
     shared = store(holders.filter("first_id < last_id").drop("last_id"))
-    copies = windows.join(shared, "window").filter("doc_id > first_id").select(*windows.columns)
-    end = (F.col("start") + rules.min_words).alias("end")
-    repeats = store(copies.union(windows.filter("is_echo")).select(*IDENTITY, "start", end))
-    release(shared)
+    start, late = F.col("start") + F.col("offset"), windows.join(shared, "window").filter("doc_id > first_id")
+    repeats = store(
+        stretches.filter("is_copy")
+        .select(*IDENTITY, "start", "end")
+        .union(late.select(*IDENTITY, start, start + rules.min_words))
+        .union(suspects.select(*IDENTITY, F.inline("echoes")))
+    )
+    release(stretches, shared)
     return repeats
 
 
@@ -223,8 +256,9 @@ def remove_repeated_passages(
 
     A text without cuts, such as a null, empty or short one, comes back unchanged, and one that is all repeats comes
     back empty. Texts of any length are used whole. Rows without an id take no part and are unchanged. Rows that repeat
-    an id and a text are one document, and get the same result. Columns with the three new names are replaced, all
-    others pass through, and an empty table gives an empty result.
+    an id and a text are one document, and get the same result. Of different texts under one id, the one that hashes
+    lowest keeps a paragraph that they share, and all keep other passages. Columns with the three new names are
+    replaced, all others pass through, and an empty table gives an empty result.
     """
     suspects = _find_suspects(identified_texts(docs, id_column, text), rules)
     paragraphs, windows = _repeated_paragraphs(suspects, rules), _repeated_windows(suspects, rules)

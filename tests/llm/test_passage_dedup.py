@@ -1,13 +1,16 @@
+import random
 from collections import defaultdict
 from itertools import combinations
 
 import pytest
 
-from reelwright.llm import links
+from reelwright.llm import links, passage_dedup
+from reelwright.llm.corpus import identified_texts
 from reelwright.llm.passage_dedup import PassageRules, remove_repeated_passages
 from reelwright.llm.queries import deduplicated_passages
 from tests.llm.support import (
     ODD_TEXTS,
+    VOCABULARY,
     documents,
     edited,
     in_order,
@@ -71,6 +74,27 @@ def test_planted_copies_are_cut_as_brute_force_cuts_them(spark, monkeypatch):
     assert [row["text"] for row in rows[:2]] == [prose(1, 190), ""]
 
 
+def test_patchworks_of_overlapping_and_periodic_passages_are_cut_as_brute_force_cuts_them(spark):
+    chance = random.Random(0)
+    sources = [*(prose(seed, 300).split() for seed in range(12)), *(VOCABULARY[:size] * 300 for size in (1, 2, 7, 49))]
+
+    def patch():
+        start = chance.randrange(200)
+        return " ".join(chance.choice(sources)[start : start + chance.randint(20, 130)])
+
+    texts = [" ".join(patch() for _ in range(chance.randint(1, 4))) for _ in range(80)]
+    texts += chance.choices(texts, k=20)
+    chance.shuffle(texts)
+    check(in_order(remove_repeated_passages(documents(spark, texts))), texts)
+
+
+def test_exact_copies_are_settled_without_comparing_single_windows(spark):
+    texts = identified_texts(documents(spark, [prose(0, 1000)] * 50), "doc_id", "text")
+    stretches = passage_dedup._judged_stretches(passage_dedup._find_suspects(texts, PassageRules())).collect()
+    assert {(row.is_copy, row.windows) for row in stretches} == {(True, None)}
+    assert {row.doc_id for row in stretches} == set(range(1, 50)) and len(stretches) < 50 * 1000 / 8
+
+
 def test_white_space_repeated_rows_and_missing_ids(spark):
     passage, (a, b, c, d) = prose(0, 60), (prose(seed, 20) for seed in (1, 2, 3, 4))
     cases = [
