@@ -59,19 +59,6 @@ def _clues(title: Column, facts: Column, shifts: Sequence[int]) -> Column:
     return F.array_compact(F.array(*clues))
 
 
-def _details(facts: Column, shifts: Sequence[int]) -> Column:
-    """The band of each fact, shifted. Close values lie in the same or in neighbouring bands."""
-    money_band = -math.log(1 - CLOSE_GAPS["budget"])
-    places = (
-        facts["year"] / CLOSE_GAPS["year"],
-        F.unix_date(facts["date"]) / CLOSE_GAPS["date"],
-        facts["minutes"] / CLOSE_GAPS["minutes"],
-        F.log(facts["budget"]) / money_band,
-        F.log(facts["revenue"]) / money_band,
-    )
-    return F.array(*(F.array(*(F.floor(place + shift) for shift in shifts)) for place in places))
-
-
 def _edits(title: Column, other: Column) -> Column:
     # A distance beyond the threshold comes back as -1, which the modulo turns into one edit too many.
     bounded = F.pmod(F.levenshtein(title, other, CLOSE_GAPS["title"]), F.lit(CLOSE_GAPS["title"] + 2))
@@ -99,8 +86,8 @@ def _candidate_pairs(pages: DataFrame, films: DataFrame) -> DataFrame:
     film, page, exact, near = F.col("film"), F.col("page"), [0], [-1, 0, 1]
     distinct = films.groupBy("film", "original_title").agg(F.min("row_pos").alias("row_pos"))
     film_clues = F.array_union(*(_clues(title, film, exact) for title in (film["title"], F.col("original_title"))))
-    seekers = pages.select("rec_pos", _clues(page["title"], page, near), _details(page, near))
-    pairs = pairs_sharing_clues(seekers, distinct.select("row_pos", film_clues, _details(film, exact)))
+    seekers = pages.select("rec_pos", _clues(page["title"], page, near))
+    pairs = pairs_sharing_clues(seekers, distinct.select("row_pos", film_clues))
     return lookup_join(pairs.toDF("rec_pos", "row_pos"), films, ["row_pos"]).join(pages, "rec_pos")
 
 

@@ -1,54 +1,49 @@
-"""Finding the pairs that are worth comparing, without pairing up all rows that have a common clue."""
-
-from functools import reduce
+"""Finding all pairs of rows that have a common clue, in tiles of bounded size."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelwright.operators.skew import lookup_join
 from reelwright.scratch import materialize, materialize_with, release
+from reelwright.session import task_count
 
-# A clue with more holders than this is narrowed down before pairs are made.
+# The seekers and the holders of a clue are dealt into blocks of about this many.
 CROWD = 32
-
-
-def _narrowed(rows: DataFrame, crowds: DataFrame) -> DataFrame:
-    """Combine each crowded clue with each further detail. Taking details in order forms every combination once."""
-    return materialize(
-        rows.join(crowds, "clue", "semi")
-        .select("*", F.posexplode("details").alias("detail_no", "values"))
-        .filter("detail_no > last_detail")
-        .withColumn("value", F.explode(F.array_compact("values")))
-        .withColumns({"clue": F.xxhash64("clue", "detail_no", "value"), "last_detail": F.col("detail_no")})
-        .select(*rows.columns)
+# The least and the most pairs that a task should make.
+TASK_PAIRS = 50_000, 2_000_000
+
+
+def _blocks(rows: DataFrame, sizes: DataFrame, role: str, other: str) -> DataFrame:
+    """The ids under each clue in blocks, each of them once for every block of the other side."""
+    n_own, n_other = (F.ceil(F.col(f"n_{side}s") / CROWD) for side in (role, other))
+    return (
+        lookup_join(rows, sizes, ["clue"])
+        .groupBy("clue", f"n_{other}s", F.pmod(F.xxhash64(role), n_own).alias(f"{role}_block"))
+        .agg(F.collect_list(role).alias(f"{role}s"))
+        .withColumn(f"{other}_block", F.explode(F.sequence(F.lit(0), n_other - 1)))
     )
 
 
 def pairs_sharing_clues(seekers: DataFrame, holders: DataFrame) -> DataFrame:
     """A stored table of each `seeker` with every `holder` that shares one of its clues.
 
-    Both inputs have three columns: an id, a list of bigint clues, and a list of details, each being a list of the
-    values that count as agreeing. Under a crowded clue, a seeker meets the holders that agree on a detail as well,
-    and so on while they are still a crowd. The rest of a crowd agrees with it on nothing more than the clue, so the
-    holder with the lowest id stands for them.
+    Both inputs have two columns: an id and a list of bigint clues. Under each clue, every block of seekers meets
+    every block of holders. These tiles are spread over tasks, but a clue's work is its seekers times its holders.
     """
     seekers, holders = (
-        materialize(
-            rows.toDF(role, "clues", "details").select(
-                role, F.explode("clues").alias("clue"), "details", F.lit(-1).alias("last_detail")
-            )
-        )
+        materialize(rows.toDF(role, "clues").select(role, F.explode(F.array_distinct("clues")).alias("clue")))
         for role, rows in (("seeker", seekers), ("holder", holders))
     )
-    found, stages = [], []
-    while True:
-        lists = holders.groupBy("clue").agg(F.count("*").alias("n_holders"), F.min("holder").alias("holder"))
-        crowds, totals = materialize_with(lists.filter(F.col("n_holders") > CROWD), n_crowds=F.count("*"))
-        met = holders.join(crowds, "clue", "anti").select("clue", "holder").union(crowds.select("clue", "holder"))
-        found.append(seekers.join(met, "clue").select("seeker", "holder"))
-        stages += [seekers, holders, crowds]
-        if not totals["n_crowds"]:
-            break
-        seekers, holders = _narrowed(seekers, crowds), _narrowed(holders, crowds)
-    pairs = materialize(reduce(DataFrame.union, found).distinct())
-    release(*stages)
+    sought = seekers.groupBy("clue").agg(F.count("*").alias("n_seekers"))
+    held = holders.groupBy("clue").agg(F.count("*").alias("n_holders"))
+    sizes, totals = materialize_with(sought.join(held, "clue"), n_pairs=F.sum(F.col("n_seekers") * F.col("n_holders")))
+
+    tile = ["clue", "seeker_block", "holder_block"]
+    n_tasks = task_count(sizes.sparkSession, totals["n_pairs"] or 0, *TASK_PAIRS)
+    left = _blocks(seekers, sizes, "seeker", "holder").repartition(n_tasks, *tile)
+    right = _blocks(holders, sizes, "holder", "seeker").repartition(n_tasks, *tile)
+    # The planner can't tell how often the blocks were repeated, and might broadcast them.
+    met = left.join(right.hint("merge"), tile).select(F.explode("seekers").alias("seeker"), "holders")
+    pairs = materialize(met.select("seeker", F.explode("holders").alias("holder")).distinct())
+    release(seekers, holders, sizes)
     return pairs

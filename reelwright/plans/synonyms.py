@@ -19,8 +19,6 @@ from reelwright.sources.datasets import read_for_parsing
 
 # A value that makes up this share of a field is typical of it, so a field has at most ten such values.
 TYPICAL_SHARE = 0.1
-# A crowd of fields is told apart by their commonest value, and by this many min-hashes of their names.
-NAME_HASHES = 4
 SIGN_WEIGHTS = {"name_similarity": 0.4, "value_overlap": 0.4, "avoidance": 0.2}
 # No sign is enough on its own.
 SCORE_TO_BEAT = max(SIGN_WEIGHTS.values())
@@ -45,18 +43,13 @@ def _candidates(fields: DataFrame, values: DataFrame) -> DataFrame:
     A field whose values are all rare is also paired with the fields in which a tenth of them are most at home.
     """
     typical = F.collect_list(F.when(F.col("share") >= TYPICAL_SHARE, F.col("value"))).alias("typical")
-    signatures = values.groupBy("field").agg(typical, F.max(F.struct("count", "value"))["value"].alias("commonest"))
+    signatures = values.groupBy("field").agg(typical)
     name = fold_letters(F.col("field"))
     parts = F.concat(*(F.regexp_extract_all(name, F.lit(part), 1) for part in (r"(\p{L}+)", r"(?=(\p{L}{3}))")))
-
-    def hashes(seed: int) -> Column:
-        return F.transform(parts, lambda part: F.xxhash64(part, F.lit(seed)))
-
-    clues = F.array_union(hashes(-1), F.coalesce("typical", F.array()))
-    details = F.array(F.array("commonest"), *(F.array(F.array_min(hashes(seed))) for seed in range(NAME_HASHES)))
-    commonest_first = F.struct((-F.col("n_records")).alias("order"), "field").alias("id")
-    described = fields.join(signatures, "field", "left").select(commonest_first, clues, details)
-    alike = pairs_sharing_clues(described, described).select("seeker.field", "holder.field")
+    hashes = F.transform(parts, lambda part: F.xxhash64(part, F.lit(-1)))
+    clues = F.array_union(hashes, F.coalesce("typical", F.array()))
+    described = fields.join(signatures, "field", "left").select("field", clues)
+    alike = pairs_sharing_clues(described, described)
 
     homes = with_group_totals(values, ["value"], {"home": F.max(F.struct("count", "field"))})
     at_home = homes.groupBy("field", F.col("home.field").alias("suggested_field")).agg(F.sum("share").alias("share"))
@@ -74,7 +67,7 @@ def _with_value_overlap(pairs: DataFrame, values: DataFrame) -> DataFrame:
 
 def _with_meetings(pairs: DataFrame, occurrences: DataFrame) -> DataFrame:
     """Add `n_together`, the number of records that have both fields of a pair."""
-    # No clue gives a field a crowd of partners, so their number depends on its name and not on the data.
+    # A list of partners holds field names only, so it is at most as long as there are distinct keys.
     partners = pairs.groupBy("field").agg(F.collect_list("suggested_field").alias("partners"))
     meetings = (
         lookup_join(occurrences, partners, ["field"])

@@ -153,13 +153,13 @@ def test_a_hot_key_gets_one_factor_vector_from_all_its_cells(spark):
     assert by_film.keys() == {7, 7 + 2**32} and by_film[7] == pytest.approx(best)
 
 
-def test_a_crowded_clue_is_narrowed_down_by_details(spark, monkeypatch):
+def test_a_seeker_meets_every_holder_of_a_crowded_clue_once(spark, monkeypatch):
     monkeypatch.setattr(blocking, "CROWD", 3)
-    schema = "id int, clues array<bigint>, details array<array<bigint>>"
-    holders = [*((number, [1], [[number % 2], [number // 2]]) for number in range(20)), (20, [2], [[9], [None]])]
-    seekers = [(0, [1], [[1], [5, 6]]), (1, [1, 2], [[None], [None]]), (2, [3], [[1], [5]])]
+    schema = "id int, clues array<bigint>"
+    holders = [*((number, [1, 4 + number % 2]) for number in range(20)), (20, [2]), (21, [])]
+    seekers = [(0, [1]), (1, [1, 2]), (2, [3]), *((number, [1, 1, 4]) for number in range(3, 14))]
     pairs = blocking.pairs_sharing_clues(literal_table(spark, seekers, schema), literal_table(spark, holders, schema))
-    assert_same_rows(pairs, [*((0, holder) for holder in (0, 1, 10, 11, 12, 13)), (1, 0), (1, 20)])
+    assert_same_rows(pairs, [(a, b) for (a, sought), (b, held) in product(seekers, holders) if set(sought) & set(held)])
 
 
 def test_two_equal_casts_need_one_correction_per_performer(spark):

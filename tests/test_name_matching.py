@@ -55,3 +55,11 @@ def test_two_spellings_meet_although_a_third_field_is_commonest_for_all_their_cl
     data = write_dataset(tmp_path, infoboxes=enumerate(map(json.dumps, [*map(record, range(50)), *notes])))
     found = suggest_field_synonyms(spark, data.path).filter("field = 'Story writers'")
     assert_same_rows(found.select("suggested_field"), [("Story writer",)])
+
+
+def test_two_spellings_meet_among_a_crowd_of_commoner_fields_with_their_typical_value(spark, tmp_path):
+    crowd = {f"Flag {number}": "yes" for number in range(40)}
+    records = [crowd | {"Gemre" if number % 5 == 0 else "Genre": "yes"} for number in range(50)]
+    data = write_dataset(tmp_path, infoboxes=enumerate(map(json.dumps, records)))
+    found = suggest_field_synonyms(spark, data.path).filter("field = 'Gemre'")
+    assert_same_rows(found.select("suggested_field"), [("Genre",)])
