@@ -1,7 +1,9 @@
 """Removing the paragraphs and passages that repeat earlier ones, by MinHash banding.
 
-Each line of at least `min_words` words is a paragraph. Paragraphs that collide in a band of their MinHash signatures
-are verified by the exact Jaccard similarity of their shingles, and only the first of each connected component stays.
+Each line is a paragraph, and so is each block of short lines that has `min_words` words in all. Paragraphs that collide
+in a band of their MinHash signatures are verified by the exact Jaccard similarity of their shingles, and all but the
+first of each connected component are matched. One edit can take a short line far below the threshold, so the runs of
+lines around a match are verified too, against those around the first. Adjacent matches go once they have `min_words`.
 
 A copied passage often begins or ends inside a line, where no comparison of whole paragraphs can see it. So every
 window of `min_words` words is banded too, with a single MinHash. Neighbouring windows mostly share that value, which
@@ -22,8 +24,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from reelwright.llm.batches import covered, lists, offsets_of, records, runs, sliced_udf, text_of, with_fields
-from reelwright.llm.corpus import IDENTITY, identified_texts, identity, store
+from reelwright.llm.batches import covered, lists, offsets_of, records, runs, sliced_udf, slices, text_of, with_fields
+from reelwright.llm.corpus import IDENTITY, identified_texts, identity, select_documents, store
+from reelwright.llm.line_runs import similar_runs
 from reelwright.llm.links import verified_links
 from reelwright.llm.words import Words, sorted_distinct
 from reelwright.operators.graphs import connected_components
@@ -34,6 +37,7 @@ _SUSPECTS = (
     " stretches: array<struct<start: int, end: int, key: bigint, stretch: bigint, windows: array<bigint>>>,"
     " echoes: array<struct<start: int, end: int>>>"
 )
+_SPANS = "array<struct<start: int, end: int>>"
 _REMAINDER = "struct<text: string, n_removed_words: bigint, removed: array<struct<start: bigint, end: bigint>>>"
 
 
@@ -66,14 +70,23 @@ def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
     return values
 
 
+def _paragraphs(words: Words, min_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ascending starts, and the ends, of all lines and of the blocks of short lines that are long together."""
+    lines = words.line_bounds()
+    sizes = np.diff(lines)
+    starts, ends = runs(np.repeat(sizes < min_words, sizes), words.bounds)
+    is_long = ends - starts >= min_words
+    starts, ends = np.concatenate([lines[:-1], starts[is_long]]), np.concatenate([lines[1:], ends[is_long]])
+    order = np.argsort(starts, kind="stable")
+    return starts[order], ends[order]
+
+
 class _Bands:
     """The band keys of the paragraphs and windows in a batch of texts."""
 
     def __init__(self, rules: PassageRules, texts: pa.Array):
         self.words = words = Words(pc.ascii_lower(texts))
-        lines = words.line_bounds()
-        is_long = np.diff(lines) >= rules.min_words
-        self.starts, self.ends = lines[:-1][is_long], lines[1:][is_long]
+        self.starts, self.ends = _paragraphs(words, rules.min_words)
         self.shingles, counts = words.shingles(self.starts, self.ends, rules.ngram)
         self.shingle_offsets = offsets_of(counts)
 
@@ -148,6 +161,11 @@ def _suspects(rules: PassageRules, texts: pa.Array, shared_keys: pa.Array) -> pa
     return records(paragraphs=paragraphs, stretches=stretches, echoes=echoes)
 
 
+def _grow_matches(rules: PassageRules, texts: pa.Array, sources: pa.Array, seeds: pa.Array) -> pa.Array:
+    grow = partial(similar_runs, min_words=rules.min_words, ngram=rules.ngram, threshold=Fraction(str(rules.threshold)))
+    return pa.concat_arrays([grow(texts[rows], sources[rows], seeds[rows]) for rows in slices(sources)])
+
+
 def _without(text: bytes, spans: list[tuple[int, int]]) -> tuple[str, list[dict]]:
     """Cut spans of bytes out of a text. Returns the rest, and the spans in code points."""
     rest, removed, done, n_chars, gap = [], [], 0, 0, b""
@@ -163,10 +181,16 @@ def _without(text: bytes, spans: list[tuple[int, int]]) -> tuple[str, list[dict]
     return b"".join(rest).decode(), removed[:-1]
 
 
-def _apply_cuts(texts: pa.Array, cuts: pa.Array) -> pa.Array:
+def _words_in(words: Words, spans: pa.Array) -> np.ndarray:
+    origins = np.repeat(words.bounds[:-1], pc.list_value_length(spans).fill_null(0).to_numpy())
+    return covered(*(origins + edge.to_numpy() for edge in spans.flatten().flatten()), len(words))
+
+
+def _apply_cuts(rules: PassageRules, texts: pa.Array, cuts: pa.Array, matches: pa.Array) -> pa.Array:
     words = Words(texts)
-    origins = np.repeat(words.bounds[:-1], pc.list_value_length(cuts).fill_null(0).to_numpy())
-    is_cut = covered(*(origins + edge.to_numpy() for edge in cuts.flatten().flatten()), len(words))
+    firsts, ends = runs(_words_in(words, matches), words.bounds)
+    is_long = ends - firsts >= rules.min_words
+    is_cut = _words_in(words, cuts) | covered(firsts[is_long], ends[is_long], len(words))
     firsts, ends = runs(is_cut, words.bounds)
     spans = (np.stack([words.starts[firsts], words.ends[ends - 1]]) - words.text_offsets[words.owners[firsts]]).T
     by_text = np.split(spans, np.searchsorted(firsts, words.bounds[1:-1]))
@@ -196,6 +220,7 @@ def _find_suspects(texts: DataFrame, rules: PassageRules) -> DataFrame:
 
 
 def _repeated_paragraphs(suspects: DataFrame, rules: PassageRules) -> DataFrame:
+    """Each paragraph that comes after the `source`, the first of its component."""
     threshold, paragraphs = Fraction(str(rules.threshold)), suspects.select(*IDENTITY, F.inline("paragraphs"))
     size = F.size("items").cast("bigint").alias("size")
     sets = store(paragraphs.select("set_id", size, "items", "keys").dropDuplicates(["set_id"]))
@@ -207,13 +232,33 @@ def _repeated_paragraphs(suspects: DataFrame, rules: PassageRules) -> DataFrame:
     place = F.struct(*IDENTITY, "start", "end").alias("place")
     cluster = F.coalesce("component", "set_id").alias("cluster")
     places = store(paragraphs.join(components, "set_id", "left").select(place, cluster))
-    # Joining on the place rather than on the cluster leaves no hot key.
-    firsts = places.groupBy("cluster").agg(F.min("place").alias("place"))
-    repeats = store(places.join(firsts, "place", "anti").select("place.*"))
-    release(sets, links, places)
+    firsts = places.groupBy("cluster").agg(F.min("place").alias("source"), F.count("*").alias("n_places"))
+    sources = store(firsts.filter("n_places > 1").drop("n_places"))
+    # A block can be much like one of its own lines, which is no repeat.
+    is_later = "doc_id <> source.doc_id OR version <> source.version OR start >= source.end"
+    repeats = store(places.join(sources, "cluster").select("place.*", "source").filter(is_later))
+    release(sets, links, places, sources)
     return repeats
 
 
+def _matched_lines(texts: DataFrame, suspects: DataFrame, rules: PassageRules) -> DataFrame:
+    """The repeated paragraphs, and the runs of lines around them that are like those around their sources."""
+    repeats, source = _repeated_paragraphs(suspects, rules), ["source_id", "source_version"]
+    seed = F.array("start", "end", "source.start", "source.end", F.expr("int(version = source.version)"))
+    # Every line of an exact copy is matched already.
+    partial_copies = repeats.filter("version <> source.version OR doc_id = source.doc_id")
+    by_pair = partial_copies.groupBy(*IDENTITY, *(F.col("source")[a].alias(b) for a, b in zip(IDENTITY, source)))
+    seeds = store(by_pair.agg(F.collect_set(seed).alias("seeds")))
+    needed = store(seeds.select(*IDENTITY).union(seeds.select(*source)).distinct())
+    wanted = store(select_documents(texts, needed, "semi").dropDuplicates(IDENTITY))
+    sourced = seeds.join(wanted.toDF(*source, "source_text"), source)
+    found = F.inline(sliced_udf(partial(_grow_matches, rules), _SPANS)("text", "source_text", "seeds"))
+    grown = sourced.join(wanted, IDENTITY).select(*IDENTITY, found)
+    matches = store(repeats.drop("source").union(grown))
+    release(repeats, seeds, needed, wanted)
+    return matches
+
+
 def _judged_stretches(suspects: DataFrame) -> DataFrame:
     """Each stretch that `is_copy` of one in an earlier document, and the `windows` of others that may share some."""
     stretches = suspects.select(*IDENTITY, F.inline("stretches"))
@@ -260,16 +305,21 @@ def remove_repeated_passages(
     lowest keeps a paragraph that they share, and all keep other passages. Columns with the three new names are
     replaced, all others pass through, and an empty table gives an empty result.
     """
-    suspects = _find_suspects(identified_texts(docs, id_column, text), rules)
-    paragraphs, windows = _repeated_paragraphs(suspects, rules), _repeated_windows(suspects, rules)
-    by_document = paragraphs.union(windows).repartition(*IDENTITY).groupBy(*IDENTITY)
-    cuts = store(by_document.agg(F.collect_set(F.struct("start", "end")).alias("cuts")))
-    release(suspects, paragraphs, windows)
+    texts = identified_texts(docs, id_column, text)
+    suspects = _find_suspects(texts, rules)
+    lines, windows = _matched_lines(texts, suspects, rules), _repeated_windows(suspects, rules)
+    span = F.struct("start", "end")
+    spans = lines.select(*IDENTITY, span.alias("match"))
+    spans = spans.unionByName(windows.select(*IDENTITY, span.alias("cut")), allowMissingColumns=True)
+    by_document = spans.repartition(*IDENTITY).groupBy(*IDENTITY)
+    cuts = store(by_document.agg(F.collect_set("cut").alias("cuts"), F.collect_set("match").alias("matches")))
+    release(suspects, lines, windows)
 
     original = text_of(text).alias("original")
     rows = docs.select(*identity(id_column, text), original, F.struct("*").withField("text", F.lit("")).alias("row"))
-    # Only the texts that have cuts travel to Python and back.
-    rest = sliced_udf(_apply_cuts, _REMAINDER)(F.when(F.col("cuts").isNotNull(), F.col("original")), "cuts")
+    # Only the texts that have cuts or matches travel to Python and back.
+    touched = F.when(F.col("cuts").isNotNull(), F.col("original"))
+    rest = sliced_udf(partial(_apply_cuts, rules), _REMAINDER)(touched, "cuts", "matches")
     row = F.col("row").withField("text", F.coalesce("text", "original"))
     row = row.withField("n_removed_words", F.col("n_removed_words")).withField("removed", F.col("removed"))
     return with_fields(rows.join(cuts, IDENTITY, "left"), rest).select(row.alias("row")).select("row.*")

@@ -1,6 +1,6 @@
 import random
 from collections import defaultdict
-from itertools import combinations
+from itertools import accumulate, combinations, groupby, pairwise, product
 
 import pytest
 
@@ -24,19 +24,54 @@ from tests.llm.support import (
 from tests.support.compare import assert_same_rows
 
 
+def runs_around(place, source, words, lines):
+    """Every run of lines around a paragraph that is similar to the same lines or words around its source."""
+    (doc, start, end), (other, other_start, other_end) = place, source
+
+    def edges(word, other_word, side):
+        own, theirs = (
+            sorted((at for at in lines[key] if (at - origin) * side >= 0), reverse=side < 0)
+            for key, origin in ((doc, word), (other, other_word))
+        )
+        yield word, other_word
+        for a, b in zip(pairwise(own), pairwise(theirs)):
+            if abs(a[0] - word) < 100:
+                if shingles(words[doc][min(a) : max(a)], 5) & shingles(words[other][min(b) : max(b)], 5):
+                    yield a[1], b[1]
+        for inner, outer in pairwise(own):
+            if abs(inner - word) >= 100:
+                break
+            places = range(outer - 5 * (side > 0), -1 if side > 0 else len(words[doc]) - 4, -side)
+            hits = [
+                (rank, abs(there - at - other_word + word), there - at)
+                for rank, at in enumerate(places[: max(abs(outer - inner) - 4, 1)])
+                for there in range(max(at + other_word - word - 100, 0), at + other_word - word + 101)
+                if words[doc][at : at + 5] == words[other][there : there + 5]
+            ]
+            if hits and ((edge := min(max(outer + min(hits)[2], 0), len(words[other]))) - other_word) * side > 0:
+                yield outer, edge
+
+    for (a, other_a), (b, other_b) in product(edges(start, other_start, -1), edges(end, other_end, 1)):
+        own, theirs = shingles(words[doc][a:b], 5), shingles(words[other][other_a:other_b], 5)
+        if b - a >= 50 and (other < doc or other_b <= a) and 5 * len(own & theirs) >= 4 * len(own | theirs):
+            yield a, b
+
+
 def words_left(texts):
     """The words that stay in each text, by comparing all windows, and all paragraphs that share a shingle."""
     cut, first_places, paragraphs, holders = set(), {}, {}, defaultdict(list)
-    for doc, text in enumerate(texts):
-        words, start = words_of(lowered(text)), 0
+    all_words, lines, matched = [words_of(lowered(text)) for text in texts], [], set()
+    for doc, (text, words) in enumerate(zip(texts, all_words)):
         for at in range(len(words) - 49):
             first_doc, first_at = first_places.setdefault(hash(tuple(words[at : at + 50])), (doc, at))
             if first_doc < doc or first_at + 50 <= at:
                 cut.update((doc, place) for place in range(at, at + 50))
-        for line in map(words_of, lowered(text).split("\n")):
-            if len(line) >= 50:
-                paragraphs[doc, start, start + len(line)] = shingles(line, 5)
-            start += len(line)
+        lines.append(sorted({0, *accumulate(len(words_of(line)) for line in lowered(text).split("\n"))}))
+        for is_short, group in groupby(pairwise(lines[doc]), lambda line: line[1] - line[0] < 50):
+            spans = list(group)
+            if is_short and spans[-1][1] - spans[0][0] >= 50:
+                spans.append((spans[0][0], spans[-1][1]))
+            paragraphs.update({(doc, start, end): shingles(words[start:end], 5) for start, end in spans})
     for place, own in paragraphs.items():
         for shingle in own:
             holders[shingle].append(place)
@@ -44,8 +79,13 @@ def words_left(texts):
     overlaps = {(a, b): len(paragraphs[a] & paragraphs[b]) for a, b in pairs}
     linked = [(a, b) for a, b in pairs if 5 * overlaps[a, b] >= 4 * len(paragraphs[a] | paragraphs[b])]
     for (doc, start, end), first in lowest_connected(paragraphs, linked).items():
-        if first != (doc, start, end):
-            cut.update((doc, place) for place in range(start, end))
+        if first[0] < doc or first[2] <= start:
+            for span in [(start, end), *runs_around((doc, start, end), first, all_words, lines)]:
+                matched.update((doc, place) for place in range(*span))
+    for doc, words in enumerate(all_words):
+        for is_matched, group in groupby(((doc, at) for at in range(len(words))), matched.__contains__):
+            if is_matched and len(run := list(group)) >= 50:
+                cut.update(run)
     return [[word for at, word in enumerate(words_of(text)) if (doc, at) not in cut] for doc, text in enumerate(texts)]
 
 
@@ -88,6 +128,32 @@ def test_patchworks_of_overlapping_and_periodic_passages_are_cut_as_brute_force_
     check(in_order(remove_repeated_passages(documents(spark, texts))), texts)
 
 
+def in_lines(seed, sizes, changed=()):
+    """Made-up prose in lines of these sizes, with the words at some places replaced."""
+    words = ["new" if at in changed else word for at, word in enumerate(prose(seed, sum(sizes)).split())]
+    return "\n".join(" ".join(words[start:end]) for start, end in pairwise([0, *accumulate(sizes)]))
+
+
+def test_edited_passages_of_short_lines_are_cut_and_isolated_lines_stay(spark):
+    a, b, notice = prose(10, 30), prose(11, 30), prose(12, 20)
+    uneven, verse, halves = [25, 48, 2, 21], [8] * 15, [40, 40]
+    originals = [in_lines(1, uneven), in_lines(2, verse), in_lines(3, halves), prose(4, 120), in_lines(5, [24, 25])]
+    originals.append(in_lines(13, [10, 22, 93]))
+    clean = [in_lines(5, [24, 25]), in_lines(6, [49, 2]), *(f"{prose(seed, 40)}\n{notice}" for seed in (7, 8))]
+    copies = {
+        in_lines(1, uneven, {12, 55}): "",
+        f"{a}\n{in_lines(2, verse, {35, 75})}\n{b}": f"{a}\n{b}",
+        "\n".join(reversed(in_lines(3, halves, {0, 79}).split("\n"))): "",
+        in_lines(4, verse, {35, 75}): "",
+        f"{in_lines(13, [10, 22, 28], {12, 59})}\n{prose(14, 65)}": prose(14, 65),
+        f"{in_lines(9, verse)}\n{in_lines(9, verse, {35, 75})}": in_lines(9, verse),
+    }
+    texts = [*originals, *clean, *copies]
+    rows = in_order(remove_repeated_passages(documents(spark, texts)))
+    assert [row["text"] for row in rows] == [*originals, *clean, *copies.values()]
+    check(rows, texts)
+
+
 def test_exact_copies_are_settled_without_comparing_single_windows(spark):
     texts = identified_texts(documents(spark, [prose(0, 1000)] * 50), "doc_id", "text")
     stretches = passage_dedup._judged_stretches(passage_dedup._find_suspects(texts, PassageRules())).collect()
