@@ -38,11 +38,11 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Thin out the larger languages until each has its target share, without repeating any document.
+    """Thin out the larger sources until each has its target share, without repeating any document.
 
-    A document without a `lang` teaches the classifier nothing, but is classified and sampled like any other.
+    A document without a `source` teaches the classifier nothing, but is classified and sampled like any other.
     """
-    return resample(docs, plan_mix(docs, fit_domain_classifier(docs, "lang"), max_rate=1.0))
+    return resample(docs, plan_mix(docs, fit_domain_classifier(docs, "source"), max_rate=1.0, known_domain="source"))
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

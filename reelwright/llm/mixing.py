@@ -106,6 +106,16 @@ def fit_domain_classifier(
     return DomainClassifier(tuple(sizes), tuple(map(math.log, sizes.values())), weights, n_features)
 
 
+def _with_known_domains(memberships: DataFrame, labels: DataFrame, domains: Sequence[str]) -> DataFrame:
+    """Average each document's posteriors over its rows, a row that names one of the domains being sure of it."""
+    shares = _doubles([F.avg(F.col("domain").eqNullSafe(domain).cast("int")) for domain in domains])
+    known = labels.toDF("id", "domain").groupBy("id").agg(shares.alias("shares"))
+    known = known.withColumn("unknown", F.greatest(1 - _total(F.col("shares")), F.lit(0.0)))
+    blend = F.zip_with("shares", "posteriors", lambda share, posterior: share + F.col("unknown") * posterior)
+    joined = memberships.join(known, F.col("doc_id").eqNullSafe(F.col("id")))
+    return joined.select("doc_id", "n_tokens", blend.alias("posteriors"))
+
+
 def _expected_tokens(n_domains: int, rate: Column) -> Column:
     tokens = rate * F.col("n_tokens")
     return _doubles([F.zeroifnull(F.sum(tokens * F.col("posteriors")[at])) for at in range(n_domains)])
@@ -180,11 +190,13 @@ def plan_mix(
     seed: int = 0,
     id_column: str = "doc_id",
     text: str = "text",
+    known_domain: str | None = None,
 ) -> DataFrame:
     """For each `doc_id`: `n_tokens`, `posteriors` by domain, the fitted `rate`, and `n_copies`, its random rounding.
 
     A domain that `weights` doesn't name gets none, and the weight of one without tokens goes to the others. By
-    default the mix is as large as the corpus, or as large as `max_rate` lets its scarcest domain be.
+    default the mix is as large as the corpus, or as large as `max_rate` lets its scarcest domain be. A row whose
+    column `known_domain` names a domain belongs to it wholly; the classifier decides for the other rows.
 
     A null or empty text has no tokens and the domains' priors as posteriors. Texts of any length are used whole, and
     equal posteriors give equal rates. Rows that repeat an id, or that lack one, are one document with all their
@@ -192,6 +204,8 @@ def plan_mix(
     and an empty table gives an empty plan.
     """
     domains, memberships = classifier.domains, classifier.memberships(docs, id_column, text)
+    if known_domain is not None:
+        memberships = _with_known_domains(memberships, docs.select(named(id_column), text_of(known_domain)), domains)
     stored, sums = materialize_with(memberships, tokens=_expected_tokens(len(domains), F.lit(1)))
     rates = fit_rates(stored, _targets(dict(zip(domains, sums["tokens"])), weights, total_tokens, max_rate), max_rate)
     release(stored)

@@ -63,10 +63,10 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return pages.select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"))
 
 
-def mixing_rates(spark: SparkSession, data_dir: str, domain: str = "lang") -> DataFrame:
+def mixing_rates(spark: SparkSession, data_dir: str, domain: str = "source") -> DataFrame:
     """Fit the rate at which to sample each document, so that small domains get more than their natural share."""
     docs = read_corpus_table(spark, data_dir, "documents")
-    return plan_mix(docs, fit_domain_classifier(docs, domain))
+    return plan_mix(docs, fit_domain_classifier(docs, domain), known_domain=domain)
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -102,10 +102,23 @@ def test_odd_rows(spark, classifier):
     assert Counter(unmixed.collect()) == Counter(docs.collect())
 
 
+def test_the_job_thins_out_a_hot_source_that_reads_like_the_others(spark, tmp_path):
+    sources = ["hot"] * 200 + [f"small{at % 10}" for at in range(400)]
+    rows = [(at, prose(at, 30, WORDS["web"]), source) for at, source in enumerate([*sources, None])]
+    table = spark.createDataFrame(rows, SCHEMA).withColumn("lang", F.lit("en"))
+    table.write.parquet(str(tmp_path / "documents.parquet"))
+    *known, unknown = in_order(mixing_rates(spark, str(tmp_path)))
+    share = sum(row["rate"] for row in known[:200]) / sum(row["rate"] for row in known)
+    assert share == pytest.approx(200**0.7 / (200**0.7 + 10 * 40**0.7), abs=0.005)
+    assert all(dict(row["posteriors"])[source] == 1 for row, source in zip(known, sources))
+    guesses = dict(unknown["posteriors"]).values()
+    assert sum(guesses) == pytest.approx(1) and max(guesses) < 1
+
+
 def test_the_job_evens_out_the_languages(spark, corpus):
     sizes = Counter()
     for row in table_rows(corpus, "documents"):
         sizes[row["lang"]] += len(words_of(row["text"]))
     weights = {language: size**0.7 for language, size in sizes.items() if language}
     targets = {language: sizes.total() * weight / sum(weights.values()) for language, weight in weights.items()}
-    assert expected_tokens(in_order(mixing_rates(spark, corpus))) == pytest.approx(targets, rel=0.05)
+    assert expected_tokens(in_order(mixing_rates(spark, corpus, "lang"))) == pytest.approx(targets, rel=0.05)

@@ -25,8 +25,8 @@ def test_every_stage_takes_effect(spark):
     texts = {at: prose(at, 200, rare if at % 5 == 0 else common) for at in range(100)}
     texts |= {100: None, 101: "", 102: "spam " * 99, 103: texts[1], 104: edited(texts[2], 0, 2), None: prose(-0.5, 40)}
     texts |= {105: f"{prose(105, 90)} {passage}", 106: f"{passage} {prose(106, 90)}", 107: passage}
-    languages = {at: "rare" if at % 5 == 0 else "common" for at in range(100)}
-    rows = [(key, text, languages.get(key), None, text and len(text) or None) for key, text in texts.items()]
+    sources = {at: "rare" if at % 5 == 0 else "common" for at in range(100)}
+    rows = [(key, text, None, sources.get(key), text and len(text) or None) for key, text in texts.items()]
     docs = spark.createDataFrame([*rows, rows[3]], SCHEMA).withColumns(dict.fromkeys(CLASHING, F.lit("mine")))
 
     results, types = [], docs.dtypes
@@ -40,7 +40,7 @@ def test_every_stage_takes_effect(spark):
     assert filtered.keys() - unique.keys() == {103, 104} and len(results[1]) == len(unique)
     assert {key for key, row in unique.items() if cut.get(key) != row} == {106, 107}
     assert (cut[106].text, cut[106].n_chars) == (prose(106, 90), len(prose(106, 90))) and 107 not in cut
-    assert 0.23 < np.mean([row.lang == "rare" for row in mixed.values()]) < 0.35 and len(results[3]) == len(mixed)
+    assert 0.23 < np.mean([row.source == "rare" for row in mixed.values()]) < 0.35 and len(results[3]) == len(mixed)
     assert encoded.keys() == mixed.keys() and all(row.round_trips and row.rate == "mine" for row in encoded.values())
 
 
