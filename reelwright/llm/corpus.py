@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from reelwright.llm.batches import text_of
 from reelwright.operators.columns import named
-from reelwright.scratch import materialize
+from reelwright.scratch import materialize, shuffles_freed
 
 # The version is a hash of the text. It tells apart the rows that repeat an id with another text.
 IDENTITY = ["doc_id", "version"]
@@ -13,7 +13,6 @@ IDENTITY = ["doc_id", "version"]
 # Up to this many identities, at 16 bytes each, are broadcast; beyond it they are joined by shuffle.
 MAX_BROADCAST_IDENTITIES = 1_000_000
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _DRAWS = 2**53
 
 
@@ -34,13 +33,8 @@ def select_documents(rows: DataFrame, identities: DataFrame, how: str) -> DataFr
 
 def store(df: DataFrame, group_rows: int | None = None) -> DataFrame:
     """`materialize` a table and have Spark delete the shuffle files that led to it, which can be many times larger."""
-    settings = df.sparkSession.conf
-    before = settings.get(_SHUFFLE_CLEANUP)
-    settings.set(_SHUFFLE_CLEANUP, "true")
-    try:
+    with shuffles_freed(df.sparkSession):
         return materialize(df, group_rows)
-    finally:
-        settings.set(_SHUFFLE_CLEANUP, before)
 
 
 def draw(key: Column, purpose: str) -> Column:

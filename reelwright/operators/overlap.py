@@ -1,10 +1,10 @@
 """Exact counts of the groups that two items share, such as the users who rated two films.
 
-This is the product of a sparse item-by-group matrix with itself. The pairs of small groups are narrow
-rows, counted before the shuffle. Large groups are multiplied in tiles: items are hashed into blocks,
-and a tile is a pair of blocks. A large group sends its items to the tiles that it touches, as one
-list per block, and a task multiplies out its tile in numpy, adds the small groups' counts and returns
-only the pairs that qualify. The number of blocks grows with the data, so a tile's work stays bounded.
+This is the product of a sparse item-by-group matrix with itself. Items are numbered from the rarest to the
+commonest and cut into blocks of equal work. A tile holds the pairs whose rarer item is in one block, so a hot
+item's pairs are spread over all tiles. A group sends lists of numbers, never pairs, to the tiles that it touches,
+and a task multiplies out its tile in numpy and returns only the pairs that qualify. The number of blocks grows
+with the data, so a tile's work stays bounded, and tiles are taken in waves, so that the disk holds one wave's lists.
 
 If at least k shared groups are required, the k - 1 largest groups cannot qualify a pair on their
 own. They are kept out of the product, and added from a bit mask to the pairs that others find.
@@ -12,17 +12,18 @@ own. They are kept out of the product, and added from a bit mask to the pairs th
 
 import math
 from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelwright.operators.aggregates import top_per_group
-from reelwright.operators.skew import HotKeys, lookup_join
-from reelwright.scratch import materialize, materialize_with
-from reelwright.session import ship_with_tasks, task_count
+from reelwright.operators.ordering import OrderedGroups
+from reelwright.operators.skew import lookup_join
+from reelwright.scratch import materialize, materialize_with, release, shuffles_freed
+from reelwright.session import ship_with_tasks, task_count, tasks_for_rows
 
 ship_with_tasks(__name__)
 
@@ -32,8 +33,10 @@ LARGE_GROUP = 2_000
 TILE_PRODUCTS = 12_000_000
 # Less work than this is not worth another task.
 MIN_TILE_PRODUCTS = 100_000
-# Beyond this many tiles, a task takes several in turn.
-MAX_TASKS = 50_000
+# A wave has this many multiplications, of at most four shuffled bytes each, per row of the input.
+WAVE_PRODUCTS_PER_MEMBER = 8
+# A wave has at least this many tiles for each core.
+WAVE_TILES_PER_CORE = 4
 
 _PAIR_COLUMNS = ("item", "other", "n_shared", "similarity")
 _PAIR_SCHEMA = "item bigint, other bigint, n_shared bigint, similarity double"
@@ -59,31 +62,15 @@ def _mask_bits(min_shared: int) -> int:
     return min(min_shared - 1, 8)
 
 
-class _TileSide:
-    """Numbers the items of one side of a tile from 0 as they turn up, and remembers their tags."""
-
-    def __init__(self) -> None:
-        self.items, self.tags = np.empty(0, np.int64), np.empty(0, np.int64)
-
-    def encode(self, items: pa.ListArray, tags: pa.ListArray) -> np.ndarray:
-        n_known = len(self.items)
-        encoded = pc.dictionary_encode(pa.concat_arrays([pa.array(self.items), items.flatten()]))
-        codes = encoded.indices.to_numpy()[n_known:].astype(np.int64)
-        self.items = encoded.dictionary.to_numpy()
-        self.tags = np.pad(self.tags, (0, len(self.items) - n_known))
-        self.tags[codes] = tags.flatten().to_numpy()
-        return codes
-
-
-def _products(batch: pa.RecordBatch, left: _TileSide, right: _TileSide) -> np.ndarray:
-    """One cell number for every left item and right item that share a row of the batch."""
-    left_codes = left.encode(batch["left_items"], batch["left_tags"])
-    right_codes = right.encode(batch["right_items"], batch["right_tags"])
+def _products(batch: pa.RecordBatch) -> np.ndarray:
+    """One cell number for every left item and later right item that share a row of the batch."""
     n_right = batch["right_items"].value_lengths().to_numpy().astype(np.int64)
     row = batch["left_items"].value_parent_indices().to_numpy()
     fan_out = n_right[row]
     right_position = np.repeat(np.cumsum(n_right)[row] - np.cumsum(fan_out), fan_out) + np.arange(fan_out.sum())
-    return np.repeat(left_codes << _CODE_BITS, fan_out) | right_codes[right_position]
+    left = np.repeat(batch["left_items"].flatten().to_numpy().astype(np.int64), fan_out)
+    right = batch["right_items"].flatten().to_numpy()[right_position]
+    return (left << _CODE_BITS | right)[left < right]
 
 
 def _added_up(*tallies: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
@@ -103,130 +90,166 @@ def _tally(products: Iterator[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
                 break
         if not buffer:
             return tally
-        tally = _added_up(tally, np.unique(np.concatenate(buffer), return_counts=True))
+        counted = np.unique(np.concatenate(buffer), return_counts=True)
+        tally = _added_up(tally, counted) if len(tally[0]) else counted
+
 
+def _contenders(items: np.ndarray, similarity: np.ndarray, other_tags: np.ndarray, k: int) -> np.ndarray:
+    """Which pairs can be among an item's best `k`, given in ascending order of the other item's number.
 
-def _best_per_item(pairs: pa.Table, k: int) -> pa.Table:
-    ranked = pairs.sort_by([("item", "ascending"), ("similarity", "descending"), ("other", "ascending")])
-    items = ranked["item"].to_numpy()
-    return ranked.filter(np.arange(len(items)) - np.searchsorted(items, items) < k)
+    Numbers follow ids only within a tag, so a tie for the last place keeps the first `k` of each tag.
+    """
+    order, places = np.lexsort((-similarity, items)), np.arange(len(items))
+    is_first, firsts = np.zeros(len(items), bool), []
+    for values in (items[order], similarity[order], other_tags[order]):
+        is_first[1:] |= values[1:] != values[:-1]
+        firsts.append(np.maximum.accumulate(places * is_first))
+    of_item, of_tie, of_tag = firsts
+    return order[(of_tie - of_item < k) & (places - of_tag < k)]
 
 
 def _count_tile(
-    batches: Iterator[pa.RecordBatch], is_diagonal: bool, min_shared: int, measure: Measure
-) -> Iterator[pa.Table]:
-    """The tile's qualifying pairs, as one table for each of their two orders."""
-    left, right, mask_bits = _TileSide(), _TileSide(), _mask_bits(min_shared)
-    from_small_groups = []
-
-    def multiply(batch: pa.RecordBatch) -> np.ndarray:
-        counted = batch.filter(batch["n_shared"].is_valid())
-        from_small_groups.append((_products(counted, left, right), counted["n_shared"].to_numpy()))
-        return _products(batch.filter(batch["n_shared"].is_null()), left, right)
-
-    cells, n_shared = _added_up(_tally(map(multiply, batches)), *from_small_groups)
-    a, b = cells >> _CODE_BITS, cells & (2**_CODE_BITS - 1)
-    left_masks, right_masks = ((side.tags & (2**mask_bits - 1)).astype(np.uint8) for side in (left, right))
-    n_shared += np.bitwise_count(left_masks[a] & right_masks[b])
+    batches: Iterator[pa.RecordBatch], tag_runs: np.ndarray, min_shared: int, k: int | None, measure: Measure
+) -> Iterator[pa.RecordBatch]:
+    """The tile's qualifying pairs in both orders. `tag_runs` has the first number of each tag, and that tag."""
+    (first_codes, tags), mask_bits = tag_runs.T, _mask_bits(min_shared)
+
+    def tags_of(codes: np.ndarray) -> np.ndarray:
+        return tags[np.searchsorted(first_codes, codes, "right") - 1]
+
+    cells, n_shared = _tally(map(_products, batches))
+    hopeful = n_shared + np.bitwise_count(tags_of(cells >> _CODE_BITS) & (2**mask_bits - 1)) >= min_shared
+    a, b = cells[hopeful] >> _CODE_BITS, cells[hopeful] & (2**_CODE_BITS - 1)
+    a_tags, b_tags = tags_of(a), tags_of(b)
+    n_shared = n_shared[hopeful] + np.bitwise_count(a_tags & b_tags & (2**mask_bits - 1))
 
     qualified = np.flatnonzero(n_shared >= min_shared)
-    if is_diagonal:
-        # Large groups have given each pair in both orders, and small ones only in this.
-        qualified = qualified[left.items[a[qualified]] < right.items[b[qualified]]]
-    ends, n_shared = [(left, a[qualified]), (right, b[qualified])], n_shared[qualified]
-    for (own, item), (opposite, other) in (ends, ends[::-1]):
-        similarity = measure(n_shared, own.tags[item] >> mask_bits, opposite.tags[other] >> mask_bits)
-        yield pa.table([own.items[item], opposite.items[other], n_shared, similarity], names=_PAIR_COLUMNS)
+    ends, n_shared = [(a[qualified], a_tags[qualified]), (b[qualified], b_tags[qualified])], n_shared[qualified]
+    for (item, own_tags), (other, other_tags) in (ends, ends[::-1]):
+        similarity = measure(n_shared, own_tags >> mask_bits, other_tags >> mask_bits)
+        kept = slice(None) if k is None else _contenders(item, similarity, other_tags, k)
+        yield pa.record_batch([column[kept] for column in (item, other, n_shared, similarity)], names=_PAIR_COLUMNS)
 
 
 def _size_up(members: DataFrame, n_largest: int) -> tuple[list[int], DataFrame, int]:
-    """The largest groups; the other groups that hold a pair, with their `size`; and the blocks that those call for."""
+    """The largest groups; the other groups that hold a pair, with their `size`; and the multiplications in those."""
     sizes = members.groupBy("group").agg(F.count("*").alias("size")).filter("size > 1")
     sizes, totals = materialize_with(sizes, products=F.zeroifnull(F.sum(F.pow("size", 2))))
     largest = dict(sizes.orderBy(F.desc("size"), "group").limit(n_largest).collect())
-    n_products = totals["products"] - sum(size**2 for size in largest.values())
-    n_squares = task_count(members.sparkSession, n_products, MIN_TILE_PRODUCTS, TILE_PRODUCTS)
-    return list(largest), sizes.filter(~F.col("group").isin(list(largest))), math.ceil(math.sqrt(n_squares))
+    n_products = int(totals["products"]) - sum(size**2 for size in largest.values())
+    return list(largest), sizes.filter(~F.col("group").isin(list(largest))), n_products
 
 
-def _tags(members: DataFrame, largest: list[int], min_shared: int) -> DataFrame:
-    """For each item with enough groups, their number followed by a bit for each of the largest ones."""
+def _number_items(sized: DataFrame, largest: list[int], min_shared: int, tile_products: int) -> DataFrame:
+    """Each item with enough groups, with its number `code`, its `block` and its `tag`.
+
+    The tag is the number of its groups followed by a bit for each of the largest ones.
+    """
     bits = (F.count_if(F.col("group") == group) * 2**bit for bit, group in enumerate(largest))
-    tag = sum(bits, F.count("*") * 2 ** _mask_bits(min_shared))
-    return members.groupBy("item").agg(F.when(F.count("*") >= min_shared, tag).alias("tag")).dropna()
+    tag = F.when(F.count("*") >= min_shared, sum(bits, F.count("*") * 2 ** _mask_bits(min_shared)))
+    items = sized.groupBy("item").agg(tag.alias("tag"), F.sum("size").alias("work")).dropna()
+    ranked = OrderedGroups.of(items, [], ["tag", "item"]).with_sums({"code": F.lit(1), "through": F.col("work")})
+    block = F.floor((F.col("through") - F.col("work")) / tile_products).cast("int").alias("block")
+    return materialize(ranked.rows.select("item", "tag", F.col("code").cast("int"), block))
 
 
-def _small_group_counts(tagged: DataFrame) -> DataFrame:
-    """Each pair of tagged items once, the lower block on the left, with the groups that it shares."""
-    lists = tagged.groupBy("group").agg(F.sort_array(F.collect_list(F.struct("block", "item", "tag"))).alias("all"))
-    firsts = lists.select("all", F.posexplode("all").alias("place", "first"))
-    pairs = firsts.select("first.*", F.inline(F.slice("all", F.col("place") + 2, F.size("all"))))
-    names = [f"{side}{part}" for side in ("left", "right") for part in ("", "_item", "_tag")]
-    return pairs.toDF(*names).groupBy(*names).agg(F.count("*").alias("n_shared"))
+def _small_group_lists(groups: DataFrame) -> DataFrame:
+    """One row per group and `left` block that it touches, with its items from that block on.
+
+    `groups` has descending `items` and their `blocks`. So the block's own items come last, from place `left_from`.
+    """
+    members = groups.select("items", "blocks", F.posexplode("blocks").alias("place", "left"))
+    ends_block = ~F.get("blocks", F.col("place") + 1).eqNullSafe(F.col("left"))
+    return members.filter(ends_block & (F.col("place") > 0)).select(
+        "left",
+        F.array_position("blocks", F.col("left")).cast("int").alias("left_from"),
+        F.slice("items", 1, F.col("place") + 1).alias("right_items"),
+    )
 
 
-def _large_group_lists(tagged: DataFrame) -> DataFrame:
-    """One row per group and tile that it touches, with its items and tags on either side.
+def _large_group_lists(numbered: DataFrame, wave: range | None = None) -> DataFrame:
+    """One row per group and pair of blocks that it touches, the `left` one in `wave`, with its items in either.
 
-    A group with n items asks for at least n / sqrt(TILE_PRODUCTS) blocks, which bounds these lists. The two
-    sides meet by tile, so the tiles of one group are put together by many tasks.
+    A group with n items has at most TILE_PRODUCTS / n + 1 in a block, which bounds these lists. The two
+    sides meet by pair of blocks, so the rows of one group are put together by many tasks.
     """
-    by_block = tagged.groupBy("group", "block")
-    lists = materialize(by_block.agg(F.collect_list("item").alias("items"), F.collect_list("tag").alias("tags")))
+    lists = numbered.groupBy("group", "block").agg(F.collect_list("item").alias("items"))
     touched = lists.groupBy("group").agg(F.collect_list("block").alias("blocks"))
     sent = lists.join(touched, "group").repartition("group", "block").withColumn("to", F.explode("blocks"))
-    left = sent.filter("block <= to").select("group", "block", "to", "items", "tags")
-    right = sent.filter("to <= block").select("group", "to", "block", "items", "tags")
-    tile = ["group", "left", "right"]
-    return left.toDF(*tile, "left_items", "left_tags").join(right.toDF(*tile, "right_items", "right_tags"), tile)
-
-
-def _tiles(counts: DataFrame, lists: DataFrame, n_blocks: int) -> DataFrame:
-    """Bring both kinds of row to their `tile`. Only there does a counted pair take the form of two lists."""
-    tile = F.shiftright(F.col("right") * (F.col("right") + 1), 1) + F.col("left")
-    parts = [f"{side}_{part}" for side in ("left", "right") for part in ("item", "tag")]
-    return (
-        counts.unionByName(lists.drop("group"), allowMissingColumns=True)
-        .withColumns({"tile": tile, "is_diagonal": F.col("left") == F.col("right")})
-        .repartitionById(min(n_blocks * (n_blocks + 1) // 2, MAX_TASKS), "tile")
-        .withColumns({f"{part}s": F.coalesce(f"{part}s", F.array(part)) for part in parts})
-        .drop("left", "right", *parts)
-    )
+    left = sent.filter("block <= to").select("group", "block", "to", "items")
+    right = sent.filter("to <= block").select("group", "to", "block", "items")
+    blocks = ["group", "left", "right"]
+    rows = left.toDF(*blocks, "left_items").join(right.toDF(*blocks, "right_items"), blocks)
+    return rows if wave is None else _in_wave(rows, wave)
 
 
-def _qualified(counts: DataFrame, min_shared: int, measure: Measure) -> DataFrame:
-    """The result where there is no large group to add to the counts of the small ones."""
-    mask_bits, tags = _mask_bits(min_shared), (F.col("left_tag"), F.col("right_tag"))
-    n_shared = F.col("n_shared") + F.bit_count(tags[0].bitwiseAND(tags[1]).bitwiseAND(2**mask_bits - 1))
-    ends = [(F.col(item), F.shiftright(tag, mask_bits)) for item, tag in zip(("left_item", "right_item"), tags)]
-    rows = [(a, b, n_shared, measure(n_shared, n_a, n_b)) for (a, n_a), (b, n_b) in (ends, ends[::-1])]
-    return counts.filter(n_shared >= min_shared).select(F.stack(F.lit(2), *rows[0], *rows[1]).alias(*_PAIR_COLUMNS))
+def _in_wave(lists: DataFrame, wave: range) -> DataFrame:
+    return lists.filter(F.col("left").between(wave[0], wave[-1]))
 
 
-def _overlaps(members: DataFrame, min_shared: int, k: int | None, measure: Measure) -> DataFrame:
-    def count(tile: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for pairs in _count_tile(batches, tile[1].as_py(), min_shared, measure):
-            yield from (pairs if k is None else _best_per_item(pairs, k)).to_batches()
+def _tiles(small_groups: DataFrame, large_members: DataFrame | None, wave: range) -> DataFrame:
+    """Bring the lists of both kinds of group to the tiles of one wave, which are known by their `left` block."""
+    lists = _in_wave(_small_group_lists(small_groups), wave).withColumn("left_items", F.lit(None).cast("array<int>"))
+    if large_members is not None:
+        large_lists = _large_group_lists(large_members, wave).drop("group", "right")
+        lists = lists.unionByName(large_lists, allowMissingColumns=True)
+    left_items = F.coalesce("left_items", F.slice("right_items", "left_from", F.size("right_items")))
+    tiles = lists.repartitionById(len(wave), F.col("left") - wave[0])
+    return tiles.select("left", left_items.alias("left_items"), "right_items")
 
-    largest, sizes, n_blocks = _size_up(members, _mask_bits(min_shared))
-    tags = materialize(_tags(members, largest, min_shared))
-    block = F.pmod(F.xxhash64("item"), F.lit(n_blocks)).cast("int")
-    sized = lookup_join(members, sizes, ["group"])
-    tagged = materialize(HotKeys(members, ["item"]).join(sized, tags).withColumn("block", block))
 
-    is_large, tasks = F.col("size") > LARGE_GROUP, min(n_blocks**2, MAX_TASKS)
-    counts = _small_group_counts(tagged.filter(~is_large).repartition(tasks, "group"))
-    if sizes.filter(is_large).isEmpty():
-        return _qualified(counts, min_shared, measure)
-    tiles = _tiles(counts, _large_group_lists(tagged.filter(is_large)), n_blocks)
-    return tiles.groupBy("tile", "is_diagonal").applyInArrow(count, _PAIR_SCHEMA)
+def _stored_groups(sized: DataFrame, items: DataFrame, tasks: int) -> tuple[DataFrame, DataFrame]:
+    """In terms of item numbers: a row of lists for each small group, and a row for each member of a large one."""
+    numbered = lookup_join(sized.dropna(subset="size"), items.drop("tag"), ["item"])
+    numbered = numbered.select("group", "size", F.col("code").alias("item"), "block")
+    is_large = F.col("size") > LARGE_GROUP
+    lists = (F.sort_array(F.collect_list(name), asc=False).alias(f"{name}s") for name in ("item", "block"))
+    small_groups = numbered.filter(~is_large).repartition(tasks, "group").groupBy("group").agg(*lists)
+    return materialize(small_groups.drop("group")), materialize(numbered.filter(is_large).drop("size"))
+
+
+def _with_ids(pairs: DataFrame, items: DataFrame) -> DataFrame:
+    for column in ("other", "item"):
+        ids = items.select(F.col("code").cast("bigint"), "item").toDF(column, "id")
+        pairs = pairs.join(ids, column).withColumn(column, F.col("id")).select(*_PAIR_COLUMNS)
+    return pairs
+
+
+def _overlaps(members: DataFrame, min_shared: int, k: int | None, measure: Measure) -> DataFrame:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from _count_tile(batches, tag_runs, min_shared, k, measure)
+
+    def best_with_ties(pairs: DataFrame) -> DataFrame:
+        rank = F.rank().over(Window.partitionBy("item").orderBy(F.desc("similarity")))
+        return pairs if k is None else pairs.withColumn("rank", rank).filter(F.col("rank") <= k).drop("rank")
+
+    spark, n_members = members.sparkSession, members.count()
+    with shuffles_freed(spark):
+        largest, sizes, n_products = _size_up(members, _mask_bits(min_shared))
+        n_tiles = task_count(spark, n_products, MIN_TILE_PRODUCTS, TILE_PRODUCTS)
+        tile_products = n_products // n_tiles + 1
+        sized = materialize(lookup_join(members, sizes, ["group"], "left"))
+        items = _number_items(sized, largest, min_shared, tile_products)
+        # Items with t different numbers of groups need t * t / 2 members, so there are few tags.
+        tag_runs = np.array(sorted((code, tag) for tag, code in items.groupBy("tag").min("code").collect()))
+        small_groups, large_members = _stored_groups(sized, items, tasks_for_rows(spark, n_members))
+        release(sized)
+
+        least = WAVE_TILES_PER_CORE * spark.sparkContext.defaultParallelism
+        wave_tiles = max(least, math.ceil(WAVE_PRODUCTS_PER_MEMBER * n_members / tile_products))
+        any_large, found = None if large_members.isEmpty() else large_members, []
+        for first in range(0, n_tiles, wave_tiles):
+            tiles = _tiles(small_groups, any_large, range(first, min(first + wave_tiles, n_tiles)))
+            found.append(materialize(tiles.groupBy("left").applyInArrow(count, _PAIR_SCHEMA)))
+        release(small_groups, large_members)
+    return _with_ids(best_with_ties(reduce(DataFrame.union, found)), items)
 
 
 def overlapping_pairs(members: DataFrame, min_shared: int) -> DataFrame:
     """Every `item` and `other`, in both orders, that share at least `min_shared` groups.
 
-    `members` holds distinct pairs of bigint `group` and `item`, and should be a stored table. The
-    result also has `n_shared` and the Jaccard `similarity`.
+    `members` holds distinct pairs of bigint `group` and `item`, with fewer than 2^31 different items, and should be
+    a stored table. The result also has `n_shared` and the Jaccard `similarity`.
     """
     return _overlaps(members, min_shared, k=None, measure=jaccard)
 

@@ -8,10 +8,11 @@ from reelwright.operators.filters import filter_not_null
 from reelwright.operators.graphs import connected_components, hops_through_groups
 from reelwright.operators.linear import solve_coupled
 from reelwright.operators.overlap import nearest_items, overlapping_pairs
-from reelwright.operators.skew import lookup_join, with_group_totals
+from reelwright.operators.skew import HotKeys, lookup_join, with_group_totals
 from reelwright.plans.infoboxes import film_pages, film_records, read_records
 from reelwright.plans.ratings import read_ratings
-from reelwright.scratch import materialize
+from reelwright.scratch import materialize, release, shuffles_freed
+from reelwright.session import tasks_for_rows
 
 # The share of a performer's score that is passed on to their partners.
 DAMPING = 0.85
@@ -27,8 +28,15 @@ def _roles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def similar_films(spark: SparkSession, data_dir: str, n: int = 10, min_shared: int = 3) -> DataFrame:
     """Find each film's nearest films by the Jaccard similarity of their audiences. Exact; every user counts."""
-    audiences = read_ratings(spark, data_dir).select("user_id", "movie_id").dropna().distinct()
-    nearest = nearest_items(materialize(audiences.toDF("group", "item")), min_shared, n)
+    rated = read_ratings(spark, data_dir).select("user_id", "movie_id").dropna().toDF("group", "item")
+    with shuffles_freed(spark):
+        ordinary, hot = HotKeys(rated, ["group"]).split(rated)
+        # Stored by user, the audiences are small, and users' films are counted before any shuffle.
+        audiences = ordinary.repartition(tasks_for_rows(spark, rated.count()), "group").distinct()
+        audiences = audiences if hot is None else audiences.union(hot.distinct())
+        audiences = materialize(audiences.sortWithinPartitions("group"))
+    nearest = nearest_items(audiences, min_shared, n)
+    release(audiences)
     return nearest.select(
         F.col("item").alias("movie_id"), "place", F.col("other").alias("other_id"), "n_shared", "similarity"
     )

@@ -13,6 +13,7 @@ from reelwright.filesystem import FileSystem
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _GROUP_ROWS_OPTION = "parquet.block.row.count.limit"
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _run_folders: dict[tuple[str, str], str] = {}
 _stage_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
@@ -100,6 +101,17 @@ def release(*stages: DataFrame) -> None:
             FileSystem(stage.sparkSession, path).remove(path)
 
 
+@contextmanager
+def shuffles_freed(spark: SparkSession) -> Iterator[None]:
+    """Have Spark delete the shuffle files of each query in a block as soon as that query ends."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Keep `df` on the executors for the length of a block. Lost partitions are computed again."""

@@ -15,6 +15,9 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# A task that sorts or groups narrow rows gets between so many of them.
+MIN_TASK_ROWS, MAX_TASK_ROWS = 20_000, 500_000
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Get or start a session. Without `master`, the one given to `spark-submit` applies."""
@@ -28,6 +31,11 @@ def task_count(spark: SparkSession, work: float, least_per_task: float, most_per
     return math.ceil(max(busy_cores, work / most_per_task, 1))
 
 
+def tasks_for_rows(spark: SparkSession, n_rows: int) -> int:
+    """Enough tasks that the memory in which each sorts or groups its rows does not grow with the table."""
+    return task_count(spark, n_rows, MIN_TASK_ROWS, MAX_TASK_ROWS)
+
+
 def ship_with_tasks(module_name: str) -> None:
     """Send a module's code along with the tasks that use it, so that executors don't need this package."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])
