@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelwright.operators.skew import HotKeys, lookup_join
+from reelwright.session import tasks_for_rows
 
 _SPAN = ("first_epoch", "last_epoch")
 
@@ -32,7 +33,8 @@ def merge_into_sessions(visits: DataFrame, key: str, item: str, gap: int) -> Dat
         return spans.groupBy(key, *_SPAN, item).agg(F.sum("n_rows").alias("n_rows"))
 
     ordinary, hot = HotKeys(visits, [key]).split(visits)
-    sessions = count_items(_widen_to_sessions(ordinary, key, gap))
+    by_key = ordinary.repartition(tasks_for_rows(visits.sparkSession, visits.count()), key)
+    sessions = count_items(_widen_to_sessions(by_key, key, gap))
     if hot is None:
         return sessions
 

@@ -22,6 +22,7 @@ from reelwright.plans.ratings import (
     rating_day,
 )
 from reelwright.scratch import materialize, output_folder
+from reelwright.session import tasks_for_rows
 from reelwright.sources.datasets import stream_table
 from reelwright.sources.keyed import KeyedTable
 from reelwright.sources.tables import Batch, FolderTable
@@ -98,8 +99,9 @@ def stream_rating_sessions(spark: SparkSession, data_dir: str, out_dir: str | No
         .toDF("user_id", "first_epoch", "last_epoch", "movie_id", "n_rows")
     )
     storage = FolderTable(spark, output_folder(spark, out_dir), "session_films")
+    session_films = merge_stream(visits, KeyedTable(storage, ["user_id"], combine=_merge_sittings))
     return (
-        merge_stream(visits, KeyedTable(storage, ["user_id"], combine=_merge_sittings))
+        session_films.repartition(tasks_for_rows(spark, storage.read().count()), "user_id", "first_epoch")
         .groupBy("user_id", "first_epoch", "last_epoch")
         .agg(F.sum("n_rows").alias("n_rows"), F.count("movie_id").alias("n_films"))
     )
