@@ -13,6 +13,7 @@ from reelwright.operators.filters import filter_not_null
 from reelwright.operators.topics import fit_topics
 from reelwright.plans.metadata import distinct_films, read_metadata
 from reelwright.scratch import materialize, materialize_with
+from reelwright.session import tasks_for_rows
 
 # For topics, all words are hashed into this many slots, which bounds the model whatever the size of the data.
 WORD_SLOTS = 2**17
@@ -33,9 +34,14 @@ def _overview_words(spark: SparkSession, data_dir: str) -> tuple[DataFrame, int]
 
 def _likeliest_genres(films: DataFrame) -> DataFrame:
     """Each film's `predicted_genre`: the one whose complement, all other genres, explains its words worst."""
+    spark = films.sparkSession
+    n_films, n_words, n_genres = films.agg(
+        F.count("*"), F.zeroifnull(F.sum(F.size("words"))), F.count_distinct("known_genre")
+    ).first()
+    by_film = films.repartition(tasks_for_rows(spark, n_films + n_words), "movie_id")
     # Every film also has the empty word, through which it meets every genre, even one that has none of its words.
     words = F.explode(F.array_append("words", "")).alias("word")
-    uses = films.select("movie_id", fold_of("movie_id").alias("fold"), F.col("known_genre").alias("genre"), words)
+    uses = by_film.select("movie_id", fold_of("movie_id").alias("fold"), F.col("known_genre").alias("genre"), words)
     uses = materialize(uses.groupBy(*uses.columns).agg(F.count_if(F.col("word") != "").alias("n")))
     other_folds = F.explode(F.array_remove(F.lit(list(range(FOLDS))), F.col("fold")))
     lessons = filter_not_null(uses, "genre").withColumn("fold", other_folds)
@@ -44,13 +50,17 @@ def _likeliest_genres(films: DataFrame) -> DataFrame:
     in_all, elsewhere = F.sum("in_genre").alias("in_all"), F.col("in_all") - F.col("in_genre")
     gain = (F.log1p("in_all") - F.log1p(elsewhere)).alias("gain")
     by_word = counts.groupBy("fold", "word").agg(in_all)
-    gains = materialize(counts.join(by_word, ["fold", "word"]).select("fold", "word", "genre", gain))
+    genre_gains = F.collect_list(F.struct("genre", gain)).alias("gains")
+    gains = materialize(counts.join(by_word, ["fold", "word"]).groupBy("fold", "word").agg(genre_gains))
     by_fold = by_word.groupBy("fold").agg(F.sum(F.col("in_all") + 1).alias("in_all"))
     by_genre = counts.groupBy("fold", "genre").agg(F.sum("in_genre").alias("in_genre")).join(by_fold, "fold")
 
+    # Gains are added up only once a film's words are together; before that, every task would see almost every film.
     evidence = (
         uses.drop("genre")
         .join(gains, ["fold", "word"])
+        .repartition(tasks_for_rows(spark, n_films * n_genres), "movie_id")
+        .select("movie_id", "fold", "n", F.inline("gains"))
         .groupBy("movie_id", "fold", "genre")
         .agg(F.sum(F.col("n") * F.col("gain")).alias("gain"))
         .join(materialize(by_genre), ["fold", "genre"])
