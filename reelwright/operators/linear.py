@@ -1,47 +1,61 @@
 """Solving the large sparse linear systems that arise when nodes are coupled through shared groups."""
 
+import itertools
 import logging
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelwright.operators.row_blocks import Block, row_blocks
 from reelwright.operators.skew import HotKeys, add_totals
 from reelwright.scratch import cached, checkpoint_with, release
-from reelwright.session import task_count
+from reelwright.session import ship_with_tasks
+
+ship_with_tasks(__name__)
 
 logger = logging.getLogger(__name__)
 
 MAX_STEPS = 1000
-# Up to this many nodes, at 16 bytes each, their values are broadcast; beyond it they are joined by shuffle.
+# Up to this many node values, at 16 bytes each, are broadcast in all steps together. Later steps shuffle them.
 MAX_BROADCAST_NODES = 2_000_000
-MIN_TASK_MEMBERS, MAX_TASK_MEMBERS = 10_000, 4_000_000
 
 _STATE = ("diagonal", "solution", "residual", "direction")
 
 
+def _block_terms(block: Block) -> pa.Table:
+    directions = block.columns["direction"].to_numpy()[block.column_of]
+    terms = block.cells["weight"].to_numpy() * (directions - np.bincount(block.row_of, directions)[block.row_of])
+    return pa.table({"node": block.columns["node"], "effect": np.bincount(block.column_of, terms)})
+
+
 @contextmanager
 def _coupling(members: DataFrame, n_nodes: int) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """A function from each node's `direction` to the terms of its `effect` that the other nodes cause."""
-    by_node = HotKeys(members, ["node"])
     ordinary, hot = HotKeys(members, ["group"]).split(members)
-    group_sum = {"group_sum": F.sum("direction")}
+    group_sum, steps = {"group_sum": F.sum("direction")}, itertools.count(1)
     term = (F.col("weight") * (F.col("direction") - F.col("group_sum"))).alias("effect")
-
-    def with_directions(rows: DataFrame, state: DataFrame) -> DataFrame:
-        directions = state.select("node", "direction")
-        if n_nodes <= MAX_BROADCAST_NODES:
-            return rows.join(F.broadcast(directions), "node")
-        return by_node.join(rows, directions)
+    schema = members.select("node", F.lit(None).cast("double").alias("effect")).schema
 
     def terms(state: DataFrame) -> DataFrame:
-        parts = (None if rows is None else with_directions(rows, state) for rows in (grouped, hot))
-        return add_totals(*parts, ["group"], group_sum).select("node", term)
-
-    tasks = task_count(members.sparkSession, members.count(), MIN_TASK_MEMBERS, MAX_TASK_MEMBERS)
-    # With a broadcast, rows that are kept in order of group are never shuffled or sorted again.
-    with cached(ordinary.repartition(tasks, "group").sortWithinPartitions("group")) as grouped:
+        directions = state.select("node", "direction")
+        if next(steps) * n_nodes <= MAX_BROADCAST_NODES:
+            directions = F.broadcast(directions)
+            rows = blocks.cells.join(directions, "node")
+            found = add_totals(rows, None, ["block", "group"], group_sum).select("node", term)
+        else:
+            found, directions = blocks.apply(_block_terms, schema, directions), directions.hint("merge")
+        if hot is None:
+            return found
+        rows = hot.join(directions, "node")
+        sums = rows.groupBy("group").agg(F.sum("direction").alias("group_sum"))
+        return found.union(rows.join(F.broadcast(sums), "group").select("node", term))
+
+    # Either way, rows that are kept in order of group are never shuffled or sorted again.
+    with row_blocks(ordinary, "group", "node") as blocks:
         yield terms
 
 
