@@ -1,17 +1,20 @@
 """Growing a match between two texts into the runs of lines around it that are similar as a whole."""
 
-from bisect import bisect_left
+from bisect import bisect_left, bisect_right
+from collections import defaultdict
 from collections.abc import Iterator
 from fractions import Fraction
+from functools import cache, cached_property, partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from reelwright.llm.batches import offsets_of
+from reelwright.llm.batches import offsets_of, owners_of, ranges
 from reelwright.llm.words import Words
 
 _SPANS = pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32()}))
+_STEPS = 100
 
 
 class _Text:
@@ -20,6 +23,14 @@ class _Text:
     def __init__(self, lines: np.ndarray, line_hashes: np.ndarray, shingles: np.ndarray, ngram: int):
         self.lines, self.line_hashes, self.shingles, self.ngram = lines.tolist(), line_hashes, shingles, ngram
 
+    @cached_property
+    def places(self) -> dict[int, list[int]]:
+        """The words at which each shingle starts, in ascending order."""
+        places = defaultdict(list)
+        for at, shingle in enumerate(self.shingles.tolist()):
+            places[shingle].append(at)
+        return places
+
     def between(self, first: int, stop: int) -> list[int]:
         return self.shingles[max(first, 0) : max(stop, 0)].tolist()
 
@@ -28,14 +39,64 @@ class _Text:
         return self.between(self.lines[line], self.lines[line + 1] - self.ngram + 1) or [int(self.line_hashes[line])]
 
 
-def _texts(texts: pa.Array, ngram: int) -> Iterator[_Text]:
-    words = Words(pc.ascii_lower(texts))
-    lines, firsts = words.line_bounds(), np.arange(max(len(words) - ngram + 1, 0))
-    line_hashes, shingles = words.span_hashes(lines[:-1], lines[1:]), words.span_hashes(firsts, firsts + ngram)
-    places = np.searchsorted(lines, words.bounds)
-    for start, end, first, last in zip(words.bounds, words.bounds[1:], places, places[1:]):
-        own = shingles[start : max(end - ngram + 1, start)]
-        yield _Text(lines[first : last + 1] - start, line_hashes[first:last], own, ngram)
+class _Texts:
+    """The lines and shingles of a batch of texts, counted in words through the whole batch."""
+
+    def __init__(self, texts: pa.Array, ngram: int):
+        self.words, self.ngram = Words(pc.ascii_lower(texts)), ngram
+        self.lines, firsts = self.words.line_bounds(), np.arange(max(len(self.words) - ngram + 1, 0))
+        self.line_hashes = self.words.span_hashes(self.lines[:-1], self.lines[1:])
+        self.shingles = self.words.span_hashes(firsts, firsts + ngram)
+
+    def __getitem__(self, at: int) -> _Text:
+        start, end = self.words.bounds[at : at + 2]
+        first, last = np.searchsorted(self.lines, [start, end])
+        own = self.shingles[start : max(end - self.ngram + 1, start)]
+        return _Text(self.lines[first : last + 1] - start, self.line_hashes[first:last], own, self.ngram)
+
+
+def _surplus(texts: _Texts, sources: _Texts, source_of: np.ndarray, threshold: Fraction) -> np.ndarray:
+    """A number for each word, such that the shingles of a run that is similar to its source add up to 0 or more.
+
+    A shingle that the source has may raise the overlap, and every different one that it lacks raises only the union.
+    Shingles are told apart by slots in a table. A clash of slots can only raise a sum, so it loses no run.
+    """
+    sizes = np.maximum(sources.words.counts[source_of] - sources.ngram + 1, 0)
+    known = sources.shingles[ranges(sources.words.bounds[source_of], sizes)] + owners_of(sizes)
+    own = texts.shingles + texts.words.owners[: len(texts.shingles)]
+    in_source = np.zeros(8 << len(known).bit_length(), bool)
+    in_source[known & (len(in_source) - 1)] = True
+    holders, places = np.empty(2 << len(own).bit_length(), np.int32), np.arange(len(own), dtype=np.int32)
+    slots = own & (len(holders) - 1)
+    holders[slots] = places
+    gain, loss = threshold.denominator - threshold.numerator, threshold.numerator
+    # Rounding in favour of the run keeps the sums small whatever the threshold's digits.
+    gain, loss = -(-gain * _STEPS // threshold.denominator), loss * _STEPS // threshold.denominator
+    surplus = np.where(in_source[own & (len(in_source) - 1)], gain, -loss * (holders[slots] == places))
+    return np.pad(surplus, (0, len(texts.words) - len(own)))
+
+
+def _farthest_ends(texts: _Texts, surplus: np.ndarray, min_words: int) -> np.ndarray:
+    """For each line, a word beyond which no similar run of `min_words` or more ends if it starts there or before."""
+    starts, ends, owners = texts.lines[:-1], texts.lines[1:], texts.words.owners[texts.lines[:-1]]
+    if min_words < texts.ngram:
+        return texts.words.bounds[owners + 1]
+    # Each text lies far below the one before, so that no run reaches into the next.
+    totals, depths = offsets_of(surplus), owners * (np.abs(surplus).sum() + 1)
+    highest_ahead = np.maximum.accumulate((totals[np.maximum(ends - texts.ngram + 1, 0)] - depths)[::-1])[::-1]
+    farthest = texts.lines[np.searchsorted(-highest_ahead, depths - totals[starts], "right")]
+    return np.maximum.accumulate(np.where(farthest - starts >= min_words, farthest, 0))
+
+
+def _hopeful_seeds(texts: _Texts, seeds: pa.Array, farthest_ends: np.ndarray) -> dict[int, list[list[int]]]:
+    """By text, the seeds that a similar run could hold."""
+    owners = owners_of(pc.list_value_length(seeds).to_numpy())
+    table, origins = seeds.flatten().flatten().to_numpy().reshape(-1, 5), texts.words.bounds[owners]
+    is_hopeful = farthest_ends[np.searchsorted(texts.lines, origins + table[:, 0])] >= origins + table[:, 1]
+    hopeful = defaultdict(list)
+    for owner, seed in zip(owners[is_hopeful].tolist(), table[is_hopeful].tolist()):
+        hopeful[owner].append(seed)
+    return hopeful
 
 
 def _shift(text: _Text, source: _Text, line: int, step: int, expected: int, reach: int) -> int | None:
@@ -43,32 +104,55 @@ def _shift(text: _Text, source: _Text, line: int, step: int, expected: int, reac
     start, last = text.lines[line], text.lines[line + 1] - text.ngram
     # A line shorter than a shingle borrows words from the side of the match.
     first, stop = (max(min(start, last), 0), last + 1) if step > 0 else (start, max(start, last) + 1)
-    own = text.between(first, stop)
-    shared = set(own).intersection(source.between(first + expected - reach, stop + expected + reach))
-    for at, shingle in list(enumerate(own, first))[::-step] if shared else ():
-        if shingle in shared:
-            origin = max(at + expected - reach, 0)
-            nearby = enumerate(source.between(origin, at + expected + reach + 1), origin - at)
-            if shifts := [shift for shift, other in nearby if other == shingle]:
-                return min(shifts, key=lambda shift: abs(shift - expected))
+    for at, shingle in list(enumerate(text.between(first, stop), first))[::-step]:
+        if places := source.places.get(shingle):
+            after = bisect_left(places, at + expected)
+            nearest = min(places[max(after - 1, 0) : after + 1], key=lambda place: abs(place - at - expected))
+            if abs(nearest - at - expected) <= reach:
+                return nearest - at
     return None
 
 
-def _edges(text: _Text, source: _Text, word: int, source_word: int, step: int, reach: int) -> np.ndarray:
+class _Alignment:
+    """How the lines of a text lie against its source. Neighbouring seeds ask alike, so the answers are kept."""
+
+    def __init__(self, text: _Text, source: _Text, reach: int):
+        self.text, self.source, self.reach = text, source, reach
+        self.shift = cache(partial(_shift, text, source, reach=reach))
+        self.are_akin = cache(lambda line, other: not set(text.within(line)).isdisjoint(source.within(other)))
+
+
+def _edges(pair: _Alignment, word: int, source_word: int, step: int) -> np.ndarray:
     """Where a run may end in both texts, farthest first: at the match, or past a line that has a counterpart."""
+    text, source = pair.text, pair.source
     at, source_at, edges = bisect_left(text.lines, word), bisect_left(source.lines, source_word), {(word, source_word)}
-    while 0 <= at + step < len(text.lines) and abs(text.lines[at] - word) < reach:
+    while 0 <= at + step < len(text.lines) and abs(text.lines[at] - word) < pair.reach:
         line, source_line = min(at, at + step), min(source_at, source_at + step)
         at, source_at = at + step, source_at + step
-        if 0 <= source_at < len(source.lines) and not set(text.within(line)).isdisjoint(source.within(source_line)):
+        if 0 <= source_at < len(source.lines) and pair.are_akin(line, source_line):
             edges.add((text.lines[at], source.lines[source_at]))
-        if (shift := _shift(text, source, line, step, source_word - word, reach)) is not None:
+        if (shift := pair.shift(line, step, source_word - word)) is not None:
             edge = min(max(text.lines[at] + shift, 0), source.lines[-1])
             if (edge - source_word) * step > 0:
                 edges.add((text.lines[at], edge))
     return np.array(sorted(edges, reverse=step > 0))
 
 
+def _unsettled(seeds: list[list[int]], lines: list[int], is_found: np.ndarray, reach: int) -> Iterator[list[int]]:
+    """The seeds that can still add a word to `is_found` as that fills. Those inside a run that was found wait."""
+    waiting = []
+    for seed in sorted(seeds):
+        if is_found[seed[0]]:
+            waiting.append(seed)
+        else:
+            yield seed
+    for seed in reversed(waiting):
+        first = lines[max(bisect_right(lines, seed[0] - reach) - 1, 0)]
+        stop = lines[min(bisect_left(lines, seed[1] + reach), len(lines) - 1)]
+        if not is_found[first:stop].all():
+            yield seed
+
+
 def _is_new(values: list[int]) -> np.ndarray:
     return np.bincount(np.unique(values, return_index=True)[1], minlength=len(values))
 
@@ -111,12 +195,16 @@ def similar_runs(
     far as the same words go, wherever its lines break. The outermost lines must share a shingle with their
     counterparts, so that unrelated neighbours are left out.
     """
-    found = []
-    for text, source, own_seeds in zip(_texts(texts, ngram), _texts(sources, ngram), seeds.to_pylist()):
-        spans, is_found = [], np.zeros(text.lines[-1], bool)
-        for start, end, source_start, source_end, is_own in sorted(own_seeds):
-            starts = _edges(text, source, start, source_start, -1, 2 * min_words)
-            ends = _edges(text, source, end, source_end, 1, 2 * min_words)
+    # Many texts have one source, and many seeds are stock lines between unrelated ones, which can't grow.
+    distinct, found = pc.dictionary_encode(sources), [[] for _ in range(len(texts))]
+    copies, originals, source_of = _Texts(texts, ngram), _Texts(distinct.dictionary, ngram), distinct.indices.to_numpy()
+    farthest_ends = _farthest_ends(copies, _surplus(copies, originals, source_of, threshold), min_words)
+    for at, own_seeds in _hopeful_seeds(copies, seeds, farthest_ends).items():
+        text, source = copies[at], originals[source_of[at]]
+        spans, is_found = found[at], np.zeros(text.lines[-1], bool)
+        pair = _Alignment(text, source, 2 * min_words)
+        for start, end, source_start, source_end, is_own in _unsettled(own_seeds, text.lines, is_found, pair.reach):
+            starts, ends = _edges(pair, start, source_start, -1), _edges(pair, end, source_end, 1)
             if len(starts) + len(ends) == 2 or is_found[starts[0, 0] : ends[0, 0]].all():
                 continue
             fits = ends[:, 0] - starts[:, 0, None] >= min_words
@@ -126,5 +214,4 @@ def similar_runs(
                 for first, stop in _verified((text, source), starts, ends, fits, ngram, threshold):
                     spans.append({"start": first, "end": stop})
                     is_found[first:stop] = True
-        found.append(spans)
     return pa.array(found, _SPANS)

@@ -212,7 +212,8 @@ def _find_suspects(texts: DataFrame, rules: PassageRules) -> DataFrame:
     keys = keyed.select("doc_id", F.explode("keys").alias("key"))
     # With both sides of a join stored, adaptive execution can split the rows of a very common key.
     shared = store(keys.groupBy("key").count().filter("count > 1").select("key"))
-    wanted = store(keys.join(shared, "key", "semi").groupBy("doc_id").agg(F.collect_set("key").alias("keys")))
+    colliding = keys.join(shared.hint("shuffle_hash"), "key", "semi")
+    wanted = store(colliding.groupBy("doc_id").agg(F.collect_set("key").alias("keys")))
     found = sliced_udf(partial(_suspects, rules), _SUSPECTS)("text", "keys")
     suspects = store(with_fields(texts.join(wanted, "doc_id"), found).drop("text", "keys"))
     release(keyed, shared, wanted)
